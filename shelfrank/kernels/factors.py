@@ -50,8 +50,9 @@ def fit_ratings(rows: pa.Table, epochs: range, descent: Descent) -> Iterator[pa.
             p, q = users.vectors[user[batch]], items.vectors[item[batch]]
             by_p, by_q = _with_unit_bias(q), _with_unit_bias(p)
             error = (target[batch] - np.vecdot(p, by_p) - q[:, -1])[:, None]
-            users.ascend(user[batch], error * by_p - penalty * p, rate)
-            items.ascend(item[batch], error * by_q - penalty * q, rate)
+            curvature = np.full(len(batch), 1 + penalty)
+            users.ascend(user[batch], error * by_p - penalty * p, rate, curvature)
+            items.ascend(item[batch], error * by_q - penalty * q, rate, curvature)
     yield users.changes()
     yield items.changes()
 
@@ -88,9 +89,9 @@ def fit_preferences(rows: pa.Table, epochs: range, descent: Descent) -> Iterator
             by_q, by_p = _with_unit_bias(p), q_liked - q_other
             surprise = (0.5 - 0.5 * np.tanh(0.5 * np.vecdot(by_q, by_p)))[:, None]
             by_p[:, -1] = 0
-            pull = surprise * by_q
-            users.ascend(who, surprise * by_p - penalty * p, rate)
-            items.ascend(liked, pull - penalty * q_liked, rate)
-            items.ascend(other, -pull - penalty * q_other, rate)
+            pull, curvature = surprise * by_q, (surprise * (1 - surprise))[:, 0] + penalty
+            users.ascend(who, surprise * by_p - penalty * p, rate, curvature)
+            items.ascend(liked, pull - penalty * q_liked, rate, curvature)
+            items.ascend(other, -pull - penalty * q_other, rate, curvature)
     yield users.changes()
     yield items.changes()

@@ -13,13 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import add_rows, columns
+from shelfrank.kernels.arrays import columns
 from shelfrank.kernels.replicas import Copies, Shard
 
 _TOWER_ROW = 128
 _EMBEDDING_SPREAD = 0.05
 # An embedding is touched by few batches, so it takes larger steps than the tower.
-_EMBEDDING_BOOST = 30
+_EMBEDDING_BOOST = 200
 _FORWARD_ROWS = 1024
 
 
@@ -28,6 +28,7 @@ class Network(NamedTuple):
     hidden_dims: Sequence[int]
     learning_rate: float
     batch_size: int
+    negatives: int
     seed: int
 
     def shapes(self) -> list[tuple[int, int]]:
@@ -47,6 +48,8 @@ class Network(NamedTuple):
         generator = np.random.default_rng(self.seed)
         for layer in self.layers(tower):
             layer[:-1] = generator.normal(0, np.sqrt(2 / len(layer)), layer[:-1].shape)
+        # Starting from the right odds spares the embeddings a shift that every shard would repeat.
+        self.layers(tower)[-1][-1] = -np.log(self.negatives)
         return tower
 
 
@@ -61,17 +64,23 @@ def forward(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.ndarray
 
 
 def backward(
-    layers: Sequence[np.ndarray], inputs: np.ndarray, labels: np.ndarray, into: Sequence[np.ndarray]
+    layers: Sequence[np.ndarray],
+    values: Sequence[np.ndarray],
+    errors: np.ndarray,
+    into: Sequence[np.ndarray],
 ) -> np.ndarray:
-    """Write the mean cross-entropy's gradient by each layer `into`; return that by the inputs."""
-    *values, logits = forward(layers, inputs)
-    signal = (0.5 + 0.5 * np.tanh(0.5 * logits) - labels[:, None]) / len(labels)
+    """Write the mean loss's gradient by each layer `into`; return each logit's by its inputs.
+
+    `values` are the layers' inputs, and `errors` the predicted probabilities minus the labels.
+    """
+    slope, shares = np.ones_like(errors), errors / len(errors)
     for layer, gradient, value in reversed(list(zip(layers, into, values, strict=True))):
+        signal = slope * shares
         gradient[:-1], gradient[-1] = value.T @ signal, signal.sum(axis=0)
-        signal = signal @ layer[:-1].T
-        if value is not inputs:
-            signal *= value > 0
-    return signal
+        slope = slope @ layer[:-1].T
+        if layer is not layers[0]:
+            slope *= value > 0
+    return slope
 
 
 def _adam(tower: Copies, rate: float) -> Callable[[np.ndarray, int], None]:
@@ -87,20 +96,6 @@ def _adam(tower: Copies, rate: float) -> Callable[[np.ndarray, int], None]:
     return descend
 
 
-def _adagrad(copies: Copies, rate: float) -> Callable[[np.ndarray, np.ndarray], None]:
-    squares = np.full(len(copies.ids), 1e-12, dtype=np.float32)
-
-    def descend(rows: np.ndarray, gradients: np.ndarray) -> None:
-        distinct, position = np.unique(rows, return_inverse=True)
-        summed = np.zeros((len(distinct), gradients.shape[1]), dtype=np.float32)
-        add_rows(summed, position, gradients)
-        squares[distinct] += np.vecdot(summed, summed) / summed.shape[1]
-        copies.vectors[distinct] -= summed * (rate / np.sqrt(squares[distinct, None]))
-        copies.effort[distinct] += rate
-
-    return descend
-
-
 def train_epoch(rows: pa.Table, epoch: int, network: Network) -> Iterator[pa.Table]:
     """Measure the model that the previous epoch merged, then train on the fit examples.
 
@@ -131,16 +126,20 @@ def train_epoch(rows: pa.Table, epoch: int, network: Network) -> Iterator[pa.Tab
     totals = [value for part in (~held_out, held_out) for value in (loss[part].sum(), part.sum())]
     yield Copies(shard.number, "loss", np.array([shard.number]), np.float32([totals])).changes()
 
-    rate = network.learning_rate
-    descend_tower, gradient = _adam(tower, rate), np.zeros_like(start)
-    descend_users, descend_items = (_adagrad(c, _EMBEDDING_BOOST * rate) for c in (users, items))
+    descend_tower, gradient = _adam(tower, network.learning_rate), np.zeros_like(start)
     layer_gradients = network.layers(gradient)
+    rate = min(1.0, _EMBEDDING_BOOST * network.learning_rate)
     order = shard.generator(epoch).permutation(np.flatnonzero(~held_out))
     for step, (batch, inputs) in enumerate(batches(order, network.batch_size), start=1):
-        by_inputs = backward(layers, inputs, label[batch], into=layer_gradients)
+        *values, logits = forward(layers, inputs)
+        chance = 0.5 + 0.5 * np.tanh(0.5 * logits)
+        errors, curvature = chance - label[batch, None], (chance * (1 - chance))[:, 0]
+        slopes = backward(layers, values, errors, into=layer_gradients)
         descend_tower(gradient, step)
-        descend_users(user[batch], by_inputs[:, :width])
-        descend_items(item[batch], by_inputs[:, width:])
+        # Scaled so that a step moves a typical logit by the rate times its error.
+        pull = slopes * (-errors / (np.vecdot(slopes, slopes).mean() + 1e-12))
+        users.ascend(user[batch], pull[:, :width], rate, curvature)
+        items.ascend(item[batch], pull[:, width:], rate, curvature)
     yield from (copies.changes() for copies in (users, items, tower))
 
 

@@ -1,10 +1,10 @@
 """The copies of a model's vectors that one shard trains, and how the copies are merged.
 
 A run of gradient steps moves a vector about ``1 - exp(-effort)`` of the way to its optimum, where
-the effort is the number of steps times their size. When several copies are trained side by side,
-their changes are summed and scaled so that they go as far as one run with the total effort would.
-For a rarely seen item that is the plain sum, so it learns as fast as on a single machine. For a
-hot item it is the mean, which can't overshoot.
+the effort sums each step's size times the curvature of its loss. When several copies are trained
+side by side, their changes are summed and scaled so that they go as far as one run with the total
+effort would. For a rarely seen item that is the plain sum, so it learns as fast as on a single
+machine. For a hot item it is the mean, which can't overshoot.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ CHANGE_SCHEMA = (
 )
 
 
-def _progress(effort: np.ndarray | float) -> np.ndarray:
-    return -np.expm1(-effort)
+def _damping(owner: np.ndarray, effort: np.ndarray) -> np.ndarray:
+    """Per owner, the progress of one run with its total effort over that of the separate runs."""
+    separately = np.bincount(owner, -np.expm1(-effort))
+    together = -np.expm1(-np.bincount(owner, effort))
+    return np.divide(together, separately, out=np.ones_like(together), where=separately > 0)
 
 
 def initial_vectors(ids: np.ndarray, width: int, spread: float, salt: int) -> np.ndarray:
@@ -47,13 +50,15 @@ class Copies:
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.ids, ids)
 
-    def ascend(self, rows: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+    def ascend(
+        self, rows: np.ndarray, gradients: np.ndarray, rate: float, curvature: np.ndarray
+    ) -> None:
         """One mini-batch step. A row that comes many times is damped like merged copies are."""
-        distinct, position, repeats = np.unique(rows, return_inverse=True, return_counts=True)
-        damping = _progress(rate * repeats) / (repeats * _progress(rate))
-        sizes = (rate * damping).astype(np.float32)[position, None]
-        add_rows(self.vectors, rows, gradients * sizes)
-        self.effort[distinct] += rate * repeats
+        distinct, position = np.unique(rows, return_inverse=True)
+        effort = rate * curvature.astype(np.float64)
+        sizes = (rate * _damping(position, effort)).astype(np.float32)
+        add_rows(self.vectors, rows, gradients * sizes[position, None])
+        self.effort[distinct] += np.bincount(position, effort)
 
     def changes(self) -> pa.Table:
         return pa.table(
@@ -102,8 +107,7 @@ def merge_changes(changes: pa.Table) -> Iterator[pa.Table]:
         copies = copies.sort_by([("id", "ascending"), ("shard", "ascending")])
         ids, effort = columns(copies, "id", "effort")
         _, firsts, owner = np.unique(ids, return_index=True, return_inverse=True)
-        separately = np.maximum(np.bincount(owner, _progress(effort)), np.finfo(float).tiny)
-        scale = (_progress(np.bincount(owner, effort)) / separately).astype(np.float32)
+        scale = _damping(owner, effort).astype(np.float32)
 
         merged = to_matrix(copies["vector"])[firsts]
         add_rows(merged, owner, to_matrix(copies["change"]) * scale[owner, None])

@@ -82,6 +82,7 @@ class NeuralScorer(Recommender):
             self.hidden_dims,
             self.learning_rate,
             self.batch_size,
+            self.negative_samples,
             self.random_state,
         )
 

@@ -32,23 +32,23 @@ def every_block(blocks: int) -> Column:
 def map_blocks(
     rows: DataFrame,
     number: Column,
-    blocks: int,
+    tasks: int,
     kernel: Kernel,
     schema: str,
     split_by: Sequence[str] = (),
 ) -> DataFrame:
     """Call `kernel` once per block `number`, and per value of `split_by` within a block.
 
-    The caller makes sure that a block fits in memory. Each block gets a task of its own: hashing
-    the numbers would give some tasks three blocks and others none, and adaptive execution would
-    merge blocks that are small in bytes but heavy in arithmetic.
+    The caller makes sure that a block fits in memory. Blocks are dealt out to `tasks` in turn:
+    hashing the numbers would give some tasks three blocks and others none, and adaptive execution
+    would merge blocks that are small in bytes but heavy in arithmetic.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in kernel(pa.Table.from_batches(batches)):
             yield from result.to_batches()
 
-    tasks = min(blocks, _MAX_TASKS)
+    tasks = min(tasks, _MAX_TASKS)
     placed = rows.withColumns({"_block": number, "_task": F.pmod(number, F.lit(tasks)).cast("int")})
     grouped = placed.repartitionById(tasks, "_task").groupBy("_task", "_block", *split_by)
     return grouped.applyInArrow(run, schema)

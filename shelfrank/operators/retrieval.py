@@ -54,11 +54,13 @@ def top_unseen(
         items.rows.select("*", own_item_block, every_block(user_blocks).alias("user_block")),
         seen.select("user_id", "item_id", own_user_block, own_item_block),
         tile=F.col("user_block").cast("long") * item_blocks + F.col("item_block"),
-        tiles=user_blocks * item_blocks,
+        tasks=user_blocks * item_blocks,
         k=k,
         scorer=scorer,
     )
-    return lists if item_blocks == 1 else merge_lists(lists, k)
+    if item_blocks == 1:
+        return lists
+    return top_per_group(lists, ["user_id"], [F.desc("score"), F.asc("item_id")], k)
 
 
 def score_tiles(
@@ -66,7 +68,7 @@ def score_tiles(
     items: DataFrame,
     seen: DataFrame,
     tile: Column,
-    tiles: int,
+    tasks: int,
     k: int,
     scorer: Scorer = dot_product,
 ) -> DataFrame:
@@ -74,9 +76,4 @@ def score_tiles(
     rows = users.unionByName(items, allowMissingColumns=True).unionByName(
         seen, allowMissingColumns=True
     )
-    return map_blocks(rows, tile, tiles, partial(tile_top_items, scorer=scorer, k=k), LIST_SCHEMA)
-
-
-def merge_lists(partial_lists: DataFrame, k: int) -> DataFrame:
-    """Each user's `k` best entries among lists that were made from disjoint sets of items."""
-    return top_per_group(partial_lists, ["user_id"], [F.desc("score"), F.asc("item_id")], k)
+    return map_blocks(rows, tile, tasks, partial(tile_top_items, scorer=scorer, k=k), LIST_SCHEMA)

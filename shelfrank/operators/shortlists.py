@@ -1,0 +1,128 @@
+"""Approximate top items by dot product, for catalogues too large to score whole for every user.
+
+Users are clustered by the direction of their vectors, each cluster ranks the catalogue once, and
+its users score only the head of that ranking. How long the head has to be is measured: a pilot
+group of users gets exact lists, and the shortlists are cut where they hold enough of those.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.operators.blocks import block_of
+from shelfrank.operators.frames import literal_rows
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.retrieval import BLOCK_VECTORS, Vectors, score_tiles, top_unseen
+from shelfrank.settings import SEED
+from shelfrank.sources.scratch import stage
+
+_MAX_CLUSTERS = 4096
+_SAMPLED_USERS_PER_CLUSTER = 100
+_PILOT_USERS = 1000
+# Users differ from their cluster's centre, and a long item vector gains most from the difference.
+_LENGTH_BONUS = 0.15
+
+
+def nearly_top_unseen(
+    users: Vectors, items: Vectors, seen: DataFrame, k: int, recall: float = 0.96, seed: int = SEED
+) -> DataFrame:
+    """Like `top_unseen`, but only about the share `recall` of the entries are the exact ones.
+
+    Scores are true dot products, and no list is shorter than the exact one.
+    """
+    if users.count == 0 or items.count == 0:
+        return top_unseen(users, items, seen, k)
+    members, centres = _cluster(users, items.count, seed)
+    pilot = stage(members.orderBy(F.xxhash64("user_id", F.lit(seed))).limit(_PILOT_USERS))
+    exact = top_unseen(Vectors(pilot.rows.drop("cluster"), pilot.count), items, seen, k)
+    wanted = stage(exact.join(pilot.rows, "user_id").select("cluster", "item_id")).rows
+    shortlists = _shortlists(centres, items, wanted, recall, first_length=128 * k)
+    if shortlists is None:
+        return top_unseen(users, items, seen, k)
+
+    lists = stage(_score_shortlists(members, users.count, shortlists, items, seen, k)).rows
+    # Someone who has seen most of their shortlist is scored against the whole catalogue.
+    short = stage(users.rows.join(lists.where(F.col("rank") == k), "user_id", "left_anti"))
+    if short.count == 0:
+        return lists
+    return lists.join(short.rows, "user_id", "left_anti").unionByName(
+        top_unseen(Vectors(short.rows, short.count), items, seen, k)
+    )
+
+
+def _cluster(users: Vectors, item_count: int, seed: int) -> tuple[DataFrame, Vectors]:
+    """The users with their ``cluster``, and each centre as a user whose id is the cluster."""
+    clusters = max(2, min(_MAX_CLUSTERS, math.isqrt(users.count), item_count // 10))
+    directions = Normalizer(inputCol="point", outputCol="features").transform(
+        users.rows.withColumn("point", array_to_vector("vector"))
+    )
+    one_in = max(1, users.count // (clusters * _SAMPLED_USERS_PER_CLUSTER))
+    sample = directions.where(block_of("user_id", one_in) == 0)
+    kmeans = KMeans(k=clusters, maxIter=5, initMode="random", seed=seed, predictionCol="cluster")
+    fitted = kmeans.fit(sample)
+
+    members = stage(fitted.transform(directions).select("user_id", "vector", "cluster")).rows
+    centres = [
+        (cluster, [*(centre / (math.hypot(*centre) or 1)), _LENGTH_BONUS])
+        for cluster, centre in enumerate(fitted.clusterCenters())
+    ]
+    rows = literal_rows(members.sparkSession, centres, "user_id bigint, vector array<double>")
+    return members, Vectors(rows, len(centres))
+
+
+def _shortlists(
+    centres: Vectors, items: Vectors, wanted: DataFrame, recall: float, first_length: int
+) -> DataFrame | None:
+    """The shortest ``(cluster, item_id)`` lists that hold the share `recall` of `wanted`.
+
+    None if such lists wouldn't fit in a task.
+    """
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    with_norm = items.rows.withColumn("vector", F.concat("vector", F.array(norm)))
+    nothing_seen = literal_rows(wanted.sparkSession, [], "user_id bigint, item_id bigint")
+    length = first_length
+    while length <= BLOCK_VECTORS:
+        heads = top_unseen(centres, Vectors(with_norm, items.count), nothing_seen, length)
+        ranked = stage(heads.selectExpr("int(user_id) AS cluster", "item_id", "rank")).rows
+        ranks = wanted.join(ranked, ["cluster", "item_id"], "left").fillna(length + 1, "rank")
+        needed = math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0] or 1)
+        if needed <= length:
+            return ranked.where(F.col("rank") <= needed).drop("rank")
+        length *= 4
+    return None
+
+
+def _score_shortlists(
+    members: DataFrame,
+    user_count: int,
+    shortlists: DataFrame,
+    items: Vectors,
+    seen: DataFrame,
+    k: int,
+) -> DataFrame:
+    """Score each cluster against its shortlist. A crowded cluster is cut into several tiles."""
+    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("pieces"))
+    users = members.join(F.broadcast(sizes), "cluster").select(
+        *members.columns, block_of("user_id", F.col("pieces")).alias("piece")
+    )
+    offers = shortlists.join(F.broadcast(sizes), "cluster").select(
+        *shortlists.columns, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
+    )
+    seen_offers = lookup(seen, users.drop("vector"), "user_id").join(
+        shortlists, ["cluster", "item_id"], "left_semi"
+    )
+    cores = seen.sparkSession.sparkContext.defaultParallelism
+    return score_tiles(
+        users,
+        lookup(offers, items.rows, "item_id"),
+        seen_offers,
+        tile=F.xxhash64("cluster", F.col("piece").cast("long")),
+        tasks=max(cores, math.ceil(user_count / BLOCK_VECTORS)),
+        k=k,
+    )

@@ -120,7 +120,7 @@ def _tile_sums(entries: DataFrame, k: int, tile_rows: int) -> DataFrame:
     sums = map_blocks(
         copies.withColumn("slice", block_of("user_id", F.col("slices"))),
         number=F.shiftright(high * (high + 1), 1) + F.col("low_block") + F.col("slice"),
-        blocks=math.comb(blocks + 1, 2),
+        tasks=math.comb(blocks + 1, 2),
         kernel=partial(tile_neighbors, k=k),
         schema=_SIMILARITIES,
         split_by=["slice"],

@@ -14,6 +14,7 @@ from shelfrank.models import (
     PairwiseRanking,
     Popularity,
 )
+from shelfrank.models.als import recommend_approximately
 from shelfrank.models.embeddings import factor_table
 from shelfrank.models.itemknn import approximate_neighbors, bm25, histories
 from shelfrank.operators.frames import literal_rows
@@ -96,6 +97,11 @@ def als_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _published_lists(inputs, inputs.fit(ImplicitAls()))
 
 
+def approx_als_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nearly the same lists, with each user scored only against a shortlist of the catalogue."""
+    return recommend_approximately(Inputs(spark, sf_dir).fit(ImplicitAls()))
+
+
 def train_svd_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The biases and factors of the biased factor model, and its global mean."""
     model = Inputs(spark, sf_dir).fit(BiasedSvd())
