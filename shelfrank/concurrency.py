@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+A = TypeVar("A")
+B = TypeVar("B")
 
-def map_concurrently[A, B](
+
+def map_concurrently(
     spark: SparkSession, action: Callable[[A], B], arguments: Iterable[A], threads: int = 6
 ) -> list[B]:
     """Call `action` on every argument and return the results in order.

@@ -31,7 +31,7 @@ from shelfrank.sources.scratch import stage
 HELD_OUT = ("val", "test")
 
 # Makes lists for a table of users and a list length, as `Model.recommend` does.
-type Recommend = Callable[[DataFrame, int], DataFrame]
+Recommend = Callable[[DataFrame, int], DataFrame]
 
 
 def relevant_item_lists(splits: Splits) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfrank.kernels.arrays import columns, to_matrix
 _SCORES_PER_STEP = 1 << 20
 
 # Given the item vectors, a scorer returns a function from user vectors to a users-by-items matrix.
-type Scorer = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
+Scorer = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
 def dot_product(items: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(kernels)
 # Beyond this many blocks, a task handles several, one after the other.
 _MAX_TASKS = 100_000
 
-type Kernel = Callable[[pa.Table], Iterable[pa.Table]]
+Kernel = Callable[[pa.Table], Iterable[pa.Table]]
 
 
 def block_of(key: Column | str, blocks: Column | int) -> Column:

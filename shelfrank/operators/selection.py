@@ -21,7 +21,7 @@ _BUCKET_BITS = 11
 # No step returns more than about this many rows, whether bucket counts or keys.
 _STEP_ROWS = 1 << _BUCKET_BITS
 
-type Number = int | float
+Number = int | float
 
 
 class Extent(NamedTuple):

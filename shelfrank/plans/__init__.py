@@ -4,3 +4,35 @@ A query runs everything it needs from the raw tables. What it has to store on th
 new folder under the session's ``spark.checkpoint.dir``. Each ``*_sql`` module states the results
 of the module beside it once more, as plain DuckDB SQL that the tests compare the queries with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfrank.plans import (
+    evaluation,
+    experiments,
+    exploration,
+    models,
+    preparation,
+    quality,
+    streaming,
+    tracking,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (quality, preparation, exploration, models, evaluation, experiments, tracking, streaming)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query under the name of its function."""
+    return {
+        name: query
+        for module in _MODULES
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
+    }

@@ -16,7 +16,7 @@ PAIR = ("user_id", "item_id")
 INTERACTION_COLUMNS = (*PAIR, "score", "value", "timestamp")
 
 # A strategy aggregates the column of a pair's event weights into the pair's score.
-type Strategy = Callable[[Column], Column]
+Strategy = Callable[[Column], Column]
 
 STRATEGIES: Mapping[str, Strategy] = {
     "weighted": F.sum,

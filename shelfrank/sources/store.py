@@ -62,7 +62,7 @@ class Upsert:
     key: Sequence[str]
 
 
-type Change = Replace | Append | Upsert
+Change = Replace | Append | Upsert
 
 
 @dataclass

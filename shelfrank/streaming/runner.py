@@ -19,9 +19,9 @@ AVAILABLE_NOW: Mapping[str, Any] = {"availableNow": True}
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-type Trigger = Mapping[str, Any]
+Trigger = Mapping[str, Any]
 # Turns a micro-batch and the store as it is before that batch into changes to the store's tables.
-type BatchChanges = Callable[[DataFrame, Store], Mapping[str, Change]]
+BatchChanges = Callable[[DataFrame, Store], Mapping[str, Change]]
 
 
 def read_parquet_stream(
