@@ -1,3 +1,7 @@
 """Recommendation analytics for shop clickstreams, as Spark jobs."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

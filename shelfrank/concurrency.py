@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,15 +19,20 @@ def map_concurrently(
 ) -> list[B]:
     """Call `action` on every argument and return the results in order.
 
-    The threads inherit the caller's job group and scheduler pool, so cancelling the caller's
-    jobs cancels these too.
+    The threads inherit the caller's scratch scope, scheduler pool and job group, so cancelling the
+    caller's jobs cancels these too.
     """
     arguments = list(arguments)
     if len(arguments) < 2:
         return [action(argument) for argument in arguments]
     with ThreadPoolExecutor(threads) as pool:
         running = [
-            pool.submit(inheritable_thread_target(spark)(action), argument)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), argument)
             for argument in arguments
         ]
         return [future.result() for future in running]
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Call several independent actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -20,6 +20,7 @@ from shelfrank.evaluation.metrics import (
 )
 from shelfrank.functions.events import PURCHASE
 from shelfrank.functions.numbers import ratio_or_zero
+from shelfrank.models import Model
 from shelfrank.operators.frames import literal_rows
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
@@ -66,7 +67,7 @@ def compare_thresholds(
 def compare_purchase_proxy(
     recommend: Recommend, splits: Splits, events: DataFrame, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Test metrics when a high score counts as relevant, and when only a purchase in `events` does."""
+    """Test metrics if a high score counts as relevant, and if only a purchase in `events` does."""
     purchases = events.where(F.col("event") == PURCHASE).select(*PAIR).distinct()
     test = splits.part("test").join(purchases.withColumn("bought", F.lit(True)), list(PAIR), "left")
     truth = ground_truth(
@@ -81,9 +82,29 @@ def compare_purchase_proxy(
     )
 
 
+def compare_cold_start(
+    model: Model, fallback: Model, labelled: DataFrame, catalog_size: int, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Test metrics of `model` alone and with `fallback` filling its empty lists, per kind of user.
+
+    The usual evaluation sees only ``known`` users. `labelled` is the split before the k-core
+    filter, so this also counts those whom the filter ``thinned`` out and those who are ``new``.
+    """
+    trained = labelled.where("split = 'train'").groupBy("user_id").count()
+    users = trained.join(model.table("users"), "user_id", "left")
+    rows = stage(lookup(labelled.where(is_relevant("test")), users, "user_id", "left")).rows
+    is_known, is_new = F.isnotnull("history_length"), F.isnull("count")
+    truth = ground_truth(rows, {"known": is_known, "thinned": ~is_known & ~is_new, "new": is_new})
+
+    own = stage(model.recommend(truth.users, k)).rows
+    filled = fallback.recommend(truth.users.join(own, "user_id", "left_anti"), k)
+    lists = {"alone": own, "with_fallback": own.unionByName(filled)}
+    compared = compare_lists(lists, truth, catalog_size, k)
+    return compared.withColumnsRenamed({"model": "serving", "truth": "segment"})
+
+
 def locate_first_hits(recommend: Recommend, splits: Splits, k: int = LIST_LENGTH) -> DataFrame:
-    """Per held-out split, how many users get a hit, and how often the first is in the top or
-    bottom three."""
+    """Per held-out split, how many users get a hit, and where in the list their first one is."""
     truth = split_truth(splits, *HELD_OUT)
     first_hit = F.col("first_hit")
     with_hit = score_lists(recommend(truth.users, k), truth, k).where(first_hit.isNotNull())
@@ -93,9 +114,9 @@ def locate_first_hits(recommend: Recommend, splits: Splits, k: int = LIST_LENGTH
         F.avg((first_hit <= 3).cast("double")).alias("top_share"),
         F.avg((first_hit > k - 3).cast("double")).alias("bottom_share"),
     )
-    sizes = literal_rows(found.sparkSession, truth.user_counts.items(), "truth string, users bigint")
     return (
-        sizes.join(found, "truth", "left")
+        literal_rows(found.sparkSession, truth.user_counts.items(), "truth string, users bigint")
+        .join(found, "truth", "left")
         .fillna(0, "users_with_hit")
         .select(
             F.col("truth").alias("split"),

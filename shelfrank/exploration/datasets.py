@@ -106,3 +106,11 @@ def count_users_by_splits(labelled: DataFrame) -> DataFrame:
     )
     complete = combinations.join(counts, flags, "left").fillna(0)
     return complete.withColumn("cold_start", F.col("in_test") & ~F.col("in_train"))
+
+
+def find_cold_start_users(labelled: DataFrame) -> DataFrame:
+    """The users who have test rows but no train row, with the number and start of those rows."""
+    tested = labelled.where("split = 'test'").groupBy("user_id")
+    trained = labelled.where("split = 'train'").select("user_id").distinct()
+    sizes = tested.agg(F.count("*").alias("test_rows"), F.min("timestamp").alias("first_time"))
+    return sizes.join(trained, "user_id", "left_anti")

@@ -52,5 +52,6 @@ def top_items(item_funnel: DataFrame, k: int = 20) -> DataFrame:
         *(part for name, column in FUNNEL_COLUMNS.items() for part in (F.lit(name), F.col(column)))
     )
     by_event = item_funnel.select("*", F.explode(counts).alias("event", "events"))
-    leaders = top_per_group(by_event.where("events > 0"), ["event"], [F.desc("events"), "item_id"], k)
+    order = [F.desc("events"), F.asc("item_id")]
+    leaders = top_per_group(by_event.where("events > 0"), ["event"], order, k)
     return leaders.select("event", "rank", "item_id", *FUNNEL_COLUMNS.values())

@@ -33,7 +33,7 @@ def trimmed_prices(properties: DataFrame, kept_share: float = 0.99) -> DataFrame
         return prices.rows
     # No price lies between the interpolated quantile and the sorted price just below it.
     position = int((prices.count - 1) * Fraction(str(kept_share)))
-    (highest,) = keys_at(prices.rows, [position], Extent(**prices.measured))[position]
+    (highest,) = keys_at(prices.rows, [position], [Extent(**prices.measured)])[position]
     return prices.rows.where(F.col("value") <= highest)
 
 
@@ -100,4 +100,5 @@ def sample_price_texts(properties: DataFrame, size: int = 20, seed: int = SEED)
     copy_no = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size))))
     copies = groups.withColumn("identity", identity).withColumn("copy_no", copy_no)
     wait = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), add_gap)
-    return first_in_order(copies.select(wait.alias("wait"), *columns), size, "sample_no").drop("wait")
+    waiting = copies.select(wait.alias("wait"), *columns)
+    return first_in_order(waiting, size, "sample_no").drop("wait")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,13 @@ LAST_EVENT_MS = 9_214_646_399_999
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
+def time_literal(time: datetime | None) -> Column:
+    """A time without zone. ``lit`` would take it for a local time and shift it."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return time_literal(datetime(1970, 1, 1))
 
 
 def is_event_time(epoch_ms: Column) -> Column:
@@ -36,11 +43,6 @@ def to_micros(time: Column) -> Column:
     return ((time - _epoch()).cast("decimal(18,6)") * 1_000_000).cast("long")
 
 
-def from_micros(epoch_micros: Column) -> Column:
-    """The inverse of `to_micros`."""
-    return F.timestamp_add("MICROSECOND", epoch_micros, _epoch())
-
-
 def whole_days(first: Column, last: Column) -> Column:
     """The number of whole 24-hour periods between two times."""
     return F.extract(F.lit("DAY"), last - first).cast("long")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from shelfrank.sources.scratch import write_parquet
 from shelfrank.sources.shop import EXPORT_SCHEMAS, Shop
 from shelfrank.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 SCORED_EVENTS_CSV = "scored_events.csv"
 SCORED_EVENTS_SCHEMA = (
     "user_id bigint, item_id bigint, score int, value double, timestamp timestamp_ntz"
@@ -60,4 +63,5 @@ def export_scored_events(shop: Shop, location: str) -> DataFrame:
     read_back = read_csv(shop.spark, path, SCORED_EVENTS_SCHEMA, multiline=False)
     check_row_count(path, rows_written, read_back.count())
     store.publish({"row_count": rows_written})
+    logger.info("Exported %d scored events to %s", rows_written, path)
     return read_back

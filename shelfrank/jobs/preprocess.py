@@ -26,9 +26,10 @@ def snapshot_events(shop: Shop, location: str, force: bool = False, strict: bool
         logger.info("Reusing the event snapshot at %s", location)
         return store
 
+    events = consolidate(raw, latest_prices(shop.properties()))
     store.publish(
         {"made_from": sources},
-        events=Replace(CONSOLIDATED_EVENTS.guard(consolidate(raw, latest_prices(shop.properties())))),
+        events=Replace(CONSOLIDATED_EVENTS.guard(events)),
         quarantine=Replace(RAW_EVENTS.quarantined(raw)),
     )
     logger.info(

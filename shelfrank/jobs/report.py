@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import map_concurrently
+from shelfrank.concurrency import concurrently
 from shelfrank.exploration import activity, calendar, catalog, datasets, funnel, prices
-from shelfrank.operators.frames import stack
+from shelfrank.operators.frames import literal_rows, stack
 from shelfrank.preparation.events import distinct_events, score_events
 from shelfrank.preparation.prices import newest_values
 from shelfrank.quality.profile import count_duplicates, profile_columns
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.scratch import scratch_scope, stage
 from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import Replace, Store
 from shelfrank.tracking.history import best_baselines, experiments_missing_from
 
+logger = logging.getLogger(__name__)
+
 
 def duplicates_per_source(shop: Shop) -> DataFrame:
     """The size and the repeated rows of each source."""
@@ -31,17 +34,24 @@ def profile_per_source(shop: Shop) -> DataFrame:
 
 
 def publish_exploration(shop: Shop, location: str) -> Store:
-    """Publish every table of the data exploration, replacing an earlier report.
+    """Publish every table of the data exploration, replacing an earlier report."""
+    with scratch_scope(shop.spark):
+        builders = _exploration_tables(shop)
+        tables = map(Replace, concurrently(shop.spark, *builders.values()))
+        return Store(shop.spark, location).publish(**dict(zip(builders, tables, strict=True)))
 
-    The costly inputs that several tables share, above all the distinct events, are made once.
-    """
-    raw, properties = shop.events(), shop.properties()
-    shared = map_concurrently(shop.spark, stage, [distinct_events(raw), newest_values(properties)])
-    events, item_values = (table.rows for table in shared)
-    trimmed, item_funnel = prices.trimmed_prices(properties), funnel.funnel_per_item(events)
-    scored = score_events(events, item_values)
 
-    builders: dict[str, Callable[[], DataFrame]] = {
+def _exploration_tables(shop: Shop) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table. The costly inputs that several of them share are made once."""
+    raw, properties = shop.events(), shop.properties()
+    events, item_values, trimmed = concurrently(
+        shop.spark,
+        lambda: stage(distinct_events(raw)).rows,
+        lambda: stage(newest_values(properties)).rows,
+        lambda: prices.trimmed_prices(properties),
+    )
+    item_funnel, scored = funnel.funnel_per_item(events), score_events(events, item_values)
+    return {
         "price_statistics": lambda: prices.describe_prices(trimmed, item_values, scored),
         "log_price_histogram": lambda: prices.log_histogram(trimmed),
         "source_duplicate_counts": lambda: duplicates_per_source(shop),
@@ -60,24 +70,23 @@ def publish_exploration(shop: Shop, location: str) -> Store:
         "top_categories": lambda: catalog.largest_categories(properties),
         "scored_events_summary": lambda: datasets.summarize_scored_events(scored),
     }
-    tables = map_concurrently(shop.spark, lambda build: Replace(build()), builders.values())
-    store = Store(shop.spark, location).publish(**dict(zip(builders, tables, strict=True)))
-    for table in shared:
-        table.discard()
-    return store
 
 
 def table_of_contents(report: Store) -> DataFrame:
     """``(report, row_count)`` for every table of a published report, counted by reading it."""
-    counts = {
-        name: report.read(name).agg(F.count("*").alias("row_count")) for name in report.table_names
-    }
-    return stack("report", counts)
+    rows = stack("report", {name: report.read(name).select() for name in report.table_names})
+    counts = rows.groupBy("report").agg(F.count("*").alias("row_count"))
+    names = literal_rows(report.spark, zip(report.table_names), "report string")
+    return names.join(counts, "report", "left").fillna(0)
 
 
 def publish_best_baselines(runs: DataFrame, metrics: DataFrame, location: str) -> Store:
     """Publish each experiment's winner as ``winners``, and the others as ``without_candidate``."""
-    winners = stage(best_baselines(runs, metrics)).rows
-    return Store(runs.sparkSession, location).publish(
-        winners=Replace(winners), without_candidate=Replace(experiments_missing_from(runs, winners))
-    )
+    store = Store(runs.sparkSession, location)
+    with scratch_scope(store.spark):
+        winners = stage(best_baselines(runs, metrics)).rows
+        others = experiments_missing_from(runs, winners)
+        store.publish(winners=Replace(winners), without_candidate=Replace(others))
+    if missing := store.rows_written("without_candidate"):
+        logger.warning("%d experiments have no candidate; see %s", missing, location)
+    return store

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from shelfrank.jobs.evaluate import evaluate, evaluation_inputs
 from shelfrank.jobs.preprocess import preprocess
@@ -13,38 +13,30 @@ from shelfrank.sources.shop import Shop
 from shelfrank.sources.store import Store
 from shelfrank.tracking.ledger import Ledger
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("preprocess", "train", "evaluate")
 
 
-@dataclass(frozen=True)
 class Workspace:
-    """Where the chain keeps each of its outputs."""
-
-    folder: str
-
-    @property
-    def snapshot(self) -> str:
-        return f"{self.folder}/snapshot"
-
-    @property
-    def interactions(self) -> str:
-        return f"{self.folder}/interactions"
-
-    @property
-    def model(self) -> str:
-        return f"{self.folder}/model"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.folder}/metrics"
+    """Where the jobs keep their outputs within one folder."""
 
-    @property
-    def ledger(self) -> str:
-        return f"{self.folder}/ledger"
+    def __init__(self, folder: str) -> None:
+        self.folder = folder
+        self.snapshot = f"{folder}/snapshot"
+        self.interactions = f"{folder}/interactions"
+        self.model = f"{folder}/model"
+        self.metrics = f"{folder}/metrics"
+        self.ledger = f"{folder}/ledger"
+        self.registry = f"{folder}/registry"
 
 
 def reproduce(
-    shop: Shop, workspace: Workspace, parameters: Parameters, stages: Collection[str] = STAGES
+    shop: Shop,
+    workspace: Workspace,
+    parameters: Parameters,
+    stages: Collection[str] = STAGES,
+    experiment_id: int = 0,
 ) -> dict[str, str]:
     """Bring `stages` up to date, and tell for each whether it ``ran`` or was ``skipped``.
 
@@ -54,10 +46,12 @@ def reproduce(
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}")
     spark, actions = shop.spark, {}
+    ledger = Ledger(spark, workspace.ledger, experiment_id)
 
     def is_due(stage: str, output: str, inputs: dict) -> bool:
         due = not Store(spark, output).was_made_from(inputs)
         actions[stage] = "ran" if due else "skipped"
+        logger.info("Stage %s is %s", stage, "out of date" if due else "up to date")
         return due
 
     if "preprocess" in stages and is_due("preprocess", workspace.interactions, shop.fingerprints()):
@@ -65,10 +59,10 @@ def reproduce(
 
     inputs = training_inputs(Store(spark, workspace.interactions), parameters)
     if "train" in stages and is_due("train", workspace.model, inputs):
-        ledger = Ledger(spark, workspace.ledger)
         train(spark, workspace.interactions, workspace.model, ledger, parameters)
 
     inputs = evaluation_inputs(Store(spark, workspace.model), parameters.k)
     if "evaluate" in stages and is_due("evaluate", workspace.metrics, inputs):
-        evaluate(spark, workspace.model, workspace.interactions, workspace.metrics, parameters.k)
+        locations = workspace.model, workspace.interactions, workspace.metrics
+        evaluate(spark, *locations, parameters.k, ledger)
     return actions

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from shelfrank.models import Model, create
 from shelfrank.preparation.splits import Splits, keep_core, split_by_time
 from shelfrank.settings import Parameters, SplitSettings
+from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.store import Replace, Store
 from shelfrank.tracking.ledger import PRODUCTION_SOURCE, Ledger, Run, utc_now
 
@@ -26,10 +27,16 @@ def stored_splits(interactions: Store, settings: SplitSettings = SplitSettings()
     inputs = {"interactions": interactions.require("interactions").commit_id, **asdict(settings)}
     store = Store(interactions.spark, f"{interactions.location}/splits")
     if not store.was_made_from(inputs):
-        splits = keep_core(split_by_time(interactions.read("interactions"), settings), settings)
-        store.publish(
-            {"made_from": inputs, "catalog_size": splits.catalog_size},
-            splits=Replace(splits.rows, partition_by=["split"]),
+        with scratch_scope(store.spark):
+            splits = keep_core(split_by_time(interactions.read("interactions"), settings), settings)
+            store.publish(
+                {"made_from": inputs, "catalog_size": splits.catalog_size},
+                splits=Replace(splits.rows, partition_by=["split"]),
+            )
+        logger.info(
+            "The k-core keeps %d interactions with %d items",
+            store.rows_written("splits"),
+            splits.catalog_size,
         )
     return Splits(store.read("splits"), store.notes["catalog_size"])
 
@@ -63,10 +70,13 @@ def train(
         source=PRODUCTION_SOURCE,
         name=f"{parameters.model_type}_final_{started:%Y%m%dT%H%M%SZ}",
         params=model.params,
+        loss_curve=model.loss_curve,
+        saved_at=model.store,
         start_time=started,
     )
     ledger.record([run])
     # Noted last: a stage that stops before its run is in the ledger doesn't count as finished.
-    model.store.commit({"run_id": run.run_id, "made_from": training_inputs(interactions, parameters)})
+    made_from = training_inputs(interactions, parameters)
+    model.store.commit({"run_id": run.run_id, "made_from": made_from})
     logger.info("Saved run %s of %s at %s", run.run_id, model.params, model_location)
     return model

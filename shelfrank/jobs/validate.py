@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfrank.quality.contracts import Contract
 from shelfrank.sources.store import Replace, Store
 
 
-def validate(rows: DataFrame, contract: Contract, location: str, strict: bool = False) -> Store:
-    """Store every row as either ``valid`` or ``quarantine``, with a ``report`` of the violations.
+def validate(rows: DataFrame, contract: Contract, location: str, strict: bool = False) -> DataFrame:
+    """Store every row as either ``valid`` or ``quarantine``, and return the violations per rule.
 
     With `strict`, any violation is an error and nothing is written.
     """
     if strict:
         contract.enforce(rows)
-    return Store(rows.sparkSession, location).publish(
-        valid=Replace(contract.valid(rows)),
-        quarantine=Replace(contract.quarantined(rows)),
-        report=Replace(contract.report(rows)),
+    store = Store(rows.sparkSession, location).publish(
+        valid=Replace(contract.valid(rows)), quarantine=Replace(contract.quarantined(rows))
     )
+    # Every violation is in the quarantine, so the report needn't read the large table again.
+    rows_checked = store.rows_written("valid") + store.rows_written("quarantine")
+    report = contract.report(store.read("quarantine"))
+    return report.withColumn("rows_checked", F.lit(rows_checked).cast("long"))

@@ -8,9 +8,15 @@ import pyarrow.compute as pc
 
 
 def columns(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named columns, which must hold no nulls, as arrays."""
     return [table[name].to_numpy() for name in names]
 
 
+def sorted_by(table: pa.Table, *names: str) -> pa.Table:
+    """The rows in ascending order of the named columns, whatever order a shuffle left them in."""
+    return table.sort_by([(name, "ascending") for name in names])
+
+
 def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
@@ -22,6 +28,20 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row as the bytes of its 32-bit floats, which Spark copies whole, not one by one."""
+    values = np.ascontiguousarray(matrix, dtype="<f4")
+    row = pa.binary(values.itemsize * values.shape[1])
+    return pa.Array.from_buffers(row, len(values), [None, pa.py_buffer(values)]).cast(pa.binary())
+
+
+def from_bytes(rows: pa.ChunkedArray) -> np.ndarray:
+    """The inverse of `to_bytes`, for a non-empty column."""
+    size = len(rows[0].as_py())
+    packed = pa.concat_arrays(rows.cast(pa.binary(size)).chunks)
+    return np.frombuffer(packed.buffers()[1][: size * len(rows)], "<f4").reshape(len(rows), -1)
+
+
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values begins."""
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][: len(ordered)])
@@ -32,8 +52,32 @@ def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
 
 
-def add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``matrix[rows] += values``, with repeated rows adding up."""
-    width = matrix.shape[1]
-    cells = rows[:, None] * width + np.arange(width)
-    np.add.at(matrix.reshape(-1), cells.ravel(), values.astype(matrix.dtype, copy=False).ravel())
+def in_batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """Consecutive slices of at most `size` rows."""
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a finite score that all of its `k` best finite cells reach and few others do.
+
+    It is the k-th highest among the maxima of some groups of columns, which takes no sorting.
+    """
+    height, width = scores.shape
+    floor = np.full(height, np.finfo(scores.dtype).min)
+    groups = min(max(256, 4 * k), width)
+    if groups < k:
+        return floor
+    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    return np.maximum(floor, np.partition(maxima, -k, axis=1)[:, -k])
+
+
+def cells_reaching(scores: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column, in order, of the cells that reach their row's floor and can be in its top k.
+
+    A cell that only ties with the floor can't, if `k` cells before it reach the floor.
+    """
+    reaching = scores >= floor[:, None]
+    if np.count_nonzero(reaching) > 4 * k * len(scores):
+        early = reaching.cumsum(axis=1, dtype=np.int32) <= k
+        reaching = (reaching & early) | (scores > floor[:, None])
+    return np.divmod(np.flatnonzero(reaching), scores.shape[1])

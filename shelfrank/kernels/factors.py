@@ -12,14 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import columns
+from shelfrank.kernels.arrays import columns, in_batches, sorted_by
 from shelfrank.kernels.replicas import Shard
 
-_BATCH_ROWS = 512
-_BY_PAIR = [("user_id", "ascending"), ("item_id", "ascending")]
+_BATCH_ROWS = 1024
 
 
 class Descent(NamedTuple):
+    """The settings that a shard needs."""
+
     factors: int
     learning_rate: float
     regularization: float
@@ -27,13 +28,11 @@ class Descent(NamedTuple):
     seed: int
 
 
-def _batches(rows: np.ndarray) -> list[np.ndarray]:
-    return [rows[start : start + _BATCH_ROWS] for start in range(0, len(rows), _BATCH_ROWS)]
-
-
 def _with_unit_bias(vectors: np.ndarray) -> np.ndarray:
     """The derivative of an estimate by the partner's vector: these factors, and 1 for its bias."""
-    return np.hstack([vectors[:, :-1], np.ones((len(vectors), 1), dtype=vectors.dtype)])
+    derivative = vectors.copy()
+    derivative[:, -1] = 1
+    return derivative
 
 
 def fit_ratings(rows: pa.Table, epochs: range, descent: Descent) -> Iterator[pa.Table]:
@@ -41,18 +40,18 @@ def fit_ratings(rows: pa.Table, epochs: range, descent: Descent) -> Iterator[pa.
     shard = Shard(rows, descent.seed)
     users = shard.embeddings("user", descent.factors, descent.initial_spread, biases=1)
     items = shard.embeddings("item", descent.factors, descent.initial_spread, biases=1)
-    user, item, target = columns(shard.examples.sort_by(_BY_PAIR), "user_id", "item_id", "residual")
+    user, item, target = columns(shard.examples, "user_id", "item_id", "residual")
     user, item, target = users.rows_of(user), items.rows_of(item), target.astype(np.float32)
 
-    rate, penalty = descent.learning_rate, descent.regularization
+    rate, decay = descent.learning_rate, descent.learning_rate * descent.regularization
     for epoch in epochs:
-        for batch in _batches(shard.generator(epoch).permutation(len(target))):
+        for batch in in_batches(shard.generator(epoch).permutation(len(target)), _BATCH_ROWS):
             p, q = users.vectors[user[batch]], items.vectors[item[batch]]
             by_p, by_q = _with_unit_bias(q), _with_unit_bias(p)
-            error = (target[batch] - np.vecdot(p, by_p) - q[:, -1])[:, None]
-            curvature = np.full(len(batch), 1 + penalty)
-            users.ascend(user[batch], error * by_p - penalty * p, rate, curvature)
-            items.ascend(item[batch], error * by_q - penalty * q, rate, curvature)
+            pull = rate * (target[batch] - np.vecdot(p, by_p) - q[:, -1])[:, None]
+            effort = np.full(len(batch), rate + decay)
+            users.move(user[batch], pull * by_p - decay * p, effort)
+            items.move(item[batch], pull * by_q - decay * q, effort)
     yield users.changes()
     yield items.changes()
 
@@ -67,31 +66,32 @@ def fit_preferences(rows: pa.Table, epochs: range, descent: Descent) -> Iterator
     users = shard.embeddings("user", descent.factors, descent.initial_spread, biases=1)
     items = shard.embeddings("item", descent.factors, descent.initial_spread, biases=1)
     in_pool = pc.is_null(shard.examples["user_id"])
-    pool = shard.examples.filter(in_pool).sort_by([("spot", "ascending"), _BY_PAIR[1]])
-    pairs = shard.examples.filter(pc.invert(in_pool)).sort_by(_BY_PAIR)
+    pool = sorted_by(shard.examples.filter(in_pool), "spot")
+    pairs = shard.examples.filter(pc.invert(in_pool))
     user, item, spot, pieces = columns(pairs, "user_id", "item_id", "spot", "pieces")
     pool_item, pool_spot = columns(pool, "item_id", "spot")
     user, item, pool_item = users.rows_of(user), items.rows_of(item), items.rows_of(pool_item)
-    seen = (user << 32) | item
+    seen = np.sort((user << 32) | item)
     piece = np.floor(spot * pieces)
     first, end = np.searchsorted(pool_spot, [piece / pieces, (piece + 1) / pieces])
+    user, item, first, end = np.stack([user, item, first, end])[:, first < end]
 
-    rate, penalty = descent.learning_rate, descent.regularization
+    rate, decay = descent.learning_rate, descent.learning_rate * descent.regularization
     for epoch in epochs:
         generator = shard.generator(epoch)
-        order = generator.permutation(np.flatnonzero(first < end))
-        drawn = pool_item[generator.integers(first[order], end[order])]
-        pair = (user[order] << 32) | drawn
-        unseen = seen.take(np.searchsorted(seen, pair), mode="clip") != pair
-        for batch in _batches(np.column_stack([user[order], item[order], drawn])[unseen]):
-            who, liked, other = batch.T
+        drawn = pool_item[generator.integers(first, end)]
+        pair = (user << 32) | drawn
+        unseen = np.flatnonzero(seen.take(np.searchsorted(seen, pair), mode="clip") != pair)
+        for batch in in_batches(generator.permutation(unseen), _BATCH_ROWS):
+            who, liked, other = user[batch], item[batch], drawn[batch]
             p, q_liked, q_other = users.vectors[who], items.vectors[liked], items.vectors[other]
             by_q, by_p = _with_unit_bias(p), q_liked - q_other
-            surprise = (0.5 - 0.5 * np.tanh(0.5 * np.vecdot(by_q, by_p)))[:, None]
+            surprise = 0.5 - 0.5 * np.tanh(0.5 * np.vecdot(by_q, by_p))
             by_p[:, -1] = 0
-            pull, curvature = surprise * by_q, (surprise * (1 - surprise))[:, 0] + penalty
-            users.ascend(who, surprise * by_p - penalty * p, rate, curvature)
-            items.ascend(liked, pull - penalty * q_liked, rate, curvature)
-            items.ascend(other, -pull - penalty * q_other, rate, curvature)
+            pull, effort = rate * surprise[:, None], rate * surprise * (1 - surprise) + decay
+            users.move(who, pull * by_p - decay * p, effort)
+            towards_user = pull * by_q
+            items.move(liked, towards_user - decay * q_liked, effort)
+            items.move(other, -decay * q_other - towards_user, effort)
     yield users.changes()
     yield items.changes()

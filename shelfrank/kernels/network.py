@@ -13,17 +13,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import columns
+from shelfrank.kernels.arrays import columns, in_batches
 from shelfrank.kernels.replicas import Copies, Shard
 
 _TOWER_ROW = 128
 _EMBEDDING_SPREAD = 0.05
 # An embedding is touched by few batches, so it takes larger steps than the tower.
 _EMBEDDING_BOOST = 200
-_FORWARD_ROWS = 1024
+_FORWARD_ROWS = 512
 
 
 class Network(NamedTuple):
+    """The settings that a shard needs."""
+
     embedding_dim: int
     hidden_dims: Sequence[int]
     learning_rate: float
@@ -43,6 +45,7 @@ class Network(NamedTuple):
         return [piece.reshape(shape) for piece, shape in zip(pieces, self.shapes(), strict=True)]
 
     def initial_tower(self) -> np.ndarray:
+        """The packed tower that every shard starts from."""
         size = sum(rows * outputs for rows, outputs in self.shapes())
         tower = np.zeros((-(-size // _TOWER_ROW), _TOWER_ROW), dtype=np.float32)
         generator = np.random.default_rng(self.seed)
@@ -59,7 +62,7 @@ def forward(layers: Sequence[np.ndarray], inputs: np.ndarray) -> list[np.ndarray
     for layer in layers:
         output = values[-1] @ layer[:-1]
         output += layer[-1]
-        values.append(output if layer is layers[-1] else np.maximum(output, 0, out=output))
+        values.append(output if layer is layers[-1] else output.clip(0, np.inf, out=output))
     return values
 
 
@@ -75,11 +78,11 @@ def backward(
     """
     slope, shares = np.ones_like(errors), errors / len(errors)
     for layer, gradient, value in reversed(list(zip(layers, into, values, strict=True))):
-        signal = slope * shares
-        gradient[:-1], gradient[-1] = value.T @ signal, signal.sum(axis=0)
-        slope = slope @ layer[:-1].T
+        np.matmul(value.T, slope * shares, out=gradient[:-1])
+        gradient[-1] = shares[:, 0] @ slope
+        slope = np.dot(slope, layer[:-1].T)
         if layer is not layers[0]:
-            slope *= value > 0
+            slope *= (value > 0).astype(slope.dtype)
     return slope
 
 
@@ -87,6 +90,8 @@ def _adam(tower: Copies, rate: float) -> Callable[[np.ndarray, int], None]:
     mean, square = np.zeros_like(tower.vectors), np.zeros_like(tower.vectors)
 
     def descend(gradient: np.ndarray, step: int) -> None:
+        # The moments of a dead unit would decay into subnormal numbers, which are very slow.
+        gradient += 1e-15
         mean[:] += 0.1 * (gradient - mean)
         square[:] += 0.001 * (gradient * gradient - square)
         size = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
@@ -99,8 +104,8 @@ def _adam(tower: Copies, rate: float) -> Callable[[np.ndarray, int], None]:
 def train_epoch(rows: pa.Table, epoch: int, network: Network) -> Iterator[pa.Table]:
     """Measure the model that the previous epoch merged, then train on the fit examples.
 
-    The measurement is one more row, of kind ``loss``: the summed loss and the number of the fit
-    examples, then the same for the holdout.
+    The measurement is one more vector, of kind ``loss``: the summed loss and the number of the
+    fit examples, then the same for the holdout. It has no effort, so merging adds it up.
     """
     shard, width = Shard(rows, network.seed), network.embedding_dim
     users = shard.embeddings("user", width, _EMBEDDING_SPREAD)
@@ -109,56 +114,63 @@ def train_epoch(rows: pa.Table, epoch: int, network: Network) -> Iterator[pa.Tab
     tower = Copies(shard.number, "tower", np.arange(len(start)), start)
     layers = network.layers(tower.vectors)
 
-    names = ("user_id", "item_id", "label", "held_out")
-    examples = shard.examples.sort_by([(name, "ascending") for name in names])
-    user, item, label, held_out = columns(examples, *names)
+    user, item, label, held_out = columns(shard.examples, "user_id", "item_id", "label", "held_out")
     user, item, label = users.rows_of(user), items.rows_of(item), label.astype(np.float32)
 
-    def batches(chosen: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for first in range(0, len(chosen), size):
-            batch = chosen[first : first + size]
-            yield batch, np.hstack([users.vectors[user[batch]], items.vectors[item[batch]]])
+    def run(batch: np.ndarray) -> list[np.ndarray]:
+        return forward(layers, np.hstack([users.vectors[user[batch]], items.vectors[item[batch]]]))
 
     loss = np.empty(len(label))
-    for batch, inputs in batches(np.arange(len(label)), _FORWARD_ROWS):
-        logits = forward(layers, inputs)[-1][:, 0]
+    for batch in in_batches(np.arange(len(label)), _FORWARD_ROWS):
+        logits = run(batch)[-1][:, 0]
         loss[batch] = np.logaddexp(0, logits) - label[batch] * logits
-    totals = [value for part in (~held_out, held_out) for value in (loss[part].sum(), part.sum())]
-    yield Copies(shard.number, "loss", np.array([shard.number]), np.float32([totals])).changes()
+    totals = Copies(shard.number, "loss", np.arange(1), np.zeros((1, 4)))
+    totals.vectors.flat = [(loss[part].sum(), part.sum()) for part in (~held_out, held_out)]
 
     descend_tower, gradient = _adam(tower, network.learning_rate), np.zeros_like(start)
     layer_gradients = network.layers(gradient)
     rate = min(1.0, _EMBEDDING_BOOST * network.learning_rate)
     order = shard.generator(epoch).permutation(np.flatnonzero(~held_out))
-    for step, (batch, inputs) in enumerate(batches(order, network.batch_size), start=1):
-        *values, logits = forward(layers, inputs)
+    for step, batch in enumerate(in_batches(order, network.batch_size), start=1):
+        *values, logits = run(batch)
         chance = 0.5 + 0.5 * np.tanh(0.5 * logits)
-        errors, curvature = chance - label[batch, None], (chance * (1 - chance))[:, 0]
+        errors, effort = chance - label[batch, None], rate * (chance * (1 - chance))[:, 0]
         slopes = backward(layers, values, errors, into=layer_gradients)
         descend_tower(gradient, step)
         # Scaled so that a step moves a typical logit by the rate times its error.
-        pull = slopes * (-errors / (np.vecdot(slopes, slopes).mean() + 1e-12))
-        users.ascend(user[batch], pull[:, :width], rate, curvature)
-        items.ascend(item[batch], pull[:, width:], rate, curvature)
-    yield from (copies.changes() for copies in (users, items, tower))
+        slopes *= -rate * errors / (np.vdot(slopes, slopes) / len(batch) + 1e-12)
+        users.move(user[batch], slopes[:, :width], effort)
+        items.move(item[batch], slopes[:, width:], effort)
+    yield from (copies.changes() for copies in (totals, users, items, tower))
+
+
+def mean_losses(totals: bytes) -> tuple[float, float]:
+    """The fit and holdout loss in a merged ``loss`` vector. An empty part gets the other's."""
+    parts = np.frombuffer(totals, "<f4").reshape(2, 2).tolist()
+    means = [loss / count for loss, count in parts if count]
+    return means[0], means[-1]
 
 
-def logit_scorer(
-    items: np.ndarray, network: Network, tower: np.ndarray
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A `Scorer`. The first layer is a user part plus an item part, each computed only once."""
+def pair_logits(
+    users: np.ndarray, items: np.ndarray, network: Network, tower: np.ndarray
+) -> np.ndarray:
+    """A `Scorer` that keeps every layer's output as a part per pair plus a part per user.
+
+    As ``relu(a + b) = max(a, -b) + b``, the user's part never has to be added to all its pairs.
+    """
     first, *later = network.layers(tower)
-    width = network.embedding_dim
-    item_parts = items @ first[width:-1] + first[-1]
-
-    def score(users: np.ndarray) -> np.ndarray:
-        logits = np.empty((len(users), len(items)), dtype=np.float32)
-        user_parts = users @ first[:width]
-        for start in range(0, len(items), _FORWARD_ROWS):
-            chunk = slice(start, start + _FORWARD_ROWS)
-            for row, user_part in enumerate(user_parts):
-                hidden = item_parts[chunk] + user_part
-                logits[row, chunk] = forward(later, np.maximum(hidden, 0, out=hidden))[-1][:, 0]
-        return logits
-
-    return score
+    user_parts, floors = users @ first[: network.embedding_dim] + first[-1], []
+    for layer in later:
+        floors.append(-user_parts)
+        user_parts = user_parts @ layer[:-1] + layer[-1]
+
+    logits = np.empty((len(users), len(items)), dtype=np.float32)
+    for start in range(0, len(items), _FORWARD_ROWS):
+        chunk = slice(start, start + _FORWARD_ROWS)
+        item_parts = items[chunk] @ first[network.embedding_dim : -1]
+        for row in range(len(users)):
+            pair_parts = item_parts
+            for layer, floor in zip(later, floors, strict=True):
+                pair_parts = np.maximum(pair_parts, floor[row]) @ layer[:-1]
+            logits[row, chunk] = pair_parts[:, 0]
+    return logits + user_parts

@@ -15,19 +15,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import add_rows, columns, to_matrix, to_vectors
+from shelfrank.kernels.arrays import columns, from_bytes, sorted_by, to_bytes, to_vectors
 
-REPLICA_SCHEMA = "shard int, kind string, id bigint, is_first boolean, vector array<float>"
-CHANGE_SCHEMA = (
-    "shard int, kind string, id bigint, effort double, vector array<float>, change array<float>"
-)
+EXAMPLES_SCHEMA = "shard int, examples binary"
+REPLICA_SCHEMA = "shard int, kind string, id bigint, is_first boolean, vector binary"
+CHANGE_SCHEMA = "shard int, kind string, id bigint, effort double, vector binary, change binary"
 
 
-def _damping(owner: np.ndarray, effort: np.ndarray) -> np.ndarray:
-    """Per owner, the progress of one run with its total effort over that of the separate runs."""
-    separately = np.bincount(owner, -np.expm1(-effort))
-    together = -np.expm1(-np.bincount(owner, effort))
-    return np.divide(together, separately, out=np.ones_like(together), where=separately > 0)
+class _Combined:
+    """Changes that were made side by side, grouped by the vector that they belong to."""
+
+    def __init__(self, keys: np.ndarray, changes: np.ndarray, effort: np.ndarray) -> None:
+        self.keys, self.first, self.owner = np.unique(keys, return_index=True, return_inverse=True)
+        self.is_first = self.first[self.owner] == np.arange(len(keys))
+        self.effort = np.bincount(self.owner, effort)
+
+        self.change = changes[self.first]
+        width, later = changes.shape[1], ~self.is_first
+        cells = self.owner[later, None] * width + np.arange(width)
+        np.add.at(self.change.reshape(-1), cells.ravel(), changes[later].ravel())
+        separately, together = np.bincount(self.owner, -np.expm1(-effort)), -np.expm1(-self.effort)
+        damped = np.flatnonzero(together < separately)
+        self.change[damped] *= np.float32(together[damped] / separately[damped])[:, None]
 
 
 def initial_vectors(ids: np.ndarray, width: int, spread: float, salt: int) -> np.ndarray:
@@ -48,37 +57,43 @@ class Copies:
         self.effort = np.zeros(len(ids))
 
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
+        """Where the vectors of these ids are."""
         return np.searchsorted(self.ids, ids)
 
-    def ascend(
-        self, rows: np.ndarray, gradients: np.ndarray, rate: float, curvature: np.ndarray
-    ) -> None:
-        """One mini-batch step. A row that comes many times is damped like merged copies are."""
-        distinct, position = np.unique(rows, return_inverse=True)
-        effort = rate * curvature.astype(np.float64)
-        sizes = (rate * _damping(position, effort)).astype(np.float32)
-        add_rows(self.vectors, rows, gradients * sizes[position, None])
-        self.effort[distinct] += np.bincount(position, effort)
+    def move(self, rows: np.ndarray, steps: np.ndarray, effort: np.ndarray) -> None:
+        """Take a mini-batch's steps. A row that comes many times is damped like merged copies."""
+        combined = _Combined(rows, steps, effort.astype(np.float64))
+        self.vectors[combined.keys] += combined.change
+        self.effort[combined.keys] += combined.effort
 
     def changes(self) -> pa.Table:
+        """What this shard sends to `merge_changes`."""
         return pa.table(
             {
                 "shard": np.full(len(self.ids), self.shard, dtype=np.int32),
                 "kind": pa.repeat(self.kind, len(self.ids)),
                 "id": self.ids,
                 "effort": self.effort,
-                "vector": to_vectors(self.start),
-                "change": to_vectors(self.vectors - self.start),
+                "vector": to_bytes(self.start),
+                "change": to_bytes(self.vectors - self.start),
             }
         )
 
 
+def pack_examples(rows: pa.Table, names: list[str]) -> Iterator[pa.Table]:
+    """A shard's examples, sorted by the named columns, as one value that is cheap to read again."""
+    examples, sink = sorted_by(rows.select(names), *names), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, examples.schema) as writer:
+        writer.write_table(examples)
+    yield pa.table({"shard": rows["shard"][:1], "examples": [sink.getvalue().to_pybytes()]})
+
+
 class Shard:
-    """The rows that one task receives: examples, which have no kind, and replicas."""
+    """The rows that one task receives: its packed examples, and replicas after the first step."""
 
     def __init__(self, rows: pa.Table, seed: int) -> None:
         self.number = rows["shard"][0].as_py()
-        self.examples = rows.filter(pc.is_null(rows["kind"]))
+        self.examples = pa.ipc.open_stream(rows["examples"].drop_null()[0].as_py()).read_all()
         self._rows, self._seed = rows, seed
 
     def generator(self, epoch: int) -> np.random.Generator:
@@ -87,12 +102,14 @@ class Shard:
 
     def received(self, kind: str) -> np.ndarray | None:
         """The merged vectors from the step before; none in the first step."""
-        replicas = self._rows.filter(pc.equal(self._rows["kind"], kind))
-        return to_matrix(replicas.sort_by("id")["vector"]) if len(replicas) else None
+        if "vector" not in self._rows.column_names:
+            return None
+        replicas = self._rows.select(["id", "vector"]).filter(pc.equal(self._rows["kind"], kind))
+        return from_bytes(sorted_by(replicas, "id")["vector"])
 
     def embeddings(self, kind: str, width: int, spread: float, biases: int = 0) -> Copies:
         """Copies for the examples' users or items. Bias columns come last and start at zero."""
-        ids = np.unique(self.examples[f"{kind}_id"].drop_null().to_numpy())
+        ids = np.sort(pc.unique(self.examples[f"{kind}_id"]).drop_null().to_numpy())
         start = self.received(kind)
         if start is None:
             noise = initial_vectors(ids, width, spread, 2 * self._seed + (kind == "item"))
@@ -103,15 +120,17 @@ class Shard:
 def merge_changes(changes: pa.Table) -> Iterator[pa.Table]:
     """Combine the copies of each vector and address the result to every shard that sent one."""
     for kind in pc.unique(changes["kind"]):
-        copies = changes.filter(pc.equal(changes["kind"], kind))
-        copies = copies.sort_by([("id", "ascending"), ("shard", "ascending")])
+        copies = sorted_by(changes.filter(pc.equal(changes["kind"], kind)), "id", "shard")
         ids, effort = columns(copies, "id", "effort")
-        _, firsts, owner = np.unique(ids, return_index=True, return_inverse=True)
-        scale = _damping(owner, effort).astype(np.float32)
-
-        merged = to_matrix(copies["vector"])[firsts]
-        add_rows(merged, owner, to_matrix(copies["change"]) * scale[owner, None])
-        addresses = copies.select(["shard", "kind", "id"])
-        yield addresses.append_column(
-            "is_first", pa.array(firsts[owner] == np.arange(len(ids)))
-        ).append_column("vector", to_vectors(merged[owner]))
+        combined = _Combined(ids, from_bytes(copies["change"]), effort)
+        merged = from_bytes(copies["vector"])[combined.first] + combined.change
+        addresses = {name: copies[name] for name in ("shard", "kind", "id")}
+        vectors = to_bytes(merged[combined.owner])
+        yield pa.table({**addresses, "is_first": combined.is_first, "vector": vectors})
+
+
+def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replicas as ``(id, vector)`` with the vector as a list of floats."""
+    for table in map(pa.table, filter(len, batches)):
+        vectors = to_vectors(from_bytes(table["vector"]))
+        yield pa.record_batch({"id": table["id"].to_numpy(), "vector": vectors})

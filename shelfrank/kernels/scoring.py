@@ -8,58 +8,66 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import columns, to_matrix
+from shelfrank.kernels.arrays import cells_reaching, columns, floor_of_best, sorted_by, to_matrix
 
-_SCORES_PER_STEP = 1 << 20
+_USERS_PER_STEP = 256
+_ITEMS_PER_STEP = 2048
 
-# Given the item vectors, a scorer returns a function from user vectors to a users-by-items matrix.
-Scorer = Callable[[np.ndarray], Callable[[np.ndarray], np.ndarray]]
+# A scorer turns user vectors and item vectors into a users-by-items matrix of scores.
+Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def dot_product(items: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+def dot_product(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     """The scorer of factor models."""
-    transposed = np.ascontiguousarray(items.T, dtype=np.float64)
-    return lambda users: users.astype(np.float64) @ transposed
+    return np.matmul(users, items.T, dtype=np.float64)
 
 
 def tile_top_items(tile: pa.Table, scorer: Scorer, k: int) -> Iterator[pa.Table]:
     """Ranked lists from a tile's user rows, item rows and seen pairs (which have no vector)."""
-    users = tile.filter(pc.is_null(tile["item_id"])).sort_by("user_id")
-    items = tile.filter(pc.is_null(tile["user_id"])).sort_by("item_id")
+    users = sorted_by(tile.filter(pc.is_null(tile["item_id"])), "user_id")
+    items = sorted_by(tile.filter(pc.is_null(tile["user_id"])), "item_id")
     if not len(users) or not len(items):
         return
     user_ids, item_ids = users["user_id"].to_numpy(), items["item_id"].to_numpy()
-    seen = tile.filter(pc.is_null(tile["vector"])).sort_by("user_id")
-    seen_user, seen_item = columns(seen, "user_id", "item_id")
+    user_vectors, item_vectors = to_matrix(users["vector"]), to_matrix(items["vector"])
+    pairs = sorted_by(tile.filter(pc.is_null(tile["vector"])), "user_id")
+    seen_user, seen_item = columns(pairs, "user_id", "item_id")
     here = np.isin(seen_user, user_ids) & np.isin(seen_item, item_ids)
     seen_row = np.searchsorted(user_ids, seen_user[here])
     seen_column = np.searchsorted(item_ids, seen_item[here])
 
-    score, user_vectors = scorer(to_matrix(items["vector"])), to_matrix(users["vector"])
-    step = max(8, _SCORES_PER_STEP // len(item_ids))
-    for start in range(0, len(user_ids), step):
-        scores = score(user_vectors[start : start + step])
-        masked = slice(*np.searchsorted(seen_row, [start, start + step]))
-        scores[seen_row[masked] - start, seen_column[masked]] = -np.inf
-        row, column, rank = _top_cells(scores, min(k, len(item_ids)))
-        yield pa.table(
-            {
-                "user_id": user_ids[start + row],
-                "rank": rank.astype(np.int32),
-                "item_id": item_ids[column],
-                "score": scores[row, column].astype(np.float64),
-            }
-        )
+    for start in range(0, len(user_ids), _USERS_PER_STEP):
+        end = start + _USERS_PER_STEP
+        theirs = slice(*np.searchsorted(seen_row, [start, end]))
+        seen = seen_row[theirs] - start, seen_column[theirs]
+        vectors = user_vectors[start:end]
+        row, rank, column, score = _best_cells(scorer, vectors, item_vectors, seen, k)
+        lists = user_ids[start + row], rank.astype(np.int32), item_ids[column], score
+        yield pa.table(list(lists), ["user_id", "rank", "item_id", "score"])
 
 
-def _top_cells(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and rank of each row's `k` best finite cells; ties go to the lower column."""
-    # The k-th best among the maxima of some column groups is a cheap floor for the k-th best cell.
-    groups = np.arange(0, scores.shape[1], max(1, scores.shape[1] // (4 * k)))
-    floor = np.partition(np.maximum.reduceat(scores, groups, axis=1), -k, axis=1)[:, [-k]]
-    candidates = np.flatnonzero(scores >= np.maximum(floor, np.finfo(scores.dtype).min))
-    row, column = np.divmod(candidates, scores.shape[1])
-    order = np.lexsort((-scores[row, column], row))
-    row, column = row[order], column[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row) + 1
-    return row[rank <= k], column[rank <= k], rank[rank <= k]
+def _best_cells(
+    scorer: Scorer, users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, ...], k: int
+) -> tuple[np.ndarray, ...]:
+    """Row, rank, column and score of each row's `k` best unseen cells; ties go to the lower column.
+
+    Items are scored a few thousand at a time, and only those that beat a user's k-th best so far
+    are looked at again.
+    """
+    row, column, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for start in range(0, len(items), _ITEMS_PER_STEP):
+        scores = scorer(users, items[start : start + _ITEMS_PER_STEP])
+        in_step = (seen[1] >= start) & (seen[1] < start + _ITEMS_PER_STEP)
+        scores[seen[0][in_step], seen[1][in_step] - start] = -np.inf
+        if start == 0:
+            floor = floor_of_best(scores, k)
+        new = cells_reaching(scores, floor, k)
+        row, column = np.r_[row, new[0]], np.r_[column, start + new[1]]
+        score = np.r_[score, scores[new]]
+
+        order = np.lexsort((-score, row))
+        rank = np.arange(len(row)) - np.searchsorted(row[order], row[order]) + 1
+        kept, rank = order[rank <= k], rank[rank <= k]
+        row, column, score = row[kept], column[kept], score[kept]
+        floor[row[rank == k]] = np.nextafter(score[rank == k].astype(floor.dtype), np.inf)
+    return row, rank, column, score

@@ -3,70 +3,120 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import columns, concatenated_ranges, run_starts
+from shelfrank.kernels.arrays import (
+    cells_reaching,
+    columns,
+    concatenated_ranges,
+    floor_of_best,
+    run_starts,
+    sorted_by,
+)
 
-_PRODUCTS_PER_STEP = 1 << 17
+_CELLS_PER_STEP = 1 << 18
+# Dense arithmetic is quicker once more than one cell in this many is filled.
+_DENSE = 16
+
+# Rows, columns and values, sorted by row and column.
+_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class _Entries(NamedTuple):
+    """A sparse matrix whose users and items are numbered within the tile."""
+
+    user: np.ndarray
+    item: np.ndarray
+    weight: np.ndarray
+
+    def pick(self, chosen: np.ndarray | slice) -> _Entries:
+        return _Entries(*(values[chosen] for values in self))
 
 
 def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
-    """Neighbours between the tile's two item blocks, in both directions.
+    """Neighbours from each ``side`` of the tile on the opposite one, other than the item itself.
 
-    A tile that was cut into slices holds only some of the users. Its sums are partial, so all of
-    them are returned.
+    A ``slice`` of a tile holds only some of the users. Its sums are partial, so all of them are
+    returned.
     """
-    low, high, slices = (tile[name][0].as_py() for name in ("low_block", "high_block", "slices"))
-    for source, target in {(low, high), (high, low)}:
-        items = tile.filter(pc.equal(tile["block"], source))
-        offers = tile.filter(pc.and_(pc.equal(tile["block"], target), tile["offered"]))
-        for item_ids, neighbor_ids, sums in _multiply(items, offers):
-            keep = _best_per_item(item_ids, sums, k) if slices == 1 else slice(None)
-            yield pa.table(
-                {
-                    "item_id": item_ids[keep],
-                    "neighbor_id": neighbor_ids[keep],
-                    "similarity": sums[keep],
-                }
-            )
-
-
-def _multiply(items: pa.Table, offers: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sum the weight products over shared users, a few items at a time, sorted by both ids."""
-    items = items.sort_by([("item_id", "ascending"), ("user_id", "ascending")])
-    offers = offers.sort_by([("user_id", "ascending"), ("item_id", "ascending")])
-    user, item, weight = columns(items, "user_id", "item_id", "weight")
-    offer_user, offer_item, offer_weight = columns(offers, "user_id", "item_id", "weight")
-    item_ids, row_start, row = np.unique(item, return_index=True, return_inverse=True)
-    neighbor_ids, column = np.unique(offer_item, return_inverse=True)
-
-    first_offer = np.searchsorted(offer_user, user, "left")
-    offer_count = np.searchsorted(offer_user, user, "right") - first_offer
-    products_before = (offer_count.cumsum() - offer_count)[row_start]
-    steps = row_start[run_starts(products_before // _PRODUCTS_PER_STEP)]
-
-    for part in map(slice, steps, [*steps[1:], None]):
-        counts = offer_count[part]
-        partner = concatenated_ranges(first_offer[part], counts)
-        cell = np.repeat(row[part] << 32, counts) | column[partner]
-        product = np.repeat(weight[part], counts) * offer_weight[partner]
+    names = ("user_id", "item_id", "weight", "side", "offered")
+    user_id, item_id, weight, side, offered = columns(sorted_by(tile, *names[:2]), *names)
+    user = np.cumsum(np.r_[0, user_id[1:] != user_id[:-1]])
+    wanted = len(tile) if tile["slice"][0].is_valid else k + 1
+
+    for source in np.unique(side):
+        own, opposite = side == source, (side == -source) & offered
+        item_ids, row = np.unique(item_id[own], return_inverse=True)
+        neighbor_ids, column = np.unique(item_id[opposite], return_inverse=True)
+        items = _Entries(user[own], row, weight[own]).pick(np.argsort(row, kind="stable"))
+        offers = _Entries(user[opposite], column, weight[opposite])
+        for row, column, sums in _multiply(items, offers, wanted) if opposite.any() else ():
+            item, neighbor = item_ids[row], neighbor_ids[column]
+            keep = _best_per_row(row, sums, wanted) & (item != neighbor)
+            found = [item[keep], neighbor[keep], sums[keep]]
+            yield pa.table(found, ["item_id", "neighbor_id", "similarity"])
+
+
+def _multiply(items: _Entries, offers: _Entries, k: int) -> Iterator[_Cells]:
+    """At least each item's `k` best sums of weight products, made a few items at a time.
+
+    Where some users have seen much of the tile, their part is a dense matrix product.
+    """
+    height, width = items.item[-1] + 1, offers.item.max() + 1
+    users = max(items.user.max(), offers.user[-1]) + 1
+    item_count, offer_count = (np.bincount(part.user, minlength=users) for part in (items, offers))
+    first_offer = offer_count.cumsum() - offer_count
+
+    def sparse_product(part: _Entries) -> _Cells:
+        counts = offer_count[part.user]
+        partner = concatenated_ranges(first_offer[part.user], counts)
+        cell = np.repeat(part.item << 32, counts) | offers.item[partner]
+        product = np.repeat(part.weight, counts) * offers.weight[partner]
         order = np.argsort(cell, kind="stable")
-        cell = cell[order]
-        starts = run_starts(cell)
-        cell = cell[starts]
-        sums = np.add.reduceat(product[order], starts)
-        yield item_ids[cell >> 32], neighbor_ids[cell & 0xFFFFFFFF], sums
+        starts = run_starts(cell[order])
+        cell = cell[order[starts]]
+        return cell >> 32, cell & 0xFFFFFFFF, np.add.reduceat(product[order], starts)
+
+    if _DENSE * (item_count @ offer_count) < height * width:
+        row_starts, counts = run_starts(items.item), offer_count[items.user]
+        steps = row_starts[run_starts((counts.cumsum() - counts)[row_starts] // _CELLS_PER_STEP)]
+        yield from map(sparse_product, map(items.pick, map(slice, steps, [*steps[1:], None])))
+        return
+
+    is_wide = (_DENSE * item_count > height) & (_DENSE * offer_count > width)
+    left, right = _as_dense(items, is_wide, height), _as_dense(offers, is_wide, width)
+    narrow, step = items.pick(~is_wide[items.user]), max(1, _CELLS_PER_STEP // width)
+    for top in range(0, height, step):
+        sums, shared_users = left[:, :, top : top + step].mT @ right
+        in_step = slice(*np.searchsorted(narrow.item, [top, top + step]))
+        row, column, rest = sparse_product(narrow.pick(in_step))
+        sums[row - top, column] += rest
+        shared_users[row - top, column] = 1
+        rounded = np.where(shared_users > 0, np.rint(sums * 1e6), -np.inf)
+        row, column = cells_reaching(rounded, floor_of_best(rounded, k), k)
+        yield top + row, column, sums[row, column]
 
 
-def _best_per_item(item_ids: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
-    """Mark each item's `k` highest sums, to six decimals. Among equals the earlier cell wins."""
+def _as_dense(entries: _Entries, is_wide: np.ndarray, items: int) -> np.ndarray:
+    """Two matrices with a row per wide user: the weights, and a 1 for every entry."""
+    wide, dense = entries.pick(is_wide[entries.user]), np.zeros((2, max(2, is_wide.sum()), items))
+    cells = is_wide.cumsum()[wide.user] - 1, wide.item
+    dense[0][cells], dense[1][cells] = wide.weight, 1
+    return dense
+
+
+def _best_per_row(row: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
+    """Mark at least each row's `k` highest sums, to six decimals, ties going to the earlier cell.
+
+    Rows with only a few cells too many aren't worth a visit.
+    """
     keep = np.ones(len(sums), dtype=bool)
     rounded = np.rint(sums * 1e6)
-    bounds = np.r_[run_starts(item_ids), len(sums)]
-    for crowded in np.flatnonzero(np.diff(bounds) > k):
+    bounds = np.r_[run_starts(row), len(sums)]
+    for crowded in np.flatnonzero(np.diff(bounds) > 1.25 * k):
         cells = slice(bounds[crowded], bounds[crowded + 1])
         threshold = np.partition(rounded[cells], -k)[-k]
         chosen = rounded[cells] > threshold

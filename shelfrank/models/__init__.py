@@ -15,7 +15,7 @@ from shelfrank.models.itemknn import ItemKnn
 from shelfrank.models.neural import NeuralScorer
 from shelfrank.models.popularity import Popularity
 from shelfrank.models.svd import BiasedSvd
-from shelfrank.sources.store import Store
+from shelfrank.sources.store import MissingOutputError, Store
 
 RECOMMENDERS: dict[str, type[Recommender]] = {
     kind.model_type: kind
@@ -34,7 +34,9 @@ def create(model_type: str, config: Mapping[str, Any] | None = None) -> Recommen
     return RECOMMENDERS[model_type](**(config or {}))
 
 
-def load_model(spark: SparkSession, location: str) -> Model:
-    """The model saved at a location; an error if no fit has finished there."""
-    store = Store(spark, location).require("model")
+def load_model(spark: SparkSession, location: str, version: str | None = None) -> Model:
+    """The model saved last at a location, or an earlier version; an error if there is none."""
+    store = Store(spark, location, version)
+    if "model_type" not in store.notes:
+        raise MissingOutputError(f"No fitted model at {location}")
     return Model(create(store.notes["model_type"], store.notes["config"]), store)

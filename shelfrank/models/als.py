@@ -68,8 +68,8 @@ class _Matrix:
 
     def whole_vectors(self, side: str, node_factors: DataFrame) -> DataFrame:
         """The fitted vectors of the ids that are a single node."""
-        whole = self.nodes[side].where("pieces = 1")
-        return whole.join(node_factors.toDF("node", "factors"), "node").select(f"{side}_id", "factors")
+        fitted = self.nodes[side].join(node_factors.toDF("node", "factors"), "node")
+        return fitted.where("pieces = 1").select(f"{side}_id", "factors")
 
 
 @dataclass(frozen=True)

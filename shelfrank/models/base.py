@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, fields
+from numbers import Integral, Real
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import map_concurrently
 from shelfrank.operators.joins import lookup
 from shelfrank.settings import LIST_LENGTH
-from shelfrank.sources.scratch import new_folder
+from shelfrank.sources.scratch import new_folder, scratch_scope
 from shelfrank.sources.store import Replace, Store
 
 CONCURRENT_FITS = 4
@@ -35,10 +36,13 @@ class Recommender(ABC):
     model_type: ClassVar[str]
 
     def __post_init__(self) -> None:
-        for name, value in asdict(self).items():
+        for setting in fields(self):
+            value = getattr(self, setting.name)
+            kind = Real if isinstance(setting.default, float) else Integral
             for number in value if isinstance(value, tuple) else [value]:
-                if number < 0 or (number == 0 and name not in _MAY_BE_ZERO):
-                    raise ValueError(f"{self.model_type}: {name} can't be {value}")
+                is_allowed_zero = number == 0 and setting.name in _MAY_BE_ZERO
+                if not (isinstance(number, kind) and (number > 0 or is_allowed_zero)):
+                    raise ValueError(f"{self.model_type}: {setting.name} can't be {value!r}")
 
     def fit(self, train: DataFrame, location: str | None = None) -> Model:
         """Fit on interactions with raw scores, save the model, and return it as reloaded.
@@ -46,15 +50,22 @@ class Recommender(ABC):
         Without a `location` the model is saved in the shared checkpoint folder. `train` is read
         several times, so pass a stored table.
         """
-        return self._save(train, self.learn(train), location)
+        location = location or new_folder(train.sparkSession, "model").path
+        with scratch_scope(train.sparkSession):
+            return self._save(train, self.learn(train), location)
 
     @classmethod
     def fit_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Model]:
         """Fit several settings of this kind of model, sharing what work can be shared."""
-        fits = zip(variants, cls.learn_each(variants, train), strict=True)
-        return map_concurrently(
-            train.sparkSession, lambda fit: fit[0]._save(train, fit[1]), fits
-        )
+        spark = train.sparkSession
+        folder = new_folder(spark, "models").path
+        with scratch_scope(spark):
+            learned = cls.learn_each(variants, train)
+
+            def save(number: int) -> Model:
+                return variants[number]._save(train, learned[number], f"{folder}/{number}")
+
+            return map_concurrently(spark, save, range(len(variants)))
 
     @abstractmethod
     def learn(self, train: DataFrame) -> Learned:
@@ -71,12 +82,11 @@ class Recommender(ABC):
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
         """Make the lists that `Model.recommend` returns."""
 
-    def _save(self, train: DataFrame, learned: Learned, location: str | None = None) -> Model:
-        spark = train.sparkSession
+    def _save(self, train: DataFrame, learned: Learned, location: str) -> Model:
         users = train.groupBy("user_id").agg(
             F.min("timestamp").alias("first_seen"), F.count("*").alias("history_length")
         )
-        store = Store(spark, location or new_folder(spark, "model").path).publish(
+        store = Store(train.sparkSession, location).publish(
             {"model_type": self.model_type, "config": asdict(self), "facts": learned.facts},
             users=Replace(users, measures={"longest_history": F.max("history_length")}),
             **{name: Replace(rows) for name, rows in learned.tables.items()},
@@ -97,6 +107,11 @@ class Model:
         settings = asdict(self.recommender)
         return {"model": self.recommender.model_type, **settings, **self.store.notes["facts"]}
 
+    @property
+    def loss_curve(self) -> DataFrame | None:
+        """The losses per epoch, for a model that watched them while it was trained."""
+        return self.table("loss_curve") if "loss_curve" in self.store else None
+
     def table(self, name: str, users: DataFrame | None = None) -> DataFrame:
         """One of the model's tables, or just its rows for some users."""
         rows = self.store.read(name)

@@ -22,6 +22,8 @@ from shelfrank.sources.scratch import stage
 # A shard draws its unseen items from a pool of about this many. A smaller catalogue is in every
 # pool; of a larger one, each item is in equally many pools, so all are drawn equally often.
 POOL_ITEMS = 20_000
+# Shards have to agree on the item factors often: merging half as often costs a fifth of the hits.
+_EPOCHS_PER_STEP = 10
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,8 @@ class PairwiseRanking(Recommender):
             initial_spread=0.1,
             seed=self.random_state,
         )
-        stops = _with_pools(train).train(partial(fit_preferences, descent=descent), [self.iterations])
+        learner = partial(fit_preferences, descent=descent)
+        stops = _with_pools(train).train(learner, [self.iterations], _EPOCHS_PER_STEP)
         return Learned(biased_tables(dict(stops)[self.iterations], train, self.factors))
 
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
@@ -62,4 +65,4 @@ def _with_pools(train: DataFrame) -> ShardedExamples:
         ((block_of("item_id", shards) + F.col("pool_no")) % shards).alias("shard"),
     )
     pairs = assign_shards(train.select(*PAIR), pair_count, shards)
-    return ShardedExamples(stage(pairs.unionByName(pools, allowMissingColumns=True)).rows, shards)
+    return ShardedExamples(pairs.unionByName(pools, allowMissingColumns=True), shards)

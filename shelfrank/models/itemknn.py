@@ -9,11 +9,17 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.concurrency import concurrently
 from shelfrank.functions.numbers import millionths
 from shelfrank.models.base import Learned, Model, Recommender
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
-from shelfrank.operators.similarity import most_similar, nearly_most_similar
+from shelfrank.operators.similarity import (
+    SparseMatrix,
+    history_profile,
+    most_similar,
+    nearly_most_similar,
+)
 from shelfrank.preparation.interactions import PAIR, log_scaled
 from shelfrank.sources.scratch import stage
 
@@ -24,31 +30,38 @@ BM25_B = 0.75
 SHORT_HISTORY = 2_000
 
 
-def histories(train: DataFrame) -> DataFrame:
-    """The train pairs with their log-scaled score ``x`` and the user's ``history_length``."""
-    lengths = train.groupBy("user_id").agg(F.count("*").alias("history_length"))
-    return lookup(log_scaled(train).select(*PAIR, F.col("score").alias("x")), lengths, "user_id")
+def bm25(train: DataFrame) -> SparseMatrix:
+    """The train pairs with their log-scaled score ``x``, their ``idf`` and their BM25 ``weight``.
 
-
-def bm25(history: DataFrame) -> DataFrame:
-    """Add ``idf`` and ``weight`` to `histories`, with items as documents and users as terms.
-
-    A user who looks at everything says little about any pair of items, and neither does an item
-    that everyone looks at.
+    Items are the documents and users the terms: a user who looks at everything says little about
+    any pair of items, and neither does an item that everyone looks at.
     """
-    lengths = history.groupBy("item_id").agg(F.sum("x").alias("item_length"))
-    items = stage(lengths, mean_length=F.avg("item_length"))
-    x, relative_length = F.col("x"), F.col("item_length") / F.lit(items.measured["mean_length"])
+    pairs = _seen(train)
+    lengths = pairs.groupBy("user_id").agg(F.count("*").alias("history_length"))
+    totals = pairs.groupBy("item_id").agg(
+        F.sum("x").alias("length"), F.count("*").alias("audience")
+    )
+    users, items = concurrently(
+        train.sparkSession,
+        lambda: stage(lengths, profile=history_profile(F.col("history_length"))),
+        lambda: stage(totals, mean_length=F.avg("length"), largest=F.zeroifnull(F.max("audience"))),
+    )
+
+    x, relative_length = F.col("x"), F.col("length") / F.lit(items.measured["mean_length"])
     idf = F.log(F.lit(items.count)) - F.log(F.col("history_length") + 1)
     saturated = x * (BM25_K1 + 1) / (BM25_K1 * (1 - BM25_B + BM25_B * relative_length) + x)
-    return lookup(history, items.rows, "item_id").select(
-        *history.columns, idf.alias("idf"), (idf * saturated).alias("weight")
-    )
+    sized = lookup(lookup(pairs, users.rows, "user_id"), items.rows, "item_id")
+    entries = sized.withColumns({"idf": idf, "weight": idf * saturated}).drop("length")
+    return SparseMatrix(entries, users.measured["profile"], items.measured["largest"])
 
 
 def approximate_neighbors(train: DataFrame, k: int, offers_per_user: int = 1000) -> DataFrame:
     """Nearly the model's neighbour table, for data whose longest histories make it too costly."""
-    return nearly_most_similar(bm25(histories(train)), k, offers_per_user)
+    return nearly_most_similar(bm25(train), k, offers_per_user)
+
+
+def _seen(train: DataFrame) -> DataFrame:
+    return log_scaled(train).select(*PAIR, F.col("score").alias("x"))
 
 
 @dataclass(frozen=True)
@@ -63,9 +76,8 @@ class ItemKnn(Recommender):
     n_neighbors: int = 20
 
     def learn(self, train: DataFrame) -> Learned:
-        history = histories(train)
-        neighbors = most_similar(bm25(history), self.n_neighbors)
-        return Learned({"neighbors": neighbors, "seen": history})
+        neighbors = most_similar(bm25(train), self.n_neighbors)
+        return Learned({"neighbors": neighbors, "seen": _seen(train)})
 
     @classmethod
     def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
@@ -86,17 +98,18 @@ class ItemKnn(Recommender):
             .agg(F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors"))
             .select("item_id", "neighbors.neighbor_id", "neighbors.similarity")
         )
-        history = model.table("seen", users)
-        is_short = F.col("history_length") <= SHORT_HISTORY
+        short, long = model.table("seen", users), None
+        if (model.store.measured("users")["longest_history"] or 0) > SHORT_HISTORY:
+            crawlers = stage(model.table("users").where(F.col("history_length") > SHORT_HISTORY))
+            long = lookup(short, crawlers.rows, "user_id", "left_semi")
+            short = lookup(short, crawlers.rows, "user_id", "left_anti")
 
         # Shuffling by user while the neighbours are still packed saves both later shuffles. The
         # candidates of a long history are instead spread over tasks by user and item.
-        short = lookup(history.where(is_short), neighbor_lists, "item_id").repartition("user_id")
-        lists = _best_candidates(short, k)
-        if (model.store.measured("users")["longest_history"] or 0) > SHORT_HISTORY:
-            long = lookup(history.where(~is_short), neighbor_lists, "item_id")
-            lists = lists.unionByName(_best_candidates(long, k))
-        return lists
+        lists = _best_candidates(lookup(short, neighbor_lists, "item_id").repartition("user_id"), k)
+        if long is None:
+            return lists
+        return lists.unionByName(_best_candidates(lookup(long, neighbor_lists, "item_id"), k))
 
 
 def _best_candidates(history: DataFrame, k: int) -> DataFrame:

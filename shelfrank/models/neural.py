@@ -10,8 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.concurrency import map_concurrently
-from shelfrank.kernels.network import Network, logit_scorer, train_epoch
+from shelfrank.kernels.network import Network, mean_losses, pair_logits, train_epoch
 from shelfrank.models.base import Learned, Model, Recommender
 from shelfrank.models.embeddings import SIDES, rank_by_vectors
 from shelfrank.operators.frames import literal_rows
@@ -52,6 +51,7 @@ class EarlyStopping:
 
     @property
     def is_done(self) -> bool:
+        """Whether the epochs or the patience have run out."""
         return len(self.curve) >= min(self.max_epochs, self.best_epoch + self.patience)
 
 
@@ -77,6 +77,7 @@ class NeuralScorer(Recommender):
 
     @property
     def network(self) -> Network:
+        """The settings in the form that travels with the tasks."""
         return Network(
             self.embedding_dim,
             self.hidden_dims,
@@ -102,18 +103,14 @@ class NeuralScorer(Recommender):
         """Labelled pairs, each in the shard and the role of the train pair it was drawn for."""
         pair_count = pairs.count()
         shards = count_shards(pair_count * (1 + self.negative_samples))
-        draws = [
-            partial(with_holdout_role, pairs, seed=self.random_state),
-            partial(labelled_pairs, pairs, self.negative_samples, self.random_state),
-        ]
-        roles, labelled = map_concurrently(pairs.sparkSession, lambda draw: draw(), draws)
-        places = assign_shards(roles, pair_count, shards).selectExpr(
-            "user_id", "item_id AS positive_item_id", "shard", "role = 'holdout' AS held_out"
+        roles = with_holdout_role(pairs, seed=self.random_state)
+        placed = assign_shards(roles, pair_count, shards).withColumn(
+            "held_out", F.col("role") == "holdout"
         )
-        examples = labelled.join(places, ["user_id", "positive_item_id"])
-        return ShardedExamples(
-            stage(examples.select("shard", *PAIR, "label", "held_out")).rows, shards
+        examples = labelled_pairs(
+            placed, self.negative_samples, self.random_state, carry=["shard", "held_out"]
         )
+        return ShardedExamples(examples.select("shard", *PAIR, "label", "held_out"), shards)
 
     def _train(self, examples: ShardedExamples, stopping: EarlyStopping) -> DataFrame:
         """The replicas of the best epoch.
@@ -121,19 +118,17 @@ class NeuralScorer(Recommender):
         An epoch's losses are those of its merged model. They are measured at the start of the
         following epoch, when every shard has that model at hand anyway.
         """
-        totals = [F.sum(F.when(F.col("kind") == "loss", F.get("vector", n))) for n in range(4)]
-        fit, held = F.try_divide(*totals[:2]), F.try_divide(*totals[2:])
-        losses = {"train_loss": F.coalesce(fit, held), "holdout_loss": F.coalesce(held, fit)}
+        totals = F.first(F.when(F.col("kind") == "loss", F.col("vector")), ignorenulls=True)
 
         def run_epoch(epoch: int, before: Staged | None) -> Staged:
             replicas = before.rows.where("kind != 'loss'") if before else None
             learner = partial(train_epoch, epoch=epoch, network=self.network)
-            return stage(examples.step(replicas, learner), **losses)
+            return stage(examples.step(replicas, learner), totals=totals)
 
         best = current = run_epoch(1, None)
         while current.count and not stopping.is_done:
             following = run_epoch(len(stopping.curve) + 2, current)
-            improved = stopping.record(*map(following.measured.get, losses))
+            improved = stopping.record(*mean_losses(following.measured["totals"]))
             if best is not current:
                 (best if improved else current).discard()
             best, current = current if improved else best, following
@@ -144,5 +139,5 @@ class NeuralScorer(Recommender):
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
         # The tower's size follows from the settings alone, so it can travel with the tasks.
         tower = np.float32([row.vector for row in sorted(model.table("tower").collect())])
-        scorer = partial(logit_scorer, network=self.network, tower=tower)
+        scorer = partial(pair_logits, network=self.network, tower=tower)
         return rank_by_vectors(model, users, k, F.col("factors"), F.col("factors"), scorer)

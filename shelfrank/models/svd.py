@@ -20,7 +20,9 @@ from shelfrank.operators.local_sgd import ShardedExamples, assign_shards, count_
 from shelfrank.operators.ranking import first_in_order
 from shelfrank.preparation.interactions import PAIR, log_scaled
 from shelfrank.settings import SEED
-from shelfrank.sources.scratch import stage
+
+# What this model learns is mostly in the biases, which merge well even after many epochs.
+_EPOCHS_PER_STEP = 25
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,12 @@ class BiasedSvd(Recommender):
         residuals = assign_shards(ratings, row_count, shards).select(
             "shard", *PAIR, (F.col("score") - F.lit(mean)).alias("residual")
         )
-        examples = ShardedExamples(stage(residuals).rows, shards)
+        examples = ShardedExamples(residuals, shards)
 
         def descend(descent: Descent) -> tuple[Descent, dict[int, DataFrame]]:
             stops = [variant.n_epochs for variant in variants if variant._descent == descent]
-            return descent, dict(examples.train(partial(fit_ratings, descent=descent), stops))
+            learner = partial(fit_ratings, descent=descent)
+            return descent, dict(examples.train(learner, stops, _EPOCHS_PER_STEP))
 
         descents = {variant._descent for variant in variants}
         replicas = dict(map_concurrently(train.sparkSession, descend, descents, CONCURRENT_FITS))

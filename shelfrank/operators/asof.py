@@ -17,45 +17,44 @@ def asof_join(
     observations: DataFrame,
     key: str,
     time: str,
-    name: str,
     short_history: int = SHORT_HISTORY,
 ) -> DataFrame:
-    """Add a struct column `name`: the key's last observation at or before the fact, else null.
+    """The facts whose key was ever observed, with two observations as struct columns.
 
-    Both tables have the columns `key` and `time`, and `observations` is unique on them. A key
-    with a short history carries it to its facts as one small array, so the facts need no sort.
-    Longer histories are merged with the facts' distinct times in range-partitioned order, which
-    spreads even a key that is hot on both sides.
+    ``then`` is the key's last observation at or before the fact, else null, and ``latest`` is its
+    last one of all. Both tables have the columns `key` and `time`, which are never null in
+    `observations` and unique there.
+
+    A key with a short history carries it to its facts as one small array, so the facts need no
+    sort. Longer histories are merged with the facts' distinct times in range-partitioned order,
+    which spreads even a key that is hot on both sides.
     """
     fields = [time, *(column for column in observations.columns if column not in (key, time))]
-    observed = stage(observations.select(key, time, F.struct(*fields).alias(name))).rows
-    long_keys = stage(observed.groupBy(key).count().where(F.col("count") > short_history))
+    observed = stage(observations.select(key, time, F.struct(*fields).alias("_seen"))).rows
+    sizes = observed.groupBy(key).agg(F.count("*").alias("_size"), F.max(time).alias(time))
+    long_keys = stage(sizes.where(F.col("_size") > short_history).drop("_size"))
     if long_keys.count == 0:
-        return _through_arrays(facts, observed, key, time, name)
-
-    def part(how: str) -> list[DataFrame]:
-        return [lookup(rows, long_keys.rows, key, how) for rows in (facts, observed)]
+        return _through_arrays(facts, observed, key, time)
 
-    return _through_arrays(*part("left_anti"), key, time, name).unionByName(
-        _through_merge(*part("left_semi"), key, time, name)
+    short, long = (lookup(observed, long_keys.rows, key, how) for how in ("left_anti", "left_semi"))
+    latest = observed.join(long_keys.rows, [key, time]).select(key, F.col("_seen").alias("latest"))
+    return _through_arrays(facts, short, key, time).unionByName(
+        _through_merge(lookup(facts, stage(latest).rows, key), long, key, time)
     )
 
 
-def _through_arrays(
-    facts: DataFrame, observed: DataFrame, key: str, time: str, name: str
-) -> DataFrame:
-    histories = observed.groupBy(key).agg(F.sort_array(F.collect_list(name), asc=False).alias(name))
-    known_by_then = F.filter(name, lambda observation: observation[time] <= F.col(time))
-    return lookup(facts, histories, key, "left").withColumn(name, F.get(known_by_then, 0))
+def _through_arrays(facts: DataFrame, observed: DataFrame, key: str, time: str) -> DataFrame:
+    newest_first = F.sort_array(F.collect_list("_seen"), asc=False).alias("_history")
+    known_by_then = F.filter("_history", lambda observation: observation[time] <= F.col(time))
+    return lookup(facts, observed.groupBy(key).agg(newest_first), key).select(
+        *facts.columns, F.get(known_by_then, 0).alias("then"), F.get("_history", 0).alias("latest")
+    )
 
 
-def _through_merge(
-    facts: DataFrame, observed: DataFrame, key: str, time: str, name: str
-) -> DataFrame:
+def _through_merge(facts: DataFrame, observed: DataFrame, key: str, time: str) -> DataFrame:
     moments = facts.select(key, time, F.lit(True).alias("_is_fact")).distinct()
     timeline = observed.withColumn("_is_fact", F.lit(False)).unionByName(
         moments, allowMissingColumns=True
     )
-    filled = with_preceding(timeline, [key], [time, "_is_fact"], F.col(name), "_then")
-    answers = filled.where("_is_fact").select(key, time, F.col("_then").alias(name))
-    return lookup(facts, answers, [key, time], "left")
+    filled = with_preceding(timeline, [key], [time, "_is_fact"], F.col("_seen"), "then")
+    return lookup(facts, filled.where("_is_fact").select(key, time, "then"), [key, time], "left")

@@ -17,7 +17,8 @@ def lookup(
     that the join shuffles, and adaptive execution spreads an oversized partition of `facts` over
     many tasks. But it declines to do so if an aggregate on the same key shares the join's
     shuffle, before or after it, which is the usual case. A null-safe comparison gives the join
-    shuffles of its own. Null keys still match nothing.
+    shuffles of its own. Null keys still match nothing. Two lookups in a row on the same key would
+    share their shuffle again, so join two large tables with each other first.
 
     `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """

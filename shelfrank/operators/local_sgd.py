@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -20,7 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.replicas import CHANGE_SCHEMA, REPLICA_SCHEMA, merge_changes
+from shelfrank.kernels.replicas import (
+    CHANGE_SCHEMA,
+    EXAMPLES_SCHEMA,
+    REPLICA_SCHEMA,
+    merge_changes,
+    pack_examples,
+    unpack_vectors,
+)
 from shelfrank.operators.blocks import Kernel, block_of, map_blocks
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import Staged, stage
@@ -29,14 +35,13 @@ SHARD_EXAMPLES = 250_000
 # A small input is still divided into this many shards, as long as each gets some thousand examples.
 _SMALL_INPUT_SHARDS = 8
 _MIN_SHARD_EXAMPLES = 2_500
-_EPOCHS_PER_STEP = 10
 _STEPS_PER_CHECKPOINT = 5
 
 
 def count_shards(examples: int) -> int:
     """How many shards to divide this many examples into."""
     for_small_input = min(_SMALL_INPUT_SHARDS, math.ceil(examples / _MIN_SHARD_EXAMPLES))
-    return max(1, for_small_input, math.ceil(examples / SHARD_EXAMPLES))
+    return max(2, for_small_input, math.ceil(examples / SHARD_EXAMPLES))
 
 
 def item_spot() -> Column:
@@ -48,7 +53,9 @@ def assign_shards(pairs: DataFrame, pair_count: int, shards: int) -> DataFrame:
     """Add ``shard``. A history that would fill half a shard is cut into ``pieces`` by ``spot``."""
     piece_rows = max(1, pair_count) / shards / 2
     lengths = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    pieced = lookup(pairs, lengths.where("pieces > 1"), "user_id", "left").withColumns(
+    # Fewer than two histories per shard can be that long.
+    long_histories = F.broadcast(lengths.where("pieces > 1"))
+    pieced = lookup(pairs, long_histories, "user_id", "left").withColumns(
         {"pieces": F.least(F.coalesce("pieces", F.lit(1)), F.lit(shards)), "spot": item_spot()}
     )
     shard = (block_of("user_id", shards) + F.floor(F.col("spot") * F.col("pieces"))) % shards
@@ -57,31 +64,35 @@ def assign_shards(pairs: DataFrame, pair_count: int, shards: int) -> DataFrame:
 
 def model_vectors(replicas: DataFrame, kind: str) -> DataFrame:
     """``(id, vector)`` for one kind, each vector once."""
-    return replicas.where(F.col("is_first") & (F.col("kind") == kind)).select("id", "vector")
+    firsts = replicas.where(F.col("is_first") & (F.col("kind") == kind)).select("id", "vector")
+    return firsts.mapInArrow(unpack_vectors, "id bigint, vector array<float>")
 
 
-@dataclass(frozen=True)
 class ShardedExamples:
-    """A stored table of training examples with a ``shard`` column."""
+    """Training examples, stored as one row per shard."""
 
-    rows: DataFrame
-    shards: int
+    def __init__(self, examples: DataFrame, shards: int) -> None:
+        """Store `examples`, whose column ``shard`` runs from 0 to ``shards - 1``."""
+        pack = partial(pack_examples, names=examples.drop("shard").columns)
+        self._packed = stage(map_blocks(examples, F.col("shard"), shards, pack, EXAMPLES_SCHEMA))
+        self._shards = shards
 
     def step(self, replicas: DataFrame | None, learner: Kernel) -> DataFrame:
         """The replicas after `learner` has run on every shard and the copies are merged."""
-        inputs = self.rows.withColumn("kind", F.lit(None).cast("string"))
-        if replicas is not None:
-            inputs = inputs.unionByName(replicas.drop("is_first"), allowMissingColumns=True)
-        changes = map_blocks(inputs, F.col("shard"), self.shards, learner, CHANGE_SCHEMA)
-        by_id = block_of("id", self.shards)
-        return map_blocks(changes, by_id, self.shards, merge_changes, REPLICA_SCHEMA)
+        if replicas is None:
+            inputs = self._packed.rows
+        else:
+            inputs = self._packed.rows.unionByName(replicas, allowMissingColumns=True)
+        changes = map_blocks(inputs, F.col("shard"), self._shards, learner, CHANGE_SCHEMA)
+        by_id = block_of("id", self._shards)
+        return map_blocks(changes, by_id, self._shards, merge_changes, REPLICA_SCHEMA)
 
     def train(
-        self, learner: Callable[..., Iterable[pa.Table]], stops: Iterable[int]
+        self, learner: Callable[..., Iterable[pa.Table]], stops: Iterable[int], epochs_per_step: int
     ) -> Iterator[tuple[int, DataFrame]]:
         """Run ``learner(rows, epochs=...)`` and yield the replicas after each number of epochs."""
         stops = set(stops)
-        bounds = sorted({*range(0, max(stops), _EPOCHS_PER_STEP), *stops})
+        bounds = sorted({*range(0, max(stops), epochs_per_step), *stops})
         replicas: DataFrame | None = None
         checkpoint: Staged | None = None
         for number, (first, end) in enumerate(pairwise(bounds), start=1):

@@ -14,7 +14,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.operators.frames import literal_rows
 from shelfrank.sources.scratch import stage
 
 # `monotonically_increasing_id` keeps a row's position within its partition in these low bits.
@@ -71,11 +70,7 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _add_earlier_slices(sliced: DataFrame, slice_total: Column, name: str) -> DataFrame:
     """Turn a total within slices into one over all rows, using one number per slice."""
-    totals = dict(sorted(sliced.groupBy("_slice").agg(slice_total).collect()))
-    starts = zip(totals, accumulate(totals.values(), initial=0), strict=False)
-    offsets = literal_rows(sliced.sparkSession, starts, "_slice int, _offset bigint")
-    return (
-        sliced.join(F.broadcast(offsets), "_slice")
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_slice", "_offset")
-    )
+    totals = dict(sliced.groupBy("_slice").agg(slice_total).collect())
+    starts = accumulate((totals.get(n, 0) for n in range(max(totals, default=0))), initial=0)
+    offsets = F.from_json(F.lit(str(list(starts))), "array<bigint>")
+    return sliced.withColumn(name, F.col(name) + F.get(offsets, "_slice")).drop("_slice")

@@ -28,7 +28,8 @@ def first_in_order(rows: DataFrame, k: int, rank_as: str = "rank") -> DataFrame:
     """The first `k` rows when sorted by all columns, numbered from 1. No full sort is made."""
     leaders = rows.orderBy(*rows.columns).limit(k)
     in_order = leaders.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("leaders"))
-    return in_order.select(F.posexplode("leaders")).select((F.col("pos") + 1).alias(rank_as), "col.*")
+    numbered = in_order.select(F.posexplode("leaders"))
+    return numbered.select((F.col("pos") + 1).alias(rank_as), "col.*")
 
 
 def most_frequent(counts: DataFrame, label: str, count: str, k: int) -> DataFrame:

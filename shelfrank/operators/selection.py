@@ -9,6 +9,7 @@ would gather every distinct value in a single task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -16,87 +17,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
+from shelfrank.functions.time import time_literal, to_micros
 
 _BUCKET_BITS = 11
 # No step returns more than about this many rows, whether bucket counts or keys.
 _STEP_ROWS = 1 << _BUCKET_BITS
 
-Number = int | float
+Value = int | float | datetime
+Key = tuple[Value, ...]
 
 
 class Extent(NamedTuple):
-    """How many rows there are, and the least and greatest value of their leading key."""
+    """A number of rows, and the least and greatest value of their leading key."""
 
     row_count: int
-    low: Number | None
-    high: Number | None
+    low: Value | None
+    high: Value | None
 
 
-def keys_at(
-    keys: DataFrame, positions: Iterable[int], extent: Extent | None = None
-) -> dict[int, tuple[Number, ...]]:
+def histogram(keys: DataFrame, bucket: Column) -> list[Extent]:
+    """The extent of every `bucket`, in order. A bucket must be a range of the first column."""
+    leading = keys.columns[0]
+    extents = keys.groupBy(bucket).agg(F.count("*"), F.min(leading), F.max(leading))
+    return [Extent(*row[1:]) for row in sorted(extents.collect())]
+
+
+def keys_at(keys: DataFrame, positions: Iterable[int], extents: Sequence[Extent]) -> dict[int, Key]:
     """The rows at the given positions, counted from 0, if `keys` were sorted by all its columns.
 
-    The columns hold finite numbers and no nulls. Pass `extent` if it is known, to save a scan.
+    The columns hold finite numbers or times, and no nulls. `extents` is any `histogram` of the
+    keys, even one with a single bucket. Positions past the last row are left out.
     """
-    positions = set(positions)
-    if not positions:
-        return {}
-    leading, *others = keys.columns
-    measures = (F.count("*"), F.min(leading), F.max(leading))
-    count, low, high = extent or keys.agg(*measures).first()
+    positions, searches, start = set(positions), [], 0
+    for extent in extents:
+        if inside := [p - start for p in positions if 0 <= p - start < extent.row_count]:
+            searches.append((start, inside, extent))
+        start += extent.row_count
+
+    def search(task: tuple[int, list[int], Extent]) -> dict[int, Key]:
+        offset, inside, extent = task
+        return {offset + p: key for p, key in _keys_within(keys, inside, extent).items()}
+
+    found = map_concurrently(keys.sparkSession, search, searches)
+    return {position: key for part in found for position, key in part.items()}
 
+
+def _keys_within(keys: DataFrame, positions: list[int], extent: Extent) -> dict[int, Key]:
+    (count, low, high), (leading, *others) = extent, keys.columns
     if low == high and not others:
         return dict.fromkeys(positions, (low,))
+
+    inside = keys.where(F.col(leading).between(_literal(low), _literal(high)))
     if count <= _STEP_ROWS:
-        in_order = sorted(map(tuple, keys.collect()))
+        in_order = sorted(map(tuple, inside.collect()))
         return {position: in_order[position] for position in positions}
     if low == high:
-        tie_breaks = keys_at(keys.drop(leading), positions)
-        return {position: (low, *rest) for position, rest in tie_breaks.items()}
-
-    histogram = keys.groupBy(_bucket(F.col(leading), low, high)).agg(*measures)
-    searches, start = [], 0
-    for row in sorted(histogram.collect()):
-        bucket = Extent(*row[1:])
-        inside = [p - start for p in positions if 0 <= p - start < bucket.row_count]
-        if inside:
-            searches.append((start, inside, bucket))
-        start += bucket.row_count
-
-    def search(task: tuple[int, list[int], Extent]) -> dict[int, tuple[Number, ...]]:
-        offset, inside, bucket = task
-        narrowed = keys.where(F.col(leading).between(bucket.low, bucket.high))
-        return {offset + p: key for p, key in keys_at(narrowed, inside, bucket).items()}
+        rest = inside.drop(leading)
+        tie_breaks = keys_at(rest, positions, histogram(rest, F.lit(True)))
+        return {position: (low, *key) for position, key in tie_breaks.items()}
+    return keys_at(keys, positions, histogram(inside, _bucket(F.col(leading), low, high)))
 
-    found = map_concurrently(keys.sparkSession, search, searches)
-    return {position: key for part in found for position, key in part.items()}
+
+def _literal(value: Value) -> Column:
+    return time_literal(value) if isinstance(value, datetime) else F.lit(value)
 
 
-def _bucket(key: Column, low: Number, high: Number) -> Column:
+def _bucket(key: Column, low: Value, high: Value) -> Column:
     """A bucket number that never falls as the key rises and that separates `low` from `high`."""
+    if isinstance(low, datetime):
+        return _bucket(to_micros(key), 0, (high - low) // datetime.resolution)
     if isinstance(low, int):
         return F.shiftright(key, max(0, (high - low).bit_length() - _BUCKET_BITS))
     scale = max(abs(low), abs(high))
     return F.floor((key / scale - low / scale) / (high / scale - low / scale) * _STEP_ROWS)
 
 
-def sorts_before(columns: Sequence[Column], key: Sequence[Column | Number]) -> Column:
+def sorts_before(columns: Sequence[Column], key: Key) -> Column:
     """Whether a row's `columns` come before `key` in lexicographic order."""
-    earlier = columns[0] < key[0]
+    first = _literal(key[0])
     if len(columns) == 1:
-        return earlier
-    return earlier | ((columns[0] == key[0]) & sorts_before(columns[1:], key[1:]))
+        return columns[0] < first
+    return (columns[0] < first) | ((columns[0] == first) & sorts_before(columns[1:], key[1:]))
 
 
-def exact_quantiles(values: DataFrame, shares: Sequence[float], extent: Extent) -> list[float | None]:
+def exact_quantiles(
+    values: DataFrame, shares: Sequence[float], extent: Extent
+) -> list[float | None]:
     """Quantiles of a one-column table, interpolated linearly at position ``(n - 1) * share``."""
     if extent.row_count == 0:
         return [None] * len(shares)
     last = extent.row_count - 1
     places = [divmod(last * Fraction(str(share)), 1) for share in shares]
     wanted = [below + step for below, part in places for step in range(2 if part else 1)]
-    found = {position: key[0] for position, key in keys_at(values, wanted, extent).items()}
+    found = {position: key[0] for position, key in keys_at(values, wanted, [extent]).items()}
     return [
         found[below] + (found[below + 1] - found[below]) * float(part) if part else found[below]
         for below, part in places

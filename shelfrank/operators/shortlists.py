@@ -23,7 +23,6 @@ from shelfrank.settings import SEED
 from shelfrank.sources.scratch import stage
 
 _MAX_CLUSTERS = 4096
-_SAMPLED_USERS_PER_CLUSTER = 100
 _PILOT_USERS = 1000
 # Users differ from their cluster's centre, and a long item vector gains most from the difference.
 _LENGTH_BONUS = 0.15
@@ -62,10 +61,8 @@ def _cluster(users: Vectors, item_count: int, seed: int) -> tuple[DataFrame, Vec
     directions = Normalizer(inputCol="point", outputCol="features").transform(
         users.rows.withColumn("point", array_to_vector("vector"))
     )
-    one_in = max(1, users.count // (clusters * _SAMPLED_USERS_PER_CLUSTER))
-    sample = directions.where(block_of("user_id", one_in) == 0)
     kmeans = KMeans(k=clusters, maxIter=5, initMode="random", seed=seed, predictionCol="cluster")
-    fitted = kmeans.fit(sample)
+    fitted = kmeans.setSolver("block").fit(directions)
 
     members = stage(fitted.transform(directions).select("user_id", "vector", "cluster")).rows
     centres = [

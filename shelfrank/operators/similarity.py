@@ -2,17 +2,19 @@
 
 Joining a history of n items with itself gives n² rows, and one crawler would then outweigh all
 shoppers. Instead the item-by-item product is cut into tiles. Items are hashed into B blocks, and
-an entry goes to the tiles that pair its block with another block of the same user, so it is
-copied at most min(n, B) times. A task multiplies its tile a few items at a time and keeps only
-each item's best cells. A long history is thereby spread evenly over all tasks.
+an entry goes to the tiles that pair its block with the block of another entry of the same user,
+so it is copied fewer than n times and at most B times. A task multiplies its tile a few items at
+a time and keeps only each item's best cells. A long history is thereby spread evenly over all
+tasks. Hot items get blocks of their own, whose tiles are cut into slices by user.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import millionths
@@ -20,28 +22,49 @@ from shelfrank.kernels.similarity import tile_neighbors
 from shelfrank.operators.blocks import block_of, map_blocks
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
-from shelfrank.sources.scratch import Staged, stage
+from shelfrank.sources.scratch import stage
 
 TILE_ROWS = 4_000_000
 _TILE_PRODUCTS = 1_000_000_000
 _BLOCK_COUNTS = [3 << doublings for doublings in range(1, 13)]
-_TILE = ["low_block", "high_block"]
+_ENTRY = ["user_id", "item_id"]
 _SIMILARITIES = "item_id bigint, neighbor_id bigint, similarity double"
 
 
-def most_similar(entries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A user-item matrix, with the sizes that decide how it is cut into tiles.
+
+    `entries` has one row per ``user_id`` and ``item_id``, with a ``weight``, the user's
+    ``history_length`` and the item's ``audience``, its number of users. `history_profile` is the
+    value of the aggregate of that name over the users.
+    """
+
+    entries: DataFrame
+    history_profile: list[float]
+    largest_audience: int
+
+
+def history_profile(history_length: Column) -> Column:
+    """An aggregate over users: the number of products, then of copies under each block count."""
+    length = history_length.cast("double")
+    totals = [F.sum(length * F.least(length - 1, F.lit(b))) for b in (math.inf, *_BLOCK_COUNTS)]
+    return F.array(*map(F.zeroifnull, totals))
+
+
+def most_similar(matrix: SparseMatrix, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """``(item_id, neighbor_id, similarity, rank)`` for each item's `k` best neighbours.
 
-    `entries` has one row per ``user_id`` and ``item_id``, with a ``weight`` and the user's
-    ``history_length``. The similarity of two items is the sum, over their shared users, of the
-    product of their weights. It is compared to six decimals, and ties go to the smaller id. An
-    item is a candidate for its own list.
+    The similarity of two items is the sum, over their shared users, of the product of their
+    weights. It is compared to six decimals, and ties go to the smaller id. An item is a candidate
+    for its own list.
     """
-    return _best_neighbors(_tile_sums(entries.withColumn("offered", F.lit(True)), k, tile_rows), k)
+    others = _tile_sums(matrix, matrix.entries.withColumn("offered", F.lit(True)), k, tile_rows)
+    return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
 
 
-def nearly_most_similar(entries: DataFrame, k: int, offers_per_user: int) -> DataFrame:
-    """Like `most_similar`, at a cost that is linear in the length of every history.
+def nearly_most_similar(matrix: SparseMatrix, k: int, offers_per_user: int) -> DataFrame:
+    """Like `most_similar`, with arithmetic that is linear in the length of every history.
 
     In the search for candidates, a user proposes only their `offers_per_user` heaviest items as
     neighbours. The terms that this leaves out are then added for each item's ``2k`` best
@@ -49,17 +72,19 @@ def nearly_most_similar(entries: DataFrame, k: int, offers_per_user: int) -> Dat
     light entries of long histories can be missed.
     """
     is_long = F.col("history_length") > offers_per_user
-    entries = stage(entries).rows
-    long = entries.where(is_long)
+    long = stage(matrix.entries.where(is_long))
+    if long.count == 0:
+        return most_similar(matrix, k)
+
     by_weight = [F.desc(F.abs("weight")), F.asc("item_id")]
-    heaviest = top_per_group(long, ["user_id"], by_weight, offers_per_user)
+    heaviest = top_per_group(long.rows, ["user_id"], by_weight, offers_per_user)
     marked = stage(
-        long.join(heaviest.select("user_id", "item_id", "rank"), ["user_id", "item_id"], "left")
+        long.rows.join(heaviest.select(*_ENTRY, "rank"), _ENTRY, "left")
         .withColumn("offered", F.isnotnull("rank"))
         .drop("rank")
     ).rows
-    everything = entries.where(~is_long).withColumn("offered", F.lit(True)).unionByName(marked)
-    sums = _tile_sums(everything, 2 * k, TILE_ROWS)
+    short = matrix.entries.where(~is_long).withColumn("offered", F.lit(True))
+    sums = _tile_sums(matrix, short.unionByName(marked), 2 * k, TILE_ROWS, math.inf)
     candidates = stage(_best_neighbors(sums, 2 * k).drop("rank")).rows
 
     left_out = marked.where("NOT offered").selectExpr(
@@ -70,7 +95,8 @@ def nearly_most_similar(entries: DataFrame, k: int, offers_per_user: int) -> Dat
         .join(left_out, ["user_id", "neighbor_id"])
         .selectExpr("item_id", "neighbor_id", "weight * neighbor_weight AS similarity")
     )
-    return _best_neighbors(_sum_per_pair(candidates.unionByName(missing_terms)), k)
+    others = _sum_per_pair(candidates.unionByName(missing_terms))
+    return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
 
 
 def _best_neighbors(similarities: DataFrame, k: int) -> DataFrame:
@@ -82,65 +108,77 @@ def _sum_per_pair(terms: DataFrame) -> DataFrame:
     return terms.groupBy("item_id", "neighbor_id").agg(F.sum("similarity").alias("similarity"))
 
 
-def _tile_sums(entries: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Similarities to ``offered`` entries: at least each item's `k` best."""
-    length = F.col("history_length").cast("double")
-    staged = stage(
-        entries.select("user_id", "item_id", "weight", "offered", "history_length"),
-        products=F.sum(length),
-        **{f"copies_{blocks}": F.sum(F.least(length, F.lit(blocks))) for blocks in _BLOCK_COUNTS},
-    )
-    blocks = _choose_block_count(staged, tile_rows)
-
-    placed = staged.rows.drop("history_length").withColumn("block", block_of("item_id", blocks))
-    partners = (
-        placed.select("user_id", "block")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.collect_list("block").alias("partners"))
-    )
-    copies = (
-        lookup(placed, partners, "user_id")
-        .withColumn("partner", F.explode("partners"))
-        .select(
-            *placed.columns,
-            F.least("block", "partner").alias("low_block"),
-            F.greatest("block", "partner").alias("high_block"),
-        )
-    )
-
-    # A hot item overfills the tiles of its block. Those are cut into slices by user.
-    overfull = _overfull_tiles(copies, tile_rows) if staged.count > tile_rows else None
-    if overfull is None:
-        copies = copies.withColumn("slices", F.lit(1))
-    else:
-        copies = lookup(copies, overfull, _TILE, "left").fillna(1, "slices")
-
-    high = F.col("high_block")
+def _self_similarities(entries: DataFrame) -> DataFrame:
+    squares = entries.groupBy("item_id").agg(F.sum(F.pow("weight", 2)).alias("similarity"))
+    return squares.withColumn("neighbor_id", F.col("item_id"))
+
+
+def _tile_sums(
+    matrix: SparseMatrix,
+    entries: DataFrame,
+    k: int,
+    tile_rows: int,
+    tile_products: float = _TILE_PRODUCTS,
+) -> DataFrame:
+    """Similarities to the ``offered`` `entries` of other items: at least each item's `k` best."""
+    blocks = _count_blocks(matrix, tile_rows, tile_products)
+    hot_audience = tile_rows // 4
+    has_hot_items = matrix.largest_audience > hot_audience
+    block = block_of("item_id", blocks) + (F.col("audience") > hot_audience).cast("int") * blocks
+    copies = _copy_to_tiles(entries.withColumn("block", block), blocks * (1 + has_hot_items))
+
+    slice_no = F.lit(None).cast("int")
+    if has_hot_items:
+        copies = stage(copies).rows
+        sizes = copies.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+        copies = lookup(copies, stage(sizes.where("slices > 1")).rows, "tile", "left")
+        slice_no = block_of("user_id", F.col("slices"))
     sums = map_blocks(
-        copies.withColumn("slice", block_of("user_id", F.col("slices"))),
-        number=F.shiftright(high * (high + 1), 1) + F.col("low_block") + F.col("slice"),
+        copies.withColumn("slice", slice_no),
+        number=F.col("tile") + F.zeroifnull("slice"),
         tasks=math.comb(blocks + 1, 2),
         kernel=partial(tile_neighbors, k=k),
         schema=_SIMILARITIES,
         split_by=["slice"],
     )
-    return sums if overfull is None else _sum_per_pair(sums)
+    return _sum_per_pair(sums) if has_hot_items else sums
 
 
-def _choose_block_count(entries: Staged, tile_rows: int) -> int:
+def _count_blocks(matrix: SparseMatrix, tile_rows: int, tile_products: float) -> int:
     """The fewest blocks that keep every core busy and an average tile small and quick."""
-    cores = entries.rows.sparkSession.sparkContext.defaultParallelism
-    for blocks in _BLOCK_COUNTS:
-        tiles = math.comb(blocks + 1, 2)
-        rows = (entries.measured[f"copies_{blocks}"] or 0) / tiles
-        products = (entries.measured["products"] or 0) / tiles
-        if tiles >= 2 * cores and rows <= tile_rows / 4 and products <= _TILE_PRODUCTS:
+    cores = matrix.entries.sparkSession.sparkContext.defaultParallelism
+    products, *copies = matrix.history_profile
+    for blocks, rows in zip(_BLOCK_COUNTS, copies, strict=True):
+        tiles_needed = max(2 * cores, 4 * rows / tile_rows, products / tile_products)
+        if math.comb(blocks + 1, 2) >= tiles_needed:
             return blocks
     return _BLOCK_COUNTS[-1]
 
 
-def _overfull_tiles(copies: DataFrame, tile_rows: int) -> DataFrame | None:
-    sizes = copies.groupBy(*_TILE).agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
-    overfull = stage(sizes.where("slices > 1"))
-    return overfull.rows if overfull.count else None
+def _copy_to_tiles(entries: DataFrame, blocks: int) -> DataFrame:
+    """Each entry once per ``tile`` in which it can meet another entry of its user.
+
+    A short history looks its blocks up in a window. A long one is in nearly every block anyway,
+    so its entries go to all of them without being gathered in one place.
+    """
+    is_long, block, partner = F.col("history_length") > blocks, F.col("block"), F.col("partner")
+    history = Window.partitionBy("user_id", F.when(is_long, F.col("item_id")))
+    other_blocks = F.array_remove("blocks", block)
+    partners = (
+        F.when(is_long, F.sequence(F.lit(0), F.lit(blocks - 1)))
+        .when(F.size(other_blocks) + 1 == F.size("blocks"), F.array_distinct(other_blocks))
+        .otherwise(F.array_distinct("blocks"))
+    )
+    high = F.greatest(block, partner)
+    return (
+        entries.withColumn("blocks", F.collect_list(block).over(history))
+        .withColumn("partner", F.explode(partners))
+        .select(
+            "user_id",
+            "item_id",
+            "weight",
+            "offered",
+            F.signum(block - partner).cast("byte").alias("side"),
+            (F.shiftright(high * (high + 1), 1) + F.least(block, partner)).alias("tile"),
+        )
+    )

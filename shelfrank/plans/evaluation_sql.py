@@ -10,7 +10,8 @@ from shelfrank.plans.inputs_sql import (
 )
 
 _TRAIN_ITEMS = "(SELECT count(*) FROM popularity) AS catalog_size"
-_RELEVANT = "relevant AS (SELECT split AS truth, user_id, item_id, value FROM splits WHERE score >= 3)"
+_RELEVANT = """
+relevant AS (SELECT split AS truth, user_id, item_id, value FROM splits WHERE score >= 3)"""
 _LISTS = "lists AS (SELECT n_neighbors AS system, user_id, rank, item_id FROM neighbor_lists)"
 
 # The metrics on both held-out splits for every number of neighbours in the table `settings`.
@@ -102,7 +103,9 @@ lists AS (
     FROM newest
     GROUP BY recommender, user_id, item_id
 ),
-cases AS (SELECT DISTINCT recommender AS system, 'test' AS truth, {_TRAIN_ITEMS} FROM outside_lists),
+cases AS (
+    SELECT DISTINCT recommender AS system, 'test' AS truth, {_TRAIN_ITEMS} FROM outside_lists
+),
 {METRICS}
 SELECT system AS recommender, users, users_with_list, {SIX_METRICS} FROM metrics
 """
@@ -176,3 +179,28 @@ SELECT decile, count(*) AS item_count, sum(score) / sum(sum(score)) OVER () AS t
 FROM items
 GROUP BY decile
 """
+
+METRICS_BY_USER_SEGMENT = f"""
+WITH RECURSIVE {PRODUCTION_LISTS},
+relevant AS (
+    SELECT CASE WHEN user_id IN (SELECT user_id FROM train) THEN 'known'
+                WHEN user_id IN (SELECT user_id FROM labelled WHERE split = 'train') THEN 'thinned'
+                ELSE 'new' END AS truth,
+           user_id, item_id, value
+    FROM labelled
+    WHERE split = 'test' AND score >= 3
+),
+systems(system) AS (VALUES ('alone'), ('with_fallback')),
+lists AS (
+    SELECT system, user_id, rank, item_id FROM systems, neighbor_lists
+    UNION ALL
+    SELECT DISTINCT 'with_fallback', user_id, rank, popularity.item_id
+    FROM relevant, popularity
+    WHERE rank <= 10 AND user_id NOT IN (SELECT user_id FROM neighbor_lists)
+),
+cases AS (
+    SELECT system, truth, {_TRAIN_ITEMS}
+    FROM systems, (VALUES ('known'), ('thinned'), ('new')) segments(truth)
+), {METRICS}
+SELECT system AS serving, truth AS segment, users, {SIX_METRICS} FROM metrics
+"""

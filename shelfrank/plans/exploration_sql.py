@@ -33,7 +33,8 @@ SELECT *, 100 * conversion_from_view AS conversion_pct FROM stages
 
 ITEM_FUNNEL = f"""
 WITH {DISTINCT_EVENTS}
-SELECT itemid AS item_id, {FUNNEL_COUNTS}, coalesce(transactions / nullif(views, 0), 0) AS conversion
+SELECT itemid AS item_id, {FUNNEL_COUNTS},
+       coalesce(transactions / nullif(views, 0), 0) AS conversion
 FROM distinct_events
 WHERE itemid IS NOT NULL AND {KNOWN_EVENT}
 GROUP BY itemid

@@ -6,10 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfrank.concurrency import concurrently
 from shelfrank.jobs.preprocess import preprocess
 from shelfrank.jobs.stages import Workspace
 from shelfrank.jobs.train import stored_splits
-from shelfrank.models import Model, Recommender, create
+from shelfrank.models import Model, Popularity, Recommender, create, load_model
 from shelfrank.preparation.splits import Splits
 from shelfrank.settings import PRODUCTION
 from shelfrank.sources.scratch import new_folder
@@ -31,24 +32,38 @@ class Inputs:
 
     @cached_property
     def interactions_store(self) -> Store:
+        """The output of the preprocess stage."""
         return preprocess(self.shop, self.workspace.interactions)
 
     @cached_property
     def interactions(self) -> DataFrame:
+        """The stored interactions."""
         return self.interactions_store.read("interactions")
 
     @cached_property
     def splits(self) -> Splits:
+        """The stored k-core splits."""
         return stored_splits(self.interactions_store)
 
     @cached_property
     def ledger(self) -> Ledger:
+        """A ledger for the query's own runs."""
         return Ledger(self.shop.spark, self.workspace.ledger)
 
     def fit(self, recommender: Recommender) -> Model:
-        """A model of the train split, saved in the workspace."""
-        return recommender.fit(self.splits.train, self.location(recommender.model_type))
+        """A model of the train split, saved in the workspace and loaded from there."""
+        location = self.location(recommender.model_type)
+        recommender.fit(self.splits.train, location)
+        return load_model(self.shop.spark, location)
 
     @cached_property
     def production_model(self) -> Model:
+        """The item-neighbour model with the production settings."""
         return self.fit(create(PRODUCTION.model_type, PRODUCTION.model_config))
+
+    def production_and_popularity(self) -> list[Model]:
+        """The production model and the popularity baseline, fitted side by side."""
+        train = self.splits.train
+        return concurrently(
+            self.shop.spark, lambda: self.production_model, lambda: Popularity().fit(train)
+        )

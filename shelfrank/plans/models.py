@@ -16,20 +16,20 @@ from shelfrank.models import (
 )
 from shelfrank.models.als import recommend_approximately
 from shelfrank.models.embeddings import factor_table
-from shelfrank.models.itemknn import approximate_neighbors, bm25, histories
+from shelfrank.models.itemknn import approximate_neighbors, bm25
 from shelfrank.operators.frames import literal_rows
 from shelfrank.plans.inputs import Inputs
 from shelfrank.serving import answer_with_fallback, review_lists
 from shelfrank.settings import PRODUCTION
+from shelfrank.sources.shop import REQUESTS_TABLE
 
 
 def _published_lists(inputs: Inputs, model: Model, users: DataFrame | None = None) -> DataFrame:
-    store = publish_lists(inputs.shop.spark, model.store.location, inputs.location("lists"), users)
-    return store.read("ranked")
+    return publish_lists(model, inputs.location("lists"), users).read("ranked")
 
 
 def _requests(inputs: Inputs) -> DataFrame:
-    return inputs.shop.table("rec_requests").drop("requested_at")
+    return inputs.shop.table(REQUESTS_TABLE).drop("requested_at")
 
 
 def popularity_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -45,7 +45,8 @@ def popularity_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bm25_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The train rows with the BM25 weights that item similarities are built from."""
-    return bm25(histories(Inputs(spark, sf_dir).splits.train)).drop("history_length")
+    entries = bm25(Inputs(spark, sf_dir).splits.train).entries
+    return entries.select("user_id", "item_id", "x", "idf", "weight")
 
 
 def train_itemknn_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,14 +72,14 @@ def itemknn_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def serve_request_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The production model's answer to every request, each as long as it was asked for."""
     inputs = Inputs(spark, sf_dir)
-    model_location = inputs.production_model.store.location
-    return serve_requests(_requests(inputs), model_location, inputs.location("served")).read("answers")
+    served = serve_requests(_requests(inputs), inputs.production_model, inputs.location("served"))
+    return served.read("answers")
 
 
 def serve_with_popularity_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to the valid requests, with popular items where the production model has none."""
     inputs = Inputs(spark, sf_dir)
-    return answer_with_fallback(_requests(inputs), inputs.production_model, inputs.fit(Popularity()))
+    return answer_with_fallback(_requests(inputs), *inputs.production_and_popularity())
 
 
 def staging_review_lists(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.concurrency import map_concurrently
-from shelfrank.exploration.datasets import count_users_by_splits, summarize_splits
+from shelfrank.exploration.datasets import (
+    count_users_by_splits,
+    find_cold_start_users,
+    summarize_splits,
+)
 from shelfrank.jobs import exchange
 from shelfrank.jobs.deliveries import merge_deliveries
 from shelfrank.jobs.preprocess import preprocess, snapshot_events
@@ -13,13 +17,13 @@ from shelfrank.operators.frames import stack
 from shelfrank.plans.inputs import Inputs
 from shelfrank.preparation.events import consolidate, deduplicate_with_calendar, price_as_of_event
 from shelfrank.preparation.interactions import PAIR, compare_strategies, label_changes, log_scaled
-from shelfrank.preparation.kcore import find_core
+from shelfrank.preparation.kcore import trace_passes
 from shelfrank.preparation.matrix import index_matrix, seen_item_lists
 from shelfrank.preparation.prices import latest_prices
 from shelfrank.preparation.sampling import labelled_pairs, with_holdout_role
 from shelfrank.preparation.splits import approximate_cutoffs, keep_core, split_by_time
 from shelfrank.settings import SplitSettings
-from shelfrank.sources.shop import Shop
+from shelfrank.sources.shop import DELIVERIES_TABLE, Shop
 from shelfrank.sources.store import Replace, Store
 
 
@@ -68,10 +72,9 @@ def merge_delivered_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The interactions after all delivered files are folded in, with what happened to each."""
     inputs = Inputs(spark, sf_dir)
     shop, before = inputs.shop, inputs.interactions
-    merged = merge_deliveries(
-        shop.table("event_lines"), latest_prices(shop.properties()), inputs.workspace.interactions
-    )
-    return label_changes(before, merged.read("interactions"))
+    lines, prices = shop.table(DELIVERIES_TABLE), latest_prices(shop.properties())
+    merged = merge_deliveries(lines, prices, inputs.workspace.interactions)
+    return label_changes(before, merged.last_written("interactions"), merged.read("interactions"))
 
 
 def temporal_split(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +97,7 @@ def kcore_convergence(spark: SparkSession, sf_dir: str) -> DataFrame:
     train = temporal_split(spark, sf_dir).where("split = 'train'")
 
     def trace(min_user_rows: int) -> tuple[int, DataFrame]:
-        return min_user_rows, find_core(train, min_user_rows, SplitSettings().min_item_rows).trace()
+        return min_user_rows, trace_passes(train, min_user_rows, SplitSettings().min_item_rows)
 
     return stack("min_user", dict(map_concurrently(spark, trace, [2, 5])))
 
@@ -110,6 +113,11 @@ def user_split_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_users_by_splits(temporal_split(spark, sf_dir))
 
 
+def cold_start_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The test users without a train row, whom no personalised model can serve."""
+    return find_cold_start_users(temporal_split(spark, sf_dir))
+
+
 def train_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log-scaled train rows with dense indexes, stored together with both index mappings."""
     inputs = Inputs(spark, sf_dir)

@@ -140,3 +140,11 @@ SELECT user_id, list(item_id ORDER BY item_id) AS item_ids, count(*) AS seen_cou
 FROM train
 GROUP BY user_id
 """
+
+COLD_START_USERS = f"""
+WITH {LABELLED}
+SELECT user_id, count(*) AS test_rows, min(timestamp) AS first_time
+FROM labelled
+WHERE split = 'test' AND user_id NOT IN (SELECT user_id FROM labelled WHERE split = 'train')
+GROUP BY user_id
+"""

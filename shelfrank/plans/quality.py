@@ -13,19 +13,19 @@ from shelfrank.preparation.deliveries import check_time_order
 from shelfrank.preparation.events import EVENT_COLUMNS
 from shelfrank.preparation.prices import audit_prices
 from shelfrank.quality.contracts import RAW_EVENTS
-from shelfrank.sources.shop import Shop
+from shelfrank.sources.shop import DELIVERIES_TABLE, Shop
 
 
 def validate_raw_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many clickstream rows break each rule of their contract."""
     inputs = Inputs(spark, sf_dir)
-    return validate(inputs.shop.events(), RAW_EVENTS, inputs.location("checked")).read("report")
+    return validate(inputs.shop.events(), RAW_EVENTS, inputs.location("checked"))
 
 
 def ingest_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered CSV line as it was loaded or quarantined, with its parsed fields."""
     inputs = Inputs(spark, sf_dir)
-    store = ingest_deliveries(inputs.shop.table("event_lines"), inputs.location("deliveries"))
+    store = ingest_deliveries(inputs.shop.table(DELIVERIES_TABLE), inputs.location("deliveries"))
     columns = ["line_id", "status", *EVENT_COLUMNS]
     loaded = store.read("events").withColumn("status", F.lit("ok"))
     return loaded.select(*columns).unionByName(store.read("quarantine").select(*columns))
@@ -33,7 +33,7 @@ def ingest_event_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delivery_order_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each delivered file is in time order, and its largest step back."""
-    return check_time_order(Shop(spark, sf_dir).table("event_lines"))
+    return check_time_order(Shop(spark, sf_dir).table(DELIVERIES_TABLE))
 
 
 def price_parse_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

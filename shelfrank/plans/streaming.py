@@ -3,75 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.operators.frames import union_all
 from shelfrank.plans.inputs import Inputs
 from shelfrank.preparation.prices import latest_prices
-from shelfrank.sources.shop import (
-    EVENTS_SCHEMA,
-    EVENTS_TABLE,
-    PROPERTIES_SCHEMA,
-    PROPERTY_TABLES,
-    REQUESTS_SCHEMA,
-)
 from shelfrank.sources.store import Store
 from shelfrank.streaming import tables
-from shelfrank.streaming.runner import read_parquet_stream
-
-
-class _Streams(Inputs):
-    @property
-    def output(self) -> str:
-        return self.location("stream")
-
-    def source(self, name: str = EVENTS_TABLE, schema: str = EVENTS_SCHEMA) -> DataFrame:
-        return read_parquet_stream(self.shop.spark, self.shop.path(name), schema)
-
-    def final_table(self, table: str, *queries: StreamingQuery) -> DataFrame:
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-        return Store(self.shop.spark, self.output).read(table)
+from shelfrank.streaming.runner import ShopStreams, await_all
 
 
 def stream_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weighted interactions, kept current from the event stream."""
-    streams = _Streams(spark, sf_dir)
-    prices = latest_prices(streams.shop.properties())
-    return streams.final_table(
-        "interactions",
-        tables.keep_interactions(streams.source(), prices, streams.output),
-        tables.keep_quarantine(streams.source(), streams.location("quarantine")),
+    inputs = Inputs(spark, sf_dir)
+    source, output = ShopStreams(inputs.shop), inputs.location("stream")
+    await_all(
+        tables.keep_quarantine(source.events(), inputs.location("quarantine")),
+        tables.keep_interactions(source.events(), latest_prices(inputs.shop.properties()), output),
     )
+    return Store(spark, output).read("interactions")
 
 
 def stream_latest_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each item's latest valid price, kept current from both streams of property changes."""
-    streams = _Streams(spark, sf_dir)
-    properties = union_all(streams.source(name, PROPERTIES_SCHEMA) for name in PROPERTY_TABLES)
-    return streams.final_table("prices", tables.keep_latest_prices(properties, streams.output))
+    inputs = Inputs(spark, sf_dir)
+    source, output = ShopStreams(inputs.shop), inputs.location("stream")
+    await_all(tables.keep_latest_prices(source.properties(), output))
+    return Store(spark, output).read("prices")
 
 
 def stream_daily_event_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The funnel per day, kept current from the event stream, with redeliveries counted once."""
-    streams = _Streams(spark, sf_dir)
-    return streams.final_table("days", tables.keep_daily_counts(streams.source(), streams.output))
+    inputs = Inputs(spark, sf_dir)
+    source, output = ShopStreams(inputs.shop), inputs.location("stream")
+    await_all(tables.keep_daily_counts(source.events(), output))
+    return Store(spark, output).read("days")
 
 
 def stream_weekly_popularity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each week's ten most popular items, kept current from the event stream."""
-    streams = _Streams(spark, sf_dir)
-    query = tables.keep_weekly_popularity(streams.source(), streams.output)
-    return streams.final_table("weeks", query)
+    inputs = Inputs(spark, sf_dir)
+    source, output = ShopStreams(inputs.shop), inputs.location("stream")
+    await_all(tables.keep_weekly_popularity(source.events(), output))
+    return Store(spark, output).read("weeks")
 
 
 def stream_request_serving(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The production model's answers to the stream of requests."""
-    streams = _Streams(spark, sf_dir)
-    requests = streams.source("rec_requests", REQUESTS_SCHEMA)
-    query = tables.keep_answering(requests, streams.production_model.store.location, streams.output)
-    return streams.final_table("answers", query)
+    inputs = Inputs(spark, sf_dir)
+    source, output = ShopStreams(inputs.shop), inputs.location("stream")
+    await_all(tables.keep_answering(source.requests(), inputs.production_model, output))
+    return Store(spark, output).read("answers")

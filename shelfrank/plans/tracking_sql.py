@@ -1,6 +1,7 @@
 """What the queries in `tracking` return, as DuckDB SQL."""
 
-from shelfrank.plans.inputs_sql import DECIMAL_NUMBER
+from shelfrank.plans.evaluation_sql import NEIGHBOR_METRICS
+from shelfrank.plans.inputs_sql import DECIMAL_NUMBER, ITEM_NEIGHBORS, NEIGHBOR_LISTS, SIX_METRICS
 
 CURRENT_RUN_METRICS = """
 SELECT run_id, metric, last(metric_value ORDER BY logged_at, metric_value) AS metric_value,
@@ -99,7 +100,9 @@ QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY start_time DESC,
 
 REGISTRY_AFTER_PROMOTION = f"""
 WITH {_ALIASES},
-promoted AS (SELECT * REPLACE ('production' AS alias_name) FROM aliases WHERE alias_name = 'staging')
+promoted AS (
+    SELECT * REPLACE ('production' AS alias_name) FROM aliases WHERE alias_name = 'staging'
+)
 SELECT experiment_id, alias_name, coalesce(p.model_version, a.model_version) AS model_version,
        coalesce(p.run_id, a.run_id) AS run_id,
        CASE WHEN a.run_id IS NULL THEN 'inserted'
@@ -107,3 +110,19 @@ SELECT experiment_id, alias_name, coalesce(p.model_version, a.model_version) AS
             ELSE 'unchanged' END AS outcome
 FROM aliases a FULL JOIN promoted p USING (experiment_id, alias_name)
 """
+
+METRICS_BY_ALIAS = f"""
+WITH RECURSIVE {ITEM_NEIGHBORS},
+settings(n_neighbors, alias_name) AS (VALUES (50, 'production'), (20, 'staging')),
+{NEIGHBOR_LISTS}, {NEIGHBOR_METRICS},
+entries AS (
+    SELECT system, count(*) OVER (PARTITION BY user_id, item_id) = 2 AS shared
+    FROM judged
+    WHERE truth = 'val' AND item_id IS NOT NULL
+)
+SELECT alias_name, users, {SIX_METRICS},
+       (SELECT coalesce(avg(shared::INT), 0) FROM entries WHERE system = n_neighbors)
+           AS shared_share
+FROM metrics JOIN settings ON system = n_neighbors
+WHERE truth = 'val'
+"""

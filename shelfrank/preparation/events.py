@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import event_weight
-from shelfrank.functions.time import event_date, event_time, to_micros, weekday_name
+from shelfrank.functions.time import event_date, event_time, weekday_name
 from shelfrank.operators.asof import asof_join
 from shelfrank.operators.joins import lookup
-from shelfrank.preparation.prices import latest_prices, price_observations
+from shelfrank.preparation.prices import price_observations
 from shelfrank.quality.contracts import RAW_EVENTS
 from shelfrank.quality.profile import count_copies
 
@@ -37,21 +37,22 @@ def price_as_of_event(raw_events: DataFrame, properties: DataFrame) -> DataFrame
 
     ``value_then`` is null for an event that is older than its item's first price.
     """
-    events = consolidate(raw_events, latest_prices(properties))
+    events = RAW_EVENTS.valid(raw_events).selectExpr(
+        "visitorid AS user_id", "itemid AS item_id", "event", "timestamp AS ms"
+    )
     observations = (
         price_observations(properties)
         .groupBy("item_id", F.col("observed_ms").alias("ms"))
         .agg(F.max("value").alias("value"))
     )
-    timed = events.withColumn("ms", F.call_function("div", to_micros(events.timestamp), F.lit(1000)))
-    return asof_join(timed, observations, key="item_id", time="ms", name="known").select(
+    return asof_join(events, observations, key="item_id", time="ms").select(
         "user_id",
         "item_id",
         "event",
-        "timestamp",
-        F.col("known.value").alias("value_then"),
-        F.col("known.ms").alias("observed_ms"),
-        F.col("value").alias("latest_value"),
+        event_time(F.col("ms")).alias("timestamp"),
+        F.col("then.value").alias("value_then"),
+        F.col("then.ms").alias("observed_ms"),
+        F.col("latest.value").alias("latest_value"),
     )
 
 

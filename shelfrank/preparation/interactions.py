@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.events import event_weight
 from shelfrank.operators.joins import lookup
 from shelfrank.preparation.events import valid_events
+from shelfrank.sources.scratch import stage
 
 PAIR = ("user_id", "item_id")
 INTERACTION_COLUMNS = (*PAIR, "score", "value", "timestamp")
@@ -94,17 +95,12 @@ def add_to_stored(stored: DataFrame, additions: DataFrame) -> DataFrame:
     )
 
 
-def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of `after` with an ``outcome``: inserted, updated or unchanged since `before`."""
-    outcome = (
-        F.when(F.isnull("old_score"), "inserted")
-        .when(F.col("old_score") != F.col("score"), "updated")
-        .otherwise("unchanged")
-    )
-    old_scores = before.select(*PAIR, F.col("score").alias("old_score"))
-    return after.join(old_scores, list(PAIR), "left").select(
-        *INTERACTION_COLUMNS, outcome.alias("outcome")
-    )
+def label_changes(before: DataFrame, changed: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows `after` an upsert of `changed`, with the ``outcome`` for each of them."""
+    pair = list(PAIR)
+    updated = before.join(changed, pair, "left_semi").selectExpr(*pair, "'updated' AS outcome")
+    outcomes = changed.select(*pair).join(updated, pair, "left").fillna("inserted", "outcome")
+    return after.join(stage(outcomes).rows, pair, "left").fillna("unchanged", "outcome")
 
 
 def log_scaled(interactions: DataFrame) -> DataFrame:

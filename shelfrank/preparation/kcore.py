@@ -1,108 +1,136 @@
-"""The k-core of the user-item graph: what is left once rare users and items stop dropping out."""
+"""The k-core of the user-item graph: what is left once rare users and items stop dropping out.
+
+Removals cascade: a few large waves, then a long tail of passes that remove very little. A large
+wave shuffles the pairs and writes what is left to the shared folder. In the tail the removed ids
+are few enough to broadcast, so the pairs are only scanned.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.frames import literal_rows
 from shelfrank.operators.joins import lookup
-from shelfrank.sources.scratch import Staged, stage
-
-# Up to this many removed ids (some tens of megabytes) are broadcast.
-BROADCAST_IDS = 1_000_000
-
+from shelfrank.sources.scratch import Staged, restage
 
-class Size(NamedTuple):
-    row_count: int
-    user_count: int
-    item_count: int
+# Up to this many ids (some tens of megabytes) are broadcast.
+BROADCAST_IDS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Core:
-    """The surviving users and items, and the graph's size before each pass that it took."""
+    """The surviving users and items, and the number of those items."""
 
     users: DataFrame
     items: DataFrame
-    sizes: list[Size]
+    item_count: int
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose user and item both survived."""
-        known_users = lookup(rows, self.users, "user_id", "left_semi")
-        return lookup(known_users, self.items, "item_id", "left_semi")
-
-    def trace(self) -> DataFrame:
-        """The size after every pass, from pass 0 (the input) to the first that removed nothing."""
-        after = [*self.sizes, self.sizes[-1]]
-        before = [self.sizes[0], *self.sizes]
-        return literal_rows(
-            self.users.sparkSession,
-            [(n, *size, before[n].row_count - size.row_count) for n, size in enumerate(after)],
-            "pass_no int, row_count bigint, user_count bigint, item_count bigint, removed bigint",
-        )
+        known_items = lookup(rows, self.items, "item_id", "left_semi")
+        return lookup(known_items, self.users, "user_id", "left_semi")
 
 
 def find_core(
     pairs: DataFrame, min_user_rows: int, min_item_rows: int, broadcast_ids: int = BROADCAST_IDS
 ) -> Core:
-    """Remove users and items with too few rows until none is left to remove.
+    """The largest sets of users and items that all have enough rows among each other.
 
-    A pass counts users and items on the same rows, in one aggregation that combines on the map
-    side. The cascade has a long tail of passes that remove very little. So the pairs are neither
-    shuffled nor rewritten while the removed ids are few enough to broadcast; they are only
-    scanned again. `pairs` should therefore be cheap to read, such as a stored table.
+    Each user and item has a number of ``spare`` rows that it can lose. Weak items take rows from
+    users, the users that this makes weak take rows from items, and so on until no item follows.
+    """
+    is_weak = F.col("spare") < F.col("lost")
+    left, graph, items = pairs.select("user_id", "item_id"), None, None
+    while True:
+        users = _spare_rows(left, "user_id", min_user_rows).where("spare >= 0")
+        graph = restage(graph, lookup(left, users, "user_id"))
+        counts = _spare_rows(graph.rows, "item_id", min_item_rows).withColumn("lost", F.lit(0))
+        items = restage(items, counts, weak=F.count_if(is_weak))
+        weak_items, weak_count, count_before = items.rows.where(is_weak), items.measured["weak"], 0
+
+        # A weak item brings down fewer than `min_item_rows` users, and each of those has fewer
+        # than `min_user_rows` other items. That bounds everything that a sweep broadcasts.
+        sweep = None
+        while count_before < weak_count <= broadcast_ids / (min_item_rows * min_user_rows):
+            losses = F.broadcast(_rows_lost_with(weak_items, graph.rows))
+            hit = items.rows.drop("lost").join(losses, "item_id", "left").fillna(0, "lost")
+            sweep = restage(sweep, hit.where(is_weak))
+            weak_items, weak_count, count_before = sweep.rows, sweep.count, weak_count
+
+        if weak_count <= broadcast_ids:
+            weak_items = F.broadcast(weak_items)
+        left = lookup(graph.rows.drop("spare"), weak_items, "item_id", "left_anti")
+        if weak_count == count_before:
+            return Core(
+                _spare_rows(left, "user_id", min_user_rows).where("spare >= 0").select("user_id"),
+                items.rows.join(weak_items, "item_id", "left_anti").select("item_id"),
+                items.count - weak_count,
+            )
+
+
+def _spare_rows(pairs: DataFrame, side: str, min_rows: int) -> DataFrame:
+    return pairs.groupBy(side).agg((F.count("*") - min_rows).alias("spare"))
+
+
+def _rows_lost_with(weak_items: DataFrame, graph: DataFrame) -> DataFrame:
+    """Per item, the rows of the users who can't spare their rows with the weak items."""
+    hit = graph.join(F.broadcast(weak_items), "item_id", "left_semi")
+    weak_users = hit.groupBy("user_id", "spare").count().where("count > spare")
+    gone = graph.join(F.broadcast(weak_users), "user_id", "left_semi")
+    return gone.groupBy("item_id").agg(F.count("*").alias("lost"))
+
+
+def trace_passes(
+    pairs: DataFrame, min_user_rows: int, min_item_rows: int, broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """The graph's size after each pass, from pass 0 (the input) to the first that removes nothing.
+
+    Here a pass counts users and items on the same rows, and then removes the weak ones of both.
+    That ends at the same core as `find_core`, in about twice as many steps.
     """
     is_user, rows = F.col("is_user"), F.col("rows")
     is_weak = rows < F.when(is_user, min_user_rows).otherwise(min_item_rows)
-    measures = {
-        "pairs": F.coalesce(F.sum(F.when(is_user, rows)), F.lit(0)),
+    sizes = {
+        "pairs": F.zeroifnull(F.sum(F.when(is_user, rows))),
         "users": F.count_if(is_user & (rows > 0)),
         "items": F.count_if(~is_user & (rows > 0)),
-        "newly_weak": F.count_if(is_weak & (rows > 0)),
-        "weak": F.count_if(is_weak),
     }
 
     pairs = pairs.select("user_id", "item_id")
-    nodes = stage(_count_rows(pairs), **measures)
+    counts, trace = _count_both_sides(pairs), []
+    nodes: Staged | None = None
     rewritten: Staged | None = None
-    sizes = []
     while True:
-        sizes.append(Size(*(nodes.measured[name] for name in ("pairs", "users", "items"))))
-        if nodes.measured["newly_weak"] == 0:
+        nodes = restage(
+            nodes, counts, **sizes, weak=F.count_if(is_weak), doomed=F.bool_or(is_weak & (rows > 0))
+        )
+        size = [nodes.measured[name] for name in sizes]
+        trace.append((len(trace), *size, trace[-1][1] - size[0] if trace else 0))
+        if not nodes.measured["doomed"]:
             break
-        weak, obsolete = nodes.rows.where(is_weak), [nodes]
-        users, items = _split_nodes(weak)
+
+        weak = nodes.rows.where(is_weak)
         if nodes.measured["weak"] <= broadcast_ids:
-            live = pairs.join(F.broadcast(users), "user_id", "left_anti")
-            live = live.join(F.broadcast(items), "item_id", "left_anti")
             # Removed nodes stay listed, with no rows, until the pairs are next rewritten.
-            counts = _count_rows(live).unionByName(weak.withColumn("rows", F.lit(0)))
+            left = _without(pairs, F.broadcast(weak))
+            counts = _count_both_sides(left).unionByName(weak.withColumn("rows", F.lit(0)))
         else:
-            live = lookup(pairs, users, "user_id", "left_anti")
-            obsolete += [rewritten] if rewritten else []
-            rewritten = stage(lookup(live, items, "item_id", "left_anti"))
-            pairs = rewritten.rows
-            counts = _count_rows(pairs)
-        nodes = stage(counts, **measures)
-        for table in obsolete:
-            table.discard()
+            rewritten = restage(rewritten, _without(pairs, weak))
+            pairs, counts = rewritten.rows, _count_both_sides(rewritten.rows)
 
-    if rewritten:
-        rewritten.discard()
-    return Core(*_split_nodes(nodes.rows.where(~is_weak)), sizes)
+    schema = "pass_no int, row_count bigint, user_count bigint, item_count bigint, removed bigint"
+    return literal_rows(pairs.sparkSession, [*trace, (len(trace), *size, 0)], schema)
 
 
-def _count_rows(pairs: DataFrame) -> DataFrame:
+def _count_both_sides(pairs: DataFrame) -> DataFrame:
     ends = pairs.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)")
     return ends.groupBy("is_user", "id").agg(F.count("*").alias("rows"))
 
 
-def _split_nodes(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        nodes.where("is_user").selectExpr("id AS user_id"),
-        nodes.where("NOT is_user").selectExpr("id AS item_id"),
-    )
+def _without(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    users = nodes.where("is_user").selectExpr("id AS user_id")
+    items = nodes.where("NOT is_user").selectExpr("id AS item_id")
+    return lookup(lookup(pairs, users, "user_id", "left_anti"), items, "item_id", "left_anti")

@@ -6,9 +6,10 @@ or partitioning, and a task that is run again after a failure draws the same val
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.joins import lookup
@@ -19,7 +20,7 @@ from shelfrank.settings import SEED
 from shelfrank.sources.scratch import stage
 
 REDRAWS = 10
-_EXAMPLE = ("user_id", "positive_item_id", "draw")
+_DRAW = ("user_id", "positive_item_id", "draw")
 
 
 def with_holdout_role(train: DataFrame, holdout_share: float = 0.1, seed: int = SEED) -> DataFrame:
@@ -31,39 +32,38 @@ def with_holdout_role(train: DataFrame, holdout_share: float = 0.1, seed: int =
         return train.withColumn("role", F.lit("fit"))
 
     keys = train.select(lot.alias("lot"), *PAIR)
-    first_held = keys_at(keys, [fit_count], Extent(row_count, -(2**63), 2**63 - 1))[fit_count]
+    first_held = keys_at(keys, [fit_count], [Extent(row_count, -(2**63), 2**63 - 1)])[fit_count]
     is_fit = sorts_before([lot, *map(F.col, PAIR)], first_held)
     return train.withColumn("role", F.when(is_fit, "fit").otherwise("holdout"))
 
 
-def labelled_pairs(train: DataFrame, negatives: int = 4, seed: int = SEED) -> DataFrame:
+def labelled_pairs(
+    train: DataFrame, negatives: int = 4, seed: int = SEED, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every train pair (draw 0, label 1) with `negatives` uniformly drawn items (label 0).
 
-    An item that the user has seen is drawn again, up to `REDRAWS` times; the last try stays.
+    An item that the user has seen is drawn again, up to `REDRAWS` times; the last try stays. The
+    columns `carry` are copied from a train pair to all of its examples.
     """
     catalog = with_row_number(train.select("item_id").distinct(), ["item_id"], "number")
     catalog_size = max(catalog.count(), 1)
     seen = train.select(*PAIR, F.lit(True).alias("seen"))
+    example = [*_DRAW, *carry]
 
     def try_items(attempts: DataFrame) -> DataFrame:
-        number = F.pmod(F.xxhash64(F.lit(seed), *_EXAMPLE, "attempt"), F.lit(catalog_size)) + 1
-        drawn = lookup(attempts.withColumn("number", number), catalog, "number")
+        number = F.pmod(F.xxhash64(F.lit(seed), *_DRAW, "attempt"), F.lit(catalog_size)) + 1
+        drawn = lookup(attempts.withColumn("number", number), catalog, "number", "left")
         return drawn.join(seen, list(PAIR), "left")
 
-    positives = train.select("user_id", F.col("item_id").alias("positive_item_id"))
-    draws = positives.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(negatives), F.lit(1))))
-    first_tries = stage(
-        try_items(draws.withColumn("attempt", F.lit(0))).select(*_EXAMPLE, "item_id", "seen")
-    ).rows
+    positives = train.select("user_id", F.col("item_id").alias("positive_item_id"), *carry)
+    draws = positives.withColumns({"draw": _count_to(negatives), "attempt": F.lit(0)})
+    first_tries = stage(try_items(draws).select(*example, "item_id", "seen")).rows
 
     # Few first tries fail, so all of their redraws are made at once and the first good one wins.
-    redraws = first_tries.where("seen").select(
-        *_EXAMPLE, F.explode(F.sequence(F.lit(1), F.lit(REDRAWS))).alias("attempt")
-    )
     redrawn = (
-        try_items(redraws)
+        try_items(first_tries.where("seen").select(*example, _count_to(REDRAWS).alias("attempt")))
         .where(F.isnull("seen") | (F.col("attempt") == REDRAWS))
-        .groupBy(*_EXAMPLE)
+        .groupBy(*example)
         .agg(F.min_by("item_id", "attempt").alias("item_id"))
     )
     return (
@@ -72,3 +72,7 @@ def labelled_pairs(train: DataFrame, negatives: int = 4, seed: int = SEED) -> Da
         .unionByName(redrawn)
         .withColumn("label", (F.col("draw") == 0).cast("int"))
     )
+
+
+def _count_to(last: int) -> Column:
+    return F.explode(F.sequence(F.lit(1), F.lit(last), F.lit(1)))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.time import from_micros, to_micros
+from shelfrank.functions.time import time_literal
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.selection import Extent, keys_at, sorts_before
+from shelfrank.operators.selection import histogram, keys_at, sorts_before
 from shelfrank.preparation.kcore import find_core
 from shelfrank.settings import SplitSettings
 
@@ -25,10 +26,12 @@ class Splits:
     catalog_size: int
 
     def part(self, split: str) -> DataFrame:
+        """The interactions of one split."""
         return self.rows.where(F.col("split") == split).drop("split")
 
     @property
     def train(self) -> DataFrame:
+        """The interactions that models may learn from."""
         return self.part("train")
 
 
@@ -44,20 +47,15 @@ def split_by_time(interactions: DataFrame, settings: SplitSettings = SplitSettin
     The rows at the two cuts are found without sorting, and every other row is then labelled by
     comparing it with them. `interactions` is scanned a few times, so pass a stored table.
     """
-    time = F.col("timestamp")
-    extent = Extent(
-        *interactions.agg(F.count("*"), to_micros(F.min(time)), to_micros(F.max(time))).first()
-    )
-    cuts = [int(extent.row_count * share) for share in _cumulative_shares(settings)]
-    keys = interactions.select(to_micros(time).alias("micros"), "user_id", "item_id")
-    first_after = keys_at(keys, [cut for cut in cuts if cut < extent.row_count], extent)
+    keys = interactions.select("timestamp", "user_id", "item_id")
+    days = histogram(keys, F.col("timestamp").cast("date"))
+    row_count = sum(day.row_count for day in days)
+    cuts = [int(row_count * share) for share in _cumulative_shares(settings)]
+    first_after = keys_at(keys, cuts, days)
 
     def is_before(cut: int) -> Column:
-        if cut not in first_after:
-            return F.lit(True)
-        micros, user_id, item_id = first_after[cut]
-        order = [time, F.col("user_id"), F.col("item_id")]
-        return sorts_before(order, [from_micros(F.lit(micros)), user_id, item_id])
+        order = list(map(F.col, keys.columns))
+        return sorts_before(order, first_after[cut]) if cut < row_count else F.lit(True)
 
     split = F.when(is_before(cuts[0]), "train").when(is_before(cuts[1]), "val").otherwise("test")
     return interactions.withColumn("split", split)
@@ -77,7 +75,7 @@ def keep_core(labelled: DataFrame, settings: SplitSettings = SplitSettings()) ->
     """
     train = labelled.where("split = 'train'")
     core = find_core(train, settings.min_user_rows, settings.min_item_rows)
-    return Splits(core.restrict(labelled), core.sizes[-1].item_count)
+    return Splits(core.restrict(labelled), core.item_count)
 
 
 def approximate_cutoffs(
@@ -86,10 +84,10 @@ def approximate_cutoffs(
     """Cut-off times within ``1 / accuracy`` of the wanted shares, and the rows up to each."""
     shares = [float(share) for share in _cumulative_shares(settings)]
     sketch = F.percentile_approx("timestamp", shares, accuracy)
-    cutoffs = interactions.agg(F.transform(sketch, to_micros)).first()[0] or [None, None]
+    cutoffs = interactions.agg(sketch).first()[0] or [None, None]
 
-    def boundary(name: str, micros: int | None) -> Column:
-        cutoff = from_micros(F.lit(micros).cast("long"))
+    def boundary(name: str, time: datetime | None) -> Column:
+        cutoff = time_literal(time)
         return F.struct(
             F.lit(name).alias("boundary"),
             cutoff.alias("cutoff"),

@@ -62,7 +62,7 @@ class Contract:
         return broken.withColumn("reasons", self.reasons())
 
     def report(self, rows: DataFrame) -> DataFrame:
-        """``(rule, violations, rows_checked, passed)`` for each rule and for ``any``, in one scan."""
+        """``(rule, violations, rows_checked, passed)`` for each rule and for ``any``."""
         rules = {**self.rules(), "any": self.is_broken()}
         counts = self.check_columns(rows).agg(
             F.count("*").alias("rows_checked"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+import re
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -50,24 +52,43 @@ PRODUCTION = Parameters("itemknn", {"n_neighbors": 50})
 
 
 def read_parameters(spark: SparkSession, path: str) -> Parameters:
-    """Read a JSON or YAML parameter file. Every section and key is optional.
+    """Read a JSON or YAML parameter file. Every key is optional, and an unknown one is an error.
 
     ``{"model": {"type": "itemknn", "config": {"n_neighbors": 50}}, "split": {...}, "k": 10}``
     """
-    text = files.read_text(spark, path)
-    content = (_parse_yaml(text) if path.endswith((".yaml", ".yml")) else json.loads(text)) or {}
-    model = content.get("model") or {}
-    return Parameters(
-        model_type=model.get("type", DEFAULT_MODEL_TYPE),
-        model_config=model.get("config") or {},
-        split=SplitSettings(**(content.get("split") or {})),
-        k=content.get("k", LIST_LENGTH),
-    )
+    parse = _parse_yaml if path.endswith((".yaml", ".yml")) else json.loads
+    try:
+        content = _section(parse(files.read_text(spark, path)), ["model", "split", "k"])
+        model = _section(content.get("model"), ["type", "config"])
+        return Parameters(
+            model_type=model.get("type", DEFAULT_MODEL_TYPE),
+            model_config=_section(model.get("config")),
+            split=SplitSettings(**_section(content.get("split"), asdict(SplitSettings()))),
+            k=content.get("k", LIST_LENGTH),
+        )
+    except (TypeError, ValueError) as error:
+        raise ValueError(f"Invalid parameter file {path}: {error}") from error
+
+
+def _section(content: Any, keys: Collection[str] | None = None) -> dict[str, Any]:
+    if not isinstance(content or {}, dict):
+        raise ValueError(f"expected names with values, not {content!r}")
+    if unknown := [key for key in content or {} if keys is not None and key not in keys]:
+        raise ValueError(f"unknown keys {unknown}; choose from {list(keys)}")
+    return content or {}
 
 
 def _parse_yaml(text: str) -> Any:
     try:
         import yaml
     except ImportError as error:
-        raise RuntimeError("YAML parameter files need PyYAML; JSON ones don't") from error
-    return yaml.safe_load(text)
+        raise ValueError("YAML files need PyYAML; JSON files don't") from error
+
+    class Loader(yaml.SafeLoader):
+        """Also reads ``1e-3`` as a number, which PyYAML takes for text."""
+
+    Loader.add_implicit_resolver("tag:yaml.org,2002:float", re.compile(r"\d+[eE][-+]?\d+$"), None)
+    try:
+        return yaml.load(text, Loader)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,7 +24,7 @@ _DIALECT = {
 _HEADER_BYTES = 65_536
 
 
-class RowCountError(RuntimeError):
+class RowCountError(ValueError):
     """Reading a file back gave another number of rows than were written."""
 
 
@@ -74,11 +76,16 @@ def check_row_count(what: str, written: int, read: int) -> None:
         raise RowCountError(f"{what}: {written} rows were written, but {read} were read")
 
 
+@dataclass(frozen=True)
 class CsvShop(Shop):
-    """A folder that holds the shop's four exports as ``<name>.csv``."""
+    """A folder that holds the shop's four exports as ``<name>.csv``; see `read_csv`."""
+
+    multiline: bool = True
 
     def path(self, name: str) -> str:
+        """Where an export belongs."""
         return f"{str(self.folder).rstrip('/')}/{name}.csv"
 
     def table(self, name: str) -> DataFrame:
-        return read_csv(self.spark, self.path(name), EXPORT_SCHEMAS[name])
+        """An export, read with its declared schema."""
+        return read_csv(self.spark, self.path(name), EXPORT_SCHEMAS[name], self.multiline)

@@ -82,8 +82,10 @@ class OwnFolder:
 
     @property
     def path(self) -> str:
+        """Where the folder is, once something is written to it."""
         return self._path
 
     def remove(self) -> None:
+        """Delete the folder with all that was written to it."""
         file_system, target = _resolve(self._spark, self._path)
         file_system.delete(target, True)

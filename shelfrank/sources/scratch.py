@@ -8,7 +8,9 @@ pass can measure row counts and other aggregates for free.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.sources.files import OwnFolder
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,12 +35,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused folder in this application's part of the shared folder."""
+    if scope := _scope.get():
+        return OwnFolder(spark, scope.path, label)
     application = spark.sparkContext.applicationId
     return OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/shelfrank-{application}", label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove all that was staged inside. A job stores its results before it leaves."""
+    folder = new_folder(spark, "job")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
 def write_parquet(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **aggregates: Column
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), /, **aggregates: Column
 ) -> dict[str, Any]:
     """Write to a new folder; return ``row_count`` and the `aggregates` of what was written."""
     observation = Observation()
@@ -56,6 +74,7 @@ class Staged:
 
     @property
     def count(self) -> int:
+        """The number of rows."""
         return self.measured["row_count"]
 
     def discard(self) -> None:
@@ -69,3 +88,11 @@ def stage(rows: DataFrame, /, **aggregates: Column) -> Staged:
     folder = new_folder(spark, "table")
     measured = write_parquet(rows, folder.path, **aggregates)
     return Staged(spark.read.schema(rows.schema).parquet(folder.path), measured, folder)
+
+
+def restage(previous: Staged | None, rows: DataFrame, /, **aggregates: Column) -> Staged:
+    """`stage` the next state of a loop, and then discard the one before it."""
+    staged = stage(rows, **aggregates)
+    if previous:
+        previous.discard()
+    return staged

@@ -16,6 +16,8 @@ CATEGORY_TREE_SCHEMA = "categoryid bigint, parentid bigint"
 REQUESTS_SCHEMA = "request_id string, requested_at timestamp_ntz, user_id bigint, k int"
 
 EVENTS_TABLE = "shop_events"
+DELIVERIES_TABLE = "event_lines"
+REQUESTS_TABLE = "rec_requests"
 # The history of item properties is exported in two parts.
 PROPERTY_TABLES = ("item_properties_a", "item_properties_b")
 EXPORT_SCHEMAS = {
@@ -33,13 +35,18 @@ class Shop:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where a source belongs."""
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        """A source with the columns and types that its files really have."""
+    def existing_path(self, name: str) -> str:
+        """Where a source is; an error if it is missing."""
         if not files.exists(self.spark, self.path(name)):
             raise FileNotFoundError(f"The source '{name}' is missing: {self.path(name)}")
-        return self.spark.read.parquet(self.path(name))
+        return self.path(name)
+
+    def table(self, name: str) -> DataFrame:
+        """A source with the columns and types that its files really have."""
+        return self.spark.read.parquet(self.existing_path(name))
 
     def events(self) -> DataFrame:
         """The raw clickstream."""
@@ -51,6 +58,7 @@ class Shop:
         return first.unionByName(second)
 
     def category_tree(self) -> DataFrame:
+        """Every category with its parent."""
         return self.table("category_tree")
 
     def sources(self) -> dict[str, DataFrame]:

@@ -17,18 +17,18 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfrank.concurrency import map_concurrently
+from shelfrank.operators.frames import stack
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.sources import files
 from shelfrank.sources.scratch import write_parquet
 
+_MANIFEST = "manifest.json"
 _VERSION_FOLDER = re.compile(r"v(\d{6,})")
 # After this many upserts a table is written whole again, which keeps reading it cheap.
 _UPSERTS_PER_REWRITE = 16
@@ -77,37 +77,33 @@ class _TableEntry:
 class Store:
     """A location as it was when opened, plus the commits made through this object."""
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, version: str | None = None) -> None:
+        """Open the newest complete version, or an earlier one by its name."""
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.version: str | None = None
         self.commit_id: str | None = None
         self.notes: dict[str, Any] = {}
-        self._version: str | None = None
-        self._draft: str | None = None
         self._tables: dict[str, _TableEntry] = {}
-        self._last_number = 0
-        self._open_newest()
-
-    def _open_newest(self) -> None:
-        matches = map(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.location))
-        versions = sorted(((int(match[1]), match[0]) for match in matches if match), reverse=True)
-        for number, version in versions:
-            self._last_number = max(self._last_number, number)
-            path = f"{self.location}/{version}/manifest.json"
-            if files.exists(self.spark, path):
-                manifest = json.loads(files.read_text(self.spark, path))
-                self._version = version
-                self.commit_id = manifest["commit_id"]
-                self.notes = manifest["notes"]
-                self._tables = {
-                    name: _TableEntry(**entry) for name, entry in manifest["tables"].items()
-                }
-                return
+        self._draft: str | None = None
+
+        matches = map(_VERSION_FOLDER.fullmatch, files.list_names(spark, self.location))
+        numbers = {match[0]: int(match[1]) for match in matches if match}
+        self._last_number = max(numbers.values(), default=0)
+        for name in [version] if version else sorted(numbers, key=numbers.get, reverse=True):
+            path = f"{self.location}/{name}/{_MANIFEST}"
+            if files.exists(spark, path):
+                self._adopt(name, json.loads(files.read_text(spark, path)))
+                break
+
+    def _adopt(self, version: str, manifest: Mapping[str, Any]) -> None:
+        self.version, self.commit_id, self.notes = version, manifest["commit_id"], manifest["notes"]
+        self._tables = {name: _TableEntry(**entry) for name, entry in manifest["tables"].items()}
 
     @property
     def is_complete(self) -> bool:
         """Whether any commit has finished here."""
-        return self._version is not None
+        return self.version is not None
 
     def was_made_from(self, inputs: Mapping[str, Any]) -> bool:
         """Whether there is a complete output whose ``made_from`` note equals `inputs`."""
@@ -121,6 +117,7 @@ class Store:
 
     @property
     def table_names(self) -> list[str]:
+        """The tables that can be read here."""
         return list(self._tables)
 
     def __contains__(self, table: str) -> bool:
@@ -128,7 +125,7 @@ class Store:
 
     def path(self, name: str) -> str:
         """Where the newest commit put the table or file `name`."""
-        return f"{self.require(name).location}/{self._version}/{name}"
+        return f"{self.require(name).location}/{self.version}/{name}"
 
     def draft_path(self, name: str) -> str:
         """Where to write a file or folder that the next commit shall publish as `name`."""
@@ -148,21 +145,21 @@ class Store:
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
         entry = self._entry(table)
-        schema = StructType.fromJson(entry.schema)
-
-        def scan(*folders: str) -> DataFrame:
-            paths = [f"{self.location}/{folder}" for folder in folders]
-            return self.spark.read.schema(schema).parquet(*paths)
-
-        rows = scan(*entry.folders)
-        if entry.upserts:
-            layers = [scan(f).withColumn("_layer", F.lit(n)) for n, f in enumerate(entry.upserts)]
-            changed = reduce(DataFrame.unionByName, layers)
-            newest = top_per_group(changed, entry.key, [F.desc("_layer")], 1, rank_as="_age")
-            rows = rows.join(changed, entry.key, "left_anti").unionByName(
-                newest.drop("_layer", "_age")
-            )
-        return rows.select(*schema.names)
+        rows = self._scan(entry, *entry.folders)
+        if not entry.upserts:
+            return rows
+        changed = stack("_age", dict(enumerate(self._scan(entry, f) for f in entry.upserts[::-1])))
+        newest = top_per_group(changed, entry.key, ["_age"], 1, "_rank").select(*rows.columns)
+        return newest.unionByName(rows.join(changed, entry.key, "left_anti"))
+
+    def last_written(self, table: str) -> DataFrame:
+        """Just the rows of the table's most recent write."""
+        entry = self._entry(table)
+        return self._scan(entry, max(entry.folders + entry.upserts))
+
+    def _scan(self, entry: _TableEntry, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry.schema))
+        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
 
     def publish(self, notes: Mapping[str, Any] | None = None, /, **tables: Replace) -> Store:
         """Make these tables and `notes` the whole content of the location."""
@@ -176,17 +173,17 @@ class Store:
         self, notes: Mapping[str, Any], changes: Mapping[str, Change], kept: dict[str, _TableEntry]
     ) -> Store:
         try:
-            manifest_path = self.draft_path("manifest.json")
+            manifest_path = self.draft_path(_MANIFEST)
             written = map_concurrently(self.spark, lambda pair: self._write(*pair), changes.items())
             tables = {**kept, **dict(zip(changes, written, strict=True))}
             manifest = {
                 "commit_id": uuid.uuid4().hex,
-                "notes": json.loads(json.dumps(notes)),
+                "notes": notes,
                 "tables": {name: asdict(entry) for name, entry in tables.items()},
             }
-            files.create_text(self.spark, manifest_path, json.dumps(manifest, indent=1))
-            self._version, self._tables = self._draft, tables
-            self.commit_id, self.notes = manifest["commit_id"], manifest["notes"]
+            text = json.dumps(manifest, indent=1)
+            files.create_text(self.spark, manifest_path, text)
+            self._adopt(self._draft, json.loads(text))
         finally:
             self._draft = None
         return self

@@ -1,39 +1,58 @@
-"""Reading files as a stream, and committing each micro-batch to a `Store` exactly once."""
+"""Reading the sources as streams, and committing each micro-batch to a `Store` exactly once."""
 
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfrank.sources import files
-from shelfrank.sources.scratch import stage
+from shelfrank.operators.frames import union_all
+from shelfrank.sources import files, shop
+from shelfrank.sources.scratch import scratch_scope, stage
 from shelfrank.sources.store import Change, Store
 
+Trigger = Mapping[str, Any]
+# Turns a micro-batch and the store as it is before that batch into changes to the store's tables.
+BatchChanges = Callable[[DataFrame, Store], Mapping[str, Change]]
+
 # Process whatever has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep running.
-AVAILABLE_NOW: Mapping[str, Any] = {"availableNow": True}
+AVAILABLE_NOW: Trigger = {"availableNow": True}
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
-Trigger = Mapping[str, Any]
-# Turns a micro-batch and the store as it is before that batch into changes to the store's tables.
-BatchChanges = Callable[[DataFrame, Store], Mapping[str, Change]]
 
+@dataclass(frozen=True)
+class ShopStreams:
+    """The shop's sources as streams of the Parquet files that arrive, with declared schemas."""
+
+    source: shop.Shop
+    max_files_per_batch: int = 1000
 
-def read_parquet_stream(
-    spark: SparkSession, path: str, schema: str, max_files_per_batch: int = 1000
-) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder, or of one single file."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"The stream's source is missing: {path}")
-    # Spark streams a single file only through a glob; this one matches just the path itself.
-    pattern = re.sub(r"(\w)/*\Z", r"[\1]", str(path))
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(pattern)
+    def events(self) -> DataFrame:
+        """The raw clickstream."""
+        return self._stream(shop.EVENTS_TABLE, shop.EVENTS_SCHEMA)
+
+    def properties(self) -> DataFrame:
+        """Both streams of property changes as one."""
+        parts = [self._stream(name, shop.PROPERTIES_SCHEMA) for name in shop.PROPERTY_TABLES]
+        return union_all(parts)
+
+    def requests(self) -> DataFrame:
+        """The calls for recommendations."""
+        return self._stream(shop.REQUESTS_TABLE, shop.REQUESTS_SCHEMA)
+
+    def _stream(self, name: str, schema: str) -> DataFrame:
+        # Spark streams a single file only through a glob; this one matches just the path itself.
+        pattern = re.sub(r"\w\Z", r"[\g<0>]", self.source.existing_path(name))
+        reader = self.source.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.schema(schema).parquet(pattern)
 
 
 def start_committing(
@@ -48,16 +67,16 @@ def start_committing(
     store = Store(spark, location)
     checkpoint = f"{store.location}/checkpoint"
     if store.is_complete and not files.exists(spark, checkpoint):
-        raise RuntimeError(f"{location} has tables but no checkpoint, so no stream can resume there")
+        raise ValueError(f"{location} has tables but no checkpoint, so no stream can resume there")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the batch, and its state update, once, however often it is read afterwards.
-        staged = stage(batch)
-        if batch_id > store.notes.get("batch_id", -1):
-            # Read in the caller's session: that of a stateful stream has adaptive execution off.
-            rows = spark.read.schema(batch.schema).parquet(staged.folder.path)
-            store.commit({"batch_id": batch_id}, **changes(rows, store))
-        staged.discard()
+        with scratch_scope(spark):
+            # Staging runs the batch, and its state update, once, however often it is read later.
+            staged = stage(batch)
+            if batch_id > store.notes.get("batch_id", -1):
+                # Read in the caller's session: a stateful stream's has adaptive execution off.
+                rows = spark.read.schema(batch.schema).parquet(staged.folder.path)
+                store.commit({"batch_id": batch_id}, **changes(rows, store))
 
     writer = (
         stream.writeStream.outputMode("update")
@@ -65,11 +84,26 @@ def start_committing(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    if spark.conf.get(_STATE_PROVIDER, None):
-        return writer.start()
-    # No row is ever too late, so state only grows: keep it on disk. The query copies the setting.
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    return _start_with_state_on_disk(spark, writer)
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """No row is ever too late, so state only grows. A query copies the setting when it starts."""
+    with _starting:
+        if spark.conf.get(_STATE_PROVIDER, None):
+            return writer.start()
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_PROVIDER)
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait for the queries to end. If one fails, stop the others and raise its error."""
     try:
-        return writer.start()
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for query in queries:
+            query.stop()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.exploration.calendar import dated_funnel_events
 from shelfrank.functions.events import FUNNEL_COLUMNS, event_weight, funnel_counts
 from shelfrank.functions.time import week_start
-from shelfrank.models import load_model
+from shelfrank.models import Model
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.preparation.events import EVENT_COLUMNS, valid_events
 from shelfrank.preparation.interactions import PAIR, pair_totals, price_pairs
@@ -65,34 +65,32 @@ def keep_daily_counts(
 ) -> StreamingQuery:
     """Upsert the funnel counts of changed days into ``days``, counting redelivered rows once.
 
-    A copy may come any time later, so every distinct event has to be remembered. That is too
-    much for a state store. The events go to the table ``counted`` instead, and a batch is checked
-    only against the dates that it holds.
+    A copy may come any time later, so the state remembers every distinct event, with the first
+    and the last batch that held it. Unlike ``dropDuplicates``, this aggregation merges a flood of
+    copies before the shuffle.
     """
 
-    def changes(batch: DataFrame, store: Store) -> dict[str, Change]:
-        new = batch.distinct()
-        if "counted" in store:
-            dates = [row.event_date for row in batch.select("event_date").distinct().collect()]
-            counted = store.read("counted").where(F.col("event_date").isin(dates))
-            same_event = [new[column].eqNullSafe(counted[column]) for column in EVENT_COLUMNS]
-            new = new.join(counted, same_event, "left_anti")
-        # Sorted by date, the files' statistics let later batches skip all other dates.
-        new = stage(new.sortWithinPartitions("event_date")).rows
-
-        days = new.groupBy("event_date").agg(*funnel_counts(F.col("event")))
+    def changes(new_events: DataFrame, store: Store) -> dict[str, Change]:
+        days = new_events.groupBy("event_date").agg(*funnel_counts(F.col("event")))
         if "days" in store:
             before = store.read("days").join(days, "event_date", "left_semi")
             sums = [F.sum(column).alias(column) for column in FUNNEL_COLUMNS.values()]
             days = days.unionByName(before).groupBy("event_date").agg(*sums)
-        return {"counted": Append(new), "days": Upsert(days, ["event_date"])}
+        return {"days": Upsert(days, ["event_date"])}
 
-    events = dated_funnel_events(raw_events.select(*EVENT_COLUMNS))
-    return start_committing(events, location, changes, trigger)
+    first_arrivals = (
+        dated_funnel_events(raw_events)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_date", *EVENT_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("event_date", "event")
+    )
+    return start_committing(first_arrivals, location, changes, trigger)
 
 
 def keep_weekly_popularity(
-    raw_events: DataFrame, location: str, k: int = LIST_LENGTH, trigger: Trigger = AVAILABLE_NOW
+    raw_events: DataFrame, location: str, trigger: Trigger = AVAILABLE_NOW, k: int = LIST_LENGTH
 ) -> StreamingQuery:
     """Replace the top-`k` lists of changed weeks in ``weeks``.
 
@@ -117,10 +115,9 @@ def keep_weekly_popularity(
 
 
 def keep_answering(
-    requests: DataFrame, model_location: str, location: str, trigger: Trigger = AVAILABLE_NOW
+    requests: DataFrame, model: Model, location: str, trigger: Trigger = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Append one answer per request row to ``answers``, from the model as it is at the start."""
-    model = load_model(requests.sparkSession, model_location)
+    """Append one answer per request row to ``answers``, from one version of a saved model."""
 
     def changes(batch: DataFrame, _: Store) -> dict[str, Change]:
         return {"answers": Append(answer_requests(batch, model))}

@@ -101,7 +101,8 @@ def best_baselines(runs: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def experiments_missing_from(experiments: DataFrame, covered: DataFrame) -> DataFrame:
     """The distinct ``experiment_id`` values of the first table that the second lacks."""
-    return experiments.select("experiment_id").distinct().join(covered, "experiment_id", "left_anti")
+    known, done = (rows.select("experiment_id").distinct() for rows in (experiments, covered))
+    return known.join(done, "experiment_id", "left_anti")
 
 
 def metric_deltas(runs: DataFrame, metrics: DataFrame) -> DataFrame:

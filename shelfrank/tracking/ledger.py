@@ -1,4 +1,4 @@
-"""An append-only record of training runs, in the tables ``runs`` and ``metrics``."""
+"""An append-only record of training runs: their settings, metrics, loss curves and saved models."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators.frames import literal_rows, stack
 from shelfrank.sources.store import Append, Store
@@ -33,9 +34,11 @@ RUNS_SCHEMA = (
     "params array<struct<param: string, param_text: string>>"
 )
 METRICS_SCHEMA = "run_id string, metric string, metric_value double, logged_at timestamp_ntz"
+SAVED_MODELS_SCHEMA = "run_id string, location string, version string"
 
 
 def utc_now() -> datetime:
+    """The current UTC time, without a zone like all times in the ledger."""
     return datetime.now(UTC).replace(tzinfo=None)
 
 
@@ -50,6 +53,7 @@ class Run:
     params: Mapping[str, Any]
     metrics: Mapping[str, float] = field(default_factory=dict)
     loss_curve: DataFrame | None = None
+    saved_at: Store | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     start_time: datetime = field(default_factory=utc_now)
 
@@ -62,31 +66,56 @@ class Ledger:
         self.experiment_id = experiment_id
 
     def runs(self) -> DataFrame:
-        return self.store.read("runs")
+        """The runs of all experiments, with their tags and their parameters as text."""
+        return self._read("runs", RUNS_SCHEMA)
+
+    def own_runs(self) -> DataFrame:
+        """The runs of this ledger's experiment."""
+        return self.runs().where(F.col("experiment_id") == self.experiment_id)
 
     def metrics(self) -> DataFrame:
-        return self.store.read("metrics")
+        """Every metric value that was ever logged."""
+        return self._read("metrics", METRICS_SCHEMA)
+
+    def saved_models(self) -> DataFrame:
+        """The location and version of the model of each run that kept one."""
+        return self._read("saved_models", SAVED_MODELS_SCHEMA)
 
     def record(self, runs: Sequence[Run]) -> None:
-        """Append runs with their metrics and loss curves in one commit."""
-        spark, now = self.store.spark, utc_now()
-        metric_rows = [
-            (run.run_id, METRIC_NAMES.get(name, name), float(value), now)
-            for run in runs
-            for name, value in run.metrics.items()
-        ]
-        tables = {
-            "runs": literal_rows(spark, map(self._run_row, runs), RUNS_SCHEMA),
-            "metrics": literal_rows(spark, metric_rows, METRICS_SCHEMA),
+        """Append runs with all that belongs to them, in one commit."""
+        saved = [(r.run_id, r.saved_at.location, r.saved_at.version) for r in runs if r.saved_at]
+        metrics = [row for run in runs for row in _metric_rows(run.run_id, run.metrics)]
+        changes = {
+            **self._append("runs", list(map(self._run_row, runs)), RUNS_SCHEMA),
+            **self._append("metrics", metrics, METRICS_SCHEMA),
+            **self._append("saved_models", saved, SAVED_MODELS_SCHEMA),
         }
         if curves := {run.run_id: run.loss_curve for run in runs if run.loss_curve is not None}:
-            tables["loss_curves"] = stack("run_id", curves)
-        self.store.commit(**{name: Append(rows.coalesce(1)) for name, rows in tables.items()})
+            changes["loss_curves"] = Append(stack("run_id", curves))
+        self.store.commit(**changes)
+
+    def log_metrics(self, run_id: str, metrics: Mapping[str, float]) -> None:
+        """Add metrics to a run that was recorded before it was evaluated."""
+        self.store.commit(**self._append("metrics", _metric_rows(run_id, metrics), METRICS_SCHEMA))
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        if table in self.store:
+            return self.store.read(table)
+        return literal_rows(self.store.spark, [], schema)
+
+    def _append(self, table: str, rows: Sequence[tuple], schema: str) -> dict[str, Append]:
+        return {table: Append(literal_rows(self.store.spark, rows, schema))} if rows else {}
 
     def _run_row(self, run: Run) -> tuple:
         tags = (run.model_type, run.phase, run.source)
         params = [(name, _as_text(value)) for name, value in run.params.items()]
-        return run.run_id, self.experiment_id, run.name, None, "FINISHED", run.start_time, tags, params
+        identity = (run.run_id, self.experiment_id, run.name, None)
+        return *identity, "FINISHED", run.start_time, tags, params
+
+
+def _metric_rows(run_id: str, metrics: Mapping[str, float]) -> list[tuple]:
+    now = utc_now()
+    return [(run_id, METRIC_NAMES.get(name, name), float(metrics[name]), now) for name in metrics]
 
 
 def _as_text(value: Any) -> str:

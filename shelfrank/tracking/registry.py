@@ -1,18 +1,24 @@
-"""The model registry: numbered versions of each experiment's model, and aliases that point at them."""
+"""The model registry: numbered versions of each experiment's model, and aliases for them."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.frames import literal_rows
+from shelfrank.functions.time import time_literal
+from shelfrank.operators.frames import literal_rows, union_all
 from shelfrank.operators.ordering import with_row_number
 from shelfrank.operators.ranking import top_per_group
-from shelfrank.sources.scratch import stage
-from shelfrank.sources.store import Append, Change, Replace, Store, Upsert
+from shelfrank.sources.scratch import scratch_scope
+from shelfrank.sources.store import Append, Replace, Store, Upsert
 from shelfrank.tracking.history import experiments_missing_from, newest_runs
 from shelfrank.tracking.ledger import PRODUCTION_SOURCE, utc_now
 
+logger = logging.getLogger(__name__)
+
 STAGING = "staging"
 PRODUCTION = "production"
 MOVES_SCHEMA = (
@@ -20,6 +26,7 @@ MOVES_SCHEMA = (
     "run_id string, moved_at timestamp_ntz"
 )
 _ALIAS = ["experiment_id", "alias_name"]
+_TARGET = ["experiment_id", "run_id", "model_version"]
 
 
 def current_aliases(moves: DataFrame) -> DataFrame:
@@ -34,7 +41,9 @@ class Registry:
     could do nothing for.
     """
 
-    def __init__(self, spark: SparkSession, location: str, history: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, history: DataFrame | None = None
+    ) -> None:
         """Open the registry. If there is none yet, start it from `history`, or empty."""
         self.store = Store(spark, location)
         if not self.store.is_complete:
@@ -43,7 +52,7 @@ class Registry:
 
     def alias(self, name: str) -> DataFrame:
         """Where the alias of that name points in every experiment that has it."""
-        return self.store.read("aliases").where(F.col("alias_name") == name)
+        return self._aliases().where(F.col("alias_name") == name)
 
     def promote_to_staging(self, runs: DataFrame, model_type: str, promotion_id: str) -> DataFrame:
         """Register each experiment's newest production run of that type, and point staging at it.
@@ -51,67 +60,75 @@ class Registry:
         Every promotion makes new versions, even of runs that have one. Repeating the call with
         the same `promotion_id`, as after a stop, returns the first call's result instead.
         """
-        if self.store.notes.get("staging_promotion") == promotion_id:
-            return self.store.read("promoted_to_staging")
-
-        matching = runs.where(
-            (F.col("tags.source") == PRODUCTION_SOURCE) & (F.col("tags.model_type") == model_type)
-        )
-        versions = self.store.read("moves").groupBy("experiment_id")
-        previous = self.alias(STAGING).selectExpr("experiment_id", "model_version AS previous_version")
-        promoted = stage(
-            newest_runs(matching, ["experiment_id"])
-            .join(versions.agg(F.max("model_version").alias("highest")), "experiment_id", "left")
-            .join(previous, "experiment_id", "left")
-            .withColumn("model_version", F.coalesce(F.col("highest") + 1, F.lit(1)))
-            .select("experiment_id", "run_id", "model_version", "previous_version")
-        ).rows
-        known = runs.select("experiment_id").union(self.store.read("aliases").select("experiment_id"))
-        self.store.commit(
-            {"staging_promotion": promotion_id},
-            promoted_to_staging=Replace(promoted),
-            skipped=Replace(experiments_missing_from(known, promoted)),
-            **self._move(STAGING, promoted),
-        )
-        return self.store.read("promoted_to_staging")
+        if self.store.notes.get("staging_promotion") != promotion_id:
+            matching = runs.where(
+                (F.col("tags.source") == PRODUCTION_SOURCE)
+                & (F.col("tags.model_type") == model_type)
+            )
+            versions = self._next_versions(newest_runs(matching, ["experiment_id"]))
+            known = union_all(rows.select("experiment_id") for rows in (runs, self._aliases()))
+            skipped = experiments_missing_from(known, matching)
+            self._promote(STAGING, versions, skipped, {"staging_promotion": promotion_id})
+        return self.store.read(f"promoted_to_{STAGING}")
 
     def promote_to_production(self) -> DataFrame:
         """Point production at each staging version; return all aliases with their ``outcome``."""
-        target = F.struct("model_version", "run_id")
-        staging = self.alias(STAGING)
+        target, staging = F.struct("model_version", "run_id"), self.alias(STAGING)
         production = self.alias(PRODUCTION).select("experiment_id", target.alias("before"))
-        changed = stage(
+        outcome = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("outcome")
+        changed = (
             staging.join(production, "experiment_id", "left")
             .where(~target.eqNullSafe(F.col("before")))
-            .withColumn("alias_name", F.lit(PRODUCTION))
-            .withColumn("outcome", F.when(F.isnull("before"), "inserted").otherwise("updated"))
-        ).rows
-        self.store.commit(
-            skipped=Replace(experiments_missing_from(self.store.read("aliases"), staging)),
-            **self._move(PRODUCTION, changed),
+            .select(*_TARGET, F.lit(PRODUCTION).alias("alias_name"), outcome)
         )
+        self._promote(PRODUCTION, changed, experiments_missing_from(self._aliases(), staging), {})
+
+        outcomes = self.store.read(f"promoted_to_{PRODUCTION}").select(*_ALIAS, "outcome")
         return (
-            self.store.read("aliases")
-            .join(changed.select(*_ALIAS, "outcome"), _ALIAS, "left")
+            self._aliases()
+            .join(outcomes, _ALIAS, "left")
             .fillna("unchanged", "outcome")
             .select(*_ALIAS, "model_version", "run_id", "outcome")
         )
 
-    def _move(self, alias: str, targets: DataFrame) -> dict[str, Change]:
-        """The changes that point `alias` at each target's version and run."""
-        last_id = self.store.read("moves").agg(F.max("move_id")).first()[0] or 0
-        now = F.lit(utc_now().isoformat()).cast("timestamp_ntz")
-        numbered = with_row_number(
-            targets.select("experiment_id", "model_version", "run_id"), ["experiment_id"], "number"
+    def _aliases(self) -> DataFrame:
+        return self.store.read("aliases")
+
+    def _next_versions(self, runs: DataFrame) -> DataFrame:
+        """Each run with its experiment's next version number, and the version now in staging."""
+        moves = self.store.read("moves")
+        highest = moves.groupBy("experiment_id").agg(F.max("model_version").alias("highest"))
+        staged = self.alias(STAGING).select(
+            "experiment_id", F.col("model_version").alias("previous_version")
         )
-        # A move is never dated before the one it replaces, even if that one's clock ran ahead.
-        moves = numbered.join(
-            self.alias(alias).select("experiment_id", "moved_at"), "experiment_id", "left"
-        ).withColumns(
-            {
-                "move_id": F.col("number") + last_id,
-                "alias_name": F.lit(alias),
-                "moved_at": F.greatest("moved_at", now),
-            }
+        return (
+            runs.join(highest, "experiment_id", "left")
+            .join(staged, "experiment_id", "left")
+            .withColumn("model_version", F.zeroifnull("highest") + 1)
+            .select(*_TARGET, "previous_version")
         )
-        return {"moves": Append(moves), "aliases": Upsert(moves, _ALIAS)}
+
+    def _promote(
+        self, alias: str, targets: DataFrame, skipped: DataFrame, notes: Mapping[str, str]
+    ) -> None:
+        """Point `alias` at each target's version and run, in one commit."""
+        with scratch_scope(self.store.spark):
+            numbered = with_row_number(targets, ["experiment_id"], "number")
+            last_id = self.store.read("moves").agg(F.zeroifnull(F.max("move_id"))).first()[0]
+            replaced = self.alias(alias).select("experiment_id", "moved_at")
+            moves = numbered.join(replaced, "experiment_id", "left").select(
+                *_TARGET,
+                (F.col("number") + last_id).alias("move_id"),
+                F.lit(alias).alias("alias_name"),
+                # Never dated before the move that it replaces, even if that one's clock ran ahead.
+                F.greatest("moved_at", time_literal(utc_now())).alias("moved_at"),
+            )
+            self.store.commit(
+                notes,
+                moves=Append(moves),
+                aliases=Upsert(moves, _ALIAS),
+                skipped=Replace(skipped),
+                **{f"promoted_to_{alias}": Replace(numbered.drop("number"))},
+            )
+        if count := self.store.rows_written("skipped"):
+            logger.warning("%d experiments have nothing to promote to %s", count, alias)

@@ -1,3 +1,5 @@
+"""One Spark session for all tests, and the made-up shop that many of them read."""
+
 from __future__ import annotations
 
 from collections.abc import Iterator
@@ -6,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfrank.session import build_session
+from shelfrank.sources.shop import Shop
+from tests.shops import write_odd_shop
 
 
 @pytest.fixture(scope="session")
@@ -13,12 +17,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tiny jobs never earn back the work of the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any result that depends on the session's zone is wrong.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Every task may fail once, which the tests of lost work rely on.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_shop(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Shop:
+    folder = tmp_path_factory.mktemp("odd_shop")
+    write_odd_shop(folder)
+    return Shop(spark, str(folder))

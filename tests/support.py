@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.operators.frames import literal_rows
 from shelfrank.quality.contracts import INTERACTIONS
+from shelfrank.sources import files
 
 START = datetime(2024, 1, 1)
 _SPARK_TYPES = {
@@ -37,12 +45,66 @@ def day(number: float) -> datetime:
     return START + timedelta(days=number)
 
 
+def ms(number_of_day: float) -> int:
+    """The epoch milliseconds of `day`."""
+    return (day(number_of_day) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
 def interactions_of(spark: SparkSession, triples: Iterable[Sequence[int]]) -> DataFrame:
     """Interactions from ``(user, item, score)``, one per day, each item worth its id."""
-    rows = [(u, i, score, float(i), day(n)) for n, (u, i, score) in enumerate(triples)]
+    rows = [(u, i, score, float(abs(i)), day(n)) for n, (u, i, score) in enumerate(triples)]
     return literal_rows(spark, rows, INTERACTIONS.schema)
 
 
+def add_file(folder: Path, table: str, rows: Iterable[Sequence[Any]], schema: str) -> None:
+    """Add one more Parquet file to a source table."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    target = folder / f"{table}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    name = f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, arrow_schema), target / name)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_at(location: Path | str, after_commit: bool = False) -> Iterator[None]:
+    """Cut the block off at its first commit to a location, as if its job were killed."""
+    create_text = files.create_text
+
+    def create_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        is_watched = path.startswith(str(location))
+        if after_commit or not is_watched:
+            create_text(spark, path, text)
+        if is_watched:
+            raise InterruptedError("stopped by the test")
+
+    with patch.object(files, "create_text", create_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def lists_of(ranked: DataFrame) -> dict[int, list[int]]:
+    """Each user's items in rank order, after checking that the ranks run from 1 without gaps."""
+    lists: dict[int, list[int]] = {}
+    for user, rank, item in rows_of(ranked.select("user_id", "rank", "item_id")):
+        lists.setdefault(user, []).append(item)
+        assert rank == len(lists[user])
+    return lists
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per table in the folder."""
     connection = duckdb.connect()
