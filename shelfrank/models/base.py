@@ -34,6 +34,8 @@ class Recommender(ABC):
     """The settings of one kind of model."""
 
     model_type: ClassVar[str]
+    # Whether a list can be as long as the catalogue, so that its cost grows with the length asked.
+    ranks_whole_catalog: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         for setting in fields(self):

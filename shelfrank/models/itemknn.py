@@ -64,40 +64,52 @@ def _seen(train: DataFrame) -> DataFrame:
     return log_scaled(train).select(*PAIR, F.col("score").alias("x"))
 
 
+def neighbor_rows(model: Model) -> DataFrame:
+    """A model's neighbours as ``(item_id, neighbor_id, similarity, rank)``."""
+    entries = F.posexplode(F.arrays_zip("neighbor_id", "similarity"))
+    numbered = model.table("neighbors").select("item_id", entries)
+    return numbered.select("item_id", "col.*", (F.col("pos") + 1).alias("rank"))
+
+
 @dataclass(frozen=True)
 class ItemKnn(Recommender):
     """Keep each item's `n_neighbors` most similar items under BM25 weights.
 
     Only neighbours of a user's own items are candidates, so lists can be short, and an unknown
-    user gets none.
+    user gets none. The table ``neighbors`` has one row per item, with the arrays ``neighbor_id``
+    and ``similarity`` in rank order, which is the form that every request needs.
     """
 
     model_type: ClassVar[str] = "itemknn"
+    ranks_whole_catalog: ClassVar[bool] = False
     n_neighbors: int = 20
 
     def learn(self, train: DataFrame) -> Learned:
-        neighbors = most_similar(bm25(train), self.n_neighbors)
+        entry = F.struct("rank", "neighbor_id", "similarity")
+        neighbors = (
+            most_similar(bm25(train), self.n_neighbors)
+            .groupBy("item_id")
+            .agg(F.sort_array(F.collect_list(entry)).alias("best"))
+            .select("item_id", "best.neighbor_id", "best.similarity")
+        )
         return Learned({"neighbors": neighbors, "seen": _seen(train)})
 
     @classmethod
     def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
-        """A shorter neighbour list is a prefix of the longest, which is computed once."""
+        """A shorter neighbour list is the head of the longest, which is computed once."""
         if len(variants) == 1:
             return [variants[0].learn(train)]
         widest = max(variants, key=lambda variant: variant.n_neighbors).learn(train).tables
         neighbors = stage(widest["neighbors"]).rows
-        return [
-            Learned({**widest, "neighbors": neighbors.where(F.col("rank") <= variant.n_neighbors)})
-            for variant in variants
-        ]
+
+        def narrowed(count: int) -> Learned:
+            heads = {name: F.slice(name, 1, count) for name in ("neighbor_id", "similarity")}
+            return Learned({**widest, "neighbors": neighbors.withColumns(heads)})
+
+        return [narrowed(variant.n_neighbors) for variant in variants]
 
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
-        neighbor_lists = (
-            model.table("neighbors")
-            .groupBy("item_id")
-            .agg(F.collect_list(F.struct("neighbor_id", "similarity")).alias("neighbors"))
-            .select("item_id", "neighbors.neighbor_id", "neighbors.similarity")
-        )
+        neighbor_lists = model.table("neighbors")
         short, long = model.table("seen", users), None
         if (model.store.measured("users")["longest_history"] or 0) > SHORT_HISTORY:
             crawlers = stage(model.table("users").where(F.col("history_length") > SHORT_HISTORY))

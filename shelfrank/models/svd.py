@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -39,11 +40,13 @@ class BiasedSvd(Recommender):
     reg_all: float = 0.02
     random_state: int = SEED
 
-    @property
-    def _descent(self) -> Descent:
-        return Descent(
-            self.n_factors, self.lr_all, self.reg_all, initial_spread=0.1, seed=self.random_state
-        )
+    def _descent(self, deviation: float) -> Descent:
+        """The settings for ratings with this standard deviation.
+
+        The random start adds a tenth of it as noise, so that it never drowns small differences.
+        """
+        spread = math.sqrt(0.1 * deviation / math.sqrt(self.n_factors))
+        return Descent(self.n_factors, self.lr_all, self.reg_all, spread, self.random_state)
 
     def learn(self, train: DataFrame) -> Learned:
         return self.learn_each([self], train)[0]
@@ -52,23 +55,25 @@ class BiasedSvd(Recommender):
     def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
         """Settings that differ only in their number of epochs are stops on one descent."""
         ratings = log_scaled(train)
-        row_count, mean = ratings.agg(F.count("*"), F.avg("score")).first()
+        moments = ratings.agg(F.count("*"), F.avg("score"), F.round(F.stddev_pop("score"), 6))
+        row_count, mean, deviation = moments.first()
         shards = count_shards(row_count)
         residuals = assign_shards(ratings, row_count, shards).select(
             "shard", *PAIR, (F.col("score") - F.lit(mean)).alias("residual")
         )
         examples = ShardedExamples(residuals, shards)
+        descents = {variant: variant._descent(deviation or 0) for variant in variants}
 
         def descend(descent: Descent) -> tuple[Descent, dict[int, DataFrame]]:
-            stops = [variant.n_epochs for variant in variants if variant._descent == descent]
+            stops = [variant.n_epochs for variant in variants if descents[variant] == descent]
             learner = partial(fit_ratings, descent=descent)
             return descent, dict(examples.train(learner, stops, _EPOCHS_PER_STEP))
 
-        descents = {variant._descent for variant in variants}
-        replicas = dict(map_concurrently(train.sparkSession, descend, descents, CONCURRENT_FITS))
+        distinct = set(descents.values())
+        replicas = dict(map_concurrently(train.sparkSession, descend, distinct, CONCURRENT_FITS))
         return [
             Learned(
-                biased_tables(replicas[v._descent][v.n_epochs], train, v.n_factors),
+                biased_tables(replicas[descents[v]][v.n_epochs], train, v.n_factors),
                 {"global_mean": mean},
             )
             for v in variants
@@ -85,7 +90,8 @@ class BiasedSvd(Recommender):
         by_bias = model.table("item_vectors").select(
             (-baseline).alias("negated"), "item_id", baseline.alias("score")
         )
-        return lists.unionByName(same_list_for_all(strangers, first_in_order(by_bias, k)))
+        best = first_in_order(by_bias, min(k, model.size("item_vectors")))
+        return lists.unionByName(same_list_for_all(strangers, best))
 
 
 def train_rmse(model: Model, train: DataFrame) -> float | None:

@@ -16,7 +16,7 @@ from shelfrank.models import (
 )
 from shelfrank.models.als import recommend_approximately
 from shelfrank.models.embeddings import factor_table
-from shelfrank.models.itemknn import approximate_neighbors, bm25
+from shelfrank.models.itemknn import approximate_neighbors, bm25, neighbor_rows
 from shelfrank.operators.frames import literal_rows
 from shelfrank.plans.inputs import Inputs
 from shelfrank.serving import answer_with_fallback, review_lists
@@ -54,7 +54,7 @@ def train_itemknn_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     interactions = inputs.interactions_store.location
     model = train(spark, interactions, inputs.workspace.model, inputs.ledger, PRODUCTION)
-    return model.table("neighbors")
+    return neighbor_rows(model)
 
 
 def approx_item_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -100,10 +100,11 @@ def trace_passes(
     }
 
     pairs = pairs.select("user_id", "item_id")
-    counts, trace = _count_both_sides(pairs), []
+    ends, trace = _both_ends(pairs), []
     nodes: Staged | None = None
     rewritten: Staged | None = None
     while True:
+        counts = ends.groupBy("is_user", "id").agg(F.sum("rows").alias("rows"))
         nodes = restage(
             nodes, counts, **sizes, weak=F.count_if(is_weak), doomed=F.bool_or(is_weak & (rows > 0))
         )
@@ -113,21 +114,20 @@ def trace_passes(
             break
 
         weak = nodes.rows.where(is_weak)
-        if nodes.measured["weak"] <= broadcast_ids:
+        if nodes.measured["weak"] <= min(broadcast_ids, nodes.count / 2):
             # Removed nodes stay listed, with no rows, until the pairs are next rewritten.
             left = _without(pairs, F.broadcast(weak))
-            counts = _count_both_sides(left).unionByName(weak.withColumn("rows", F.lit(0)))
+            ends = _both_ends(left).unionByName(weak.withColumn("rows", F.lit(0)))
         else:
             rewritten = restage(rewritten, _without(pairs, weak))
-            pairs, counts = rewritten.rows, _count_both_sides(rewritten.rows)
+            pairs, ends = rewritten.rows, _both_ends(rewritten.rows)
 
     schema = "pass_no int, row_count bigint, user_count bigint, item_count bigint, removed bigint"
     return literal_rows(pairs.sparkSession, [*trace, (len(trace), *size, 0)], schema)
 
 
-def _count_both_sides(pairs: DataFrame) -> DataFrame:
-    ends = pairs.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)")
-    return ends.groupBy("is_user", "id").agg(F.count("*").alias("rows"))
+def _both_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)", "1 AS rows")
 
 
 def _without(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -151,6 +151,12 @@ def test_biased_factors_fit_better_than_the_mean(models, train):
     assert train_rmse(models["svd"], train) < 0.5 * ratings.std()
 
 
+def test_biased_factors_beat_the_mean_even_if_nearly_all_scores_are_equal(spark):
+    scores = [2] + [1] * (len(ROWS) - 1)
+    train = interactions_of(spark, [(*row[:2], s) for row, s in zip(ROWS, scores, strict=True)])
+    assert train_rmse(create("svd").fit(train), train) < np.log1p(scores).std()
+
+
 def test_item_biases_are_correlated_with_popularity_at_every_stop(models, train):
     found = correlate_bias_with_popularity(train, (2, 20), models["svd"].recommender).toPandas()
     for _, items in found.groupby("epochs"):
