@@ -72,8 +72,11 @@ class _Call:
     spark: SparkSession
     args: argparse.Namespace
 
+    def workspace(self) -> stages.Workspace:
+        return stages.Workspace(self.args.workspace)
+
     def location(self, name: str) -> str:
-        return getattr(self.args, name) or getattr(stages.Workspace(self.args.workspace), name)
+        return getattr(self.args, name, None) or getattr(self.workspace(), name)
 
     def output(self, default_name: str) -> str:
         return self.args.output or f"{self.args.workspace}/{default_name}"
@@ -187,13 +190,14 @@ def _evaluate(call: _Call) -> DataFrame:
 @_command("reproduce", "--sources --params --only --experiment")
 def _reproduce(call: _Call) -> None:
     """Run preprocess, train and evaluate, skipping whatever is up to date."""
-    workspace, wanted = stages.Workspace(call.args.workspace), call.args.only or stages.STAGES
-    stages.reproduce(call.shop(), workspace, call.parameters(), wanted, call.args.experiment)
+    wanted = call.args.only or stages.STAGES
+    stages.reproduce(call.shop(), call.workspace(), call.parameters(), wanted, call.args.experiment)
 
 
-@_command("experiment", f"kind --params --model-type --interactions {_LEDGER}")
+@_command("experiment", f"kind --sources --params --model-type {_LEDGER}")
 def _experiment(call: _Call) -> DataFrame:
     """Compare the baselines, challenge the logged winner with the neural model, or tune a model."""
+    stages.reproduce(call.shop(), call.workspace(), call.parameters(), ["preprocess"])
     catalog_size = experiments.count_items(call.interactions().read("interactions"))
     trials = experiments.Experiment(call.splits(), call.ledger(), catalog_size, call.parameters().k)
     if call.args.kind == "baselines":

@@ -57,27 +57,6 @@ def in_batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
-def floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a finite score that all of its `k` best finite cells reach and few others do.
-
-    It is the k-th highest among the maxima of some groups of columns, which takes no sorting.
-    """
-    height, width = scores.shape
-    floor = np.full(height, np.finfo(scores.dtype).min)
-    groups = min(max(256, 4 * k), width)
-    if groups < k:
-        return floor
-    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
-    return np.maximum(floor, np.partition(maxima, -k, axis=1)[:, -k])
-
-
-def cells_reaching(scores: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column, in order, of the cells that reach their row's floor and can be in its top k.
-
-    A cell that only ties with the floor can't, if `k` cells before it reach the floor.
-    """
-    reaching = scores >= floor[:, None]
-    if np.count_nonzero(reaching) > 4 * k * len(scores):
-        early = reaching.cumsum(axis=1, dtype=np.int32) <= k
-        reaching = (reaching & early) | (scores > floor[:, None])
-    return np.divmod(np.flatnonzero(reaching), scores.shape[1])
+def millionths(scores: np.ndarray) -> np.ndarray:
+    """Scores rounded to six decimals, as a sort key; see `functions.numbers.millionths`."""
+    return np.rint(scores * 1e6)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import cells_reaching, columns, floor_of_best, sorted_by, to_matrix
+from shelfrank.kernels.arrays import columns, millionths, sorted_by, to_matrix
 
 _USERS_PER_STEP = 256
 _ITEMS_PER_STEP = 2048
@@ -22,7 +23,15 @@ def dot_product(users: np.ndarray, items: np.ndarray) -> np.ndarray:
     return np.matmul(users, items.T, dtype=np.float64)
 
 
-def tile_top_items(tile: pa.Table, scorer: Scorer, k: int) -> Iterator[pa.Table]:
+class Ranking(NamedTuple):
+    """How many items a user gets, how they are scored, and whether only six decimals count."""
+
+    k: int
+    scorer: Scorer = dot_product
+    rounded: bool = False
+
+
+def tile_top_items(tile: pa.Table, ranking: Ranking) -> Iterator[pa.Table]:
     """Ranked lists from a tile's user rows, item rows and seen pairs (which have no vector)."""
     users = sorted_by(tile.filter(pc.is_null(tile["item_id"])), "user_id")
     items = sorted_by(tile.filter(pc.is_null(tile["user_id"])), "item_id")
@@ -40,34 +49,61 @@ def tile_top_items(tile: pa.Table, scorer: Scorer, k: int) -> Iterator[pa.Table]
         end = start + _USERS_PER_STEP
         theirs = slice(*np.searchsorted(seen_row, [start, end]))
         seen = seen_row[theirs] - start, seen_column[theirs]
-        vectors = user_vectors[start:end]
-        row, rank, column, score = _best_cells(scorer, vectors, item_vectors, seen, k)
+        row, rank, column, score = _best_cells(user_vectors[start:end], item_vectors, seen, ranking)
         lists = user_ids[start + row], rank.astype(np.int32), item_ids[column], score
         yield pa.table(list(lists), ["user_id", "rank", "item_id", "score"])
 
 
 def _best_cells(
-    scorer: Scorer, users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, ...], k: int
+    users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, ...], ranking: Ranking
 ) -> tuple[np.ndarray, ...]:
-    """Row, rank, column and score of each row's `k` best unseen cells; ties go to the lower column.
+    """Row, rank, column and score of each row's best unseen cells; ties go to the lower column.
 
     Items are scored a few thousand at a time, and only those that beat a user's k-th best so far
     are looked at again.
     """
+    k, scorer, sort_key = ranking.k, ranking.scorer, millionths if ranking.rounded else np.asarray
     row, column, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     for start in range(0, len(items), _ITEMS_PER_STEP):
         scores = scorer(users, items[start : start + _ITEMS_PER_STEP])
         in_step = (seen[1] >= start) & (seen[1] < start + _ITEMS_PER_STEP)
         scores[seen[0][in_step], seen[1][in_step] - start] = -np.inf
+        keys = sort_key(scores)
         if start == 0:
-            floor = floor_of_best(scores, k)
-        new = cells_reaching(scores, floor, k)
+            floor = _floor_of_best(keys, k)
+        new = _cells_reaching(keys, floor, k)
         row, column = np.r_[row, new[0]], np.r_[column, start + new[1]]
         score = np.r_[score, scores[new]]
 
-        order = np.lexsort((-score, row))
+        order = np.lexsort((-sort_key(score), row))
         rank = np.arange(len(row)) - np.searchsorted(row[order], row[order]) + 1
         kept, rank = order[rank <= k], rank[rank <= k]
         row, column, score = row[kept], column[kept], score[kept]
-        floor[row[rank == k]] = np.nextafter(score[rank == k].astype(floor.dtype), np.inf)
+        floor[row[rank == k]] = np.nextafter(sort_key(score[rank == k]).astype(floor.dtype), np.inf)
     return row, rank, column, score
+
+
+def _floor_of_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a finite score that all of its `k` best finite cells reach and few others do.
+
+    It is the k-th highest among the maxima of some groups of columns, which takes no sorting.
+    """
+    height, width = scores.shape
+    floor = np.full(height, np.finfo(scores.dtype).min)
+    groups = min(max(256, 4 * k), width)
+    if groups < k:
+        return floor
+    maxima = scores[:, : width - width % groups].reshape(height, -1, groups).max(axis=1)
+    return np.maximum(floor, np.partition(maxima, -k, axis=1)[:, -k])
+
+
+def _cells_reaching(scores: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column, in order, of the cells that reach their row's floor and can be in its top k.
+
+    A cell that only ties with the floor can't, if `k` cells before it reach the floor.
+    """
+    reaching = scores >= floor[:, None]
+    if np.count_nonzero(reaching) > 4 * k * len(scores):
+        early = reaching.cumsum(axis=1, dtype=np.int32) <= k
+        reaching = (reaching & early) | (scores > floor[:, None])
+    return np.divmod(np.flatnonzero(reaching), scores.shape[1])

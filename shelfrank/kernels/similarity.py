@@ -3,37 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfrank.kernels.arrays import (
-    cells_reaching,
     columns,
     concatenated_ranges,
-    floor_of_best,
+    in_batches,
+    millionths,
     run_starts,
     sorted_by,
+    to_matrix,
 )
 
-_CELLS_PER_STEP = 1 << 18
-# Dense arithmetic is quicker once more than one cell in this many is filled.
-_DENSE = 16
+_PRODUCTS_PER_STEP = 1 << 17
+_RIVALS_COMPARED = 4096
 
-# Rows, columns and values, sorted by row and column.
-_Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
+class _Side:
+    """The entries of one block of items, sorted by user, with the items numbered by id."""
 
-class _Entries(NamedTuple):
-    """A sparse matrix whose users and items are numbered within the tile."""
-
-    user: np.ndarray
-    item: np.ndarray
-    weight: np.ndarray
-
-    def pick(self, chosen: np.ndarray | slice) -> _Entries:
-        return _Entries(*(values[chosen] for values in self))
+    def __init__(self, entries: pa.Table) -> None:
+        self.user, item_id, self.weight = columns(entries, "user_id", "item_id", "weight")
+        self.ids, first, self.item = np.unique(item_id, return_index=True, return_inverse=True)
+        self.by_giants = to_matrix(entries["vector"].take(first)).clip(min=0)
 
 
 def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
@@ -42,84 +37,68 @@ def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
     A ``slice`` of a tile holds only some of the users. Its sums are partial, so all of them are
     returned.
     """
-    names = ("user_id", "item_id", "weight", "side", "offered")
-    user_id, item_id, weight, side, offered = columns(sorted_by(tile, *names[:2]), *names)
-    user = np.cumsum(np.r_[0, user_id[1:] != user_id[:-1]])
+    tile = sorted_by(tile, "user_id", "item_id")
     wanted = len(tile) if tile["slice"][0].is_valid else k + 1
-
-    for source in np.unique(side):
-        own, opposite = side == source, (side == -source) & offered
-        item_ids, row = np.unique(item_id[own], return_inverse=True)
-        neighbor_ids, column = np.unique(item_id[opposite], return_inverse=True)
-        items = _Entries(user[own], row, weight[own]).pick(np.argsort(row, kind="stable"))
-        offers = _Entries(user[opposite], column, weight[opposite])
-        for row, column, sums in _multiply(items, offers, wanted) if opposite.any() else ():
-            item, neighbor = item_ids[row], neighbor_ids[column]
-            keep = _best_per_row(row, sums, wanted) & (item != neighbor)
-            found = [item[keep], neighbor[keep], sums[keep]]
-            yield pa.table(found, ["item_id", "neighbor_id", "similarity"])
-
-
-def _multiply(items: _Entries, offers: _Entries, k: int) -> Iterator[_Cells]:
-    """At least each item's `k` best sums of weight products, made a few items at a time.
-
-    Where some users have seen much of the tile, their part is a dense matrix product.
-    """
-    height, width = items.item[-1] + 1, offers.item.max() + 1
-    users = max(items.user.max(), offers.user[-1]) + 1
-    item_count, offer_count = (np.bincount(part.user, minlength=users) for part in (items, offers))
-    first_offer = offer_count.cumsum() - offer_count
-
-    def sparse_product(part: _Entries) -> _Cells:
-        counts = offer_count[part.user]
-        partner = concatenated_ranges(first_offer[part.user], counts)
-        cell = np.repeat(part.item << 32, counts) | offers.item[partner]
-        product = np.repeat(part.weight, counts) * offers.weight[partner]
+    for side in pc.unique(tile["side"]).to_pylist():
+        offered = tile.filter(pc.and_(pc.equal(tile["side"], -side), tile["offered"]))
+        if not len(offered):
+            continue
+        items, offers = _Side(tile.filter(pc.equal(tile["side"], side))), _Side(offered)
+        for row, column, sums in _multiply(items, offers):
+            by_giants = np.einsum("cg,cg->c", items.by_giants[row], offers.by_giants[column])
+            item, neighbor = items.ids[row], offers.ids[column]
+            keep = _best_per_row(row, millionths(sums + by_giants), wanted) & (item != neighbor)
+            found = [values[keep] for values in (item, neighbor, sums, by_giants)]
+            yield pa.table(found, ["item_id", "neighbor_id", "similarity", "by_giants"])
+
+
+def _multiply(items: _Side, offers: _Side) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sum the weight products over shared users, a few rows at a time, sorted by row and column."""
+    first_offer = np.searchsorted(offers.user, items.user, "left")
+    offer_count = np.searchsorted(offers.user, items.user, "right") - first_offer
+
+    by_row = np.argsort(items.item, kind="stable")
+    row_starts = run_starts(items.item[by_row])
+    products_so_far = offer_count[by_row].cumsum()[row_starts]
+    for step in np.split(by_row, row_starts[run_starts(products_so_far // _PRODUCTS_PER_STEP)[1:]]):
+        counts = offer_count[step]
+        partner = concatenated_ranges(first_offer[step], counts)
+        cell = np.repeat(items.item[step] << 32, counts) | offers.item[partner]
+        product = np.repeat(items.weight[step], counts) * offers.weight[partner]
         order = np.argsort(cell, kind="stable")
         starts = run_starts(cell[order])
         cell = cell[order[starts]]
-        return cell >> 32, cell & 0xFFFFFFFF, np.add.reduceat(product[order], starts)
-
-    if _DENSE * (item_count @ offer_count) < height * width:
-        row_starts, counts = run_starts(items.item), offer_count[items.user]
-        steps = row_starts[run_starts((counts.cumsum() - counts)[row_starts] // _CELLS_PER_STEP)]
-        yield from map(sparse_product, map(items.pick, map(slice, steps, [*steps[1:], None])))
-        return
-
-    is_wide = (_DENSE * item_count > height) & (_DENSE * offer_count > width)
-    left, right = _as_dense(items, is_wide, height), _as_dense(offers, is_wide, width)
-    narrow, step = items.pick(~is_wide[items.user]), max(1, _CELLS_PER_STEP // width)
-    for top in range(0, height, step):
-        sums, shared_users = left[:, :, top : top + step].mT @ right
-        in_step = slice(*np.searchsorted(narrow.item, [top, top + step]))
-        row, column, rest = sparse_product(narrow.pick(in_step))
-        sums[row - top, column] += rest
-        shared_users[row - top, column] = 1
-        rounded = np.where(shared_users > 0, np.rint(sums * 1e6), -np.inf)
-        row, column = cells_reaching(rounded, floor_of_best(rounded, k), k)
-        yield top + row, column, sums[row, column]
-
-
-def _as_dense(entries: _Entries, is_wide: np.ndarray, items: int) -> np.ndarray:
-    """Two matrices with a row per wide user: the weights, and a 1 for every entry."""
-    wide, dense = entries.pick(is_wide[entries.user]), np.zeros((2, max(2, is_wide.sum()), items))
-    cells = is_wide.cumsum()[wide.user] - 1, wide.item
-    dense[0][cells], dense[1][cells] = wide.weight, 1
-    return dense
-
-
-def _best_per_row(row: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
-    """Mark at least each row's `k` highest sums, to six decimals, ties going to the earlier cell.
+        yield cell >> 32, cell & 0xFFFFFFFF, np.add.reduceat(product[order], starts)
+
+
+def _best_per_row(row: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    """Mark at least each row's `k` highest values, ties going to the earlier cell.
 
     Rows with only a few cells too many aren't worth a visit.
     """
-    keep = np.ones(len(sums), dtype=bool)
-    rounded = np.rint(sums * 1e6)
-    bounds = np.r_[run_starts(row), len(sums)]
+    keep = np.ones(len(values), dtype=bool)
+    bounds = np.r_[run_starts(row), len(values)]
     for crowded in np.flatnonzero(np.diff(bounds) > 1.25 * k):
         cells = slice(bounds[crowded], bounds[crowded + 1])
-        threshold = np.partition(rounded[cells], -k)[-k]
-        chosen = rounded[cells] > threshold
-        chosen[np.flatnonzero(rounded[cells] == threshold)[: k - np.count_nonzero(chosen)]] = True
+        threshold = np.partition(values[cells], -k)[-k]
+        chosen = values[cells] > threshold
+        chosen[np.flatnonzero(values[cells] == threshold)[: k - np.count_nonzero(chosen)]] = True
         keep[cells] = chosen
     return keep
+
+
+def giants_similarity(items: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+    """A `Scorer` for vectors of giants' weights, in which a negative entry means "not seen"."""
+    share_a_giant = np.float32(items >= 0) @ np.float32(neighbors >= 0).T > 0
+    return np.where(share_a_giant, np.dot(items.clip(min=0), neighbors.clip(min=0).T), -np.inf)
+
+
+def undominated(block: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Drop items for which `k` others have a smaller id and no smaller entry in their vector."""
+    items = sorted_by(block.select(["item_id", "vector"]), "item_id")
+    entries, kept = to_matrix(items["vector"]).T, np.arange(0)
+    for batch in in_batches(np.arange(len(items)), 64):
+        rivals = kept[-_RIVALS_COMPARED:]
+        dominates = np.all([entry[rivals] >= entry[batch, None] for entry in entries], axis=0)
+        kept = np.append(kept, batch[dominates.sum(axis=1) < k])
+    yield items.take(kept)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.scoring import Scorer, dot_product
+from shelfrank.kernels.scoring import Ranking, Scorer, dot_product
 from shelfrank.models.base import Model
 from shelfrank.operators.frames import stack
 from shelfrank.operators.local_sgd import model_vectors
@@ -66,6 +66,5 @@ def rank_by_vectors(
         Vectors(user_rows, user_count),
         Vectors(item_rows, model.size("item_vectors")),
         model.table("seen", users),
-        k,
-        scorer,
+        Ranking(k, scorer),
     )

@@ -43,7 +43,7 @@ def bm25(train: DataFrame) -> SparseMatrix:
     )
     users, items = concurrently(
         train.sparkSession,
-        lambda: stage(lengths, profile=history_profile(F.col("history_length"))),
+        lambda: stage(lengths, profile=history_profile()),
         lambda: stage(totals, mean_length=F.avg("length"), largest=F.zeroifnull(F.max("audience"))),
     )
 
@@ -52,7 +52,7 @@ def bm25(train: DataFrame) -> SparseMatrix:
     saturated = x * (BM25_K1 + 1) / (BM25_K1 * (1 - BM25_B + BM25_B * relative_length) + x)
     sized = lookup(lookup(pairs, users.rows, "user_id"), items.rows, "item_id")
     entries = sized.withColumns({"idf": idf, "weight": idf * saturated}).drop("length")
-    return SparseMatrix(entries, users.measured["profile"], items.measured["largest"])
+    return SparseMatrix(entries, users.rows, users.measured["profile"], items.measured["largest"])
 
 
 def approximate_neighbors(train: DataFrame, k: int, offers_per_user: int = 1000) -> DataFrame:

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.scoring import Scorer, dot_product, tile_top_items
+from shelfrank.functions.numbers import millionths
+from shelfrank.kernels.scoring import Ranking, tile_top_items
 from shelfrank.operators.blocks import block_of, every_block, map_blocks
 from shelfrank.operators.ranking import top_per_group
 
@@ -27,15 +28,8 @@ class Vectors:
     count: int
 
 
-def top_unseen(
-    users: Vectors,
-    items: Vectors,
-    seen: DataFrame,
-    k: int,
-    scorer: Scorer = dot_product,
-    block_vectors: int = BLOCK_VECTORS,
-) -> DataFrame:
-    """``(user_id, rank, item_id, score)``: each user's exact `k` best items outside `seen`.
+def top_unseen(users: Vectors, items: Vectors, seen: DataFrame, ranking: Ranking) -> DataFrame:
+    """``(user_id, rank, item_id, score)``: each user's exact best items outside `seen`.
 
     Users and items are hashed into blocks, and one task scores one block against another with
     dense matrix products. No row is ever made for a pair that isn't among a user's best in its
@@ -44,8 +38,8 @@ def top_unseen(
     """
     cores = seen.sparkSession.sparkContext.defaultParallelism
     useful_tasks = min(cores, users.count * items.count // _MIN_TILE_PAIRS)
-    item_blocks = max(1, math.ceil(items.count / block_vectors))
-    user_blocks = max(1, math.ceil(users.count / block_vectors), useful_tasks // item_blocks)
+    item_blocks = max(1, math.ceil(items.count / BLOCK_VECTORS))
+    user_blocks = max(1, math.ceil(users.count / BLOCK_VECTORS), useful_tasks // item_blocks)
 
     own_user_block = block_of("user_id", user_blocks).alias("user_block")
     own_item_block = block_of("item_id", item_blocks).alias("item_block")
@@ -55,25 +49,19 @@ def top_unseen(
         seen.select("user_id", "item_id", own_user_block, own_item_block),
         tile=F.col("user_block").cast("long") * item_blocks + F.col("item_block"),
         tasks=user_blocks * item_blocks,
-        k=k,
-        scorer=scorer,
+        ranking=ranking,
     )
     if item_blocks == 1:
         return lists
-    return top_per_group(lists, ["user_id"], [F.desc("score"), F.asc("item_id")], k)
+    score = millionths(F.col("score")) if ranking.rounded else F.col("score")
+    return top_per_group(lists, ["user_id"], [score.desc(), F.asc("item_id")], ranking.k)
 
 
 def score_tiles(
-    users: DataFrame,
-    items: DataFrame,
-    seen: DataFrame,
-    tile: Column,
-    tasks: int,
-    k: int,
-    scorer: Scorer = dot_product,
+    users: DataFrame, items: DataFrame, seen: DataFrame, tile: Column, tasks: int, ranking: Ranking
 ) -> DataFrame:
-    """Each user's `k` best unseen items within every `tile` that the user's rows are in."""
+    """Each user's best unseen items within every `tile` that the user's rows are in."""
     rows = users.unionByName(items, allowMissingColumns=True).unionByName(
         seen, allowMissingColumns=True
     )
-    return map_blocks(rows, tile, tasks, partial(tile_top_items, scorer=scorer, k=k), LIST_SCHEMA)
+    return map_blocks(rows, tile, tasks, partial(tile_top_items, ranking=ranking), LIST_SCHEMA)

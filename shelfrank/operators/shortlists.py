@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.kernels.scoring import Ranking
 from shelfrank.operators.blocks import block_of
 from shelfrank.operators.frames import literal_rows
 from shelfrank.operators.joins import lookup
@@ -36,14 +37,14 @@ def nearly_top_unseen(
     Scores are true dot products, and no list is shorter than the exact one.
     """
     if users.count == 0 or items.count == 0:
-        return top_unseen(users, items, seen, k)
+        return top_unseen(users, items, seen, Ranking(k))
     members, centres = _cluster(users, items.count, seed)
     pilot = stage(members.orderBy(F.xxhash64("user_id", F.lit(seed))).limit(_PILOT_USERS))
-    exact = top_unseen(Vectors(pilot.rows.drop("cluster"), pilot.count), items, seen, k)
+    exact = top_unseen(Vectors(pilot.rows.drop("cluster"), pilot.count), items, seen, Ranking(k))
     wanted = stage(exact.join(pilot.rows, "user_id").select("cluster", "item_id")).rows
     shortlists = _shortlists(centres, items, wanted, recall, first_length=128 * k)
     if shortlists is None:
-        return top_unseen(users, items, seen, k)
+        return top_unseen(users, items, seen, Ranking(k))
 
     lists = stage(_score_shortlists(members, users.count, shortlists, items, seen, k)).rows
     # Someone who has seen most of their shortlist is scored against the whole catalogue.
@@ -51,7 +52,7 @@ def nearly_top_unseen(
     if short.count == 0:
         return lists
     return lists.join(short.rows, "user_id", "left_anti").unionByName(
-        top_unseen(Vectors(short.rows, short.count), items, seen, k)
+        top_unseen(Vectors(short.rows, short.count), items, seen, Ranking(k))
     )
 
 
@@ -85,7 +86,7 @@ def _shortlists(
     nothing_seen = literal_rows(wanted.sparkSession, [], "user_id bigint, item_id bigint")
     length = first_length
     while length <= BLOCK_VECTORS:
-        heads = top_unseen(centres, Vectors(with_norm, items.count), nothing_seen, length)
+        heads = top_unseen(centres, Vectors(with_norm, items.count), nothing_seen, Ranking(length))
         ranked = stage(heads.selectExpr("int(user_id) AS cluster", "item_id", "rank")).rows
         ranks = wanted.join(ranked, ["cluster", "item_id"], "left").fillna(length + 1, "rank")
         needed = math.ceil(ranks.agg(F.percentile("rank", recall)).first()[0] or 1)
@@ -121,5 +122,5 @@ def _score_shortlists(
         seen_offers,
         tile=F.xxhash64("cluster", F.col("piece").cast("long")),
         tasks=max(cores, math.ceil(user_count / BLOCK_VECTORS)),
-        k=k,
+        ranking=Ranking(k),
     )

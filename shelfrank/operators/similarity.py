@@ -4,14 +4,16 @@ Joining a history of n items with itself gives n² rows, and one crawler would t
 shoppers. Instead the item-by-item product is cut into tiles. Items are hashed into B blocks, and
 an entry goes to the tiles that pair its block with the block of another entry of the same user,
 so it is copied fewer than n times and at most B times. A task multiplies its tile a few items at
-a time and keeps only each item's best cells. A long history is thereby spread evenly over all
-tasks. Hot items get blocks of their own, whose tiles are cut into slices by user.
+a time and keeps only each item's best cells.
+
+A long history is thereby spread evenly over all tasks, and the very longest aren't multiplied out
+at all (see `giants`). Hot items get blocks of their own, whose tiles are cut into slices by user.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,83 +22,90 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import millionths
 from shelfrank.kernels.similarity import tile_neighbors
 from shelfrank.operators.blocks import block_of, map_blocks
+from shelfrank.operators.giants import Giants
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.sources.scratch import stage
 
 TILE_ROWS = 4_000_000
+# Of the histories that are longer than this, the longest `MAX_GIANTS` stay out of the tiles.
+GIANT_HISTORY = 4_000
+MAX_GIANTS = 8
+
 _TILE_PRODUCTS = 1_000_000_000
 _BLOCK_COUNTS = [3 << doublings for doublings in range(1, 13)]
 _ENTRY = ["user_id", "item_id"]
-_SIMILARITIES = "item_id bigint, neighbor_id bigint, similarity double"
+_TILE_SUMS = "item_id bigint, neighbor_id bigint, similarity double, by_giants double"
 
 
 @dataclass(frozen=True)
 class SparseMatrix:
     """A user-item matrix, with the sizes that decide how it is cut into tiles.
 
-    `entries` has one row per ``user_id`` and ``item_id``, with a ``weight``, the user's
-    ``history_length`` and the item's ``audience``, its number of users. `history_profile` is the
-    value of the aggregate of that name over the users.
+    `entries` has one row per ``user_id`` and ``item_id``, with a ``weight`` whose sign is the same
+    for all rows of a user, the user's ``history_length`` and the item's ``audience``, its number
+    of users. `users` has each ``history_length`` once, and `profile` is their `history_profile`.
     """
 
     entries: DataFrame
-    history_profile: list[float]
+    users: DataFrame
+    profile: list[float]
     largest_audience: int
+    giants: Giants | None = None
 
 
-def history_profile(history_length: Column) -> Column:
+def history_profile() -> Column:
     """An aggregate over users: the number of products, then of copies under each block count."""
-    length = history_length.cast("double")
+    length = F.col("history_length").cast("double")
     totals = [F.sum(length * F.least(length - 1, F.lit(b))) for b in (math.inf, *_BLOCK_COUNTS)]
     return F.array(*map(F.zeroifnull, totals))
 
 
-def most_similar(matrix: SparseMatrix, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+def most_similar(matrix: SparseMatrix, k: int) -> DataFrame:
     """``(item_id, neighbor_id, similarity, rank)`` for each item's `k` best neighbours.
 
     The similarity of two items is the sum, over their shared users, of the product of their
     weights. It is compared to six decimals, and ties go to the smaller id. An item is a candidate
     for its own list.
     """
-    others = _tile_sums(matrix, matrix.entries.withColumn("offered", F.lit(True)), k, tile_rows)
+    others = _similarities(_set_giants_apart(matrix), k, F.lit(True), _TILE_PRODUCTS)
     return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
 
 
 def nearly_most_similar(matrix: SparseMatrix, k: int, offers_per_user: int) -> DataFrame:
-    """Like `most_similar`, with arithmetic that is linear in the length of every history.
+    """Like `most_similar`, with arithmetic that is linear however many histories are long.
 
     In the search for candidates, a user proposes only their `offers_per_user` heaviest items as
     neighbours. The terms that this leaves out are then added for each item's ``2k`` best
     candidates. So every returned similarity is exact, but a pair that is linked only by the
     light entries of long histories can be missed.
     """
-    is_long = F.col("history_length") > offers_per_user
-    long = stage(matrix.entries.where(is_long))
+    ordinary, is_long = _set_giants_apart(matrix), F.col("history_length") > offers_per_user
+    long = stage(ordinary.entries.where(is_long))
     if long.count == 0:
-        return most_similar(matrix, k)
-
-    by_weight = [F.desc(F.abs("weight")), F.asc("item_id")]
-    heaviest = top_per_group(long.rows, ["user_id"], by_weight, offers_per_user)
-    marked = stage(
-        long.rows.join(heaviest.select(*_ENTRY, "rank"), _ENTRY, "left")
-        .withColumn("offered", F.isnotnull("rank"))
-        .drop("rank")
-    ).rows
-    short = matrix.entries.where(~is_long).withColumn("offered", F.lit(True))
-    sums = _tile_sums(matrix, short.unionByName(marked), 2 * k, TILE_ROWS, math.inf)
-    candidates = stage(_best_neighbors(sums, 2 * k).drop("rank")).rows
-
-    left_out = marked.where("NOT offered").selectExpr(
+        others = _similarities(ordinary, k, F.lit(True), _TILE_PRODUCTS)
+    else:
+        by_weight = [F.desc(F.abs("weight")), F.asc("item_id")]
+        heaviest = top_per_group(long.rows, ["user_id"], by_weight, offers_per_user)
+        ranked = stage(long.rows.join(heaviest.select(*_ENTRY, "rank"), _ENTRY, "left")).rows
+        entries = ordinary.entries.where(~is_long).unionByName(ranked, allowMissingColumns=True)
+        offered = ~is_long | F.isnotnull("rank")
+        sums = _similarities(replace(ordinary, entries=entries), 2 * k, offered, math.inf)
+        others = _add_left_out_terms(stage(_best_neighbors(sums, 2 * k).drop("rank")).rows, ranked)
+    return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
+
+
+def _add_left_out_terms(candidates: DataFrame, long: DataFrame) -> DataFrame:
+    left_out = long.where("rank IS NULL").selectExpr(
         "user_id", "item_id AS neighbor_id", "weight AS neighbor_weight"
     )
-    missing_terms = (
-        lookup(marked, candidates.drop("similarity"), "item_id")
+    terms = (
+        lookup(long, candidates.drop("similarity"), "item_id")
         .join(left_out, ["user_id", "neighbor_id"])
         .selectExpr("item_id", "neighbor_id", "weight * neighbor_weight AS similarity")
     )
-    others = _sum_per_pair(candidates.unionByName(missing_terms))
-    return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
+    pairs = candidates.unionByName(terms).groupBy("item_id", "neighbor_id")
+    return pairs.agg(F.sum("similarity").alias("similarity"))
 
 
 def _best_neighbors(similarities: DataFrame, k: int) -> DataFrame:
@@ -104,52 +113,59 @@ def _best_neighbors(similarities: DataFrame, k: int) -> DataFrame:
     return top_per_group(similarities, ["item_id"], order, k)
 
 
-def _sum_per_pair(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("item_id", "neighbor_id").agg(F.sum("similarity").alias("similarity"))
-
-
 def _self_similarities(entries: DataFrame) -> DataFrame:
     squares = entries.groupBy("item_id").agg(F.sum(F.pow("weight", 2)).alias("similarity"))
     return squares.withColumn("neighbor_id", F.col("item_id"))
 
 
-def _tile_sums(
-    matrix: SparseMatrix,
-    entries: DataFrame,
-    k: int,
-    tile_rows: int,
-    tile_products: float = _TILE_PRODUCTS,
-) -> DataFrame:
-    """Similarities to the ``offered`` `entries` of other items: at least each item's `k` best."""
-    blocks = _count_blocks(matrix, tile_rows, tile_products)
-    hot_audience = tile_rows // 4
+def _set_giants_apart(matrix: SparseMatrix) -> SparseMatrix:
+    """The matrix of the ordinary users, with the others as its `giants`."""
+    if matrix.profile[0] <= GIANT_HISTORY**2:
+        return matrix
+    long = matrix.users.where(F.col("history_length") > GIANT_HISTORY)
+    longest = long.orderBy(F.desc("history_length"), "user_id").take(MAX_GIANTS)
+    if not (ids := [user.user_id for user in longest]):
+        return matrix
+    is_ordinary = ~F.col("user_id").isin(ids)
+    entries, users = matrix.entries.where(is_ordinary), matrix.users.where(is_ordinary)
+    profile, giants = users.agg(history_profile()).first()[0], Giants(matrix.entries, ids)
+    return SparseMatrix(entries, users, profile, matrix.largest_audience, giants)
+
+
+def _similarities(matrix: SparseMatrix, k: int, offered: Column, tile_products: float) -> DataFrame:
+    """Similarities to the `offered` entries of other items: at least each item's `k` best."""
+    blocks, hot_audience = _count_blocks(matrix, tile_products), TILE_ROWS // 4
     has_hot_items = matrix.largest_audience > hot_audience
     block = block_of("item_id", blocks) + (F.col("audience") > hot_audience).cast("int") * blocks
-    copies = _copy_to_tiles(entries.withColumn("block", block), blocks * (1 + has_hot_items))
-
-    slice_no = F.lit(None).cast("int")
-    if has_hot_items:
-        copies = stage(copies).rows
-        sizes = copies.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
-        copies = lookup(copies, stage(sizes.where("slices > 1")).rows, "tile", "left")
-        slice_no = block_of("user_id", F.col("slices"))
+    entries = matrix.entries.withColumns({"block": block, "offered": offered})
+    if matrix.giants:
+        entries = matrix.giants.add_vectors(entries)
+    else:
+        entries = entries.withColumn("vector", F.array().cast("array<double>"))
+
+    copies = _copy_to_tiles(entries, 2 * blocks if has_hot_items else blocks)
     sums = map_blocks(
-        copies.withColumn("slice", slice_no),
+        _slice_overfull_tiles(copies) if has_hot_items else copies,
         number=F.col("tile") + F.zeroifnull("slice"),
         tasks=math.comb(blocks + 1, 2),
         kernel=partial(tile_neighbors, k=k),
-        schema=_SIMILARITIES,
+        schema=_TILE_SUMS,
         split_by=["slice"],
     )
-    return _sum_per_pair(sums) if has_hot_items else sums
+    if matrix.giants:
+        sums = sums.unionByName(matrix.giants.best_pairs(k).withColumn("similarity", F.lit(0.0)))
+    elif not has_hot_items:
+        return sums.drop("by_giants")
+    total = F.sum("similarity") + F.max("by_giants")
+    return sums.groupBy("item_id", "neighbor_id").agg(total.alias("similarity"))
 
 
-def _count_blocks(matrix: SparseMatrix, tile_rows: int, tile_products: float) -> int:
+def _count_blocks(matrix: SparseMatrix, tile_products: float) -> int:
     """The fewest blocks that keep every core busy and an average tile small and quick."""
     cores = matrix.entries.sparkSession.sparkContext.defaultParallelism
-    products, *copies = matrix.history_profile
+    products, *copies = matrix.profile
     for blocks, rows in zip(_BLOCK_COUNTS, copies, strict=True):
-        tiles_needed = max(2 * cores, 4 * rows / tile_rows, products / tile_products)
+        tiles_needed = max(2 * cores, 4 * rows / TILE_ROWS, products / tile_products)
         if math.comb(blocks + 1, 2) >= tiles_needed:
             return blocks
     return _BLOCK_COUNTS[-1]
@@ -174,11 +190,19 @@ def _copy_to_tiles(entries: DataFrame, blocks: int) -> DataFrame:
         entries.withColumn("blocks", F.collect_list(block).over(history))
         .withColumn("partner", F.explode(partners))
         .select(
-            "user_id",
-            "item_id",
+            *_ENTRY,
             "weight",
             "offered",
+            "vector",
             F.signum(block - partner).cast("byte").alias("side"),
             (F.shiftright(high * (high + 1), 1) + F.least(block, partner)).alias("tile"),
+            F.lit(None).cast("int").alias("slice"),
         )
     )
+
+
+def _slice_overfull_tiles(copies: DataFrame) -> DataFrame:
+    copies = stage(copies).rows
+    sizes = copies.groupBy("tile").agg(F.ceil(F.count("*") / TILE_ROWS).alias("slices"))
+    sized = lookup(copies, stage(sizes.where("slices > 1")).rows, "tile", "left")
+    return sized.withColumn("slice", block_of("user_id", F.col("slices")))

@@ -69,4 +69,4 @@ def test_the_data_commands_find_each_others_outputs(spark, run, shop, tmp_path):
     run(f"preprocess {loaded}")
     run(f"merge {sources}")
     assert Store(spark, tmp_path / "interactions").read("interactions").count() == 181
-    assert run("experiment grid").count("|tuning|") == 4
+    assert run(f"experiment grid {loaded}").count("|tuning|") == 4

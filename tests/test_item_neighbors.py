@@ -41,26 +41,37 @@ def neighbors_by_brute_force(scores: np.ndarray, k: int) -> list[tuple]:
     return best(weights.T @ weights, seen.T @ seen, k)
 
 
+GIANTS = {"similarity.GIANT_HISTORY": 30}
+SLICES = {"similarity.TILE_ROWS": 40}
+SMALL_BLOCKS = {"giants.BLOCK_VECTORS": 80, "retrieval.BLOCK_VECTORS": 50}
+
+
+def lower_limits(monkeypatch, limits):
+    for name, value in {"similarity._BLOCK_COUNTS": [3], **limits}.items():
+        monkeypatch.setattr(f"shelfrank.operators.{name}", value)
+
+
 @pytest.mark.parametrize(
-    ("crawled", "tile_rows"),
+    ("crawled", "k", "limits"),
     [
-        pytest.param(8, 1_000_000, id="sparse tiles"),
-        pytest.param(90, 1_000_000, id="dense tiles"),
-        pytest.param(119, 1_000_000, id="zero weights tie"),
-        pytest.param(120, 1_000_000, id="negative weights"),
-        pytest.param(90, 40, id="hot tiles are sliced"),
+        pytest.param(90, 2, {}, id="positive weights"),
+        pytest.param(119, 60, {}, id="zero weights tie"),
+        pytest.param(120, 60, SLICES, id="negative weights, hot tiles sliced"),
+        pytest.param(90, 20, GIANTS, id="two giants"),
+        pytest.param(119, 40, GIANTS | {"similarity.MAX_GIANTS": 1}, id="a giant of zero weight"),
+        pytest.param(120, 30, GIANTS | SLICES | SMALL_BLOCKS, id="giants and hot items"),
     ],
 )
-def test_neighbors_are_exact(spark, monkeypatch, crawled, tile_rows):
-    monkeypatch.setattr("shelfrank.operators.similarity._BLOCK_COUNTS", [3])
+def test_neighbors_are_exact(spark, monkeypatch, crawled, k, limits):
+    lower_limits(monkeypatch, limits)
     scores = shop_scores(crawled)
-    matrix = itemknn.bm25(as_train(spark, scores))
-    for k in (2, 60):
-        found = most_similar(matrix, k, tile_rows).collect()
-        assert_same_rows(found, neighbors_by_brute_force(scores, k))
+    found = most_similar(itemknn.bm25(as_train(spark, scores)), k)
+    assert_same_rows(found.collect(), neighbors_by_brute_force(scores, k))
 
 
-def test_approximate_neighbors_miss_few_pairs_and_misstate_none(spark):
+@pytest.mark.parametrize("limits", [{}, {"similarity.GIANT_HISTORY": 60}])
+def test_approximate_neighbors_miss_few_pairs_and_misstate_none(spark, monkeypatch, limits):
+    lower_limits(monkeypatch, limits)
     scores = shop_scores(90)
     found = rows_of(itemknn.approximate_neighbors(as_train(spark, scores), 10, offers_per_user=20))
 

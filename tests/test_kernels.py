@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.kernels.arrays import from_bytes, to_bytes
+from shelfrank.kernels.arrays import from_bytes, millionths, to_bytes, to_vectors
 from shelfrank.kernels.network import Network, backward, forward, pair_logits
 from shelfrank.kernels.replicas import Copies, initial_vectors, merge_changes
+from shelfrank.kernels.similarity import giants_similarity, undominated
 from shelfrank.models.neural import EarlyStopping
 
 NETWORK = Network(3, (5, 4), learning_rate=0.001, batch_size=8, negatives=4, seed=1)
@@ -45,6 +46,18 @@ def test_small_changes_add_up_and_converged_ones_are_averaged(effort, expected):
     assert merged["is_first"].to_pylist() == [True, False, False]
 
 
+def test_few_items_are_undominated_and_they_hold_every_top_list(rng):
+    vectors = rng.integers(-1, 30, size=(20_000, 2)).astype(float)
+    items = pa.table({"item_id": np.arange(20_000), "vector": to_vectors(vectors)})
+    (leaders,) = undominated(items.take(rng.permutation(20_000)), k=5)
+
+    assert len(leaders) < 400
+    for scale in (1, 1e-4, 1e-9):
+        scores = millionths(giants_similarity(scale * vectors[:200], scale * vectors))
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+        assert np.isin(best, leaders["item_id"]).all()
+
+
 def test_gradients_match_finite_differences(rng):
     tower = rng.normal(size=NETWORK.initial_tower().shape)
     inputs, labels = rng.normal(size=(6, 6)), rng.integers(2, size=(6, 1))

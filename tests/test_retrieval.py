@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from shelfrank.kernels.scoring import Ranking
 from shelfrank.operators.frames import literal_rows
 from shelfrank.operators.retrieval import Vectors, top_unseen
 from shelfrank.operators.shortlists import nearly_top_unseen
@@ -27,13 +28,14 @@ def lists_by_brute_force(scores, seen, k):
 
 
 @pytest.mark.parametrize(("block_vectors", "k"), [(100_000, 10), (1500, 10), (100_000, 2100)])
-def test_exact_lists_with_ties_and_nearly_complete_histories(spark, block_vectors, k):
+def test_exact_lists_with_ties_and_nearly_complete_histories(spark, monkeypatch, block_vectors, k):
+    monkeypatch.setattr("shelfrank.operators.retrieval.BLOCK_VECTORS", block_vectors)
     rng = np.random.default_rng(6)
     users, items = rng.integers(-2, 3, (3000 // k + 4, 4)), rng.integers(-2, 3, (4500, 4))
     seen = rng.random((len(users), len(items))) < 0.01
     users[0], seen[1], seen[2, 3:] = 0, True, True
 
-    found = top_unseen(*as_frames(spark, users, items, seen), k, block_vectors=block_vectors)
+    found = top_unseen(*as_frames(spark, users, items, seen), Ranking(k))
     assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, k)
 
 
