@@ -105,7 +105,7 @@ class Shard:
         if "vector" not in self._rows.column_names:
             return None
         replicas = self._rows.select(["id", "vector"]).filter(pc.equal(self._rows["kind"], kind))
-        return from_bytes(sorted_by(replicas, "id")["vector"])
+        return from_bytes(sorted_by(replicas, "id")["vector"]) if len(replicas) else None
 
     def embeddings(self, kind: str, width: int, spread: float, biases: int = 0) -> Copies:
         """Copies for the examples' users or items. Bias columns come last and start at zero."""

@@ -22,7 +22,7 @@ from shelfrank.sources.scratch import stage
 # A shard draws its unseen items from a pool of about this many. A smaller catalogue is in every
 # pool; of a larger one, each item is in equally many pools, so all are drawn equally often.
 POOL_ITEMS = 20_000
-# Shards have to agree on the item factors often: merging half as often costs a fifth of the hits.
+# Shards must agree on the item factors often: merging half as often can cost a fifth of the hits.
 _EPOCHS_PER_STEP = 10
 
 

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """``facts.join(table, on, how)`` in a shape whose hot keys Spark can always split.
+    """``facts.join(table, on, how)`` in a shape whose hot keys Spark can split.
 
     Spark broadcasts `table` while its measured size is under the session's threshold. Beyond
     that the join shuffles, and adaptive execution spreads an oversized partition of `facts` over
     many tasks. But it declines to do so if an aggregate on the same key shares the join's
-    shuffle, before or after it, which is the usual case. A null-safe comparison gives the join
-    shuffles of its own. Null keys still match nothing. Two lookups in a row on the same key would
-    share their shuffle again, so join two large tables with each other first.
+    shuffle, before or after it, which is the usual case. Comparing an expression of the key
+    instead of the key itself gives the join shuffles of its own. Two lookups in a row on the same
+    key would share theirs again, so join two large tables with each other first.
 
-    `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    `how` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
+
+    def matches(key: str) -> Column:
+        if isinstance(table.schema[key].dataType, IntegralType):
+            return F.bitwise_not(key) == F.bitwise_not(renamed[key])
+        return F.col(key).eqNullSafe(F.col(renamed[key]))
+
     partners = table.dropna(subset=keys).withColumnsRenamed(renamed)
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return facts.join(partners, condition, how).drop(*renamed.values())
+    return facts.join(partners, list(map(matches, keys)), how).drop(*renamed.values())

@@ -53,8 +53,7 @@ def assign_shards(pairs: DataFrame, pair_count: int, shards: int) -> DataFrame:
     """Add ``shard``. A history that would fill half a shard is cut into ``pieces`` by ``spot``."""
     piece_rows = max(1, pair_count) / shards / 2
     lengths = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / piece_rows).alias("pieces"))
-    # Fewer than two histories per shard can be that long.
-    long_histories = F.broadcast(lengths.where("pieces > 1"))
+    long_histories = stage(lengths.where("pieces > 1")).rows
     pieced = lookup(pairs, long_histories, "user_id", "left").withColumns(
         {"pieces": F.least(F.coalesce("pieces", F.lit(1)), F.lit(shards)), "spot": item_spot()}
     )

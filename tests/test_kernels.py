@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.kernels.arrays import from_bytes, millionths, to_bytes, to_vectors
+from shelfrank.kernels.factors import Descent, fit_preferences
 from shelfrank.kernels.network import Network, backward, forward, pair_logits
-from shelfrank.kernels.replicas import Copies, initial_vectors, merge_changes
+from shelfrank.kernels.replicas import Copies, initial_vectors, merge_changes, pack_examples
 from shelfrank.kernels.similarity import giants_similarity, undominated
 from shelfrank.models.neural import EarlyStopping
 
@@ -46,6 +47,18 @@ def test_small_changes_add_up_and_converged_ones_are_averaged(effort, expected):
     assert merged["is_first"].to_pylist() == [True, False, False]
 
 
+def test_a_shard_with_a_pool_but_no_users_changes_nothing():
+    nulls = pa.nulls(2, pa.int64())
+    pool = {"user_id": nulls, "item_id": [7, 8], "spot": [0.2, 0.7], "pieces": nulls}
+    rows = pa.table({"shard": np.zeros(2, np.int32), **pool})
+    (examples,) = inputs = list(pack_examples(rows, list(pool)))
+    for _ in range(2):
+        shard = pa.concat_tables(inputs, promote_options="default")
+        changes = pa.concat_tables(fit_preferences(shard, range(2), Descent(3, 0.1, 0.1, 0.1, 1)))
+        assert changes["id"].to_pylist() == [7, 8] and not from_bytes(changes["change"]).any()
+        inputs = [examples, *merge_changes(changes)]
+
+
 def test_few_items_are_undominated_and_they_hold_every_top_list(rng):
     vectors = rng.integers(-1, 30, size=(20_000, 2)).astype(float)
     items = pa.table({"item_id": np.arange(20_000), "vector": to_vectors(vectors)})

@@ -121,8 +121,9 @@ def test_spearman_gives_ties_their_mean_rank(spark, many_slices):
     assert_same_rows(spearman(frame, "g", "x", "y").collect(), [*expected, (2, None)])
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "double"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_join_also_for_null_keys(spark, how):
-    facts = literal_rows(spark, [(0, 1), (1, 2), (1, 3), (None, 4), (2, 5)], "k int, a int")
-    table = literal_rows(spark, [(1, 6), (1, 7), (None, 8), (0, None)], "k int, b int")
+def test_lookup_equals_a_join_also_for_null_keys(spark, how, key_type):
+    facts = literal_rows(spark, [(0, 1), (-1, 2), (-1, 3), (None, 4), (2, 5)], "k int, a int")
+    table = literal_rows(spark, [(-1, 6), (-1, 7), (None, 8), (0, None)], f"k {key_type}, b int")
     assert rows_of(lookup(facts, table, "k", how)) == rows_of(facts.join(table, "k", how))
