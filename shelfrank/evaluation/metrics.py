@@ -1,7 +1,7 @@
 """Ranking and business metrics of recommendation lists.
 
 Lists are rows of ``(user_id, rank, item_id)``, ranked from 1, with no item twice in one list. Any
-number of systems can be judged against any number of ground truths in one plan.
+number of systems can be scored against any number of ground truths in one plan.
 """
 
 from __future__ import annotations
@@ -83,14 +83,14 @@ def score_lists(
         truth.users,
         "user_id",
     )
-    judged = entries.join(
+    matched = entries.join(
         truth.pairs.withColumn("hit", F.lit(True)), ["truth", "user_id", "item_id"], "left"
     )
     hits, hit_rank = F.count("hit"), F.when(F.col("hit"), F.col("rank"))
     ideal_gains = list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1)))
     ideal_gain = F.element_at(F.lit(ideal_gains), F.least("relevant_count", F.lit(k)).cast("int"))
     gain = F.coalesce(F.sum(1 / F.log2(hit_rank + 1)), F.lit(0.0))
-    return judged.groupBy(*by, "truth", "user_id", "relevant_count").agg(
+    return matched.groupBy(*by, "truth", "user_id", "relevant_count").agg(
         F.count("*").cast("int").alias("list_length"),
         hits.cast("int").alias("hits"),
         (hits / k).alias("precision"),

@@ -108,7 +108,7 @@ def top_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def category_funnel_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Items and funnel counts summed up the category tree, to judge rare items by their branch."""
+    """Items and funnel counts summed up the category tree, to rate rare items by their branch."""
     shop = Shop(spark, sf_dir)
     per_item = item_funnel(spark, sf_dir)
     return catalog.roll_up_funnel(shop.category_tree(), shop.properties(), per_item)

@@ -177,7 +177,7 @@ answers AS (
 # relevant(truth, user_id, item_id, value).
 METRICS = """
 audience AS (SELECT truth, user_id, count(*) AS relevant_count FROM relevant GROUP BY ALL),
-judged AS (
+matched AS (
     FROM cases
     JOIN audience USING (truth)
     LEFT JOIN (FROM lists WHERE rank <= 10) USING (system, user_id)
@@ -192,7 +192,7 @@ per_user AS (
                AS ndcg,
            (hits > 0)::DOUBLE AS hit_rate, coalesce(sum(value), 0) AS revenue,
            min(rank) FILTER (hit) AS first_hit
-    FROM judged
+    FROM matched
     GROUP BY system, truth, user_id, relevant_count
 ),
 metrics AS (
@@ -206,7 +206,7 @@ metrics AS (
     FROM cases
     LEFT JOIN per_user USING (system, truth)
     LEFT JOIN (
-        SELECT system, truth, count(DISTINCT item_id) AS listed FROM judged GROUP BY ALL
+        SELECT system, truth, count(DISTINCT item_id) AS listed FROM matched GROUP BY ALL
     ) USING (system, truth)
     GROUP BY system, truth
 )"""

@@ -51,14 +51,14 @@ GROUP BY file_name
 
 PRICE_PARSE_OUTCOMES = f"""
 WITH {PRICE_ROWS},
-judged AS (
+classified AS (
     SELECT itemid, CASE WHEN value IS NULL THEN 'missing' WHEN number IS NULL THEN 'unreadable'
                         WHEN number <= 0 THEN 'not_positive' ELSE 'ok' END AS result
     FROM price_rows
 )
 SELECT outcome, count(result) AS row_count, count(DISTINCT itemid) AS item_count
 FROM (VALUES ('missing'), ('unreadable'), ('not_positive'), ('ok')) outcomes(outcome)
-LEFT JOIN judged ON outcome = result
+LEFT JOIN classified ON outcome = result
 GROUP BY outcome
 """
 

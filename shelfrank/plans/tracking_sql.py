@@ -24,7 +24,7 @@ WITH entries AS (
     SELECT run_id, generate_subscripts(params, 1)::INT AS entry_no, unnest(params) AS entry
     FROM model_runs
 ),
-judged AS (
+classified AS (
     SELECT *, trim(entry.param_text, ' ') AS bare,
            CASE WHEN regexp_full_match(bare, '[+-]?[0-9]+') AND try_cast(bare AS BIGINT) IS NOT NULL
                      THEN 'int'
@@ -37,7 +37,7 @@ SELECT run_id, entry_no, entry.param AS param, kind,
        CASE kind WHEN 'int' THEN try_cast(bare AS BIGINT) END AS int_value,
        CASE kind WHEN 'float' THEN try_cast(bare AS DOUBLE) END AS float_value,
        CASE kind WHEN 'text' THEN entry.param_text END AS text_value
-FROM judged
+FROM classified
 """
 
 FINAL_MODEL_COMPARISON = f"""
@@ -117,7 +117,7 @@ settings(n_neighbors, alias_name) AS (VALUES (50, 'production'), (20, 'staging')
 {NEIGHBOR_LISTS}, {NEIGHBOR_METRICS},
 entries AS (
     SELECT system, count(*) OVER (PARTITION BY user_id, item_id) = 2 AS shared
-    FROM judged
+    FROM matched
     WHERE truth = 'val' AND item_id IS NOT NULL
 )
 SELECT alias_name, users, {SIX_METRICS},

@@ -72,11 +72,11 @@ def audit_prices(properties: DataFrame, strict: bool = False) -> DataFrame:
         .when(number <= 0, "not_positive")
         .otherwise("ok")
     )
-    judged = price_rows(properties).withColumn("outcome", outcome)
-    if strict and (bad := judged.where("outcome = 'unreadable'").first()):
+    classified = price_rows(properties).withColumn("outcome", outcome)
+    if strict and (bad := classified.where("outcome = 'unreadable'").first()):
         raise ContractError(f"Unreadable price {bad.value!r} of item {bad.itemid}")
 
-    counts = judged.groupBy("outcome").agg(
+    counts = classified.groupBy("outcome").agg(
         F.count("*").alias("row_count"), F.count_distinct("itemid").alias("item_count")
     )
     outcomes = literal_rows(properties.sparkSession, zip(PARSE_OUTCOMES), "outcome string")
