@@ -53,6 +53,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark drops a query's shuffle files when it ends, not at some later clean-up.
+
+    For a chain of large steps that each end in a written table, which makes their shuffles useless.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_parquet(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), /, **aggregates: Column
 ) -> dict[str, Any]:
