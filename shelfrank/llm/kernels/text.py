@@ -24,6 +24,8 @@ def byte_flags(members: Iterable[int]) -> bytes:
 
 
 NOT_WHITESPACE = byte_flags(set(range(256)) - set(WHITESPACE))
+# ASCII letters and digits, and everything beyond ASCII.
+LETTERS = byte_flags(byte for byte in range(256) if byte >= 0x80 or chr(byte).isalnum())
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -163,7 +165,7 @@ class Texts(NamedTuple):
         return Words(values, starts, np.searchsorted(starts, self.offsets))
 
 
-def count_words(batches: Iterable[pa.Table], limit: int = 400_000) -> Iterator[pa.RecordBatch]:
+def combine_counts(batches: Iterable[pa.Table], limit: int = 400_000) -> Iterator[pa.RecordBatch]:
     """Add up tables of keys and a ``count`` before a shuffle, holding about `limit` rows."""
 
     def merged(tables: list[pa.Table]) -> pa.Table:

@@ -4,10 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.llm import warc
+from shelfrank.llm.decontamination import Decontaminator
+from shelfrank.llm.frames import in_fold
+from shelfrank.llm.language_model import LogBilinear
 from shelfrank.llm.pieces import PieceCodec
+from shelfrank.llm.pii import SEED_PATTERNS, Bootstrap
+from shelfrank.llm.quality_classifier import QualityClassifier, QualityModel
+from shelfrank.llm.quality_rules import with_verdict
+from shelfrank.llm.repeats import RepeatRemover
 from shelfrank.llm.simhash import SimHash
 from shelfrank.llm.token_files import with_checksum, write_tokens
 from shelfrank.sources.scratch import new_folder
@@ -16,6 +24,10 @@ BYTE_PAIR_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
+# The number of hash folds of the ids, and the fold that is never learned from.
+HELD_OUT_LABELS = (3, 1)
+HELD_OUT_TEXTS = (10, 0)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the source folder."""
@@ -27,6 +39,89 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, trained without the third of the labels that is held out."""
+    return QualityClassifier().fit(docs, labels.where(~in_fold(*HELD_OUT_LABELS)))
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it an earlier one already has, and a digest of the rest."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return RepeatRemover().remove(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the number and a digest of the validated matches, and all spans as text."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    base = F.filter("spans", lambda span: span["base"])
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(entries, ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return (
+        Bootstrap()
+        .search(docs)
+        .with_spans(docs)
+        .select(
+            "doc_id",
+            *(number_of(kind).alias(f"n_{kind}") for kind in SEED_PATTERNS),
+            F.sha2(listed(base), 256).alias("base_sha256"),
+            listed(F.col("spans")).alias("spans"),
+        )
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, which ones, and how literally."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return Decontaminator().flag(docs, read_table(spark, folder, "benchmark")).drop("text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under models learned from nine tenths of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(*HELD_OUT_TEXTS)
+    scores = LogBilinear().fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Export all pages as web archives; per page, what its capture holds when read back."""
+    target = new_folder(spark, "archives").path
+    warc.write_archives(read_table(spark, folder, "pages"), target)
+    return warc.assemble_captures(warc.read_records(spark, target, payloads=False)).select(
+        warc.page_id_in("metadata").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "record_type",
+        warc.page_id_in("original_metadata").alias("refers_to"),
+        F.get("requests", 0)["start_line"].alias("request_line"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learned quality score, and whether its label was kept from training."""
+    docs = read_table(spark, folder, "documents")
+    scored = fit_quality_model(docs, read_table(spark, folder, "labels")).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*HELD_OUT_LABELS).alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, its distances from the nearest language, and whether it is kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return with_verdict(docs).drop("text", "lang")
+
+
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files; per document, the place and checksum read back."""
     docs = read_table(spark, folder, "documents")
