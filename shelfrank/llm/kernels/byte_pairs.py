@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfrank.llm.kernels.text import (
     WHITESPACE,
@@ -17,24 +18,29 @@ from shelfrank.llm.kernels.text import (
     binary_array,
     byte_flags,
     list_array,
+    list_parts,
     numbered,
+    offsets_of,
 )
 
 _SPACES = byte_flags(WHITESPACE)
 _REMEMBERED_WORDS = 1 << 19
-_WORDS_PER_CALL = 1 << 10
+_WORDS_PER_CALL = 128
 
 
 def _splits_at_spaces(definition: str) -> bool:
     """Whether the tokens of a text are those of its words, each with its leading white space."""
     parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or parts["normalizer"] or parts["model"].get("dropout"))
+        and not (splitter["add_prefix_space"] or parts["normalizer"] or any(map(model.get, extras)))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and all(
-            not token["rstrip"] and token["content"].split() == [token["content"]]
+            not (token["lstrip"] or token["rstrip"])
+            and token["content"].split() == [token["content"]]
             for token in parts["added_tokens"]
         )
     )
@@ -81,17 +87,32 @@ class Encoder:
         new = np.flatnonzero(slots[:-1] < 0)
         slots[new] = len(known) + np.arange(len(new))
         self._words = pa.concat_arrays([known, words.take(new)])
-        self._tokens = pa.concat_arrays([tokens, self._ask(words.take(new))])
+        self._tokens = pa.concat_arrays([tokens, self._ask_in_runs(words.take(new))])
         return slots[:-1]
 
+    def _ask_in_runs(self, words: pa.Array) -> pa.Array:
+        """Encode runs of words as one text, which costs half, and part the ids by their bytes."""
+        letters = Texts.of(words)
+        whole = letters._replace(offsets=letters.offsets[[0, -1]])
+        cut = ~np.isin(letters.offsets, _word_boundaries(whole))
+        cut[::_WORDS_PER_CALL] = cut[-1] = True
+        ids, _ = list_parts(self._ask(binary_array(letters.data, letters.offsets[cut])))
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), letters.offsets))
+
     def _ask(self, strings: pa.Array) -> pa.Array:
-        texts = strings.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        lists = [self._tokens[:0]]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            part = texts[start : start + _WORDS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], self._tokens.type))
-        return pa.concat_arrays(lists)
+        encode = self._tokenizer.encode_batch_fast
+        texts = strings.cast(pa.large_string()).to_pylist()
+        ids = [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        return pa.array(ids, self._tokens.type)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token has one character per byte. An added token is plain text."""
+        vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        sizes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        return sizes
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
