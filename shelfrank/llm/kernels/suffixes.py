@@ -48,6 +48,8 @@ def suffix_array(
 
 
 def _stable_order(keys: np.ndarray) -> np.ndarray:
+    if keys.dtype == np.int16:
+        return np.argsort(keys, kind="stable")
     packed = keys.astype(np.int64) << _INDEX_BITS | np.arange(len(keys))
     return np.sort(packed) & (1 << _INDEX_BITS) - 1
 
@@ -129,7 +131,7 @@ class _Level:
                 self._enqueue(up, self._by_key(tuples, small=False))
             for band, positions, common in self._scan(up, small=False):
                 with_next = positions << _COMMON_BITS | np.append(common[1:], _UNKNOWN)
-                if len(large := with_next[self.keys[positions] & 1 == 0]):
+                if len(large := with_next.compress(self.keys[positions] & 1 == 0)):
                     down.push(band, large[::-1], front=True)
             for _, positions, common in self._scan(down, small=True):
                 yield positions, common
@@ -163,7 +165,7 @@ class _Level:
 
         def inducing(some: np.ndarray) -> np.ndarray:
             keys = self.keys[(some >> _COMMON_BITS) - 1]
-            return some[(keys & 1 == small) & (keys >= low) & (keys < high)]
+            return some.compress((keys & 1 == small) & (keys >= low) & (keys < high))
 
         arrived, induced = inducing(tuples), tuples[:0]
         while len(sources := np.append(arrived, inducing(induced))) > len(induced):
@@ -188,7 +190,7 @@ class _Level:
             ours, theirs = (self.keys.take(side[open_pairs] + at, mode="clip") for side in (a, b))
             run = np.where(ours >> 1 == theirs >> 1, width, ahead).min(axis=0)
             shared[open_pairs] += run
-            open_pairs = open_pairs[(run == width) & (shared[open_pairs] < self.depth)]
+            open_pairs = open_pairs.compress((run == width) & (shared[open_pairs] < self.depth))
             width = min(2 * width, 16)
         return np.minimum(shared, self.depth)
 
