@@ -37,7 +37,8 @@ class Passages(NamedTuple):
     """Texts cut into `halves`, rows of terms padded with zeros. Each text ends with a blank row.
 
     A passage is two neighbouring halves, so passages overlap by half. Passage i begins at row
-    ``first[i]``, which is at term ``start[i]`` of text ``owner[i]``.
+    ``first[i]``, which is at term ``start[i]`` of text ``owner[i]``. A half lists a term once, so
+    that a word repeated over and over can't drown the others.
     """
 
     halves: np.ndarray
@@ -53,6 +54,8 @@ class Passages(NamedTuple):
         rows = offsets_of(filled + 1)
         halves = np.zeros((rows[-1], half), np.int64)
         halves.reshape(-1)[ranges(rows[:-1] * half, lengths)] = terms
+        halves.sort(axis=1)
+        halves[:, 1:] *= halves[:, 1:] != halves[:, :-1]
         counts = np.maximum(filled - 1, filled > 0)
         first, owner = ranges(rows[:-1], counts), owners_of(offsets_of(counts))
         return cls(halves, first, owner, (first - rows[owner]) * half)
