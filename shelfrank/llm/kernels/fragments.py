@@ -157,13 +157,16 @@ def mark_shared(anchors: np.ndarray) -> np.ndarray:
     return run_starts(np.maximum.accumulate(group))
 
 
-def settle_copies(fragments: np.ndarray) -> np.ndarray:
-    """Settle fragments that equal one of an earlier document. Returns a number per content."""
+def _content_numbers(fragments: np.ndarray) -> np.ndarray:
     whole = np.hstack([fragments["content"], fragments["windows"].copy()[:, None].view(np.uint8)])
-    group = numbered(binary_array(whole.tobytes(), np.arange(len(whole) + 1) * whole.shape[1]))[0]
-    fragments["settled"] |= _earliest(group, fragments["doc_id"]) < fragments["doc_id"]
+    return numbered(binary_array(whole.tobytes(), np.arange(len(whole) + 1) * whole.shape[1]))[0]
+
+
+def settle_copies(fragments: np.ndarray) -> None:
+    """Combine before the shuffle: of equal fragments, only the earliest document's must travel."""
+    earliest = _earliest(_content_numbers(fragments), fragments["doc_id"])
+    fragments["settled"] = earliest < fragments["doc_id"]
     fragments["content"][fragments["settled"]] = 0
-    return group
 
 
 def _spans(places: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> dict[str, Any]:
@@ -179,10 +182,8 @@ def repeated_spans(chunks: Iterable[np.ndarray], length: int, budget: int) -> It
         size = 0
         for chunk in chunks:
             copies, chunk = chunk.compress(chunk["settled"]), chunk.compress(~chunk["settled"])
-            group = settle_copies(chunk)[~chunk["settled"]]
-            for known in (copies, chunk.compress(chunk["settled"])):
-                yield _spans(known, 0, known["windows"] - 1, length)
-            chunk = chunk.compress(~chunk["settled"])
+            yield _spans(copies, 0, copies["windows"] - 1, length)
+            group = _content_numbers(chunk)
             _, distinct, which = np.unique(group, return_index=True, return_inverse=True)
             rows, sizes = chunk["content"][distinct], chunk["windows"][distinct] + np.int64(length - 1)
             letters.push(0, rows[np.arange(rows.shape[1]) < sizes[:, None]])

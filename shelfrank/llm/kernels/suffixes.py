@@ -4,7 +4,7 @@ After Nong, Zhang and Chan (2009) and Bingmann, Fischer and Osipov (2013). A suf
 it sorts before the one after it, and else "large"; a small one after a large one is a seed. With
 the seeds in order, one scan upwards puts all large suffixes in order, and one scan downwards all
 small ones: each suffix that leaves the priority queue enters the one before it. The seeds are
-ordered by the same method, on the shorter text that names the stretches between them.
+ordered by the same method, on the shorter text of the ranks of the stretches between them.
 
 A queued tuple packs a position with the prefix that it shares with the tuple before it. Tuples
 move in blocks, so a priority is a band of first symbols. Suffixes are compared to a fixed depth.
@@ -204,39 +204,54 @@ class _Level:
             cuts, passed = [*cuts, frequent, frequent + 1, full + 1], ends[-1]
         return np.unique(np.concatenate(cuts)).astype(self.keys.dtype)
 
-    def _is_seed(self, positions: np.ndarray) -> np.ndarray:
-        return self.keys[positions] & ~self.keys[positions - 1] & 1 == 1
-
     def _seed_positions(self) -> np.ndarray:
         """In text order, followed by the end of the text."""
         seeds, count = zeros(self.size // 2 + 2, index_type(self.size + 1), self.budget), 0
         for block in blocks(self.size, self.step):
-            found = block.start + np.flatnonzero(self._is_seed(np.arange(block.start, block.stop)))
+            small = np.append(self.keys[block.start - 1], self.keys[block]) & 1
+            found = block.start + np.flatnonzero(np.diff(small) > 0)
             seeds[count : count + len(found)] = found
             count += len(found)
         seeds[count] = self.size
         return seeds[: count + 1]
 
     def _name_stretches(self, seeds: np.ndarray) -> tuple[np.ndarray, int]:
-        """The rank of each stretch from a seed to the next, and the number of different ones.
-
-        Inducing from unsorted seeds sorts just these stretches.
-        """
-        parts = blocks(len(seeds) - 1, self.step)
-        number_at = zeros(self.size // 2 + 1, seeds.dtype, self.budget)
+        """The rank of each stretch from a seed to the next, and the number of different ones."""
+        names, taken = (zeros(len(seeds) - 1, seeds.dtype, self.budget) for _ in range(2))
+        parts, compared, count = blocks(len(names), self.step), 0, 0
+        while compared < self.depth:
+            compared = self._refine(names, seeds, compared)
         for block in parts:
-            number_at[seeds[block] // 2] = np.arange(block.start, block.stop)
-        names, count, last_length = zeros(len(seeds) - 1, seeds.dtype, self.budget), 0, 0
-        minima = _RangeMinima(1, self.size, self.depth, self.budget)
-        unsorted = (seeds[block].astype(np.int64) << _COMMON_BITS | 1 for block in parts)
-        for positions, common in self.induce(unsorted):
-            at = np.flatnonzero(self._is_seed(positions))
-            shared = minima.since_last(common, np.zeros_like(at), at)
-            numbers = number_at[positions[at] // 2]
-            lengths = np.append(last_length, seeds[numbers + 1] - seeds[numbers] + 1)
-            new = (shared < lengths[1:]) | (np.diff(lengths) != 0)
-            names[numbers] = count + np.cumsum(new)
-            count, last_length = count + int(new.sum()), lengths[-1]
+            taken[names[block]] = 1
         for block in parts:
-            names[block] = count - names[block]
+            taken[block] = count + np.cumsum(taken[block])
+            count = int(taken[block.stop - 1])
+        for block in parts:
+            names[block] = taken[names[block]] - 1
         return names, count
+
+    def _refine(self, smaller: np.ndarray, seeds: np.ndarray, compared: int) -> int:
+        """Update how many stretches are `smaller` than each, by as many more of their keys as fit
+        into one integer beside that count. Returns how many keys have been compared by then."""
+        bits = self.n_keys.bit_length()
+        room = 63 - (len(smaller).bit_length() if compared else 0)
+        end = min(self.depth, compared + room // bits)
+        words, filled = zeros(len(smaller), np.int64, self.budget), 0
+        with SpillingQueue(np.int64, self.budget) as unfinished:
+            for block in blocks(len(smaller), self.step):
+                spans = np.diff(seeds[block.start : block.stop + 1])
+                numbers = block.start + np.flatnonzero(spans >= compared)
+                word, first = (array[numbers].astype(np.int64) for array in (smaller, seeds))
+                for ahead in range(compared, end):
+                    key = self.keys.take(first + ahead, mode="clip") + 1
+                    word = word << bits | key * (first + ahead <= seeds[numbers + 1])
+                words[filled : filled + len(word)] = word
+                filled += len(word)
+                unfinished.push(0, np.column_stack([numbers, word]))
+            words = words[:filled]
+            words.sort()
+            for pairs in unfinished.drain(0, 2 * self.step):
+                numbers, word = pairs.reshape(-1, 2).take(np.argsort(pairs[1::2]), axis=0).T
+                equal_so_far = np.searchsorted(words, word & -1 << bits * (end - compared))
+                smaller[numbers] += np.searchsorted(words, word) - equal_so_far
+        return end if filled else self.depth
