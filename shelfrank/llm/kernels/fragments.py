@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfrank.llm.kernels.spill import SpillingQueue, blocks, zeros
@@ -19,6 +20,7 @@ from shelfrank.llm.kernels.text import (
     Texts,
     binary_array,
     list_array,
+    mixed,
     numbered,
     offsets_of,
     owners_of,
@@ -27,6 +29,7 @@ from shelfrank.llm.kernels.text import (
 )
 
 ANCHOR = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("number", "u4"), ("shared", "?")])
+FINDING = np.dtype([("doc_id", "i8"), ("digest", "i4"), ("value", "i8")])
 _PLACE = [("doc_id", "i8"), ("digest", "i4"), ("start", "u4"), ("windows", "u2")]
 _STORED = np.dtype([*_PLACE, ("at", "i8")])
 
@@ -127,19 +130,32 @@ def in_chunks(parts: Iterable[bytes], dtype: np.dtype) -> Iterator[np.ndarray]:
         yield np.frombuffer(held, dtype)
 
 
+def task_of(keys: np.ndarray, tasks: int) -> np.ndarray:
+    """Spread keys evenly over tasks."""
+    return (mixed(keys) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
+
+
 def parcels(chunk: np.ndarray, tasks: np.ndarray) -> dict[str, Any]:
     """One row for each receiving task, with all of its records."""
     order = np.argsort(tasks, kind="stable")
     starts = np.flatnonzero(run_starts(tasks[order]))
-    offsets = np.append(starts, len(chunk)) * chunk.itemsize
-    return {"task": tasks[order[starts]], "records": binary_array(chunk.take(order).tobytes(), offsets)}
+    pack = zstandard.ZstdCompressor(level=1).compress
+    packed = [pack(part.tobytes()) for part in np.split(chunk.take(order), starts)[1:]]
+    return {"task": tasks[order[starts]], "records": packed}
+
+
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    """The serialised records in rows that `parcels` made."""
+    return (zstandard.decompress(cell.as_buffer()) for batch in batches for cell in batch["records"])
 
 
-def per_document(keys: dict[str, np.ndarray], name: str, values: np.ndarray) -> dict[str, Any]:
-    """One row for each run of equal keys, with its values as a list."""
-    starts = np.flatnonzero(np.logical_or.reduce([run_starts(key) for key in keys.values()]))
-    lists = list_array(values.astype(np.int64), np.append(starts, len(values)))
-    return {column: key[starts] for column, key in keys.items()} | {name: lists}
+def per_document(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
+    """From parcels of `FINDING` records, one row per document with the list of its ``values``."""
+    found = np.frombuffer(b"".join(opened(batches)), FINDING)
+    found = found.take(np.lexsort((found["digest"], found["doc_id"])))
+    starts = np.flatnonzero(run_starts(found["doc_id"]) | run_starts(found["digest"]))
+    lists = list_array(found["value"].copy(), np.append(starts, len(found)))
+    yield {"doc_id": found["doc_id"][starts], "digest": found["digest"][starts], "values": lists}
 
 
 def _earliest(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -169,14 +185,15 @@ def settle_copies(fragments: np.ndarray) -> None:
     fragments["content"][fragments["settled"]] = 0
 
 
-def _spans(places: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> dict[str, Any]:
-    """The bytes from the `first` to the `last` window of each place, as start · 2³² + end."""
+def _spans(places: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> bytes:
+    """Findings of the bytes from each place's `first` to its `last` window, as start · 2³² + end."""
     start = places["start"].astype(np.int64)
     keys = {"doc_id": places["doc_id"], "digest": places["digest"]}
-    return per_document(keys, "spans", (start + first) << 32 | start + last + length)
+    spans = (start + first) << 32 | start + last + length
+    return records(FINDING, len(places), **keys, value=spans).tobytes()
 
 
-def repeated_spans(chunks: Iterable[np.ndarray], length: int, budget: int) -> Iterator[dict[str, Any]]:
+def repeated_spans(chunks: Iterable[np.ndarray], length: int, budget: int) -> Iterator[bytes]:
     """The spans of a shard's fragments whose windows a document with a smaller id also has."""
     with SpillingQueue(np.uint8, budget) as letters, SpillingQueue(_STORED, budget) as places:
         size = 0

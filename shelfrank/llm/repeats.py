@@ -16,6 +16,7 @@ Hashes only route fragments; matches are made on the bytes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.frames import annotate, map_batches, unused_name, whole_text
 from shelfrank.llm.kernels import fragments
+from shelfrank.llm.kernels.fragments import task_of
 from shelfrank.llm.kernels.suffixes import MAX_DEPTH
-from shelfrank.llm.kernels.text import Texts, bounded, list_parts, mixed, owners_of
+from shelfrank.llm.kernels.text import Texts, bounded, list_parts, owners_of
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import Staged, releasing_shuffles, stage
 
-_PARCELS = "task int, records binary"
 _RESULT = """n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>,
     kept_bytes binary"""
 
@@ -89,22 +90,20 @@ class RepeatRemover:
             for chunk in fragments.in_chunks(map(anchors_of, bounded(batches)), fragments.ANCHOR):
                 informs = fragments.mark_shared(chunk) | ~chunk["shared"]
                 route = np.where(informs, chunk["anchor"], chunk["doc_id"].view(np.uint64))
-                yield fragments.parcels(chunk, _task_of(route, tasks))
+                yield fragments.parcels(chunk, task_of(route, tasks))
 
         def compare(batches):
-            received = bytearray().join(Texts.of(batch["records"]).data for batch in batches)
-            anchors = np.frombuffer(received, fragments.ANCHOR)
+            anchors = np.frombuffer(bytearray().join(fragments.opened(batches)), fragments.ANCHOR)
             fragments.mark_shared(anchors)
             shared = anchors.compress(anchors["shared"])
-            yield fragments.per_document({"doc_id": shared["doc_id"]}, "numbers", shared["number"])
+            columns = {"doc_id": shared["doc_id"], "value": shared["number"]}
+            yield fragments.records(fragments.FINDING, len(shared), **columns).tobytes()
 
-        parcels = map_batches(texts, send, _PARCELS).repartitionById(tasks, "task")
-        shared = map_batches(parcels, compare, "doc_id long, numbers array<long>")
-        listed = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("numbers"))
+        listed = _exchange(texts, send, compare, tasks).select("doc_id", F.col("values").alias("numbers"))
         return stage(listed, fragments=F.sum(F.size("numbers")))
 
     def _repeated_spans(self, texts: DataFrame, candidates: Staged) -> DataFrame:
-        """Per ``doc_id`` and ``digest`` of the text, the packed ``spans`` to remove."""
+        """Per ``doc_id`` and ``digest`` of the text, the packed spans to remove."""
         length, budget = self.min_bytes, self.memory_budget
         shards = _tasks_for(texts, candidates.measured["fragments"], self.fragments_per_shard)
         record = fragments.fragment_type(length)
@@ -121,29 +120,35 @@ class RepeatRemover:
                 digest=batch["digest"].to_numpy()[cuts.owner],
                 start=cuts.position - texts.offsets[cuts.owner],
                 windows=cuts.windows,
-                shard=_task_of(cuts.anchor, shards),
+                shard=task_of(cuts.anchor, shards),
                 content=fragments.contents(texts, cuts, length),
             ).tobytes()
 
         def send(batches):
             for chunk in fragments.in_chunks(map(fragments_of, bounded(batches)), record):
                 fragments.settle_copies(chunk)
-                route = np.where(chunk["settled"], _task_of(chunk["doc_id"], shards), chunk["shard"])
+                route = np.where(chunk["settled"], task_of(chunk["doc_id"], shards), chunk["shard"])
                 yield fragments.parcels(chunk, route)
 
         def sort_shard(batches):
-            received = (Texts.of(batch["records"]).data for batch in batches)
-            return fragments.repeated_spans(fragments.in_chunks(received, record), length, budget)
+            chunks = fragments.in_chunks(fragments.opened(batches), record)
+            return fragments.repeated_spans(chunks, length, budget)
 
         suspects = lookup(texts, candidates.rows, "doc_id").withColumn("digest", F.hash("text"))
-        parcels = map_batches(suspects, send, _PARCELS).repartitionById(shards, "task")
-        spans = map_batches(parcels, sort_shard, "doc_id long, digest int, spans array<long>")
-        return spans.groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        return _exchange(suspects, send, sort_shard, shards)
 
 
-def _tasks_for(rows: DataFrame, volume: int | None, per_task: int) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-(volume or 0) // per_task))
+def _exchange(rows: DataFrame, send: Callable, receive: Callable, tasks: int) -> DataFrame:
+    """Shuffle the parcels that `send` makes to `receive`, and its findings on to their documents."""
+
+    def answer(batches):
+        for chunk in fragments.in_chunks(receive(batches), fragments.FINDING):
+            yield fragments.parcels(chunk, task_of(chunk["doc_id"], tasks))
 
+    for kernel in (send, answer):
+        rows = map_batches(rows, kernel, "task int, records binary").repartitionById(tasks, "task")
+    return map_batches(rows, fragments.per_document, "doc_id long, digest int, values array<long>")
 
-def _task_of(keys: np.ndarray, tasks: int) -> np.ndarray:
-    return (mixed(keys) % np.uint64(tasks)).astype(np.min_scalar_type(tasks))
+
+def _tasks_for(rows: DataFrame, volume: int | None, per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-(volume or 0) // per_task))
