@@ -104,8 +104,8 @@ class QualityRules:
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
-    max_class_distance: float = 0.19
-    max_word_distance: float = 0.25
+    max_class_distance: float = 0.17
+    max_word_distance: float = 0.3
     noise_allowance: float = 3.0
     min_histogram_chars: int = 100
     min_histogram_words: int = 30
