@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from shelfrank.kernels.arrays import columns, in_batches, sorted_by
 from shelfrank.kernels.replicas import Shard
@@ -59,22 +58,19 @@ def fit_ratings(rows: pa.Table, epochs: range, descent: Descent) -> Iterator[pa.
 def fit_preferences(rows: pa.Table, epochs: range, descent: Descent) -> Iterator[pa.Table]:
     """Raise ``ln sigmoid(seen item's score - unseen item's score)``, with new draws each epoch.
 
-    Examples without a user are the shard's pool of items to draw from. A piece of a split history
-    draws only from its own range of ``spot``, the range in which it knows every seen item.
+    Items are drawn from the replicas of the kind ``pool``. A piece of a split history draws from
+    its own range of ``spot``, in which it knows every seen item, unless the pool has none there.
     """
     shard = Shard(rows, descent.seed)
     users = shard.embeddings("user", descent.factors, descent.initial_spread, biases=1)
-    items = shard.embeddings("item", descent.factors, descent.initial_spread, biases=1)
-    in_pool = pc.is_null(shard.examples["user_id"])
-    pool = sorted_by(shard.examples.filter(in_pool), "spot")
-    pairs = shard.examples.filter(pc.invert(in_pool))
-    user, item, spot, pieces = columns(pairs, "user_id", "item_id", "spot", "pieces")
-    pool_item, pool_spot = columns(pool, "item_id", "spot")
+    items = shard.embeddings("item", descent.factors, descent.initial_spread, biases=1, guests="pool")
+    user, item, spot, pieces = columns(shard.examples, "user_id", "item_id", "spot", "pieces")
+    pool_item, pool_spot = columns(sorted_by(shard.addressed("pool"), "spot"), "id", "spot")
     user, item, pool_item = users.rows_of(user), items.rows_of(item), items.rows_of(pool_item)
     seen = np.sort((user << 32) | item)
     piece = np.floor(spot * pieces)
     first, end = np.searchsorted(pool_spot, [piece / pieces, (piece + 1) / pieces])
-    user, item, first, end = np.stack([user, item, first, end])[:, first < end]
+    first, end = np.where(first < end, [first, end], [[0], [len(pool_item)]])
 
     rate, decay = descent.learning_rate, descent.learning_rate * descent.regularization
     for epoch in epochs:

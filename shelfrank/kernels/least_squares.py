@@ -1,37 +1,132 @@
-"""Weighted least squares for targets whose rows are spread over many tasks."""
+"""One shard's part in half an iteration of implicit ALS, and the sums that span shards.
+
+Rows are replicas. Besides the vectors of a side, there are three kinds: ``gram`` rows make up the
+sum of v·vT over the side, ``equations`` are one piece's terms for an id that spans shards, and
+``hot`` is the solution of those, which every shard receives.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from shelfrank.kernels.arrays import (
+    columns,
+    from_bytes,
+    in_batches,
+    run_starts,
+    sorted_by,
+    to_bytes,
+)
+from shelfrank.kernels.replicas import Shard, initial_vectors
+
+_CELLS_PER_STEP = 1 << 20
+
+
+class Objective(NamedTuple):
+    """The settings that a shard needs."""
+
+    factors: int
+    regularization: float
+    alpha: float
+    seed: int
+
+
+def _replicas(shards, kind: str, ids, vectors: np.ndarray, is_first=False) -> pa.Table:
+    return pa.table(
+        {
+            "shard": np.asarray(shards, np.int32),
+            "kind": pa.repeat(kind, len(ids)),
+            "id": np.asarray(ids, np.int64),
+            "is_first": np.full(len(ids), is_first),
+            "vector": to_bytes(vectors),
+        }
+    )
+
+
+def _received(rows: pa.Table, kinds: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of some kinds, in an order that no shuffle changes."""
+    found = rows.select(["id", "vector"]).filter(pc.is_in(rows["kind"], pa.array(kinds)))
+    found = sorted_by(found, "id", "vector")
+    vectors = from_bytes(found["vector"]) if len(found) else np.zeros((0, width), np.float32)
+    return found["id"].to_numpy(), vectors
 
-from shelfrank.kernels.arrays import columns, run_starts, to_matrix, to_vectors
 
+def _solve_alike(partners: np.ndarray, extra: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """For ids with equally many rows, solve (diagonal + Yᵀ·extra·Y)·x = Yᵀ·(1 + extra).
 
-def sum_normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per ``id``, this task's ``[sum of weight * v vT | sum of target * v]``, flattened."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in filter(len, batches):
-        table = pa.table(batch).sort_by("id")
-        ids, weight, target = columns(table, "id", "weight", "target")
-        vectors = to_matrix(table["factors"]).astype(np.float64)
-        right = np.column_stack([vectors * weight[:, None], target])
+    With fewer rows than factors, the Woodbury identity gives a system of that smaller size.
+    """
+    count, width = partners.shape[1:]
+    extra = extra[:, :, None]
+    if count >= width:
+        matrices = np.diag(diagonal) + partners.mT @ (extra * partners)
+        return np.linalg.solve(matrices, partners.mT @ (1 + extra))[:, :, 0]
+    scaled = (partners / diagonal).mT
+    return (scaled @ np.linalg.solve(np.eye(count) + extra * (partners @ scaled), 1 + extra))[:, :, 0]
+
+
+def solve_side(
+    rows: pa.Table, side: str, other: str | None, objective: Objective, shards: int
+) -> Iterator[pa.Table]:
+    """The best vectors for a shard's ids given the `other` side's; without one, random vectors."""
+    width, entries = objective.factors, Shard(rows, objective.seed).examples
+    key, partner, score, total, wanted_by = columns(entries, "id", "partner", "score", "rows", "wanted_by")
+    starts = run_starts(key)
+    ids, counts, totals = key[starts], np.diff(starts, append=len(key)), total[starts]
+    whole, pieces = counts == totals, np.flatnonzero(counts < totals)
+
+    if other is None:
+        vectors = initial_vectors(ids, width, width**-0.5, objective.seed)
+        equations = [np.column_stack([np.eye(width), vectors[piece]]) for piece in pieces]
+    else:
+        hot = _received(rows, ["hot"], width)[1].astype(np.float64)
+        spectrum, axes = np.linalg.eigh(_received(rows, ["gram"], width)[1] + hot.T @ hot)
+        spectrum = spectrum.clip(min=1e-9)
+        known, partners = _received(rows, [other, "hot"], width)
+        partners, at, extra = partners @ axes, np.searchsorted(known, partner), objective.alpha * score
+
+        vectors, equations = np.zeros((len(ids), width), np.float32), []
+        for count in np.unique(counts[whole]):
+            alike, diagonal = np.flatnonzero(whole & (counts == count)), spectrum + objective.regularization * count
+            for batch in in_batches(alike, max(1, _CELLS_PER_STEP // (count * width))):
+                own = starts[batch, None] + np.arange(count)
+                vectors[batch] = _solve_alike(partners[at[own]], extra[own], diagonal) @ axes.T
+        for piece in pieces:
+            own = slice(starts[piece], starts[piece] + counts[piece])
+            y, weight = partners[at[own]] @ axes.T, extra[own, None]
+            # Each piece brings its share of the terms that the id has only once.
+            shared = (spectrum / totals[piece] + objective.regularization) * counts[piece]
+            equations.append(np.hstack([axes * shared @ axes.T + y.T @ (weight * y), y.T @ (1 + weight)]))
+
+    owner = np.repeat(np.arange(len(ids)), counts)
+    row, shard = np.divmod(np.unique((owner * shards + wanted_by)[whole[owner]]), shards)
+    yield _replicas(shard, side, ids[row], vectors[row], np.diff(row, prepend=-1) > 0)
+    solved, lines = vectors[whole].astype(np.float64), np.arange(width)
+    yield _replicas(lines % shards, "gram", lines, solved.T @ solved)
+    terms = np.reshape(equations, (len(pieces), width * (width + 1)))
+    yield _replicas(ids[pieces] % shards, "equations", ids[pieces], terms)
+
+
+def add_across_shards(rows: pa.Table, side: str, width: int, shards: int) -> Iterator[pa.Table]:
+    """Total the ``gram`` rows and solve the ``equations`` for all shards; pass the vectors on."""
+
+    def totals(kind: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+        ids, terms = _received(rows, [kind], size)
         starts = run_starts(ids)
-        for rows in map(slice, starts, [*starts[1:], None]):
-            sums[ids[rows.start]] = sums.get(ids[rows.start], 0) + vectors[rows].T @ right[rows]
-    for key, equations in sums.items():
-        yield pa.record_batch({"id": [key], "equations": to_vectors(equations.reshape(1, -1))})
-
-
-def solve_normal_equations(
-    batches: Iterator[pa.RecordBatch], shared: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Solve each row's ``equations`` after adding the `shared` ones and its ``ridge``."""
-    for table in map(pa.table, filter(len, batches)):
-        ids, ridge = columns(table, "id", "ridge")
-        systems = to_matrix(table["equations"]).reshape(-1, *shared.shape) + shared
-        matrices = systems[:, :, :-1] + ridge[:, None, None] * np.eye(len(shared))
-        solutions = np.linalg.solve(matrices, systems[:, :, -1:])[:, :, 0]
-        yield pa.record_batch({"id": ids, "factors": to_vectors(solutions.astype(np.float32))})
+        return ids[starts], np.add.reduceat(terms, starts, dtype=np.float64)
+
+    def for_all(kind: str, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        row, shard = np.divmod(np.arange(len(ids) * shards), shards)
+        return _replicas(shard, kind, ids[row], vectors[row])
+
+    gram = for_all("gram", *totals("gram", width))
+    ids, systems = totals("equations", width * (width + 1))
+    systems = systems.reshape(-1, width, width + 1)
+    vectors = np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]
+    yield from (gram, for_all("hot", ids, vectors), _replicas(ids % shards, side, ids, vectors, True))
+    yield rows.filter(pc.equal(rows["kind"], side)).select(gram.column_names)

@@ -6,20 +6,21 @@ like any embedding and no task ever holds every shard's whole tower.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from shelfrank.kernels.arrays import columns, in_batches
+from shelfrank.kernels.arrays import columns, in_batches, to_matrix
 from shelfrank.kernels.replicas import Copies, Shard
 
 _TOWER_ROW = 128
-_EMBEDDING_SPREAD = 0.05
-# An embedding is touched by few batches, so it takes larger steps than the tower.
-_EMBEDDING_BOOST = 200
+_EMBEDDING_SPREAD = 0.01
+_DECAY = 0.999
+# With this much effort, merging copies takes their mean.
+_AVERAGED = 50
 _FORWARD_ROWS = 512
 
 
@@ -45,12 +46,21 @@ class Network(NamedTuple):
         return [piece.reshape(shape) for piece, shape in zip(pieces, self.shapes(), strict=True)]
 
     def initial_tower(self) -> np.ndarray:
-        """The packed tower that every shard starts from."""
+        """The packed tower that every shard starts from.
+
+        From plain noise a tower learns popularity, and overfits before it learns to compare its
+        inputs. So the signs are chosen to make it a similarity from the start: even units respond
+        to user + item and raise the logit, odd ones respond to user - item and lower it.
+        """
         size = sum(rows * outputs for rows, outputs in self.shapes())
         tower = np.zeros((-(-size // _TOWER_ROW), _TOWER_ROW), dtype=np.float32)
         generator = np.random.default_rng(self.seed)
-        for layer in self.layers(tower):
-            layer[:-1] = generator.normal(0, np.sqrt(2 / len(layer)), layer[:-1].shape)
+        for depth, layer in enumerate(self.layers(tower)):
+            weights = generator.normal(0, np.sqrt(2 / len(layer)), layer[:-1].shape)
+            inward, outward = ((-1) ** np.arange(units) for units in weights.shape)
+            if depth == 0:
+                weights[self.embedding_dim :] = weights[: self.embedding_dim] * outward
+            layer[:-1] = np.abs(weights) * np.outer(inward, outward) if depth else weights
         # Starting from the right odds spares the embeddings a shift that every shard would repeat.
         self.layers(tower)[-1][-1] = -np.log(self.negatives)
         return tower
@@ -86,32 +96,62 @@ def backward(
     return slope
 
 
-def _adam(tower: Copies, rate: float) -> Callable[[np.ndarray, int], None]:
-    mean, square = np.zeros_like(tower.vectors), np.zeros_like(tower.vectors)
+class _Adam:
+    """Adam for one table of weights. Its moments are replicas too, and last across epochs."""
+
+    def __init__(self, shard: Shard, weights: Copies, rate: float, width: int) -> None:
+        kind = f"{weights.kind} moments"
+        start = shard.received(weights.ids, kind)
+        start = np.zeros((len(weights.ids), width), np.float32) if start is None else start
+        self.weights, self.moments = weights, Copies(shard.number, kind, weights.ids, start)
+        self.moments.effort += _AVERAGED
+        self._rate, self._touched_at = rate, np.zeros(len(start))
 
-    def descend(gradient: np.ndarray, step: int) -> None:
+    def descend(self, gradient: np.ndarray, step: int) -> None:
+        """A step for all weights."""
+        mean, square = np.hsplit(self.moments.vectors, 2)
         # The moments of a dead unit would decay into subnormal numbers, which are very slow.
         gradient += 1e-15
-        mean[:] += 0.1 * (gradient - mean)
-        square[:] += 0.001 * (gradient * gradient - square)
-        size = rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        tower.vectors -= size * mean / (np.sqrt(square) + 1e-8)
-        tower.effort += 1
-
-    return descend
-
-
-def train_epoch(rows: pa.Table, epoch: int, network: Network) -> Iterator[pa.Table]:
+        mean += 0.1 * (gradient - mean)
+        square += (1 - _DECAY) * (gradient * gradient - square)
+        size = self._rate * (1 - _DECAY**step) ** 0.5 / (1 - 0.9**step)
+        self.weights.vectors -= size * mean / (np.sqrt(np.abs(square)) + 1e-8)
+        self.weights.effort += 1
+
+    def descend_rows(self, rows, slopes, errors, curvature, elapsed: float, step: float) -> None:
+        """A step for the few embeddings of a batch, `elapsed` steps into the epoch.
+
+        A row has one second moment, which catches up on its decay when the row is next touched.
+        What momentum would pay out over the following steps is paid at once.
+        """
+        touched, which = np.unique(rows, return_inverse=True)
+        steepness = np.vecdot(slopes, slopes)
+        power = np.bincount(which, steepness * (errors / len(rows)) ** 2) / slopes.shape[1]
+        square = self.catch_up(elapsed, touched) + (1 - _DECAY) * power
+        self.moments.vectors[touched, 0] = square
+        size = self._rate / len(rows) / (np.sqrt(square / (1 - _DECAY**step)) + 1e-8)[which]
+        moves = slopes * (-size * errors).astype(np.float32)[:, None]
+        self.weights.move(rows, moves, size * curvature * steepness)
+
+    def catch_up(self, elapsed: float, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Decay the rows' second moments for the steps that didn't touch them."""
+        self.moments.vectors[rows, 0] *= _DECAY ** (elapsed - self._touched_at[rows])
+        self._touched_at[rows] = elapsed
+        return np.abs(self.moments.vectors[rows, 0])
+
+
+def train_epoch(rows: pa.Table, epoch: int, network: Network, shards: int) -> Iterator[pa.Table]:
     """Measure the model that the previous epoch merged, then train on the fit examples.
 
-    The measurement is one more vector, of kind ``loss``: the summed loss and the number of the
-    fit examples, then the same for the holdout. It has no effort, so merging adds it up.
+    The measurement is one more vector, of kind ``loss`` and with the shard's number as its id: the
+    summed loss and the number of the fit examples, then the same for the holdout.
     """
     shard, width = Shard(rows, network.seed), network.embedding_dim
     users = shard.embeddings("user", width, _EMBEDDING_SPREAD)
     items = shard.embeddings("item", width, _EMBEDDING_SPREAD)
-    start = network.initial_tower() if epoch == 1 else shard.received("tower")
-    tower = Copies(shard.number, "tower", np.arange(len(start)), start)
+    start = network.initial_tower()
+    ids = np.arange(len(start))
+    tower = Copies(shard.number, "tower", ids, start if epoch == 1 else shard.received(ids, "tower"))
     layers = network.layers(tower.vectors)
 
     user, item, label, held_out = columns(shard.examples, "user_id", "item_id", "label", "held_out")
@@ -124,33 +164,48 @@ def train_epoch(rows: pa.Table, epoch: int, network: Network) -> Iterator[pa.Tab
     for batch in in_batches(np.arange(len(label)), _FORWARD_ROWS):
         logits = run(batch)[-1][:, 0]
         loss[batch] = np.logaddexp(0, logits) - label[batch] * logits
-    totals = Copies(shard.number, "loss", np.arange(1), np.zeros((1, 4)))
+    totals = Copies(shard.number, "loss", np.array([shard.number]), np.zeros((1, 4)))
     totals.vectors.flat = [(loss[part].sum(), part.sum()) for part in (~held_out, held_out)]
+    yield totals.changes()
 
-    descend_tower, gradient = _adam(tower, network.learning_rate), np.zeros_like(start)
+    for_users, for_items = (_Adam(shard, side, network.learning_rate, 1) for side in (users, items))
+    for_tower, gradient = _Adam(shard, tower, network.learning_rate, 2 * _TOWER_ROW), np.zeros_like(start)
     layer_gradients = network.layers(gradient)
-    rate = min(1.0, _EMBEDDING_BOOST * network.learning_rate)
-    order = shard.generator(epoch).permutation(np.flatnonzero(~held_out))
-    for step, batch in enumerate(in_batches(order, network.batch_size), start=1):
+    batches = in_batches(shard.generator(epoch).permutation(np.flatnonzero(~held_out)), network.batch_size)
+    for number, batch in enumerate(batches, start=1):
         *values, logits = run(batch)
-        chance = 0.5 + 0.5 * np.tanh(0.5 * logits)
-        errors, effort = chance - label[batch, None], rate * (chance * (1 - chance))[:, 0]
-        slopes = backward(layers, values, errors, into=layer_gradients)
-        descend_tower(gradient, step)
-        # Scaled so that a step moves a typical logit by the rate times its error.
-        slopes *= -rate * errors / (np.vdot(slopes, slopes) / len(batch) + 1e-12)
-        users.move(user[batch], slopes[:, :width], effort)
-        items.move(item[batch], slopes[:, width:], effort)
-    yield from (copies.changes() for copies in (totals, users, items, tower))
-
-
-def mean_losses(totals: bytes) -> tuple[float, float]:
-    """The fit and holdout loss in a merged ``loss`` vector. An empty part gets the other's."""
-    parts = np.frombuffer(totals, "<f4").reshape(2, 2).tolist()
-    means = [loss / count for loss, count in parts if count]
+        chance, step = 0.5 + 0.5 * np.tanh(0.5 * logits[:, 0]), (epoch - 1) * len(batches) + number
+        errors = chance - label[batch]
+        slopes = backward(layers, values, errors[:, None], into=layer_gradients)
+        for_tower.descend(gradient, step)
+        # Embeddings age by the steps of all shards, as they would if there were only one.
+        state = errors, chance * (1 - chance), shards * number, shards * step
+        for_users.descend_rows(user[batch], slopes[:, :width], *state)
+        for_items.descend_rows(item[batch], slopes[:, width:], *state)
+    for optimiser in (for_users, for_items):
+        optimiser.catch_up(shards * len(batches))
+    for optimiser in (for_users, for_items, for_tower):
+        yield from (optimiser.weights.changes(), optimiser.moments.changes())
+
+
+def mean_losses(by_shard: Sequence[bytes]) -> tuple[float, float]:
+    """The fit and holdout loss from all shards' ``loss`` vectors. An empty part gets the other's."""
+    terms = np.frombuffer(b"".join(sorted(by_shard)), "<f4").reshape(-1, 2, 2)
+    means = [loss / count for loss, count in terms.sum(axis=0, dtype=np.float64).tolist() if count]
     return means[0], means[-1]
 
 
+def row_logits(
+    batches: Iterator[pa.RecordBatch], network: Network, tower: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``user_factors`` and ``item_factors`` by their logit, as ``score``."""
+    sides = ["user_factors", "item_factors"]
+    for batch in filter(len, batches):
+        pairs = np.hstack([to_matrix(batch[side]) for side in sides], dtype=np.float64)
+        logits = forward(network.layers(tower), pairs)[-1]
+        yield batch.drop_columns(sides).append_column("score", pa.array(logits[:, 0]))
+
+
 def pair_logits(
     users: np.ndarray, items: np.ndarray, network: Network, tower: np.ndarray
 ) -> np.ndarray:

@@ -9,7 +9,7 @@ machine. For a hot item it is the mean, which can't overshoot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +88,11 @@ def pack_examples(rows: pa.Table, names: list[str]) -> Iterator[pa.Table]:
     yield pa.table({"shard": rows["shard"][:1], "examples": [sink.getvalue().to_pybytes()]})
 
 
+def if_examples(rows: pa.Table, kernel: Callable[[pa.Table], Iterable[pa.Table]]) -> Iterable[pa.Table]:
+    """Run `kernel`, unless replicas were addressed to a shard that no example fell into."""
+    return kernel(rows) if rows["examples"].null_count < len(rows) else ()
+
+
 class Shard:
     """The rows that one task receives: its packed examples, and replicas after the first step."""
 
@@ -100,17 +105,28 @@ class Shard:
         """The same random numbers whenever this shard runs this epoch."""
         return np.random.default_rng([self._seed, self.number, epoch])
 
-    def received(self, kind: str) -> np.ndarray | None:
-        """The merged vectors from the step before; none in the first step."""
+    def addressed(self, *kinds: str) -> pa.Table:
+        """The replicas of some kinds, by id."""
+        return sorted_by(self._rows.filter(pc.is_in(self._rows["kind"], pa.array(kinds))), "id")
+
+    def received(self, ids: np.ndarray, *kinds: str) -> np.ndarray | None:
+        """The merged vectors of these ids from the step before; none in the first step."""
         if "vector" not in self._rows.column_names:
             return None
-        replicas = self._rows.select(["id", "vector"]).filter(pc.equal(self._rows["kind"], kind))
-        return from_bytes(sorted_by(replicas, "id")["vector"]) if len(replicas) else None
-
-    def embeddings(self, kind: str, width: int, spread: float, biases: int = 0) -> Copies:
-        """Copies for the examples' users or items. Bias columns come last and start at zero."""
-        ids = np.sort(pc.unique(self.examples[f"{kind}_id"]).drop_null().to_numpy())
-        start = self.received(kind)
+        replicas = self.addressed(*kinds)
+        return from_bytes(replicas["vector"])[np.searchsorted(replicas["id"].to_numpy(), ids)]
+
+    def embeddings(
+        self, kind: str, width: int, spread: float, biases: int = 0, guests: str | None = None
+    ) -> Copies:
+        """Copies for the examples' users or items, and for the replicas of the kind `guests`.
+
+        Bias columns come last and start at zero.
+        """
+        ids = np.sort(pc.unique(self.examples[f"{kind}_id"]).to_numpy())
+        if guests:
+            ids = np.union1d(ids, self.addressed(guests)["id"].to_numpy())
+        start = self.received(ids, kind, guests or kind)
         if start is None:
             noise = initial_vectors(ids, width, spread, 2 * self._seed + (kind == "item"))
             start = np.pad(noise, ((0, 0), (0, biases)))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import columns, millionths, sorted_by, to_matrix
+from shelfrank.kernels.arrays import columns, in_batches, millionths, sorted_by, to_matrix
 
 _USERS_PER_STEP = 256
 _ITEMS_PER_STEP = 2048
@@ -31,6 +31,25 @@ class Ranking(NamedTuple):
     rounded: bool = False
 
 
+class _Step(NamedTuple):
+    """Some items in ascending order, and the length of the longest."""
+
+    columns: np.ndarray
+    vectors: np.ndarray
+    longest: float
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """A little more than each vector's length, so that rounding can't break a bound."""
+    return np.linalg.norm(vectors.astype(np.float64), axis=1) * (1 + 1e-9)
+
+
+def _longest_first(items: np.ndarray) -> list[_Step]:
+    lengths = _lengths(items)
+    steps = map(np.sort, in_batches(np.argsort(-lengths, kind="stable"), _ITEMS_PER_STEP))
+    return [_Step(step, items[step], lengths[step].max()) for step in steps]
+
+
 def tile_top_items(tile: pa.Table, ranking: Ranking) -> Iterator[pa.Table]:
     """Ranked lists from a tile's user rows, item rows and seen pairs (which have no vector)."""
     users = sorted_by(tile.filter(pc.is_null(tile["item_id"])), "user_id")
@@ -38,7 +57,7 @@ def tile_top_items(tile: pa.Table, ranking: Ranking) -> Iterator[pa.Table]:
     if not len(users) or not len(items):
         return
     user_ids, item_ids = users["user_id"].to_numpy(), items["item_id"].to_numpy()
-    user_vectors, item_vectors = to_matrix(users["vector"]), to_matrix(items["vector"])
+    user_vectors, steps = to_matrix(users["vector"]), _longest_first(to_matrix(items["vector"]))
     pairs = sorted_by(tile.filter(pc.is_null(tile["vector"])), "user_id")
     seen_user, seen_item = columns(pairs, "user_id", "item_id")
     here = np.isin(seen_user, user_ids) & np.isin(seen_item, item_ids)
@@ -49,37 +68,44 @@ def tile_top_items(tile: pa.Table, ranking: Ranking) -> Iterator[pa.Table]:
         end = start + _USERS_PER_STEP
         theirs = slice(*np.searchsorted(seen_row, [start, end]))
         seen = seen_row[theirs] - start, seen_column[theirs]
-        row, rank, column, score = _best_cells(user_vectors[start:end], item_vectors, seen, ranking)
+        row, rank, column, score = _best_cells(user_vectors[start:end], steps, seen, ranking)
         lists = user_ids[start + row], rank.astype(np.int32), item_ids[column], score
         yield pa.table(list(lists), ["user_id", "rank", "item_id", "score"])
 
 
 def _best_cells(
-    users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, ...], ranking: Ranking
+    users: np.ndarray, steps: list[_Step], seen: tuple[np.ndarray, ...], ranking: Ranking
 ) -> tuple[np.ndarray, ...]:
     """Row, rank, column and score of each row's best unseen cells; ties go to the lower column.
 
-    Items are scored a few thousand at a time, and only those that beat a user's k-th best so far
-    are looked at again.
+    Items are scored a few thousand at a time, and only those that reach a user's k-th best so far
+    are looked at again. For dot products the longest items come first, and a user is done as soon
+    as their length times that of the next item can't reach it.
     """
     k, scorer, sort_key = ranking.k, ranking.scorer, millionths if ranking.rounded else np.asarray
     row, column, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    for start in range(0, len(items), _ITEMS_PER_STEP):
-        scores = scorer(users, items[start : start + _ITEMS_PER_STEP])
-        in_step = (seen[1] >= start) & (seen[1] < start + _ITEMS_PER_STEP)
-        scores[seen[0][in_step], seen[1][in_step] - start] = -np.inf
+    active, lengths = np.arange(len(users)), _lengths(users)
+    for number, step in enumerate(steps):
+        if number and scorer is dot_product:
+            active = np.flatnonzero(sort_key(lengths * step.longest) >= floor)
+            if not len(active):
+                break
+        scores = scorer(users[active], step.vectors)
+        here = np.isin(seen[0], active) & np.isin(seen[1], step.columns)
+        cells = np.searchsorted(active, seen[0][here]), np.searchsorted(step.columns, seen[1][here])
+        scores[cells] = -np.inf
         keys = sort_key(scores)
-        if start == 0:
+        if number == 0:
             floor = _floor_of_best(keys, k)
-        new = _cells_reaching(keys, floor, k)
-        row, column = np.r_[row, new[0]], np.r_[column, start + new[1]]
+        new = _cells_reaching(keys, floor[active], k)
+        row, column = np.r_[row, active[new[0]]], np.r_[column, step.columns[new[1]]]
         score = np.r_[score, scores[new]]
 
-        order = np.lexsort((-sort_key(score), row))
+        order = np.lexsort((column, -sort_key(score), row))
         rank = np.arange(len(row)) - np.searchsorted(row[order], row[order]) + 1
         kept, rank = order[rank <= k], rank[rank <= k]
         row, column, score = row[kept], column[kept], score[kept]
-        floor[row[rank == k]] = np.nextafter(sort_key(score[rank == k]).astype(floor.dtype), np.inf)
+        floor[row[rank == k]] = sort_key(score[rank == k])
     return row, rank, column, score
 
 

@@ -1,4 +1,10 @@
-"""Matrix factorisation of implicit feedback (Hu, Koren and Volinsky, 2008), with Spark ML."""
+"""Matrix factorisation of implicit feedback (Hu, Koren and Volinsky, 2008).
+
+The train rows are stored twice, in shards by user and in shards by item. In each half of an
+iteration, one side's shards solve for their vectors and send each to the opposite shards that
+need it. An id with more rows than a shard is cut into pieces, whose normal equations are added
+and solved in that same half, so the model is the same however the rows are sharded.
+"""
 
 from __future__ import annotations
 
@@ -8,68 +14,62 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
 
-import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
-from shelfrank.kernels.least_squares import solve_normal_equations, sum_normal_equations
+from shelfrank.kernels.least_squares import Objective, add_across_shards, solve_side
+from shelfrank.kernels.replicas import REPLICA_SCHEMA
 from shelfrank.models.base import CONCURRENT_FITS, Learned, Model, Recommender
 from shelfrank.models.embeddings import SIDES, rank_by_vectors
-from shelfrank.operators.blocks import block_of
-from shelfrank.operators.frames import literal_rows
+from shelfrank.operators.blocks import block_of, map_blocks
+from shelfrank.operators.cell_index import CellIndex
 from shelfrank.operators.joins import lookup
-from shelfrank.operators.ordering import with_running_total
-from shelfrank.operators.ranking import ordered_list
+from shelfrank.operators.local_sgd import ShardedExamples, model_vectors
 from shelfrank.operators.retrieval import Vectors
-from shelfrank.operators.shortlists import nearly_top_unseen
 from shelfrank.preparation.interactions import PAIR, log_scaled
 from shelfrank.settings import LIST_LENGTH, SEED
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.scratch import restage, stage
 
-# The solver's blocks hold about this many rows, and so does each piece of a hot user or item.
-BLOCK_ROWS = 1_000_000
-_MIN_BLOCKS = 8
+# A shard holds about this many rows at most, and so does each piece of a hot user or item.
+BLOCK_ROWS = 500_000
+# Fewer rows than this aren't worth a task of their own.
+_MIN_SHARD_ROWS = 25_000
+_ITERATIONS_PER_CHECKPOINT = 3
 
 
 class _Matrix:
-    """The train rows as the solver needs them: between numbered nodes, none of them hot.
-
-    Spark's solver gathers all rows of one user or item in one task. An id with more rows than a
-    block therefore enters the fit as several nodes, which share its rows between them.
-    """
+    """The train rows in shards of both sides."""
 
     def __init__(self, train: DataFrame) -> None:
-        self.ratings = log_scaled(train).select(*PAIR, "score")
-        users, items = map_concurrently(train.sparkSession, self._number_nodes, SIDES)
-        self.nodes = {"user": users, "item": items}
-
-        entries = self.ratings
-        for side, other in (SIDES, reversed(SIDES)):
-            entries = lookup(entries, self.nodes[side], f"{side}_id").select(
-                *entries.columns,
-                (F.col("node") - block_of(f"{other}_id", F.col("pieces"))).alias(side),
-                (F.col("pieces") > 1).alias(f"hot_{side}"),
-            )
-        self.entries = stage(
-            entries.drop(*PAIR), **{side: F.bool_or(f"hot_{side}") for side in SIDES}
-        )
-
-    def _number_nodes(self, side: str) -> DataFrame:
-        """Per id, its ``rows``, its number of ``pieces`` and the ``node`` of the last piece."""
-        counts = self.ratings.groupBy(f"{side}_id").agg(
-            F.count("*").alias("rows"), F.ceil(F.count("*") / BLOCK_ROWS).alias("pieces")
-        )
-        return with_running_total(counts, [f"{side}_id"], "pieces", "node")
-
-    def has_hot(self, side: str) -> bool:
-        return bool(self.entries.measured[side])
-
-    def whole_vectors(self, side: str, node_factors: DataFrame) -> DataFrame:
-        """The fitted vectors of the ids that are a single node."""
-        fitted = self.nodes[side].join(node_factors.toDF("node", "factors"), "node")
-        return fitted.where("pieces = 1").select(f"{side}_id", "factors")
+        spark, ratings = train.sparkSession, log_scaled(train).select(*PAIR, "score")
+        rows, cores = ratings.count(), spark.sparkContext.defaultParallelism
+        self.shards = max(1, min(cores, rows // _MIN_SHARD_ROWS), math.ceil(rows / BLOCK_ROWS))
+        self.seen, self._other = ratings.select(*PAIR), dict([SIDES, SIDES[::-1]])
+
+        for side, other in self._other.items():
+            counts = train.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_rows"))
+            piece = block_of(f"{other}_id", F.ceil(F.col(f"{side}_rows") / BLOCK_ROWS))
+            shard = (block_of(f"{side}_id", self.shards) + piece) % self.shards
+            ratings = lookup(ratings, counts, f"{side}_id").withColumn(f"{side}_shard", shard)
+        placed = stage(ratings)
+
+        def pack(side: str) -> tuple[str, ShardedExamples]:
+            other = self._other[side]
+            columns = f"{side}_shard", f"{side}_id", f"{other}_id", "score", f"{side}_rows", f"{other}_shard"
+            entries = placed.rows.select(*columns).toDF("shard", "id", "partner", "score", "rows", "wanted_by")
+            return side, ShardedExamples(entries, self.shards)
+
+        self._sides = dict(map_concurrently(spark, pack, SIDES))
+        placed.discard()
+
+    def solve(self, side: str, partners: DataFrame | None, objective: Objective) -> DataFrame:
+        """One side's replicas, given the other side's. Without those, its random start."""
+        other = None if partners is None else self._other[side]
+        solve = partial(solve_side, side=side, other=other, objective=objective, shards=self.shards)
+        add = partial(add_across_shards, side=side, width=objective.factors, shards=self.shards)
+        solved = self._sides[side].visit(partners, solve, REPLICA_SCHEMA)
+        return map_blocks(solved, F.col("shard"), self.shards, add, REPLICA_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class ImplicitAls(Recommender):
     """Make dot products approach 1 for train pairs, with confidence ``1 + alpha * ln(1 + score)``,
     and 0 for all other pairs, with confidence 1.
 
-    As always in Spark ML, the penalty on a vector is `regularization` times its number of rows.
+    The penalty on a vector is `regularization` times its number of rows.
     """
 
     model_type: ClassVar[str] = "als"
@@ -92,7 +92,7 @@ class ImplicitAls(Recommender):
 
     @classmethod
     def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
-        """All settings share one numbered matrix."""
+        """All settings share one sharded matrix."""
         factorize = partial(cls._factorize, matrix=_Matrix(train))
         return map_concurrently(train.sparkSession, factorize, variants, CONCURRENT_FITS)
 
@@ -100,73 +100,29 @@ class ImplicitAls(Recommender):
         return rank_by_vectors(model, users, k, F.col("factors"), F.col("factors"))
 
     def _factorize(self, matrix: _Matrix) -> Learned:
-        if matrix.entries.count == 0:
-            spark = matrix.ratings.sparkSession
-            users, items = (
-                literal_rows(spark, [], f"{side}_id bigint, factors array<float>") for side in SIDES
-            )
-        else:
-            fitted = self._solver(matrix.entries.count).fit(matrix.entries.rows)
-            users = matrix.whole_vectors("user", fitted.userFactors)
-            items = matrix.whole_vectors("item", fitted.itemFactors)
-        if matrix.has_hot("item"):
-            items = items.unionByName(self._solve_hot(matrix, "item", partners=users))
-        if matrix.has_hot("user"):
-            users = users.unionByName(self._solve_hot(matrix, "user", partners=items))
-        seen = matrix.ratings.select(*PAIR)
-        return Learned({"user_vectors": users, "item_vectors": items, "seen": seen})
-
-    def _solver(self, row_count: int) -> ALS:
-        blocks = max(_MIN_BLOCKS, math.ceil(row_count / BLOCK_ROWS))
-        return ALS(
-            implicitPrefs=True,
-            rank=self.factors,
-            regParam=self.regularization,
-            alpha=self.alpha,
-            maxIter=self.iterations,
-            seed=self.random_state,
-            ratingCol="score",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            checkpointInterval=5,
-        )
-
-    def _solve_hot(self, matrix: _Matrix, side: str, partners: DataFrame) -> DataFrame:
-        """One vector per hot id: the exact least-squares fit to all its rows, given `partners`."""
-        key, partner_key = f"{side}_id", partners.columns[0]
-        hot = matrix.nodes[side].where("pieces > 1").select(key, "rows")
-        extra_confidence = self.alpha * F.col("score")
-        own = lookup(lookup(matrix.ratings, hot, key), partners, partner_key).select(
-            F.col(key).alias("id"),
-            "factors",
-            extra_confidence.alias("weight"),
-            (1 + extra_confidence).alias("target"),
-        )
-        # Every partner pulls towards 0 with confidence 1: one small matrix that all ids share.
-        everyone = partners.selectExpr("0L AS id", "factors", "1D AS weight", "0D AS target")
-        shared = np.zeros((self.factors, self.factors + 1))
-        if total := _normal_equations(everyone).first():
-            shared.flat = total.equations
-
-        ridges = hot.select(F.col(key).alias("id"), (self.regularization * hot.rows).alias("ridge"))
-        solve = partial(solve_normal_equations, shared=shared)
-        systems = _normal_equations(own).join(ridges, "id")
-        solved = systems.mapInArrow(solve, "id bigint, factors array<float>")
-        return stage(solved.withColumnRenamed("id", key)).rows
-
-
-def recommend_approximately(model: Model, k: int = LIST_LENGTH, recall: float = 0.96) -> DataFrame:
+        objective = Objective(self.factors, self.regularization, self.alpha, self.random_state)
+        users, checkpoint = matrix.solve("user", None, objective), None
+        for iteration in range(1, self.iterations):
+            users = matrix.solve("user", matrix.solve("item", users, objective), objective)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                checkpoint = restage(checkpoint, users)
+                users = checkpoint.rows
+        items = restage(checkpoint, matrix.solve("item", users, objective)).rows
+        replicas = {"user": matrix.solve("user", items, objective), "item": items}
+        vectors = {
+            f"{side}_vectors": model_vectors(rows, side).toDF(f"{side}_id", "factors")
+            for side, rows in replicas.items()
+        }
+        return Learned({**vectors, "seen": matrix.seen})
+
+
+def recommend_approximately(model: Model, k: int = LIST_LENGTH, recall: float = 0.95) -> DataFrame:
     """Lists for all known users that hold about the share `recall` of the exact lists' items."""
 
     def vectors(side: str) -> Vectors:
         table = f"{side}_vectors"
         return Vectors(model.table(table).withColumnRenamed("factors", "vector"), model.size(table))
 
-    return nearly_top_unseen(*map(vectors, SIDES), model.table("seen"), k, recall)
-
-
-def _normal_equations(terms: DataFrame) -> DataFrame:
-    partial_sums = terms.mapInArrow(sum_normal_equations, "id bigint, equations array<double>")
-    cells = partial_sums.select("id", F.posexplode("equations").alias("cell", "term"))
-    totals = cells.groupBy("id", "cell").agg(F.sum("term").alias("total"))
-    return totals.groupBy("id").agg(ordered_list("total", by="cell").alias("equations"))
+    if not model.size("item_vectors"):
+        return model.recommend(k=k)
+    return CellIndex(vectors("item")).search(vectors("user"), model.table("seen"), k, recall).lists

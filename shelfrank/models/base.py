@@ -8,17 +8,18 @@ from dataclasses import asdict, dataclass, field, fields
 from numbers import Integral, Real
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
+from shelfrank.functions.numbers import is_finite
 from shelfrank.operators.joins import lookup
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import new_folder, scratch_scope
 from shelfrank.sources.store import Replace, Store
 
 CONCURRENT_FITS = 4
-_MAY_BE_ZERO = ("random_state", "regularization", "reg_all")
+_MAY_BE_ZERO = ("random_state", "regularization", "reg_all", "log_scores")
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,8 @@ class Recommender(ABC):
     """The settings of one kind of model."""
 
     model_type: ClassVar[str]
-    # Whether a list can be as long as the catalogue, so that its cost grows with the length asked.
-    ranks_whole_catalog: ClassVar[bool] = True
+    # Lists up to this length cost about the same, so requests for them are ranked together.
+    shortest_band: ClassVar[int] = 10
 
     def __post_init__(self) -> None:
         for setting in fields(self):
@@ -91,11 +92,21 @@ class Recommender(ABC):
         store = Store(train.sparkSession, location).publish(
             {"model_type": self.model_type, "config": asdict(self), "facts": learned.facts},
             users=Replace(users, measures={"longest_history": F.max("history_length")}),
-            **{name: Replace(rows) for name, rows in learned.tables.items()},
+            **{name: Replace(rows, measures=_divergence(rows)) for name, rows in learned.tables.items()},
         )
         return Model(self, store)
 
 
+def _divergence(rows: DataFrame) -> dict[str, Column]:
+    """For a table of vectors, an aggregate that tells whether any number in it isn't finite."""
+    if "factors" not in rows.columns:
+        return {}
+    # NaN sorts above all numbers, so the extremes tell.
+    extremes = [F.array_min("factors"), F.array_max("factors")]
+    numbers = [*extremes, F.col("bias")] if "bias" in rows.columns else extremes
+    return {"diverged": F.bool_or(~F.least(*map(is_finite, numbers)))}
+
+
 @dataclass(frozen=True)
 class Model:
     """A fitted recommender, read from its saved tables."""
@@ -109,6 +120,11 @@ class Model:
         settings = asdict(self.recommender)
         return {"model": self.recommender.model_type, **settings, **self.store.notes["facts"]}
 
+    @property
+    def diverged(self) -> bool:
+        """Whether training left a factor or bias that is NaN or infinite."""
+        return any(self.store.measured(table).get("diverged") for table in self.store.table_names)
+
     @property
     def loss_curve(self) -> DataFrame | None:
         """The losses per epoch, for a model that watched them while it was trained."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from shelfrank.kernels.factors import Descent, fit_preferences
 from shelfrank.models.base import Learned, Model, Recommender
 from shelfrank.models.embeddings import biased_tables, factors_and, rank_by_vectors
-from shelfrank.operators.blocks import block_of, every_block
+from shelfrank.operators.blocks import block_of
 from shelfrank.operators.local_sgd import ShardedExamples, assign_shards, count_shards, item_spot
 from shelfrank.preparation.interactions import PAIR
 from shelfrank.settings import SEED
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.scratch import Staged, stage
 
-# A shard draws its unseen items from a pool of about this many. A smaller catalogue is in every
-# pool; of a larger one, each item is in equally many pools, so all are drawn equally often.
+# In each step, a shard draws its unseen items from a new random pool of about this many, or of all
+# items if there are fewer. So every item of the catalogue is equally likely in every draw.
 POOL_ITEMS = 20_000
 # Shards must agree on the item factors often: merging half as often can cost a fifth of the hits.
 _EPOCHS_PER_STEP = 10
@@ -46,23 +47,34 @@ class PairwiseRanking(Recommender):
             seed=self.random_state,
         )
         learner = partial(fit_preferences, descent=descent)
-        stops = _with_pools(train).train(learner, [self.iterations], _EPOCHS_PER_STEP)
+        catalog = stage(train.groupBy("item_id").count(), pairs=F.zeroifnull(F.sum("count")))
+        shards = count_shards(catalog.measured["pairs"])
+        pairs = assign_shards(train.select(*PAIR), catalog.measured["pairs"], shards)
+        deal = partial(deal_pools, catalog=catalog, shards=shards, seed=self.random_state)
+        merges = count(step=_EPOCHS_PER_STEP)
+        stops = ShardedExamples(pairs, shards).train(learner, [self.iterations], merges, deal)
         return Learned(biased_tables(dict(stops)[self.iterations], train, self.factors))
 
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
         return rank_by_vectors(model, users, k, factors_and(1.0), factors_and(F.col("bias")))
 
 
-def _with_pools(train: DataFrame) -> ShardedExamples:
-    """The train pairs in shards, plus each shard's pool as rows without a user."""
-    catalog = stage(train.groupBy("item_id").count(), pairs=F.coalesce(F.sum("count"), F.lit(0)))
-    pair_count = catalog.measured["pairs"]
-    shards = count_shards(pair_count)
+def deal_pools(
+    replicas: DataFrame | None, step: int, catalog: Staged, shards: int, seed: int
+) -> DataFrame:
+    """Add a step's pools: each item as a replica of the kind ``pool`` for equally many shards."""
     pools_per_item = min(shards, math.ceil(POOL_ITEMS * shards / max(1, catalog.count)))
-    pools = catalog.rows.withColumn("pool_no", every_block(pools_per_item)).select(
-        "item_id",
-        item_spot().alias("spot"),
-        ((block_of("item_id", shards) + F.col("pool_no")) % shards).alias("shard"),
-    )
-    pairs = assign_shards(train.select(*PAIR), pair_count, shards)
-    return ShardedExamples(pairs.unionByName(pools, allowMissingColumns=True), shards)
+    copies = F.sequence(F.lit(0), F.lit(pools_per_item))
+    if replicas is None:
+        replicas = catalog.rows.selectExpr("item_id AS id", "0 AS shard", "'item' AS kind")
+        copies = F.array_remove(copies, 0)
+    else:
+        copies = F.when(F.col("is_first") & (F.col("kind") == "item"), copies).otherwise(F.lit([0]))
+    in_pool = F.col("copy") > 0
+    pool = (block_of(F.struct("id", F.lit(seed), F.lit(step)), shards) + F.col("copy")) % shards
+    addresses = {
+        "shard": F.when(in_pool, pool).otherwise(F.col("shard")),
+        "kind": F.when(in_pool, "pool").otherwise(F.col("kind")),
+        "spot": item_spot("id"),
+    }
+    return replicas.withColumn("copy", F.explode(copies)).withColumns(addresses).drop("copy")

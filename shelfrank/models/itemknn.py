@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -55,11 +56,6 @@ def bm25(train: DataFrame) -> SparseMatrix:
     return SparseMatrix(entries, users.rows, users.measured["profile"], items.measured["largest"])
 
 
-def approximate_neighbors(train: DataFrame, k: int, offers_per_user: int = 1000) -> DataFrame:
-    """Nearly the model's neighbour table, for data whose longest histories make it too costly."""
-    return nearly_most_similar(bm25(train), k, offers_per_user)
-
-
 def _seen(train: DataFrame) -> DataFrame:
     return log_scaled(train).select(*PAIR, F.col("score").alias("x"))
 
@@ -78,16 +74,22 @@ class ItemKnn(Recommender):
     Only neighbours of a user's own items are candidates, so lists can be short, and an unknown
     user gets none. The table ``neighbors`` has one row per item, with the arrays ``neighbor_id``
     and ``similarity`` in rank order, which is the form that every request needs.
+
+    A `recall` below 1 allows the table to hold only that share of the exact neighbours, for data
+    with so many long histories that the exact product is too costly.
     """
 
     model_type: ClassVar[str] = "itemknn"
-    ranks_whole_catalog: ClassVar[bool] = False
+    # The longest limit that Spark still applies before the shuffle of a ranking.
+    shortest_band: ClassVar[int] = 1_000
     n_neighbors: int = 20
+    recall: float = 1.0
 
     def learn(self, train: DataFrame) -> Learned:
         entry = F.struct("rank", "neighbor_id", "similarity")
+        search = most_similar if self.recall >= 1 else partial(nearly_most_similar, recall=self.recall)
         neighbors = (
-            most_similar(bm25(train), self.n_neighbors)
+            search(bm25(train), self.n_neighbors)
             .groupBy("item_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("best"))
             .select("item_id", "best.neighbor_id", "best.similarity")
@@ -96,9 +98,9 @@ class ItemKnn(Recommender):
 
     @classmethod
     def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
-        """A shorter neighbour list is the head of the longest, which is computed once."""
-        if len(variants) == 1:
-            return [variants[0].learn(train)]
+        """A shorter exact list is the head of the longest, which is computed once."""
+        if len(variants) == 1 or any(variant.recall < 1 for variant in variants):
+            return super().learn_each(variants, train)
         widest = max(variants, key=lambda variant: variant.n_neighbors).learn(train).tables
         neighbors = stage(widest["neighbors"]).rows
 

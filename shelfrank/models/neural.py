@@ -7,26 +7,29 @@ from functools import partial
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.kernels.network import Network, mean_losses, pair_logits, train_epoch
+from shelfrank.kernels.network import Network, mean_losses, pair_logits, row_logits, train_epoch
 from shelfrank.models.base import Learned, Model, Recommender
 from shelfrank.models.embeddings import SIDES, rank_by_vectors
 from shelfrank.operators.frames import literal_rows
+from shelfrank.operators.joins import lookup
 from shelfrank.operators.local_sgd import (
     ShardedExamples,
     assign_shards,
     count_shards,
     model_vectors,
 )
+from shelfrank.operators.ranking import top_per_group
 from shelfrank.preparation.interactions import PAIR
 from shelfrank.preparation.sampling import labelled_pairs, with_holdout_role
-from shelfrank.settings import SEED
+from shelfrank.settings import LIST_LENGTH, SEED
 from shelfrank.sources.scratch import Staged, stage
 
 # An epoch counts as an improvement only if it lowers the holdout loss by more than this.
 MIN_IMPROVEMENT = 1e-4
+CANDIDATES = 100
 _LOSS_CURVE = "epoch int, train_loss double, holdout_loss double, improved boolean, kept boolean"
 
 
@@ -118,11 +121,11 @@ class NeuralScorer(Recommender):
         An epoch's losses are those of its merged model. They are measured at the start of the
         following epoch, when every shard has that model at hand anyway.
         """
-        totals = F.first(F.when(F.col("kind") == "loss", F.col("vector")), ignorenulls=True)
+        totals = F.collect_list(F.when(F.col("kind") == "loss", F.col("vector")))
 
         def run_epoch(epoch: int, before: Staged | None) -> Staged:
             replicas = before.rows.where("kind != 'loss'") if before else None
-            learner = partial(train_epoch, epoch=epoch, network=self.network)
+            learner = partial(train_epoch, epoch=epoch, network=self.network, shards=examples.shards)
             return stage(examples.step(replicas, learner), totals=totals)
 
         best = current = run_epoch(1, None)
@@ -137,7 +140,32 @@ class NeuralScorer(Recommender):
         return best.rows
 
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
-        # The tower's size follows from the settings alone, so it can travel with the tasks.
-        tower = np.float32([row.vector for row in sorted(model.table("tower").collect())])
-        scorer = partial(pair_logits, network=self.network, tower=tower)
+        scorer = partial(pair_logits, network=self.network, tower=_tower(model))
         return rank_by_vectors(model, users, k, F.col("factors"), F.col("factors"), scorer)
+
+
+def _tower(model: Model) -> np.ndarray:
+    """The tower's size follows from the settings alone, so it can travel with the tasks."""
+    return np.float32([row.vector for row in sorted(model.table("tower").collect())])
+
+
+def rerank(
+    retriever: Model, scorer: Model, candidates: int = CANDIDATES, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Order each user's first `candidates` items from `retriever` by the neural `scorer`.
+
+    The cost grows with the users but not with the catalogue. Besides a list's usual columns, a row
+    has its item's ``candidate_rank`` and its user's number of ``candidates``. A user or item that
+    the scorer wasn't trained on can't be listed.
+    """
+    if not isinstance(scorer.recommender, NeuralScorer):
+        raise ValueError(f"The model at {scorer.store.location} is not a neural scorer")
+    offered = F.count("*").over(Window.partitionBy("user_id")).cast("int").alias("candidates")
+    pairs = retriever.recommend(k=candidates).select(*PAIR, F.col("rank").alias("candidate_rank"), offered)
+    for side in reversed(SIDES):
+        vectors = scorer.table(f"{side}_vectors").toDF(f"{side}_id", f"{side}_factors")
+        pairs = lookup(pairs, vectors, f"{side}_id")
+    logits = partial(row_logits, network=scorer.recommender.network, tower=_tower(scorer))
+    schema = "user_id bigint, item_id bigint, candidate_rank int, candidates int, score double"
+    best = top_per_group(pairs.mapInArrow(logits, schema), ["user_id"], [F.desc("score"), "item_id"], k)
+    return best.select("user_id", "rank", "item_id", "score", "candidate_rank", "candidates")

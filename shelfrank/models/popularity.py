@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.models.base import Learned, Model, Recommender
+from shelfrank.operators.blocks import every_block
+from shelfrank.operators.joins import lookup
 from shelfrank.operators.ordering import with_row_number
+from shelfrank.sources.scratch import stage
+
+_SECTION = 1_000
 
 
 @dataclass(frozen=True)
@@ -28,14 +33,13 @@ class Popularity(Recommender):
         return same_list_for_all(model.table("users") if users is None else users, best)
 
 
-def as_shared_list(ranked: DataFrame) -> Column:
-    """One list's rows of ``rank``, ``item_id`` and ``score``, as an array that any row can use."""
-    entry = F.struct(F.col("rank").cast("int").alias("rank"), "item_id", "score")
-    return ranked.agg(F.sort_array(F.collect_list(entry))).scalar()
-
-
 def same_list_for_all(users: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Give every user the one list in `ranked`, without a join."""
-    return users.select("user_id", as_shared_list(ranked).alias("list")).select(
-        "user_id", F.inline("list")
-    )
+    """Give every user the one list in `ranked`, whose ranks run from 1 without gaps.
+
+    Each user joins the list in sections, so that even a whole catalogue is never in one place.
+    """
+    section = F.floor((F.col("rank") - 1) / _SECTION).alias("section")
+    entry = F.struct(F.col("rank").cast("int").alias("rank"), "item_id", "score")
+    sections = stage(ranked.groupBy(section).agg(F.collect_list(entry).alias("entries")))
+    wanted = users.select("user_id", every_block(max(1, sections.count)).alias("section"))
+    return lookup(wanted, sections.rows, "section").select("user_id", F.inline("entries"))

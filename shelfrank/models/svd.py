@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
@@ -18,12 +18,21 @@ from shelfrank.models.embeddings import biased_tables, factors_and, rank_by_vect
 from shelfrank.models.popularity import same_list_for_all
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.local_sgd import ShardedExamples, assign_shards, count_shards
+from shelfrank.operators.ordering import with_row_number
 from shelfrank.operators.ranking import first_in_order
 from shelfrank.preparation.interactions import PAIR, log_scaled
 from shelfrank.settings import SEED
 
-# What this model learns is mostly in the biases, which merge well even after many epochs.
-_EPOCHS_PER_STEP = 25
+# Up to this many best items are gathered in one task. More take a sort across tasks.
+_SHORT_LIST = 1_000
+
+
+def _merges() -> Iterator[int]:
+    """Shards merge often while vectors still move fast: after 2, 4, 7, 11, 17, 26, ... epochs."""
+    epoch = 1
+    while True:
+        epoch += 1 + epoch // 2
+        yield epoch
 
 
 @dataclass(frozen=True)
@@ -31,6 +40,7 @@ class BiasedSvd(Recommender):
     """Estimate a score as global mean + user bias + item bias + the factors' dot product.
 
     A user whom the model doesn't know is served by the global mean and the item biases alone.
+    Without `log_scores`, the few huge raw scores can make the descent diverge.
     """
 
     model_type: ClassVar[str] = "svd"
@@ -38,8 +48,13 @@ class BiasedSvd(Recommender):
     n_epochs: int = 20
     lr_all: float = 0.005
     reg_all: float = 0.02
+    log_scores: bool = True
     random_state: int = SEED
 
+    def ratings(self, train: DataFrame) -> DataFrame:
+        """The train rows with the ``score`` that the estimate should approach."""
+        return log_scaled(train) if self.log_scores else train
+
     def _descent(self, deviation: float) -> Descent:
         """The settings for ratings with this standard deviation.
 
@@ -54,7 +69,15 @@ class BiasedSvd(Recommender):
     @classmethod
     def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
         """Settings that differ only in their number of epochs are stops on one descent."""
-        ratings = log_scaled(train)
+        learned = {}
+        for log_scores in {variant.log_scores for variant in variants}:
+            alike = [variant for variant in variants if variant.log_scores == log_scores]
+            learned.update(zip(alike, cls._learn_same_ratings(alike, train), strict=True))
+        return [learned[variant] for variant in variants]
+
+    @classmethod
+    def _learn_same_ratings(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
+        ratings = variants[0].ratings(train)
         moments = ratings.agg(F.count("*"), F.avg("score"), F.round(F.stddev_pop("score"), 6))
         row_count, mean, deviation = moments.first()
         shards = count_shards(row_count)
@@ -67,7 +90,7 @@ class BiasedSvd(Recommender):
         def descend(descent: Descent) -> tuple[Descent, dict[int, DataFrame]]:
             stops = [variant.n_epochs for variant in variants if descents[variant] == descent]
             learner = partial(fit_ratings, descent=descent)
-            return descent, dict(examples.train(learner, stops, _EPOCHS_PER_STEP))
+            return descent, dict(examples.train(learner, stops, _merges()))
 
         distinct = set(descents.values())
         replicas = dict(map_concurrently(train.sparkSession, descend, distinct, CONCURRENT_FITS))
@@ -90,16 +113,19 @@ class BiasedSvd(Recommender):
         by_bias = model.table("item_vectors").select(
             (-baseline).alias("negated"), "item_id", baseline.alias("score")
         )
-        best = first_in_order(by_bias, min(k, model.size("item_vectors")))
+        if k <= _SHORT_LIST:
+            best = first_in_order(by_bias, k)
+        else:
+            best = with_row_number(by_bias, ["negated", "item_id"], "rank").where(F.col("rank") <= k)
         return lists.unionByName(same_list_for_all(strangers, best))
 
 
 def train_rmse(model: Model, train: DataFrame) -> float | None:
-    """The root mean squared error of a `BiasedSvd` model on the log-scaled train rows."""
+    """The root mean squared error of a `BiasedSvd` model on its ratings of the train rows."""
     users = model.table("user_vectors").toDF("user_id", "user_bias", "p")
     items = model.table("item_vectors").toDF("item_id", "item_bias", "q")
     products = F.zip_with("p", "q", lambda p, q: p.cast("double") * q)
     baseline = F.lit(model.params["global_mean"]) + F.col("user_bias") + F.col("item_bias")
     error = F.col("score") - F.aggregate(products, baseline, lambda total, term: total + term)
-    rated = lookup(lookup(log_scaled(train), users, "user_id"), items, "item_id")
+    rated = lookup(lookup(model.recommender.ratings(train), users, "user_id"), items, "item_id")
     return rated.agg(F.sqrt(F.avg(F.pow(error, 2)))).first()[0]

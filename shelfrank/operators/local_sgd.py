@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,7 @@ from shelfrank.kernels.replicas import (
     CHANGE_SCHEMA,
     EXAMPLES_SCHEMA,
     REPLICA_SCHEMA,
+    if_examples,
     merge_changes,
     pack_examples,
     unpack_vectors,
@@ -44,9 +45,9 @@ def count_shards(examples: int) -> int:
     return max(2, for_small_input, math.ceil(examples / SHARD_EXAMPLES))
 
 
-def item_spot() -> Column:
+def item_spot(item: str = "item_id") -> Column:
     """A fixed, uniformly spread place in [0, 1) for each item."""
-    return F.shiftrightunsigned(F.xxhash64("item_id", F.lit("spot")), 32) / 2.0**32
+    return F.shiftrightunsigned(F.xxhash64(item, F.lit("spot")), 32) / 2.0**32
 
 
 def assign_shards(pairs: DataFrame, pair_count: int, shards: int) -> DataFrame:
@@ -74,28 +75,40 @@ class ShardedExamples:
         """Store `examples`, whose column ``shard`` runs from 0 to ``shards - 1``."""
         pack = partial(pack_examples, names=examples.drop("shard").columns)
         self._packed = stage(map_blocks(examples, F.col("shard"), shards, pack, EXAMPLES_SCHEMA))
-        self._shards = shards
+        self.shards = shards
 
-    def step(self, replicas: DataFrame | None, learner: Kernel) -> DataFrame:
-        """The replicas after `learner` has run on every shard and the copies are merged."""
+    def visit(self, replicas: DataFrame | None, kernel: Kernel, schema: str) -> DataFrame:
+        """Run `kernel` on every shard's examples together with the replicas addressed to it."""
         if replicas is None:
             inputs = self._packed.rows
         else:
             inputs = self._packed.rows.unionByName(replicas, allowMissingColumns=True)
-        changes = map_blocks(inputs, F.col("shard"), self._shards, learner, CHANGE_SCHEMA)
-        by_id = block_of("id", self._shards)
-        return map_blocks(changes, by_id, self._shards, merge_changes, REPLICA_SCHEMA)
+        return map_blocks(inputs, F.col("shard"), self.shards, partial(if_examples, kernel=kernel), schema)
+
+    def step(self, replicas: DataFrame | None, learner: Kernel) -> DataFrame:
+        """The replicas after `learner` has run on every shard and the copies are merged."""
+        changes = self.visit(replicas, learner, CHANGE_SCHEMA)
+        by_id = block_of("id", self.shards)
+        return map_blocks(changes, by_id, self.shards, merge_changes, REPLICA_SCHEMA)
 
     def train(
-        self, learner: Callable[..., Iterable[pa.Table]], stops: Iterable[int], epochs_per_step: int
+        self,
+        learner: Callable[..., Iterable[pa.Table]],
+        stops: Iterable[int],
+        merges: Iterable[int],
+        deal: Callable[[DataFrame | None, int], DataFrame | None] = lambda replicas, _: replicas,
     ) -> Iterator[tuple[int, DataFrame]]:
-        """Run ``learner(rows, epochs=...)`` and yield the replicas after each number of epochs."""
+        """Run ``learner(rows, epochs=...)`` and yield the replicas after each number of epochs.
+
+        The copies are also merged after the numbers of epochs in `merges`, which must ascend.
+        Before each step, `deal` may add to the replicas; it is told the step's number.
+        """
         stops = set(stops)
-        bounds = sorted({*range(0, max(stops), epochs_per_step), *stops})
+        bounds = sorted({0, *takewhile(lambda epoch: epoch < max(stops), merges), *stops})
         replicas: DataFrame | None = None
         checkpoint: Staged | None = None
         for number, (first, end) in enumerate(pairwise(bounds), start=1):
-            replicas = self.step(replicas, partial(learner, epochs=range(first, end)))
+            replicas = self.step(deal(replicas, number), partial(learner, epochs=range(first, end)))
             if end in stops or number % _STEPS_PER_CHECKPOINT == 0:
                 written = stage(replicas)
                 if checkpoint:

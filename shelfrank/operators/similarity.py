@@ -31,6 +31,8 @@ TILE_ROWS = 4_000_000
 # Of the histories that are longer than this, the longest `MAX_GIANTS` stay out of the tiles.
 GIANT_HISTORY = 4_000
 MAX_GIANTS = 8
+# How many of its items a history proposes in the first try of the approximate search.
+FIRST_OFFERS = 1_000
 
 _TILE_PRODUCTS = 1_000_000_000
 _BLOCK_COUNTS = [3 << doublings for doublings in range(1, 13)]
@@ -72,27 +74,54 @@ def most_similar(matrix: SparseMatrix, k: int) -> DataFrame:
     return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
 
 
-def nearly_most_similar(matrix: SparseMatrix, k: int, offers_per_user: int) -> DataFrame:
-    """Like `most_similar`, with arithmetic that is linear however many histories are long.
+def nearly_most_similar(matrix: SparseMatrix, k: int, recall: float) -> DataFrame:
+    """Like `most_similar`, but only the share `recall` of its pairs is certain to be returned.
 
-    In the search for candidates, a user proposes only their `offers_per_user` heaviest items as
-    neighbours. The terms that this leaves out are then added for each item's ``2k`` best
-    candidates. So every returned similarity is exact, but a pair that is linked only by the
-    light entries of long histories can be missed.
+    In the search for candidates, a long history proposes just its heaviest items as neighbours.
+    The terms that this leaves out are then added for each item's ``2k`` best candidates, so every
+    returned similarity is exact. They also bound what any other pair can reach. The histories
+    propose four times as many items until enough returned pairs are above that bound.
     """
-    ordinary, is_long = _set_giants_apart(matrix), F.col("history_length") > offers_per_user
-    long = stage(ordinary.entries.where(is_long))
-    if long.count == 0:
-        others = _similarities(ordinary, k, F.lit(True), _TILE_PRODUCTS)
-    else:
+    ordinary, selves = _set_giants_apart(matrix), _self_similarities(matrix.entries)
+    offers = FIRST_OFFERS
+    while (long := stage(ordinary.entries.where(F.col("history_length") > offers))).count:
         by_weight = [F.desc(F.abs("weight")), F.asc("item_id")]
-        heaviest = top_per_group(long.rows, ["user_id"], by_weight, offers_per_user)
+        heaviest = top_per_group(long.rows, ["user_id"], by_weight, offers)
         ranked = stage(long.rows.join(heaviest.select(*_ENTRY, "rank"), _ENTRY, "left")).rows
-        entries = ordinary.entries.where(~is_long).unionByName(ranked, allowMissingColumns=True)
-        offered = ~is_long | F.isnotnull("rank")
+        is_short = F.col("history_length") <= offers
+        entries = ordinary.entries.where(is_short).unionByName(ranked, allowMissingColumns=True)
+        offered = is_short | F.isnotnull("rank")
         sums = _similarities(replace(ordinary, entries=entries), 2 * k, offered, math.inf)
-        others = _add_left_out_terms(stage(_best_neighbors(sums, 2 * k).drop("rank")).rows, ranked)
-    return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
+        candidates = stage(_best_neighbors(sums, 2 * k)).rows
+        completed = _add_left_out_terms(candidates.drop("rank"), ranked)
+        best = stage(_best_neighbors(completed.unionByName(selves), k)).rows
+        if _proven_recall(best, candidates.where(F.col("rank") == 2 * k), ranked, k) >= recall:
+            return best
+        offers *= 4
+    others = _similarities(ordinary, k, F.lit(True), _TILE_PRODUCTS)
+    return _best_neighbors(others.unionByName(selves), k)
+
+
+def _proven_recall(best: DataFrame, last_candidates: DataFrame, long: DataFrame, k: int) -> float:
+    """A lower bound on the share of the exact pairs that `best` holds.
+
+    A pair that wasn't a candidate has at most the last candidate's sum, plus the item's weight in
+    each long history times the heaviest weight that this history left out.
+    """
+    weight = F.abs("weight")
+    left_out = long.where("rank IS NULL").groupBy("user_id").agg(F.max(weight).alias("left_out"))
+    slack = lookup(long, left_out, "user_id").groupBy("item_id").agg(
+        F.sum(weight * F.col("left_out")).alias("slack")
+    )
+    bounds = slack.join(last_candidates, "item_id", "left").select(
+        "item_id", (F.col("slack") + F.zeroifnull("similarity")).alias("bound")
+    )
+    is_proven = F.isnull("bound") | (millionths(F.col("similarity")) > millionths(F.col("bound")))
+    per_item = best.join(bounds, "item_id", "left").groupBy("item_id").agg(
+        F.count_if(is_proven).alias("proven"),
+        F.when(F.count("bound") > 0, k).otherwise(F.count("*")).alias("possible"),
+    )
+    return per_item.agg(F.sum("proven") / F.sum("possible")).first()[0]
 
 
 def _add_left_out_terms(candidates: DataFrame, long: DataFrame) -> DataFrame:

@@ -69,16 +69,22 @@ def test_neighbors_are_exact(spark, monkeypatch, crawled, k, limits):
     assert_same_rows(found.collect(), neighbors_by_brute_force(scores, k))
 
 
-@pytest.mark.parametrize("limits", [{}, {"similarity.GIANT_HISTORY": 60}])
-def test_approximate_neighbors_miss_few_pairs_and_misstate_none(spark, monkeypatch, limits):
-    lower_limits(monkeypatch, limits)
+@pytest.mark.parametrize(
+    ("crawlers", "recall", "limits"),
+    [(2, 0.95, {}), (2, 0.6, {}), (12, 0.95, {"similarity.GIANT_HISTORY": 60})],
+)
+def test_approximate_neighbors_miss_few_pairs_and_misstate_none(
+    spark, monkeypatch, crawlers, recall, limits
+):
+    lower_limits(monkeypatch, limits | {"similarity.FIRST_OFFERS": 20})
     scores = shop_scores(90)
-    found = rows_of(itemknn.approximate_neighbors(as_train(spark, scores), 10, offers_per_user=20))
+    scores[2:crawlers] = np.random.default_rng(6).random((crawlers - 2, 120)) < 0.8
+    found = rows_of(itemknn.neighbor_rows(ItemKnn(10, recall).fit(as_train(spark, scores))))
 
     similarity = {row[:2]: row[2] for row in neighbors_by_brute_force(scores, 120)}
     assert [row[2] for row in found] == pytest.approx([similarity[row[:2]] for row in found])
     exact = {row[:2] for row in neighbors_by_brute_force(scores, 10)}
-    assert len(exact & {row[:2] for row in found}) >= 0.95 * len(exact)
+    assert len(exact & {row[:2] for row in found}) >= recall * len(exact)
 
 
 @pytest.mark.parametrize("short_history", [1000, 4])

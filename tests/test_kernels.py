@@ -8,8 +8,14 @@ import pytest
 
 from shelfrank.kernels.arrays import from_bytes, millionths, to_bytes, to_vectors
 from shelfrank.kernels.factors import Descent, fit_preferences
-from shelfrank.kernels.network import Network, backward, forward, pair_logits
-from shelfrank.kernels.replicas import Copies, initial_vectors, merge_changes, pack_examples
+from shelfrank.kernels.network import Network, backward, forward, mean_losses, pair_logits
+from shelfrank.kernels.replicas import (
+    Copies,
+    if_examples,
+    initial_vectors,
+    merge_changes,
+    pack_examples,
+)
 from shelfrank.kernels.similarity import giants_similarity, undominated
 from shelfrank.models.neural import EarlyStopping
 
@@ -48,15 +54,24 @@ def test_small_changes_add_up_and_converged_ones_are_averaged(effort, expected):
 
 
 def test_a_shard_with_a_pool_but_no_users_changes_nothing():
-    nulls = pa.nulls(2, pa.int64())
-    pool = {"user_id": nulls, "item_id": [7, 8], "spot": [0.2, 0.7], "pieces": nulls}
-    rows = pa.table({"shard": np.zeros(2, np.int32), **pool})
-    (examples,) = inputs = list(pack_examples(rows, list(pool)))
-    for _ in range(2):
-        shard = pa.concat_tables(inputs, promote_options="default")
-        changes = pa.concat_tables(fit_preferences(shard, range(2), Descent(3, 0.1, 0.1, 0.1, 1)))
-        assert changes["id"].to_pylist() == [7, 8] and not from_bytes(changes["change"]).any()
-        inputs = [examples, *merge_changes(changes)]
+    pool = pa.table({"kind": ["pool"] * 2, "id": [7, 8], "examples": pa.nulls(2, pa.binary())})
+    assert not list(if_examples(pool, fit_preferences))
+
+
+def test_a_piece_without_pool_items_in_its_range_still_learns():
+    piece = {"user_id": [1], "item_id": [5], "spot": [0.9], "pieces": [2]}
+    (examples,) = pack_examples(pa.table({"shard": np.zeros(1, np.int32), **piece}), list(piece))
+    pool = pa.table({"kind": ["pool"], "id": [7], "spot": [0.2]})
+    shard = pa.concat_tables([examples, pool], promote_options="default")
+    _, items = fit_preferences(shard, range(2), Descent(3, 0.1, 0.1, 0.1, 1))
+    liked_bias, drawn_bias = from_bytes(items["change"])[:, -1]
+    assert items["id"].to_pylist() == [5, 7] and liked_bias > 0 > drawn_bias
+
+
+def test_the_losses_of_a_million_shards_are_added_without_drift():
+    totals = np.float32([100_001, 225_000, 11_003, 25_000])
+    losses = mean_losses([totals.tobytes()] * 1_000_000)
+    assert losses == pytest.approx((100_001 / 225_000, 11_003 / 25_000), abs=1e-12)
 
 
 def test_few_items_are_undominated_and_they_hold_every_top_list(rng):

@@ -56,6 +56,10 @@ def test_lists_hit_far_more_often_than_random_ones(results, splits, query):
     assert users_with_hit > 4 * random_hits
 
 
+def test_neural_lists_differ_between_users(results):
+    assert results[models.neural_recommendations].item_id.nunique() > 100
+
+
 def test_cold_start_users_share_the_list_of_highest_item_biases(results, splits):
     lists, model = results[models.svd_recommendations], results[models.train_svd_model]
     is_known = lists.user_id.isin(splits["train"].user_id)
@@ -85,6 +89,14 @@ def test_a_grid_chooses_its_one_best_row(results, query, settings, size):
     assert list(ranked.chosen) == [True] + [False] * (size - 1)
 
 
+def test_grids_fit_better_than_the_mean_and_score_all_eligible_users(results):
+    with connect(data_folder("sf0.001")) as connection:
+        small = dict(list(connection.execute(preparation_sql.KCORE_SPLITS).df().groupby("split")))
+    train, relevant = small["train"], small["val"].query("score >= 3")
+    assert (results[experiments.svd_grid_search].train_rmse < np.log1p(train.score).std(ddof=0)).all()
+    assert results[experiments.als_grid_search].users.eq(relevant.user_id.nunique()).all()
+
+
 def test_approximate_lists_agree_with_the_exact_lists_of_the_same_model(spark, splits):
     model = Inputs(spark, data_folder("sf0.01")).fit(ImplicitAls(factors=30, iterations=5))
     exact, approximate = concurrently(

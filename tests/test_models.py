@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
 from shelfrank.evaluation.diagnostics import correlate_bias_with_popularity
-from shelfrank.models import RECOMMENDERS, als, create, load_model
+from shelfrank.models import RECOMMENDERS, als, bpr, create, load_model
 from shelfrank.models.svd import train_rmse
+from shelfrank.operators import local_sgd
 from shelfrank.operators.frames import literal_rows
 from shelfrank.sources.scratch import stage
 from shelfrank.sources.store import MissingOutputError
@@ -165,7 +166,7 @@ def test_item_biases_are_correlated_with_popularity_at_every_stop(models, train)
     assert found.epochs.value_counts().to_dict() == {2: 61, 20: 61}
 
 
-def test_a_hot_id_gets_the_least_squares_vector_for_all_its_rows(train, monkeypatch):
+def test_a_hot_id_gets_the_least_squares_vector_for_all_its_rows(models, train, monkeypatch):
     monkeypatch.setattr(als, "BLOCK_ROWS", 55)
     model = create("als", SMALL_SETTINGS["als"]).fit(train)
     user_vectors, item_vectors = vectors(model, "user"), vectors(model, "item")
@@ -178,6 +179,29 @@ def test_a_hot_id_gets_the_least_squares_vector_for_all_its_rows(train, monkeypa
     assert user_vectors[CRAWLER] == pytest.approx(best, abs=1e-4)
     assert np.mean([vector @ item_vectors[0] for vector in user_vectors.values()]) > 0.8
 
+    unsplit = vectors(models["als"], "item")
+    assert np.array(items) == pytest.approx(np.array([*unsplit.values()]), abs=1e-3)
+
+
+def hit_rate(model) -> float:
+    lists = lists_of(model.recommend(k=5))
+    return np.mean([item in lists[user] for user, item in HELD_OUT.items()])
+
+
+def test_small_pools_reach_every_item_in_every_shard(models, train, monkeypatch):
+    monkeypatch.setattr(bpr, "POOL_ITEMS", 15)
+    catalog = stage(train.select("item_id").distinct())
+    pools = [set(rows_of(bpr.deal_pools(None, step, catalog, 2, 1).select("shard", "id"))) for step in range(16)]
+    assert {len(pool) for pool in pools} == {61} and len(set.union(*pools)) == 2 * 61
+    assert hit_rate(models["bpr"].recommender.fit(train)) >= 0.95 * hit_rate(models["bpr"])
+
+
+def test_accuracy_on_64_shards_is_that_on_two(models, train, monkeypatch):
+    monkeypatch.setattr(local_sgd, "SHARD_EXAMPLES", len(ROWS) / 64)
+    assert hit_rate(models["bpr"].recommender.fit(train)) >= 0.95 * hit_rate(models["bpr"])
+    error = train_rmse(models["svd"].recommender.fit(train), train)
+    assert error <= 1.05 * train_rmse(models["svd"], train)
+
 
 def test_the_neural_model_keeps_its_best_epoch_not_its_last(models, train):
     model, curve = models["mlp"], models["mlp"].loss_curve.orderBy("epoch").collect()

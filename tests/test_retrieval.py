@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from shelfrank.kernels.scoring import Ranking
+from shelfrank.operators.cell_index import CellIndex
 from shelfrank.operators.frames import literal_rows
 from shelfrank.operators.retrieval import Vectors, top_unseen
-from shelfrank.operators.shortlists import nearly_top_unseen
 from tests.support import lists_of, rows_of
 
 
@@ -39,20 +39,48 @@ def test_exact_lists_with_ties_and_nearly_complete_histories(spark, monkeypatch,
     assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, k)
 
 
-def test_approximate_lists_are_full_nearly_exact_and_truly_scored(spark):
-    rng = np.random.default_rng(7)
-    tastes = rng.normal(size=(12, 8))
-    users, items = (
-        np.float32(tastes[rng.integers(12, size=count)] + 0.3 * rng.normal(size=(count, 8)))
-        for count in (1500, 2000)
-    )
-    scores = users.astype(float) @ items.T
-    seen = rng.random(scores.shape) < 0.002
-    seen[0] = scores[0] > 0
-
-    found = nearly_top_unseen(*as_frames(spark, users, items, seen), 5)
-    lists, exact = lists_of(found), lists_by_brute_force(scores, seen, 5)
-    assert all(len(set(lists[user])) == 5 and not seen[user, lists[user]].any() for user in exact)
-    assert np.mean([item in exact[user] for user in lists for item in lists[user]]) >= 0.9
-    user, item, score = zip(*rows_of(found.select("user_id", "item_id", "score")), strict=True)
+def test_skipping_short_items_changes_no_list(spark, monkeypatch):
+    monkeypatch.setattr("shelfrank.kernels.scoring._ITEMS_PER_STEP", 64)
+    rng = np.random.default_rng(8)
+    users = rng.integers(-3, 4, (300, 4))
+    items = rng.integers(-3, 4, (3000, 4)) * rng.zipf(1.8, (3000, 1)).clip(max=1000)
+    seen = rng.random((len(users), len(items))) < 0.05
+    found = top_unseen(*as_frames(spark, users, items, seen), Ranking(5))
+    assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, 5)
+
+
+def check_approximate_lists(spark, users, items, seen, k=5) -> float:
+    """The lists are full, nearly exact and truly scored. Returns the share of pairs scored."""
+    user_rows, item_rows, pairs = as_frames(spark, users, items, seen)
+    search, scores = CellIndex(item_rows).search(user_rows, pairs, k), users.astype(float) @ items.T
+    user, rank, item, score = map(np.array, zip(*rows_of(search.lists), strict=True))
+
+    exact = lists_by_brute_force(scores, seen, k)
+    assert list(zip(user, rank, strict=True)) == [(u, n + 1) for u in exact for n in range(len(exact[u]))]
+    assert len({*zip(user, item, strict=True)}) == len(user) and not seen[user, item].any()
     assert score == pytest.approx(scores[user, item])
+    assert np.mean(score >= scores[user, [exact[u][-1] for u in user]] - 1e-9) >= 0.9
+    return search.pairs_scored / scores.size
+
+
+def test_approximate_lists_score_a_share_that_shrinks_as_the_catalog_grows(spark):
+    rng = np.random.default_rng(7)
+    tastes, shares = rng.normal(size=(12, 8)), []
+    for catalog_size in (400, 10_000):
+        users, items = (
+            np.float32(tastes[rng.integers(12, size=count)] + 0.3 * rng.normal(size=(count, 8)))
+            for count in (1500, catalog_size)
+        )
+        seen = rng.random((len(users), len(items))) < 0.002
+        seen[0] = items @ users[0] > 0
+        shares.append(check_approximate_lists(spark, users, items, seen))
+    assert shares[1] < shares[0] / 2 < 0.1
+
+
+@pytest.mark.parametrize(("user_count", "item_count"), [(400, 400), (1, 1)])
+def test_approximate_lists_with_equal_and_zero_vectors(spark, monkeypatch, user_count, item_count):
+    monkeypatch.setattr("shelfrank.operators.cell_index.BLOCK_VECTORS", 25)
+    rng = np.random.default_rng(9)
+    shared = np.float32([np.zeros(6), *rng.normal(size=(14, 6))])
+    users, items = (shared[rng.integers(15, size=count)] for count in (user_count, item_count))
+    check_approximate_lists(spark, users, items, np.zeros((user_count, item_count), bool))
