@@ -13,14 +13,16 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.jobs import deliveries, exchange, experiments, release, report, stages
 from shelfrank.jobs.evaluate import evaluate
 from shelfrank.jobs.preprocess import preprocess
-from shelfrank.jobs.serve import publish_lists, serve_requests
+from shelfrank.jobs.serve import publish_lists, publish_reranked, serve_alias, serve_requests
 from shelfrank.jobs.train import stored_splits, train
 from shelfrank.jobs.validate import validate
 from shelfrank.models import Model, load_model
+from shelfrank.models.neural import CANDIDATES
 from shelfrank.plans import named_queries
 from shelfrank.preparation.prices import audit_prices, latest_prices
 from shelfrank.preparation.splits import Splits
@@ -29,25 +31,33 @@ from shelfrank.serving import review_lists
 from shelfrank.session import build_session
 from shelfrank.settings import Parameters, read_parameters
 from shelfrank.sources.csv_files import CsvShop
+from shelfrank.sources.files import require_shared
 from shelfrank.sources.scratch import scratch_scope
-from shelfrank.sources.shop import DELIVERIES_TABLE, REQUESTS_TABLE, Shop
+from shelfrank.sources.shop import DELIVERIES_TABLE, EXPORT_SCHEMAS, REQUESTS_TABLE, Shop
 from shelfrank.sources.store import Replace, Store
 from shelfrank.streaming import tables
 from shelfrank.streaming.runner import AVAILABLE_NOW, ShopStreams, await_all
+from shelfrank.tracking import lineage
 from shelfrank.tracking.history import metric_deltas
 from shelfrank.tracking.ledger import Ledger
-from shelfrank.tracking.registry import PRODUCTION, STAGING, Registry
+from shelfrank.tracking.registry import PRODUCTION, STAGING, Registry, within_experiment
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--sources": {"required": True, "help": "folder of the source tables, as <name>.parquet"},
     "--exports": {"required": True, "help": "folder of the four exports, as <name>.csv"},
     "--params": {"help": "YAML or JSON file with the model type, its settings, the split and k"},
-    "--experiment": {"type": int, "default": 0, "help": "experiment that the runs belong to"},
-    "--alias": {"help": "use the model that this registry alias points at, not the newest one"},
+    "--experiment": {"type": int, "help": "experiment of the runs: by default 0, or all to promote"},
+    "--alias": {"default": PRODUCTION, "help": "registry alias of the model to use; by default production"},
     "--fallback": {"help": "location of a popularity model for users without a list"},
     "--force": {"action": "store_true", "help": "rebuild the event snapshot even if it is current"},
     "--strict": {"action": "store_true", "help": "fail on any invalid row, and write nothing"},
-    "--single-line": {"action": "store_true", "help": "no value holds a line break: split files"},
+    "--single-line": {
+        "nargs": "*",
+        "choices": list(EXPORT_SCHEMAS),
+        "help": "split the files of these exports, or of all: no value holds a line break",
+    },
+    "--scorer": {"required": True, "help": "location of a neural model that orders the candidates"},
+    "--candidates": {"type": int, "default": CANDIDATES, "help": "items to retrieve for each user"},
     "--only": {"choices": stages.STAGES, "action": "append", "help": "run just this stage"},
     "--stage": {"choices": (STAGING, PRODUCTION), "required": True, "help": "the alias to move"},
     "--model-type": {"help": "kind of model; by default that of the parameter file"},
@@ -57,7 +67,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         f"--{name}": {"help": f"location of the {name}; by default within the workspace"}
         for name in ("snapshot", "interactions", "model", "metrics", "ledger", "registry", "output")
     },
-    "kind": {"choices": ("baselines", "neural", "grid")},
+    "kind": {"choices": ("baselines", "neural", "grid", "scaling")},
     "table": {"choices": ("interactions", "prices", "days", "weeks", "answers")},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -91,15 +101,16 @@ class _Call:
         return self.args.model_type or self.parameters().model_type
 
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, self.location("ledger"), self.args.experiment)
+        return Ledger(self.spark, self.location("ledger"), self.args.experiment or 0)
 
     def registry(self) -> Registry:
         return Registry(self.spark, self.location("registry"))
 
     def model(self) -> Model:
-        if self.args.alias:
-            return release.aliased_model(self.registry(), self.ledger(), self.args.alias)
-        return load_model(self.spark, self.location("model"))
+        """The model at an explicit location, and otherwise a released one."""
+        if self.args.model:
+            return load_model(self.spark, self.args.model)
+        return release.aliased_model(self.registry(), self.ledger(), self.args.alias)
 
     def interactions(self) -> Store:
         return Store(self.spark, self.location("interactions"))
@@ -124,7 +135,8 @@ def _command(name: str, options: str) -> Callable[[_Command], _Command]:
 @_command("load", "--exports --sources --single-line")
 def _load(call: _Call) -> DataFrame:
     """Convert the CSV exports to the Parquet sources that all other commands read."""
-    exports = CsvShop(call.spark, call.args.exports, multiline=not call.args.single_line)
+    named = call.args.single_line
+    exports = CsvShop(call.spark, call.args.exports, () if named is None else named or EXPORT_SCHEMAS)
     return exchange.measure_sources(exchange.load_exports(exports, call.args.sources))
 
 
@@ -190,13 +202,13 @@ def _evaluate(call: _Call) -> DataFrame:
 @_command("reproduce", "--sources --params --only --experiment")
 def _reproduce(call: _Call) -> None:
     """Run preprocess, train and evaluate, skipping whatever is up to date."""
-    wanted = call.args.only or stages.STAGES
-    stages.reproduce(call.shop(), call.workspace(), call.parameters(), wanted, call.args.experiment)
+    wanted, experiment = call.args.only or stages.STAGES, call.args.experiment or 0
+    stages.reproduce(call.shop(), call.workspace(), call.parameters(), wanted, experiment)
 
 
 @_command("experiment", f"kind --sources --params --model-type {_LEDGER}")
 def _experiment(call: _Call) -> DataFrame:
-    """Compare the baselines, challenge the logged winner with the neural model, or tune a model."""
+    """Compare baselines or score scalings, challenge the logged winner, or tune over grids."""
     stages.reproduce(call.shop(), call.workspace(), call.parameters(), ["preprocess"])
     catalog_size = experiments.count_items(call.interactions().read("interactions"))
     trials = experiments.Experiment(call.splits(), call.ledger(), catalog_size, call.parameters().k)
@@ -204,24 +216,48 @@ def _experiment(call: _Call) -> DataFrame:
         return experiments.compare_baselines(trials)
     if call.args.kind == "neural":
         return experiments.challenge_with_neural(trials, release.logged_winner(trials.ledger))
+    if call.args.kind == "scaling":
+        return experiments.compare_score_scalings(trials)
+    if call.parameters().grids and not call.args.model_type:
+        return experiments.tune_grids(trials, call.parameters().grids)
     return experiments.tune(trials, call.model_type())
 
 
-@_command("deltas", _LEDGER)
+@_command("deltas", f"--params {_LEDGER}")
 def _deltas(call: _Call) -> DataFrame:
-    """Show how each metric changed from one production run to the next."""
+    """Show how each metric changed from one production run to the next, at one cut-off."""
+    ledger = call.ledger()
+    comparable = ledger.evaluations().where(F.col("k") == call.parameters().k)
+    metrics = ledger.metrics().join(comparable, ["run_id", "logged_at"], "left_semi")
+    return metric_deltas(ledger.own_runs(), metrics)
+
+
+@_command("retrain", f"--params --interactions {_LEDGER}")
+def _retrain(call: _Call) -> DataFrame:
+    """Train and evaluate a new run, and compare each run with the last one of the same cut-off."""
     ledger = call.ledger()
-    return metric_deltas(ledger.own_runs(), ledger.metrics())
+    stages.retrain(call.location("interactions"), call.workspace(), ledger, call.parameters())
+    return lineage.compare_evaluations(ledger).orderBy(F.desc("run_no"))
+
+
+@_command("lineage", f"--registry {_LEDGER}")
+def _lineage(call: _Call) -> DataFrame:
+    """Trace each model in production to its run and its metrics."""
+    ledger, moves = call.ledger(), call.registry().store.read("aliases")
+    traced = lineage.production_lineage(moves, ledger.runs(), ledger.metrics())
+    return within_experiment(traced, call.args.experiment)
 
 
 @_command("promote", f"--stage --params --model-type --promotion-id --registry {_LEDGER}")
 def _promote(call: _Call) -> DataFrame:
     """Point staging at the newest production run, or production at the staging version."""
     if call.args.stage == PRODUCTION:
-        return call.registry().promote_to_production()
+        return call.registry().promote_to_production(call.args.experiment)
     ledger = call.ledger()
     promotion_id = call.args.promotion_id or ledger.store.require("ledger").commit_id
-    return call.registry().promote_to_staging(ledger.runs(), call.model_type(), promotion_id)
+    return call.registry().promote_to_staging(
+        ledger.runs(), call.model_type(), promotion_id, call.args.experiment
+    )
 
 
 @_command("review", f"--params {_SAVED_MODEL}")
@@ -245,10 +281,20 @@ def _recommend(call: _Call) -> Store:
 
 @_command("serve", f"--sources --params --output --fallback {_SAVED_MODEL}")
 def _serve(call: _Call) -> Store:
-    """Answer the table of recommendation requests."""
+    """Answer the table of recommendation requests, by default from the model in production."""
     fallback = load_model(call.spark, call.args.fallback) if call.args.fallback else None
     requests, output = call.shop().table(REQUESTS_TABLE), call.output("served")
-    return serve_requests(requests, call.model(), output, call.parameters().k, fallback)
+    options = call.parameters().k, fallback
+    if call.args.model:
+        return serve_requests(requests, call.model(), output, *options)
+    return serve_alias(requests, call.registry(), call.ledger(), output, call.args.alias, *options)
+
+
+@_command("rerank", "--model --scorer --candidates --params --output")
+def _rerank(call: _Call) -> Store:
+    """Retrieve candidates from one saved model, and order them with a saved neural scorer."""
+    locations = call.location("model"), call.args.scorer, call.output("reranked")
+    return publish_reranked(call.spark, *locations, call.args.candidates, call.parameters().k)
 
 
 @_command("stream", f"table --sources --output --every {_SAVED_MODEL}")
@@ -296,6 +342,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one parsed command in a session, and print what it made."""
     command, _ = _COMMANDS[args.command]
+    require_shared(spark, args.workspace)
     with scratch_scope(spark):
         result = command(_Call(spark, args))
         if isinstance(result, DataFrame):

@@ -14,13 +14,20 @@ from shelfrank.sources.store import Replace, Store
 logger = logging.getLogger(__name__)
 
 
-def snapshot_events(shop: Shop, location: str, force: bool = False, strict: bool = False) -> Store:
+def snapshot_events(
+    shop: Shop,
+    location: str,
+    force: bool = False,
+    strict: bool = False,
+    sources: dict[str, str] | None = None,
+) -> Store:
     """The consolidated ``events``, and a ``quarantine`` of the invalid raw rows with reasons.
 
     A complete snapshot of the same source files is reused unless `force` is set. With `strict`,
-    any invalid row is an error and nothing is written.
+    any invalid row is an error and nothing is written. `sources` are the shop's fingerprints, if
+    the caller has them already.
     """
-    store, sources = Store(shop.spark, location), shop.fingerprints()
+    store, sources = Store(shop.spark, location), sources or shop.fingerprints()
     raw = RAW_EVENTS.enforce(shop.events()) if strict else shop.events()
     if store.was_made_from(sources) and not force:
         logger.info("Reusing the event snapshot at %s", location)
@@ -46,6 +53,7 @@ def preprocess(
     snapshot_location: str | None = None,
     force: bool = False,
     strict: bool = False,
+    sources: dict[str, str] | None = None,
 ) -> Store:
     """Validate and store the table ``interactions``, replacing an earlier one.
 
@@ -53,9 +61,9 @@ def preprocess(
     made or reused there. Without one they come straight from the sources: the rows are the same,
     and no table with a row per event is written.
     """
-    sources = shop.fingerprints()
+    sources = sources or shop.fingerprints()
     if snapshot_location:
-        snapshot = snapshot_events(shop, snapshot_location, force, strict)
+        snapshot = snapshot_events(shop, snapshot_location, force, strict, sources)
         interactions = build_interactions(snapshot.read("events"))
     else:
         raw = RAW_EVENTS.enforce(shop.events()) if strict else shop.events()

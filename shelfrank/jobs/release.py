@@ -22,13 +22,19 @@ from shelfrank.tracking.ledger import Ledger
 from shelfrank.tracking.registry import PRODUCTION, STAGING, Registry
 
 
-def aliased_model(registry: Registry, ledger: Ledger, alias: str = PRODUCTION) -> Model:
-    """The model that an alias of the ledger's experiment points at, whatever was trained since."""
+def find_release(registry: Registry, ledger: Ledger, alias: str) -> tuple[int, Model] | None:
+    """The version that an alias of the ledger's experiment points at, and that version's model."""
     target = registry.alias(alias).where(F.col("experiment_id") == ledger.experiment_id)
-    saved = ledger.saved_models().join(target, "run_id", "left_semi").first()
-    if saved is None:
+    if saved := ledger.saved_models().join(target, "run_id").first():
+        return saved.model_version, load_model(ledger.store.spark, saved.location, saved.version)
+    return None
+
+
+def aliased_model(registry: Registry, ledger: Ledger, alias: str = PRODUCTION) -> Model:
+    """The model behind an alias, whatever was trained since; an error if there is none."""
+    if (release := find_release(registry, ledger, alias)) is None:
         raise MissingOutputError(f"Experiment {ledger.experiment_id} has no model in {alias}")
-    return load_model(ledger.store.spark, saved.location, saved.version)
+    return release[1]
 
 
 def logged_winner(ledger: Ledger) -> Recommender:

@@ -50,7 +50,11 @@ def _exploration_tables(shop: Shop) -> dict[str, Callable[[], DataFrame]]:
         lambda: stage(newest_values(properties)).rows,
         lambda: prices.trimmed_prices(properties),
     )
-    item_funnel, scored = funnel.funnel_per_item(events), score_events(events, item_values)
+    item_funnel, scored = concurrently(
+        shop.spark,
+        lambda: stage(funnel.funnel_per_item(events)).rows,
+        lambda: stage(score_events(events, item_values)).rows,
+    )
     return {
         "price_statistics": lambda: prices.describe_prices(trimmed, item_values, scored),
         "log_price_histogram": lambda: prices.log_histogram(trimmed),

@@ -54,8 +54,8 @@ def reproduce(
         logger.info("Stage %s is %s", stage, "out of date" if due else "up to date")
         return due
 
-    if "preprocess" in stages and is_due("preprocess", workspace.interactions, shop.fingerprints()):
-        preprocess(shop, workspace.interactions, workspace.snapshot)
+    if "preprocess" in stages and is_due("preprocess", workspace.interactions, sources := shop.fingerprints()):
+        preprocess(shop, workspace.interactions, workspace.snapshot, sources=sources)
 
     inputs = training_inputs(Store(spark, workspace.interactions), parameters)
     if "train" in stages and is_due("train", workspace.model, inputs):
@@ -66,3 +66,13 @@ def reproduce(
         locations = workspace.model, workspace.interactions, workspace.metrics
         evaluate(spark, *locations, parameters.k, ledger)
     return actions
+
+
+def retrain(
+    interactions_location: str, workspace: Workspace, ledger: Ledger, parameters: Parameters
+) -> Store:
+    """Train and evaluate as a new run of the ledger, even if nothing has changed."""
+    spark = ledger.store.spark
+    train(spark, interactions_location, workspace.model, ledger, parameters)
+    locations = workspace.model, interactions_location, workspace.metrics
+    return evaluate(spark, *locations, parameters.k, ledger)

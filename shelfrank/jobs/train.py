@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.models import Model, create
 from shelfrank.preparation.splits import Splits, keep_core, split_by_time
 from shelfrank.settings import Parameters, SplitSettings
 from shelfrank.sources.scratch import scratch_scope
 from shelfrank.sources.store import Replace, Store
-from shelfrank.tracking.ledger import PRODUCTION_SOURCE, Ledger, Run, utc_now
+from shelfrank.tracking.ledger import (
+    LIST_LENGTH_PARAM,
+    PRODUCTION_SOURCE,
+    Dataset,
+    Ledger,
+    Run,
+    utc_now,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +60,15 @@ def training_inputs(interactions: Store, parameters: Parameters) -> dict[str, An
     }
 
 
+def describe_dataset(interactions: Store) -> Dataset:
+    """A version that depends on the rows alone, not on their order, files or time of writing."""
+    rows = interactions.read("interactions")
+    digests = (F.xxhash64(F.lit(salt), *sorted(rows.columns)).cast("decimal(20)") for salt in (1, 2))
+    totals = rows.agg(F.count("*"), *map(F.sum, digests)).first()
+    version = hashlib.sha256(" ".join(map(str, totals)).encode()).hexdigest()[:32]
+    return Dataset(interactions.location, version, row_count=totals[0])
+
+
 def train(
     spark: SparkSession,
     interactions_location: str,
@@ -69,9 +87,11 @@ def train(
         phase="final",
         source=PRODUCTION_SOURCE,
         name=f"{parameters.model_type}_final_{started:%Y%m%dT%H%M%SZ}",
-        params=model.params,
+        params={**model.params, LIST_LENGTH_PARAM: parameters.k},
         loss_curve=model.loss_curve,
         saved_at=model.store,
+        group=parameters.run_group,
+        dataset=describe_dataset(interactions),
         start_time=started,
     )
     ledger.record([run])

@@ -10,7 +10,7 @@ from shelfrank.concurrency import concurrently
 from shelfrank.jobs.preprocess import preprocess
 from shelfrank.jobs.stages import Workspace
 from shelfrank.jobs.train import stored_splits
-from shelfrank.models import Model, Popularity, Recommender, create, load_model
+from shelfrank.models import Model, Recommender, create, load_model
 from shelfrank.preparation.splits import Splits
 from shelfrank.settings import PRODUCTION
 from shelfrank.sources.scratch import new_folder
@@ -61,9 +61,7 @@ class Inputs:
         """The item-neighbour model with the production settings."""
         return self.fit(create(PRODUCTION.model_type, PRODUCTION.model_config))
 
-    def production_and_popularity(self) -> list[Model]:
-        """The production model and the popularity baseline, fitted side by side."""
+    def production_and(self, other: Recommender) -> list[Model]:
+        """The production model and another one, fitted side by side."""
         train = self.splits.train
-        return concurrently(
-            self.shop.spark, lambda: self.production_model, lambda: Popularity().fit(train)
-        )
+        return concurrently(self.shop.spark, lambda: self.production_model, lambda: other.fit(train))

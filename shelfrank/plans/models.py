@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs.serve import publish_lists, serve_requests
+from shelfrank.jobs.serve import publish_lists, publish_reranked, serve_requests
 from shelfrank.jobs.train import train
 from shelfrank.models import (
     BiasedSvd,
     ImplicitAls,
+    ItemKnn,
     Model,
     NeuralScorer,
     PairwiseRanking,
@@ -16,7 +17,7 @@ from shelfrank.models import (
 )
 from shelfrank.models.als import recommend_approximately
 from shelfrank.models.embeddings import factor_table
-from shelfrank.models.itemknn import approximate_neighbors, bm25, neighbor_rows
+from shelfrank.models.itemknn import bm25, neighbor_rows
 from shelfrank.operators.frames import literal_rows
 from shelfrank.plans.inputs import Inputs
 from shelfrank.serving import answer_with_fallback, review_lists
@@ -58,9 +59,9 @@ def train_itemknn_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_item_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nearly the same table, at a cost that grows only linearly with the longest history."""
-    train_rows = Inputs(spark, sf_dir).splits.train
-    return approximate_neighbors(train_rows, PRODUCTION.model_config["n_neighbors"])
+    """At least nine tenths of the same table, without multiplying out the long histories."""
+    recommender = ItemKnn(**PRODUCTION.model_config, recall=0.9)
+    return neighbor_rows(Inputs(spark, sf_dir).fit(recommender))
 
 
 def itemknn_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def serve_request_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def serve_with_popularity_fallback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answers to the valid requests, with popular items where the production model has none."""
     inputs = Inputs(spark, sf_dir)
-    return answer_with_fallback(_requests(inputs), *inputs.production_and_popularity())
+    return answer_with_fallback(_requests(inputs), *inputs.production_and(Popularity()))
 
 
 def staging_review_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def als_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_als_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nearly the same lists, with each user scored only against a shortlist of the catalogue."""
+    """Nearly the same lists, with each user scored only against some cells of the catalogue."""
     return recommend_approximately(Inputs(spark, sf_dir).fit(ImplicitAls()))
 
 
@@ -137,3 +138,10 @@ def neural_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The neural scorer's ten best unseen items for every known user."""
     inputs = Inputs(spark, sf_dir)
     return _published_lists(inputs, inputs.fit(NeuralScorer()))
+
+
+def rerank_neighbor_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten of each user's hundred item-neighbour candidates that the neural scorer likes best."""
+    inputs = Inputs(spark, sf_dir)
+    saved = (model.store.location for model in inputs.production_and(NeuralScorer()))
+    return publish_reranked(spark, *saved, inputs.location("lists")).read("ranked")

@@ -1,7 +1,13 @@
 """What the queries in `tracking` return, as DuckDB SQL."""
 
 from shelfrank.plans.evaluation_sql import NEIGHBOR_METRICS
-from shelfrank.plans.inputs_sql import DECIMAL_NUMBER, ITEM_NEIGHBORS, NEIGHBOR_LISTS, SIX_METRICS
+from shelfrank.plans.inputs_sql import (
+    ANSWERS,
+    DECIMAL_NUMBER,
+    ITEM_NEIGHBORS,
+    NEIGHBOR_LISTS,
+    SIX_METRICS,
+)
 
 CURRENT_RUN_METRICS = """
 SELECT run_id, metric, last(metric_value ORDER BY logged_at, metric_value) AS metric_value,
@@ -126,3 +132,52 @@ SELECT alias_name, users, {SIX_METRICS},
 FROM metrics JOIN settings ON system = n_neighbors
 WHERE truth = 'val'
 """
+
+PRODUCTION_LINEAGE = f"""
+WITH {_ALIASES},
+cutoffs AS (
+    SELECT run_id, last(int_value ORDER BY entry_no) AS k
+    FROM ({TYPED_RUN_PARAMS})
+    WHERE param = 'recommendation_k'
+    GROUP BY run_id
+),
+scores AS (
+    SELECT run_id,
+           max(metric_value) FILTER (metric = 'model.precision_at_k') AS precision,
+           max(metric_value) FILTER (metric = 'model.recall_at_k') AS recall,
+           max(metric_value) FILTER (metric = 'model.ndcg_at_k') AS ndcg,
+           max(metric_value) FILTER (metric = 'model.hit_rate_at_k') AS hit_rate,
+           max(metric_value) FILTER (metric = 'business.coverage') AS coverage,
+           max(metric_value) FILTER (metric = 'business.revenue_at_k') AS revenue
+    FROM ({CURRENT_RUN_METRICS})
+    GROUP BY run_id
+)
+SELECT p.experiment_id, p.model_version, run_id,
+       (SELECT model_version FROM aliases
+        WHERE alias_name = 'staging' AND experiment_id = p.experiment_id) AS staging_version,
+       r.tags.model_type AS model_type, r.status,
+       CASE WHEN r.run_id IS NOT NULL THEN r.tags.source IS NOT DISTINCT FROM 'dvc_pipeline' END
+           AS from_pipeline,
+       k,
+       CASE WHEN r.run_id IS NOT NULL THEN (
+           SELECT count(*) FROM model_runs n
+           WHERE n.experiment_id = p.experiment_id AND n.tags.source = 'dvc_pipeline'
+             AND n.start_time > r.start_time) END AS newer_runs,
+       {SIX_METRICS}
+FROM aliases p
+LEFT JOIN model_runs r USING (run_id)
+LEFT JOIN cutoffs USING (run_id)
+LEFT JOIN scores USING (run_id)
+WHERE alias_name = 'production'
+"""
+
+ANSWERS_BY_RELEASE = f"""
+WITH RECURSIVE {ANSWERS}
+SELECT round_no, request_id, user_id, k, model_version::BIGINT AS model_version,
+       CASE WHEN a.status = 'ok' AND round_no = 1 THEN 'unavailable' ELSE a.status END AS status,
+       CASE WHEN a.status = 'ok' AND round_no = 2 THEN popular[1:k]
+            WHEN round_no = 3 THEN a.recommendations END AS recommendations
+FROM answers a,
+     (VALUES (1, NULL), (2, 1), (3, 2)) releases(round_no, model_version),
+     (SELECT coalesce(list(item_id ORDER BY rank), []) AS popular FROM popularity)
+"""

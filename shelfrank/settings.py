@@ -36,16 +36,29 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class Parameters:
-    """Everything that decides what the train and evaluate stages produce."""
+    """Everything that decides what the train and evaluate stages produce.
+
+    `grids` is for tuning: per model type, the values to try for some of its settings.
+    """
 
     model_type: str = DEFAULT_MODEL_TYPE
     model_config: dict[str, Any] = field(default_factory=dict)
     split: SplitSettings = SplitSettings()
     k: int = LIST_LENGTH
+    grids: dict[str, dict[str, list]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.k < 1:
             raise ValueError("The list length k must be at least 1")
+        for model_type, settings in self.grids.items():
+            if not all(isinstance(values, list) and values for values in settings.values()):
+                raise ValueError(f"Each setting in the grid of {model_type} needs a list of values")
+
+    @property
+    def run_group(self) -> str:
+        """A name shared by the runs with these model settings, such as ``itemknn_n_neighbors50``."""
+        settings = (f"{name}{value}" for name, value in sorted(self.model_config.items()))
+        return "_".join([self.model_type, *settings])
 
 
 PRODUCTION = Parameters("itemknn", {"n_neighbors": 50})
@@ -54,17 +67,19 @@ PRODUCTION = Parameters("itemknn", {"n_neighbors": 50})
 def read_parameters(spark: SparkSession, path: str) -> Parameters:
     """Read a JSON or YAML parameter file. Every key is optional, and an unknown one is an error.
 
-    ``{"model": {"type": "itemknn", "config": {"n_neighbors": 50}}, "split": {...}, "k": 10}``
+    ``{"model": {"type": "itemknn", "config": {"n_neighbors": 50}}, "split": {...}, "k": 10,
+    "grids": {"als": {"factors": [50, 100], "alpha": [15, 40]}}}``
     """
     parse = _parse_yaml if path.endswith((".yaml", ".yml")) else json.loads
     try:
-        content = _section(parse(files.read_text(spark, path)), ["model", "split", "k"])
+        content = _section(parse(files.read_text(spark, path)), ["model", "split", "k", "grids"])
         model = _section(content.get("model"), ["type", "config"])
         return Parameters(
             model_type=model.get("type", DEFAULT_MODEL_TYPE),
             model_config=_section(model.get("config")),
             split=SplitSettings(**_section(content.get("split"), asdict(SplitSettings()))),
             k=content.get("k", LIST_LENGTH),
+            grids={name: _section(grid) for name, grid in _section(content.get("grids")).items()},
         )
     except (TypeError, ValueError) as error:
         raise ValueError(f"Invalid parameter file {path}: {error}") from error

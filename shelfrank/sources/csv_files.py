@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,7 +22,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS",
 }
-_HEADER_BYTES = 65_536
 
 
 class RowCountError(ValueError):
@@ -46,14 +46,14 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The source file is missing: {path}")
     declared = StructType.fromDDL(schema)
-    options = {**_DIALECT, "multiLine": multiline}
-    if multiline:
-        options["lineSep"] = _line_separator(spark, path)
-
     header = spark.read.options(**_DIALECT).csv(path).columns
     missing = [name for name in declared.names if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
+
+    options = {**_DIALECT, "multiLine": multiline}
+    if multiline:
+        options["lineSep"] = _line_separator(spark, path, header)
     layout = StructType(
         [declared[n] if n in declared.names else StructField(n, StringType()) for n in header]
     )
@@ -61,13 +61,16 @@ def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = True
     return reader.schema(layout).csv(path).select(*declared.names)
 
 
-def _line_separator(spark: SparkSession, path: str) -> str:
-    """What ends the header line. Left to guess, the parser rewrites line breaks inside values."""
-    for file in spark.read.text(path).inputFiles()[:1]:
-        header = files.read_bytes(spark, file, _HEADER_BYTES).partition(b"\n")[0]
-        if header.endswith(b"\r"):
-            return "\r\n"
-    return "\n"
+def _line_separator(spark: SparkSession, path: str, header: list[str]) -> str:
+    """What ends the header lines. Left to guess, the parser rewrites line breaks inside values."""
+    line = F.col("value")
+    headers = spark.read.text(path, lineSep="\n").where(
+        line.contains(header[-1]) & (F.translate(line, '\ufeff"\r', "") == ",".join(header))
+    )
+    endings = {row[0] for row in headers.select(line.endswith("\r")).distinct().collect()}
+    if len(endings) > 1:
+        raise ValueError(f"Some files of {path} end their lines with CR LF and others with LF")
+    return "\r\n" if True in endings else "\n"
 
 
 def check_row_count(what: str, written: int, read: int) -> None:
@@ -78,9 +81,13 @@ def check_row_count(what: str, written: int, read: int) -> None:
 
 @dataclass(frozen=True)
 class CsvShop(Shop):
-    """A folder that holds the shop's four exports as ``<name>.csv``; see `read_csv`."""
+    """A folder that holds the shop's four exports as ``<name>.csv``; see `read_csv`.
+
+    The exports named in `single_line` hold no line break in any value, so several tasks can share
+    each of their files.
+    """
 
-    multiline: bool = True
+    single_line: Collection[str] = ()
 
     def path(self, name: str) -> str:
         """Where an export belongs."""
@@ -88,4 +95,4 @@ class CsvShop(Shop):
 
     def table(self, name: str) -> DataFrame:
         """An export, read with its declared schema."""
-        return read_csv(self.spark, self.path(name), EXPORT_SCHEMAS[name], self.multiline)
+        return read_csv(self.spark, self.path(name), EXPORT_SCHEMAS[name], name not in self.single_line)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from shelfrank.operators.frames import stack
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -59,18 +62,28 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not create {path}")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the files at or under a path."""
-    file_system, target = _resolve(spark, path)
-    if not file_system.exists(target):
-        raise FileNotFoundError(f"No such file or folder: {path}")
-    combined = 0
-    listing = file_system.listFiles(target, True)
-    while listing.hasNext():
-        status = listing.next()
-        entry = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
-        combined ^= int.from_bytes(hashlib.sha256(entry.encode("utf-8")).digest())
-    return f"{combined:064x}"
+def fingerprints(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
+    """Per name, a digest of the names, sizes and modification times of the files under its path.
+
+    Spark lists the files and aggregates their metadata. No content is read.
+    """
+    for path in paths.values():
+        if not exists(spark, path):
+            raise FileNotFoundError(f"No such file or folder: {path}")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listed = stack("name", {name: reader.load(path) for name, path in paths.items()})
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return dict.fromkeys(paths, "") | dict(listed.groupBy("name").agg(digest).collect())
+
+
+def require_shared(spark: SparkSession, path: str) -> None:
+    """Fail if a cluster would take `path` to be on each machine's own disk.
+
+    A folder that all machines mount can be named with an explicit ``file:``.
+    """
+    is_local = _resolve(spark, path)[0].getScheme() == "file" and not path.startswith("file:")
+    if is_local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{path} is on this machine only; name a location that the cluster shares")
 
 
 class OwnFolder:

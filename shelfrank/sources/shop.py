@@ -72,4 +72,4 @@ class Shop:
     def fingerprints(self) -> dict[str, str]:
         """Digests that change whenever the events or the properties do."""
         names = (EVENTS_TABLE, *PROPERTY_TABLES)
-        return {name: files.fingerprint(self.spark, self.path(name)) for name in names}
+        return files.fingerprints(self.spark, {name: self.path(name) for name in names})

@@ -16,7 +16,7 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +30,10 @@ from shelfrank.sources.scratch import write_parquet
 
 _MANIFEST = "manifest.json"
 _VERSION_FOLDER = re.compile(r"v(\d{6,})")
-# After this many upserts a table is written whole again, which keeps reading it cheap.
+# This many upserts are rewritten as one, which keeps reading cheap. The whole table is written
+# again only once the upserted rows amount to this share of it.
 _UPSERTS_PER_REWRITE = 16
+_CHANGED_SHARE = 0.25
 
 
 class MissingOutputError(FileNotFoundError):
@@ -72,6 +74,8 @@ class _TableEntry:
     measured: dict[str, Any] = field(default_factory=dict)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    base_rows: int = 0
+    upserted_rows: int = 0
 
 
 class Store:
@@ -127,12 +131,17 @@ class Store:
         """Where the newest commit put the table or file `name`."""
         return f"{self.require(name).location}/{self.version}/{name}"
 
-    def draft_path(self, name: str) -> str:
-        """Where to write a file or folder that the next commit shall publish as `name`."""
+    @property
+    def next_version(self) -> str:
+        """The name that the next commit will have."""
         if self._draft is None:
             self._last_number += 1
             self._draft = f"v{self._last_number:06d}"
-        return f"{self.location}/{self._draft}/{name}"
+        return self._draft
+
+    def draft_path(self, name: str) -> str:
+        """Where to write a file or folder that the next commit shall publish as `name`."""
+        return f"{self.location}/{self.next_version}/{name}"
 
     def measured(self, table: str) -> dict[str, Any]:
         """``row_count`` and the other measures of the table's most recent write."""
@@ -144,7 +153,9 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        entry = self._entry(table)
+        return self._current(self._entry(table))
+
+    def _current(self, entry: _TableEntry) -> DataFrame:
         rows = self._scan(entry, *entry.folders)
         if not entry.upserts:
             return rows
@@ -197,7 +208,8 @@ class Store:
         folder, path = f"{self._draft}/{table}", self.draft_path(table)
         if isinstance(change, Replace):
             measured = write_parquet(change.rows, path, change.partition_by, **change.measures)
-            return _TableEntry(change.rows.schema.jsonValue(), [folder], measured)
+            schema = change.rows.schema.jsonValue()
+            return _TableEntry(schema, [folder], measured, base_rows=measured["row_count"])
         if table not in self._tables:
             return self._write(table, Replace(change.rows))
 
@@ -207,10 +219,18 @@ class Store:
         if rows.schema.simpleString() != stored_schema.simpleString():
             raise ValueError(f"Table '{table}' holds {stored_schema.simpleString()}")
         if isinstance(change, Append):
-            folders, upserts, key = [*before.folders, folder], before.upserts, before.key
-        elif len(before.upserts) < _UPSERTS_PER_REWRITE:
-            folders, upserts, key = before.folders, [*before.upserts, folder], list(change.key)
-        else:
-            untouched = self.read(table).join(rows, list(change.key), "left_anti")
-            return self._write(table, Replace(rows.unionByName(untouched)))
-        return _TableEntry(before.schema, folders, write_parquet(rows, path), upserts, key)
+            measured = write_parquet(rows, path)
+            size = before.base_rows + measured["row_count"]
+            return replace(before, folders=[*before.folders, folder], measured=measured, base_rows=size)
+
+        before = replace(before, key=list(change.key))
+        if len(before.upserts) >= _UPSERTS_PER_REWRITE:
+            is_due = before.upserted_rows >= _CHANGED_SHARE * before.base_rows
+            earlier = before if is_due else replace(before, folders=before.upserts[:1])
+            rows = rows.unionByName(self._current(earlier).join(rows, before.key, "left_anti"))
+            if is_due:
+                return self._write(table, Replace(rows))
+            before = replace(before, upserts=[], upserted_rows=0)
+        measured = write_parquet(rows, path)
+        size = before.upserted_rows + measured["row_count"]
+        return replace(before, upserts=[*before.upserts, folder], measured=measured, upserted_rows=size)

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,13 @@ RUNS_SCHEMA = (
 )
 METRICS_SCHEMA = "run_id string, metric string, metric_value double, logged_at timestamp_ntz"
 SAVED_MODELS_SCHEMA = "run_id string, location string, version string"
+DATASETS_SCHEMA = (
+    "run_id string, run_group string, dataset string, data_version string, row_count bigint"
+)
+EVALUATIONS_SCHEMA = ", ".join(
+    ["run_id string, logged_at timestamp_ntz, k int, users bigint"]
+    + [f"{name} double" for name in METRIC_NAMES]
+)
 
 
 def utc_now() -> datetime:
@@ -42,6 +49,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+class Dataset(NamedTuple):
+    """The interactions that a run was split from. Equal versions mean equal rows."""
+
+    name: str
+    version: str
+    row_count: int
+
+
 @dataclass(frozen=True)
 class Run:
     """One fit of a model, with what was measured on it."""
@@ -54,6 +69,8 @@ class Run:
     metrics: Mapping[str, float] = field(default_factory=dict)
     loss_curve: DataFrame | None = None
     saved_at: Store | None = None
+    group: str | None = None
+    dataset: Dataset | None = None
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     start_time: datetime = field(default_factory=utc_now)
 
@@ -81,22 +98,37 @@ class Ledger:
         """The location and version of the model of each run that kept one."""
         return self._read("saved_models", SAVED_MODELS_SCHEMA)
 
+    def datasets(self) -> DataFrame:
+        """The group of each production run, and the name, version and size of its data."""
+        return self._read("datasets", DATASETS_SCHEMA)
+
+    def evaluations(self) -> DataFrame:
+        """Each set of metrics from `log_evaluation`, with the cut-off that it was measured at."""
+        return self._read("evaluations", EVALUATIONS_SCHEMA)
+
     def record(self, runs: Sequence[Run]) -> None:
         """Append runs with all that belongs to them, in one commit."""
         saved = [(r.run_id, r.saved_at.location, r.saved_at.version) for r in runs if r.saved_at]
-        metrics = [row for run in runs for row in _metric_rows(run.run_id, run.metrics)]
+        metrics = [row for run in runs for row in _metric_rows(run.run_id, run.metrics, utc_now())]
+        datasets = [(run.run_id, run.group, *run.dataset) for run in runs if run.dataset]
         changes = {
             **self._append("runs", list(map(self._run_row, runs)), RUNS_SCHEMA),
             **self._append("metrics", metrics, METRICS_SCHEMA),
             **self._append("saved_models", saved, SAVED_MODELS_SCHEMA),
+            **self._append("datasets", datasets, DATASETS_SCHEMA),
         }
         if curves := {run.run_id: run.loss_curve for run in runs if run.loss_curve is not None}:
             changes["loss_curves"] = Append(stack("run_id", curves))
         self.store.commit(**changes)
 
-    def log_metrics(self, run_id: str, metrics: Mapping[str, float]) -> None:
-        """Add metrics to a run that was recorded before it was evaluated."""
-        self.store.commit(**self._append("metrics", _metric_rows(run_id, metrics), METRICS_SCHEMA))
+    def log_evaluation(self, run_id: str, k: int, users: int, metrics: Mapping[str, float]) -> None:
+        """Add the six metrics at cut-off `k` to a run that was recorded before it was evaluated."""
+        now = utc_now()
+        evaluation = (run_id, now, k, users, *(metrics[name] for name in METRIC_NAMES))
+        self.store.commit(
+            **self._append("metrics", _metric_rows(run_id, metrics, now), METRICS_SCHEMA),
+            **self._append("evaluations", [evaluation], EVALUATIONS_SCHEMA),
+        )
 
     def _read(self, table: str, schema: str) -> DataFrame:
         if table in self.store:
@@ -113,8 +145,7 @@ class Ledger:
         return *identity, "FINISHED", run.start_time, tags, params
 
 
-def _metric_rows(run_id: str, metrics: Mapping[str, float]) -> list[tuple]:
-    now = utc_now()
+def _metric_rows(run_id: str, metrics: Mapping[str, float], now: datetime) -> list[tuple]:
     return [(run_id, METRIC_NAMES.get(name, name), float(metrics[name]), now) for name in metrics]
 
 

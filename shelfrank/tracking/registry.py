@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 
@@ -34,6 +35,11 @@ def current_aliases(moves: DataFrame) -> DataFrame:
     return top_per_group(moves, _ALIAS, [F.desc("moved_at"), F.desc("move_id")], 1).drop("rank")
 
 
+def within_experiment(rows: DataFrame, experiment_id: int | None) -> DataFrame:
+    """The rows of one experiment, or all rows if none is named."""
+    return rows if experiment_id is None else rows.where(F.col("experiment_id") == experiment_id)
+
+
 class Registry:
     """The tables ``moves`` (the history) and ``aliases`` (each alias's newest move).
 
@@ -54,26 +60,35 @@ class Registry:
         """Where the alias of that name points in every experiment that has it."""
         return self._aliases().where(F.col("alias_name") == name)
 
-    def promote_to_staging(self, runs: DataFrame, model_type: str, promotion_id: str) -> DataFrame:
-        """Register each experiment's newest production run of that type, and point staging at it.
+    def promote_to_staging(
+        self, runs: DataFrame, model_type: str, promotion_id: str, experiment_id: int | None = None
+    ) -> DataFrame:
+        """Register the newest production run of that type, and point staging at it: in one
+        experiment, or by default in each.
 
-        Every promotion makes new versions, even of runs that have one. Repeating the call with
-        the same `promotion_id`, as after a stop, returns the first call's result instead.
+        Every promotion makes new versions, even of runs that have one. Repeating a call with the
+        same `promotion_id`, as after a stop, returns that call's result instead, however much
+        was promoted in between.
         """
-        if self.store.notes.get("staging_promotion") != promotion_id:
-            matching = runs.where(
+        key, applied = json.dumps([promotion_id, model_type, experiment_id]), self.store.notes.get("applied", {})
+        if key not in applied:
+            matching = within_experiment(runs, experiment_id).where(
                 (F.col("tags.source") == PRODUCTION_SOURCE)
                 & (F.col("tags.model_type") == model_type)
             )
             versions = self._next_versions(newest_runs(matching, ["experiment_id"]))
             known = union_all(rows.select("experiment_id") for rows in (runs, self._aliases()))
-            skipped = experiments_missing_from(known, matching)
-            self._promote(STAGING, versions, skipped, {"staging_promotion": promotion_id})
-        return self.store.read(f"promoted_to_{STAGING}")
+            skipped = experiments_missing_from(within_experiment(known, experiment_id), matching)
+            applied = applied | {key: self.store.next_version}
+            self._promote(STAGING, versions, skipped, {"applied": applied})
+        return Store(self.store.spark, self.store.location, applied[key]).read(f"promoted_to_{STAGING}")
 
-    def promote_to_production(self) -> DataFrame:
-        """Point production at each staging version; return all aliases with their ``outcome``."""
-        target, staging = F.struct("model_version", "run_id"), self.alias(STAGING)
+    def promote_to_production(self, experiment_id: int | None = None) -> DataFrame:
+        """Point production at the staging version, in one experiment or by default in each.
+
+        Returns all aliases with their ``outcome``.
+        """
+        target, staging = F.struct("model_version", "run_id"), within_experiment(self.alias(STAGING), experiment_id)
         production = self.alias(PRODUCTION).select("experiment_id", target.alias("before"))
         outcome = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("outcome")
         changed = (
@@ -81,7 +96,8 @@ class Registry:
             .where(~target.eqNullSafe(F.col("before")))
             .select(*_TARGET, F.lit(PRODUCTION).alias("alias_name"), outcome)
         )
-        self._promote(PRODUCTION, changed, experiments_missing_from(self._aliases(), staging), {})
+        skipped = experiments_missing_from(within_experiment(self._aliases(), experiment_id), staging)
+        self._promote(PRODUCTION, changed, skipped, {})
 
         outcomes = self.store.read(f"promoted_to_{PRODUCTION}").select(*_ALIAS, "outcome")
         return (

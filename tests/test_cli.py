@@ -31,14 +31,17 @@ def test_production_keeps_answering_while_a_newer_model_is_staged(spark, run, sh
     sources, newer = f"--sources {shop.folder}", f"--params {tmp_path}/newer.yaml"
     (tmp_path / "newer.yaml").write_text("model: {type: popularity}")
 
+    def answer_to_a_stranger():
+        run(f"serve {sources}")
+        return Store(spark, tmp_path / "served").read("answers").where("user_id = 999").first()
+
     def items_for_a_stranger():
-        run(f"serve {sources} --alias production")
-        answers = Store(spark, tmp_path / "served").read("answers")
-        return len(answers.where("user_id = 999").first().recommendations)
+        return len(answer_to_a_stranger().recommendations)
 
     run(f"reproduce {sources}")
     with pytest.raises(MissingOutputError, match="no model in production"):
-        items_for_a_stranger()
+        run("recommend")
+    assert answer_to_a_stranger().status == "unavailable"
     run("promote --stage staging")
     assert "|5 " in run("review --alias staging")
     assert "inserted" in run("promote --stage production")
@@ -52,6 +55,11 @@ def test_production_keeps_answering_while_a_newer_model_is_staged(spark, run, sh
     assert "updated" in run("promote --stage production")
     assert items_for_a_stranger() == 10
     assert "ranked, lists" in run("recommend")
+    assert "|popularity|FINISHED|true " in run("lineage")
+
+    (tmp_path / "shorter.yaml").write_text("{model: {type: popularity}, k: 5}")
+    assert run(f"retrain --params {tmp_path}/shorter.yaml").count("|NULL ") == 2 * 3
+    assert run("deltas").count("model.ndcg_at_k") == 2
 
 
 def test_the_data_commands_find_each_others_outputs(spark, run, shop, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from shelfrank.jobs.exchange import load_exports
 from shelfrank.sources.csv_files import CsvShop, RowCountError, read_csv, write_csv
 from shelfrank.sources.shop import EXPORT_SCHEMAS
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
 
 SCHEMA = "id bigint, text string"
 
@@ -60,3 +60,18 @@ def test_a_missing_column_is_rejected(spark, tmp_path):
 def test_a_value_of_the_wrong_type_is_rejected(spark, tmp_path):
     with pytest.raises(Exception, match="file.csv"):
         read_text(spark, tmp_path, "id,text\n1.5,a\n")
+
+
+def test_a_folder_that_mixes_line_endings_is_rejected(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,text\n1,a\n")
+    (tmp_path / "b.csv").write_bytes(b"id,text\r\n2,b\r\n")
+    with pytest.raises(ValueError, match="CR LF"):
+        read_csv(spark, str(tmp_path), "id int, text string")
+
+
+def test_only_single_line_exports_are_split_between_tasks(spark, tmp_path):
+    (tmp_path / "category_tree.csv").write_text("categoryid,parentid\n" + "1,2\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for single_line, tasks in [(["shop_events"], 1), (["category_tree"], 5)]:
+            rows = CsvShop(spark, tmp_path, single_line).table("category_tree")
+            assert (rows.count(), rows.rdd.getNumPartitions()) == (1000, tasks)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import map_concurrently
 from shelfrank.operators.frames import literal_rows
 from shelfrank.sources import store as store_module
+from shelfrank.sources.files import require_shared
 from shelfrank.sources.scratch import scratch_scope, shared_folder, stage
 from shelfrank.sources.store import Append, MissingOutputError, Replace, Store, Upsert
 from tests.support import rows_of
@@ -52,6 +53,17 @@ def test_upserts_match_a_dictionary_across_rewrites(spark, table, tmp_path, monk
         assert rows_of(store.read("a")) == sorted(expected.values())
 
 
+def test_small_upserts_never_rewrite_the_whole_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "_UPSERTS_PER_REWRITE", 4)
+    expected = {key: ("first", key) for key in range(200)}
+    store = Store(spark, tmp_path).publish(a=Replace(table(*expected.values())))
+    for number in range(20):
+        changed = {key: (f"write {number}", key) for key in (number % 3, 195 + number)}
+        expected |= changed
+        assert store.commit(a=Upsert(table(*changed.values()), ["id"])).rows_written("a") < 30
+    assert rows_of(Store(spark, tmp_path).read("a")) == sorted(expected.values())
+
+
 def test_a_second_writer_fails_instead_of_overwriting(spark, tmp_path):
     late = Store(spark, tmp_path)
     Store(spark, tmp_path).publish({"by": "first"})
@@ -88,3 +100,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_cluster_refuses_a_workspace_on_one_machine(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    require_shared(spark, "file:/mounted/everywhere")
+    with pytest.raises(ValueError, match="on this machine only"):
+        require_shared(spark, "workspace")

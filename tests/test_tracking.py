@@ -101,3 +101,33 @@ def test_a_promotion_that_is_resumed_or_repeated_takes_effect_once(spark, tmp_pa
     moves = registry.store.read("moves")
     assert [row[0] for row in rows_of(moves)] == [7, 8, 9, 10]
     assert rows_of(current_aliases(moves)) == rows_of(registry.store.read("aliases"))
+
+
+def test_promotions_keep_to_their_experiment_and_are_never_replayed(spark, tmp_path):
+    rows = [
+        (f"{kind}{number}", number, None, None, "FINISHED", day(0), (kind, "final", PRODUCTION_SOURCE), [])
+        for kind in ("itemknn", "als")
+        for number in (1, 2)
+    ]
+    runs, registry = literal_rows(spark, rows, RUNS_SCHEMA), Registry(spark, tmp_path)
+    first = rows_of(registry.promote_to_staging(runs, "itemknn", "monday"))
+    assert rows_of(registry.promote_to_staging(runs, "als", "monday", 1)) == [(1, "als1", 2, 1)]
+    assert rows_of(registry.promote_to_staging(runs, "itemknn", "monday")) == first
+    assert rows_of(registry.promote_to_production(1)) == [
+        (1, "production", 2, "als1", "inserted"),
+        (1, "staging", 2, "als1", "unchanged"),
+        (2, "staging", 1, "itemknn2", "unchanged"),
+    ]
+
+
+def test_a_diverged_fit_is_a_row_of_its_grid_but_is_never_chosen(spark, splits, tmp_path):
+    experiment = experiments.Experiment(splits, Ledger(spark, tmp_path))
+    with pytest.raises(ValueError, match="Unknown model type 'forest'"):
+        experiments.tune_grids(experiment, {"forest": {}})
+    grids = {"svd": {"n_epochs": [7], "lr_all": [1e6, 0.01]}, "popularity": {}}
+    rows = {row.config: row for row in experiments.tune_grids(experiment, grids).collect()}
+
+    diverged, users = rows.pop("7_1000000.0"), rows["default"].users
+    assert diverged[2:] == (True, None, users, *[None] * 6, False, None, None)
+    assert all(row.chosen and not row.diverged and row.test_ndcg >= 0 for row in rows.values())
+    assert rows["7_0.01"].train_rmse > 0 and Ledger(spark, tmp_path).runs().count() == 3 + 2
