@@ -139,12 +139,17 @@ class RepeatRemover:
 
 
 def _exchange(rows: DataFrame, send: Callable, receive: Callable, tasks: int) -> DataFrame:
-    """Shuffle the parcels that `send` makes to `receive`, and its findings on to their documents."""
+    """Shuffle the parcels that `send` makes to `receive`, and its findings to their documents.
+
+    Where a record goes depends on the others in its chunk. Sorting first makes a task that is run
+    again, after some receivers have read its first attempt, send every record to the same place.
+    """
 
     def answer(batches):
         for chunk in fragments.in_chunks(receive(batches), fragments.FINDING):
             yield fragments.parcels(chunk, task_of(chunk["doc_id"], tasks))
 
+    rows = rows.sortWithinPartitions("doc_id", F.hash("text"))
     for kernel in (send, answer):
         rows = map_batches(rows, kernel, "task int, records binary").repartitionById(tasks, "task")
     return map_batches(rows, fragments.per_document, "doc_id long, digest int, values array<long>")
