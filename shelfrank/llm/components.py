@@ -23,7 +23,8 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         ends = lookup(state.rows, smallest, "node")
         ends = lookup(ends, smallest.toDF("parent", "above"), "parent", "left")
         extra = F.col("parent") != F.col("own")
-        near, far = F.when(extra, F.col("own")).otherwise(F.col("node")), F.coalesce("above", "parent")
+        near = F.when(extra, F.col("own")).otherwise(F.col("node"))
+        far = F.coalesce("above", "parent")
         lifted = (
             ends.where(near != far)
             .groupBy(F.greatest(near, far).alias("node"), F.least(near, far).alias("parent"))

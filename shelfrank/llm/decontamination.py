@@ -150,25 +150,38 @@ class Decontaminator:
         def weights(terms: list[int]) -> dict[int, float]:
             return {term: float(idf[term & BUCKETS - 1]) for term in terms}
 
-        rows = zip(block["item_id"].to_pylist(), term_lists("text"), term_lists("answer"), strict=True)
+        rows = zip(
+            block["item_id"].to_pylist(), term_lists("text"), term_lists("answer"), strict=True
+        )
         return [
-            Item(item_id, terms, weights(terms), weights(answer or terms[-max(4, len(terms) // 4) :]))
+            Item(
+                item_id, terms, weights(terms), weights(answer or terms[-max(4, len(terms) // 4) :])
+            )
             for item_id, terms, answer in rows
             if len(terms) >= max(self.min_item_words, 1)
         ]
 
     def _fit(
-        self, items: list[Item], block: DataFrame, texts: DataFrame, cutter: _Cutter, corpus: _Corpus
+        self,
+        items: list[Item],
+        block: DataFrame,
+        texts: DataFrame,
+        cutter: _Cutter,
+        corpus: _Corpus,
     ) -> Space:
         """The leading right singular vectors of the passage matrix, in the columns of the items."""
         terms = pd.Index(sorted({term for item in items for term in item.terms}), np.int64)
         own, in_corpus = len(cutter.of_items(items).first), max(corpus.passages, 1)
         rate = min(1.0, self.fit_passages / in_corpus)
-        sample = texts.where(F.pmod(F.xxhash64(F.lit(self.seed), "key"), F.lit(1 << 40)) < rate * 2**40)
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 11) / 2.0**53
+        sample = texts.where(draw < rate)
         weight = float(self.corpus_weight * own / max(rate * in_corpus, own))
-        weighted = [block.withColumn("weight", F.lit(1.0)), sample.withColumn("weight", F.lit(weight))]
+        weighted = [
+            block.withColumn("weight", F.lit(1.0)), sample.withColumn("weight", F.lit(weight))
+        ]
         tasks = texts.sparkSession.sparkContext.defaultParallelism
-        matrix = stage(union_all(part.select("text", "weight") for part in weighted).repartition(tasks))
+        rows = union_all(part.select("text", "weight") for part in weighted)
+        matrix = stage(rows.repartition(tasks))
 
         def gram_product(basis: np.ndarray) -> np.ndarray:
             space = Space(terms, corpus.idf, basis.astype(np.float32))

@@ -31,7 +31,9 @@ def tokens_of(texts: Texts) -> tuple[pa.Array, np.ndarray]:
 def ending_units(words: pa.Array, endings: int) -> np.ndarray:
     """A unit from 1 to `endings` by each word's last two bytes."""
     letters = Texts.of(words)
-    data, ends, lengths = np.append(letters.bytes, [0, 0]), letters.offsets[1:], np.diff(letters.offsets)
+    data = np.append(letters.bytes, [0, 0])
+    ends = letters.offsets[1:]
+    lengths = np.diff(letters.offsets)
     ending = data[ends - 1] * (lengths > 0) + 256 * data[ends - 2] * (lengths > 1)
     return (1 + mixed(ending) % np.uint64(endings)).astype(np.int32)
 
@@ -86,7 +88,8 @@ class Network:
         """Views of the inputs, outputs, bias and mixing matrices in a flat vector."""
         table, width = self.units * self.dimensions, self.dimensions
         inputs, outputs, bias, mixing = np.split(flat, [table, 2 * table, 2 * table + self.units])
-        return inputs.reshape(-1, width), outputs.reshape(-1, width), bias, mixing.reshape(-1, width, width)
+        inputs, outputs = inputs.reshape(-1, width), outputs.reshape(-1, width)
+        return inputs, outputs, bias, mixing.reshape(-1, width, width)
 
     def initial(self, noise: np.ndarray, seed: int) -> np.ndarray:
         """Parameters that predict `noise` whatever the context."""
@@ -121,13 +124,13 @@ class Network:
         targets, decoys = outputs.take(true, axis=0), outputs[drawn]
 
         missed = _sigmoid(np.einsum("ij,ij->i", predicted, targets) + offset[true]) - 1
-        fooled = _sigmoid(decoys @ grouped.transpose(0, 2, 1) + offset[drawn][:, :, None])
-        back = missed[:, None] * targets + (fooled.transpose(0, 2, 1) @ decoys).reshape(targets.shape)
+        fooled = _sigmoid(decoys @ grouped.mT + offset[drawn][:, :, None])
+        back = (fooled.mT @ decoys).reshape(targets.shape) + missed[:, None] * targets
         touched = np.concatenate([true, drawn.ravel()])
         pulls = np.vstack([missed[:, None] * predicted, (fooled @ grouped).reshape(drawn.size, -1)])
         by_place = np.stack([_sum_by_unit(units, back, self.units) for units in rows.T[1:]])
         parts = (
-            (by_place @ mixing.transpose(0, 2, 1)).sum(axis=0),
+            (by_place @ mixing.mT).sum(axis=0),
             _sum_by_unit(touched, pulls, self.units),
             np.bincount(touched, np.append(missed, fooled.sum(axis=2)), self.units),
             inputs.T @ by_place,
@@ -135,7 +138,13 @@ class Network:
         return np.concatenate([part.ravel() for part in parts], dtype=np.float32) / len(rows)
 
     def train(
-        self, flat, batches: Iterable[np.ndarray], noise: np.ndarray, samples: int, rate: float, seed
+        self,
+        flat: np.ndarray,
+        batches: Iterable[np.ndarray],
+        noise: np.ndarray,
+        samples: int,
+        rate: float,
+        seed: tuple[int, ...],
     ) -> tuple[np.ndarray, int]:
         """One pass of Adam over batches of windows. Returns the parameters and the tokens seen."""
         flat, random, cumulative = flat.copy(), np.random.default_rng(seed), np.cumsum(noise)[:-1]

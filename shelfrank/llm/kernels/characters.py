@@ -8,7 +8,9 @@ import numpy as np
 
 _LISTED = {"vowel": "aeiouy", "space": " \t\v\f", "line_break": "\n\r", "stop": ".,"}
 # Unicode general categories, or their first letters.
-_BY_CATEGORY = {"Lu": "upper", "Ll": "lower", "L": "uncased", "M": "uncased", "N": "digit", "P": "mark"}
+_BY_CATEGORY = {
+    "Lu": "upper", "Ll": "lower", "L": "uncased", "M": "uncased", "N": "digit", "P": "mark"
+}
 CLASSES = (*_LISTED, "consonant", *dict.fromkeys(_BY_CATEGORY.values()), "symbol")
 
 # From here on, Unicode is almost only ideographs.

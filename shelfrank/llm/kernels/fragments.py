@@ -40,7 +40,7 @@ _NO_DOCUMENT = np.iinfo(np.int64).max
 
 
 class Cuts(NamedTuple):
-    """Per fragment: its text, its number there, where it is in the batch, its windows and anchor."""
+    """Per fragment: its text, its number there, its place in the batch, windows and anchor."""
 
     owner: np.ndarray
     number: np.ndarray
@@ -107,7 +107,8 @@ def contents(texts: Texts, cuts: Cuts, length: int) -> np.ndarray:
     """The bytes of the fragments as rows, padded with zeros."""
     width = length + _most_windows(length) - 1
     rows = sliding_window_view(np.pad(texts.bytes, (0, width)), width)[cuts.position]
-    return rows * (np.arange(width, dtype=np.int32) < cuts.windows.astype(np.int32)[:, None] + length - 1)
+    sizes = (cuts.windows + length - 1).astype(np.int32)
+    return rows * (np.arange(width, dtype=np.int32) < sizes[:, None])
 
 
 def records(dtype: np.dtype, size: int, **columns: np.ndarray) -> np.ndarray:
@@ -146,7 +147,9 @@ def parcels(chunk: np.ndarray, tasks: np.ndarray) -> dict[str, Any]:
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
     """The serialised records in rows that `parcels` made."""
-    return (zstandard.decompress(cell.as_buffer()) for batch in batches for cell in batch["records"])
+    return (
+        zstandard.decompress(cell.as_buffer()) for batch in batches for cell in batch["records"]
+    )
 
 
 def per_document(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
@@ -168,7 +171,8 @@ def mark_shared(anchors: np.ndarray) -> np.ndarray:
     """Flag the anchors that occur in two documents. Returns a mark on the first use of each."""
     group = numbered(pa.array(anchors["anchor"].copy()))[0]
     shared = np.zeros(len(group), bool)
-    shared[group[anchors["shared"] | (_earliest(group, anchors["doc_id"]) < anchors["doc_id"])]] = True
+    is_later = _earliest(group, anchors["doc_id"]) < anchors["doc_id"]
+    shared[group[anchors["shared"] | is_later]] = True
     anchors["shared"] = shared[group]
     return run_starts(np.maximum.accumulate(group))
 
@@ -186,7 +190,7 @@ def settle_copies(fragments: np.ndarray) -> None:
 
 
 def _spans(places: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> bytes:
-    """Findings of the bytes from each place's `first` to its `last` window, as start · 2³² + end."""
+    """Findings from each place's `first` to its `last` window, as start · 2³² + end."""
     start = places["start"].astype(np.int64)
     keys = {"doc_id": places["doc_id"], "digest": places["digest"]}
     spans = (start + first) << 32 | start + last + length
@@ -202,10 +206,13 @@ def repeated_spans(chunks: Iterable[np.ndarray], length: int, budget: int) -> It
             yield _spans(copies, 0, copies["windows"] - 1, length)
             group = _content_numbers(chunk)
             _, distinct, which = np.unique(group, return_index=True, return_inverse=True)
-            rows, sizes = chunk["content"][distinct], chunk["windows"][distinct] + np.int64(length - 1)
+            rows = chunk["content"][distinct]
+            sizes = chunk["windows"][distinct] + np.int64(length - 1)
             letters.push(0, rows[np.arange(rows.shape[1]) < sizes[:, None]])
             columns = {name: chunk[name] for name, _ in _PLACE}
-            places.push(0, records(_STORED, len(chunk), at=size + offsets_of(sizes)[which], **columns))
+            places.push(
+                0, records(_STORED, len(chunk), at=size + offsets_of(sizes)[which], **columns)
+            )
             size += int(sizes.sum())
 
         classes = _window_classes(letters, size, length, budget)
@@ -218,7 +225,9 @@ def repeated_spans(chunks: Iterable[np.ndarray], length: int, budget: int) -> It
             repeated = earliest[classes[at]] < part["doc_id"][owner]
             owner, window = owner[repeated], (at - part["at"][owner])[repeated]
             begins = run_starts(owner) | run_starts(window - np.arange(len(window)))
-            yield _spans(part.take(owner[begins]), window[begins], window[np.roll(begins, -1)], length)
+            yield _spans(
+                part.take(owner[begins]), window[begins], window[np.roll(begins, -1)], length
+            )
 
 
 def _windows(stored: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -260,6 +269,8 @@ def without_spans(texts: Texts, spans: np.ndarray, offsets: np.ndarray) -> dict[
     return {
         "n_bytes": np.diff(texts.offsets),
         "n_removed": np.diff(removed),
-        "removed_spans": list_array(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), boundaries),
+        "removed_spans": list_array(
+            pa.StructArray.from_arrays([starts, ends], ["start", "end"]), boundaries
+        ),
         "kept_bytes": binary_array(kept, texts.offsets - removed),
     }

@@ -92,7 +92,9 @@ def word_distances(texts: Texts, references: list[Reference]) -> tuple[np.ndarra
     listed = {word: None for reference in references for word in reference.words}
     slot = {word: number for number, word in enumerate(listed)}
     found = pc.index_in(words.values, pa.array(slot, pa.large_binary())).fill_null(-1).to_numpy()
-    pairs, times = np.unique((owners_of(words.offsets) << 32 | found)[found >= 0], return_counts=True)
+    pairs, times = np.unique(
+        (owners_of(words.offsets) << 32 | found)[found >= 0], return_counts=True
+    )
     owner, word, totals = pairs >> 32, pairs & 0xFFFFFFFF, np.diff(words.offsets)
 
     def distance(reference: Reference) -> np.ndarray:

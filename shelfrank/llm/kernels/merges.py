@@ -47,7 +47,9 @@ class Vocabulary:
         letters = {ord(text): number for text, number in ids.items() if len(text) == 1}
         self._letters = np.full(max(letters) + 2, _UNKNOWN, np.int32)
         self._letters[list(letters)] = list(letters.values())
-        inside = {(ids[a], ids[b]) for text in ids for a, b in pairwise(text) if {a, b} <= ids.keys()}
+        inside = {
+            (ids[a], ids[b]) for text in ids for a, b in pairwise(text) if {a, b} <= ids.keys()
+        }
         self._neighbors = pd.Index(_pair(*np.array(sorted(inside)).reshape(-1, 2).T))
 
         surfaces = {number: text.encode() for text, number in ids.items()}
@@ -55,7 +57,9 @@ class Vocabulary:
         self._surfaces = pa.array([surfaces.get(n, b"") for n in range(size)], pa.large_binary())
         self._byte_ids = np.array(byte_ids, np.int32)
 
-    def encode(self, texts: Texts, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+    def encode(
+        self, texts: Texts, keys: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of the texts among them. `keys` seed each text's skips."""
         points, offsets = texts.code_points()
         filled = np.diff(offsets) > 0
@@ -120,8 +124,8 @@ class Vocabulary:
             after[left] = after[right]
             before[after[left]] = left
             changed = np.concatenate([left, before[left]])
-            merge[changed] = found = self._find(symbol[changed], symbol.take(after[changed], mode="clip"))
-            agenda[changed] = self._urgency[found]
+            merge[changed] = self._find(symbol[changed], symbol.take(after[changed], mode="clip"))
+            agenda[changed] = self._urgency[merge[changed]]
         symbols[source] = symbol[cells]
 
     def _merge_by_heap(self, symbols: np.ndarray, salts: np.ndarray, dropout: float) -> None:
@@ -142,7 +146,8 @@ class Vocabulary:
             for changed in (before[left], left):
                 if changed >= 0 and after[changed] < size:
                     pair = (int(symbols[changed]) << 32) + int(symbols[after[changed]])
-                    merge[changed] = found = self._merges.get_loc(pair) if pair in self._merges else -1
+                    found = self._merges.get_loc(pair) if pair in self._merges else -1
+                    merge[changed] = found
                     if found >= 0:
                         heapq.heappush(agenda, (int(self._urgency[found]), changed, found))
 

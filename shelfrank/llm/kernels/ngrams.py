@@ -36,8 +36,8 @@ def indicators(texts: Texts, class_table: np.ndarray) -> tuple[np.ndarray, np.nd
     place = np.arange(len(owner)) - words.offsets[owner]
     shapes = _shapes(distinct, class_table)[number] | (~run_starts(number) & (place > 0))
 
-    keys = []
-    for block, (tokens, order) in enumerate([(hashed(distinct)[number], _WORD_ORDER), (shapes, _SHAPE_ORDER)]):
+    keys, sequences = [], [(hashed(distinct)[number], _WORD_ORDER), (shapes, _SHAPE_ORDER)]
+    for block, (tokens, order) in enumerate(sequences):
         gram = np.ones(len(tokens), np.uint64)
         for earlier in range(order):
             gram = mixed(np.roll(gram, 1) + tokens)
@@ -45,7 +45,8 @@ def indicators(texts: Texts, class_table: np.ndarray) -> tuple[np.ndarray, np.nd
             keys.append((owner * FEATURES + feature)[place >= earlier])
     keys = np.sort(np.concatenate(keys))
     keys = keys[run_starts(keys)]
-    return (keys % FEATURES).astype(np.int32), np.searchsorted(keys, np.arange(texts.size + 1) * FEATURES)
+    offsets = np.searchsorted(keys, np.arange(texts.size + 1) * FEATURES)
+    return (keys % FEATURES).astype(np.int32), offsets
 
 
 def scaled(features: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.ndarray:

@@ -88,7 +88,7 @@ def vector_lengths(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 
 class Space(NamedTuple):
-    """The `terms` that can add to a cosine with the benchmark, and a `basis` with a row for each."""
+    """The `terms` that can add to a cosine with the benchmark, each with a row of `basis`."""
 
     terms: pd.Index
     idf: np.ndarray

@@ -86,7 +86,7 @@ class _RangeMinima:
 
 
 class _Level:
-    """One text of the recursion. A suffix's key is twice its first symbol, plus 1 if it is small."""
+    """One text of the recursion. A suffix's key is twice its first symbol, plus 1 if small."""
 
     def __init__(self, text: np.ndarray, alphabet: int, depth: int, budget: int) -> None:
         self.size, self.n_keys, self.depth, self.budget = len(text), 2 * alphabet, depth, budget
@@ -112,7 +112,8 @@ class _Level:
         if distinct < len(names):
             order, common = suffix_array(names, self.depth // 2, self.budget, distinct)
         else:
-            order, common = zeros(distinct, names.dtype, self.budget), zeros(distinct, bool, self.budget)
+            order = zeros(distinct, names.dtype, self.budget)
+            common = zeros(distinct, bool, self.budget)
             for block in blocks(distinct, self.step):
                 order[names[block]] = np.arange(block.start, block.stop)
         previous = self.size
@@ -125,7 +126,8 @@ class _Level:
 
     def induce(self, seeds: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All positions in descending order, with the prefix shared with the one yielded before."""
-        with SpillingQueue(np.int64, self.budget) as up, SpillingQueue(np.int64, self.budget) as down:
+        up, down = SpillingQueue(np.int64, self.budget), SpillingQueue(np.int64, self.budget)
+        with up, down:
             self._enqueue(up, np.array([self.size - 1 << _COMMON_BITS]))
             for tuples in seeds:
                 self._enqueue(up, self._by_key(tuples, small=False))
@@ -136,7 +138,9 @@ class _Level:
             for _, positions, common in self._scan(down, small=True):
                 yield positions, common
 
-    def _scan(self, queue: SpillingQueue, small: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _scan(
+        self, queue: SpillingQueue, small: bool
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Empty the queue in order, entering the large or the `small` predecessor of each tuple."""
         minima = _RangeMinima(self.n_keys, self.size, self.depth, self.budget)
         bands, previous = range(len(self.bounds) - 1), self.size
@@ -154,9 +158,13 @@ class _Level:
 
                 keys = self.keys[positions - 1]
                 wanted = (keys & 1 == small) & (keys >= 0)
-                sources = np.flatnonzero(wanted & ((keys < low) | (keys >= high)) if mixed else wanted)
+                if mixed:
+                    wanted &= (keys < low) | (keys >= high)
+                sources = np.flatnonzero(wanted)
                 sources = sources[_stable_order(keys[sources])]
-                shared = np.minimum(minima.since_last(common, keys[sources], sources) + 1, self.depth)
+                shared = np.minimum(
+                    minima.since_last(common, keys[sources], sources) + 1, self.depth
+                )
                 self._enqueue(queue, positions[sources] - 1 << _COMMON_BITS | shared)
                 yield band, positions, common
 
@@ -200,7 +208,9 @@ class _Level:
         for block in blocks(self.n_keys, self.step):
             ends = passed + np.cumsum(counts[block])
             frequent = block.start + np.flatnonzero(4 * counts[block] > self.step)
-            full = block.start + np.flatnonzero(ends // self.step > (ends - counts[block]) // self.step)
+            full = block.start + np.flatnonzero(
+                ends // self.step > (ends - counts[block]) // self.step
+            )
             cuts, passed = [*cuts, frequent, frequent + 1, full + 1], ends[-1]
         return np.unique(np.concatenate(cuts)).astype(self.keys.dtype)
 

@@ -53,8 +53,12 @@ def transaction(page: dict[str, Any], date: str, level: int) -> bytes:
         }
 
     request = f"GET /{path.removeprefix('/')} HTTP/1.1\r\nHost: {host}\r\n\r\n"
-    status = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    answer = headers("revisit" if original else "response", "application/http; msgtype=response") | {
+    status = (
+        "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+        f"Content-Length: {len(payload)}\r\n\r\n"
+    )
+    answer = {
+        **headers("revisit" if original else "response", "application/http; msgtype=response"),
         "WARC-Payload-Digest": f"sha1:{digest(payload)}",
         "WARC-Profile": original and _SAME_PAYLOAD,
         "WARC-Refers-To": original,
@@ -111,7 +115,7 @@ def _parse(headers: dict[str, str], block: bytes) -> dict[str, Any]:
 
 
 def records(source: BinaryIO) -> Iterator[dict[str, Any]]:
-    """The records of a plain or gzipped archive. Damage ends it with a row that has an ``error``."""
+    """The records of a plain or gzipped archive. Damage ends it with an ``error`` row."""
     stream = io.BufferedReader(source)
     if stream.peek(2)[:2] == b"\x1f\x8b":
         stream = gzip.GzipFile(fileobj=stream)

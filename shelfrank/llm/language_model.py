@@ -56,12 +56,14 @@ class LanguageModel:
         def kernel(batch):
             tokens, offsets = tokens_of(Texts.of(batch["text"]))
             units, counts = lexicon.look_up(tokens)
-            predicted = network.log_probabilities(parameters, windows(units, offsets, network.context))
+            contexts = windows(units, offsets, network.context)
+            predicted = network.log_probabilities(parameters, contexts) / math.log(10)
+            log_counts = np.log10(counts + _SMOOTHING) * (counts > 0)
             unlisted = np.flatnonzero(counts == 0)
             return {
                 "n_tokens": np.diff(offsets),
-                "of_units": np.add.reduceat(predicted / math.log(10) - log_mass[units], offsets[:-1]),
-                "of_listed": np.add.reduceat(np.log10(counts + _SMOOTHING) * (counts > 0), offsets[:-1]),
+                "of_units": np.add.reduceat(predicted - log_mass[units], offsets[:-1]),
+                "of_listed": np.add.reduceat(log_counts, offsets[:-1]),
                 "unlisted": list_array(tokens.take(unlisted), np.searchsorted(unlisted, offsets)),
             }
 
@@ -73,7 +75,8 @@ class LanguageModel:
         words = partial.select("row", F.explode("unlisted").alias("word"))
         counted = lookup(words, self.vocabulary.rows.select("word", "count"), "word")
         rare = counted.groupBy("row").agg(
-            F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("of_rare")
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("of_rare"),
         )
         unseen = F.col("n_unlisted") - F.col("n_rare")
         of_counts = F.col("of_listed") + F.col("of_rare") + unseen * math.log10(_SMOOTHING)
@@ -144,10 +147,14 @@ class LogBilinear:
     def _count(self, texts: DataFrame) -> Staged:
         endings = self.ending_units
 
+        def tally(batch):
+            tokens, _ = tokens_of(Texts.of(batch["text"]))
+            return pa.table(tokens.value_counts().flatten(), ["word", "count"])
+
         def count(batches):
-            tallies = (tokens_of(Texts.of(batch["text"]))[0].value_counts() for batch in bounded(batches))
-            for counts in combine_counts(pa.table(tally.flatten(), ["word", "count"]) for tally in tallies):
-                yield counts.append_column("ending", pa.array(ending_units(counts["word"], endings)))
+            for counts in combine_counts(map(tally, bounded(batches))):
+                ending = pa.array(ending_units(counts["word"], endings))
+                yield counts.append_column("ending", ending)
 
         partial = map_batches(texts, count, "word binary, ending int, count long")
         totals = partial.groupBy("word", "ending").agg(F.sum("count").alias("count"))
@@ -178,7 +185,9 @@ class LogBilinear:
         mass[own.units] = own.counts + _SMOOTHING
         return mass
 
-    def _train(self, texts: DataFrame, lexicon, network, parameters, noise, progress: int) -> np.ndarray:
+    def _train(
+        self, texts: DataFrame, lexicon, network, parameters, noise, progress: int
+    ) -> np.ndarray:
         """Let every task train a copy on its texts; average the copies by their tokens."""
         samples, rate, seed = self.noise_samples, self.learning_rate * progress**-0.25, self.seed
 

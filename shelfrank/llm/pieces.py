@@ -54,7 +54,9 @@ class PieceCodec:
         vocabulary = self._vocabulary
 
         def kernel(batch):
-            ids, offsets = vocabulary.encode(Texts.of(batch["text"]), batch["key"].to_numpy(), dropout)
+            ids, offsets = vocabulary.encode(
+                Texts.of(batch["text"]), batch["key"].to_numpy(), dropout
+            )
             original = batch["text"].cast(pa.large_binary())
             return {
                 "token_ids": list_array(ids, offsets),

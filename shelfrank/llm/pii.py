@@ -56,7 +56,7 @@ class Findings:
     patterns: DataFrame
 
     def with_spans(self, docs: DataFrame, name: str = "spans") -> DataFrame:
-        """Add a list of (``start``, ``order``, ``end``, ``kind``, ``base``), sorted; empty if clean.
+        """Add a sorted list of (``start``, ``order``, ``end``, ``kind``, ``base``), maybe empty.
 
         Offsets are in code points, the end exclusive. ``base`` marks the validated matches of
         `SEED_PATTERNS`, and ``order`` is their place there. Spans of different kinds may overlap.
@@ -71,8 +71,9 @@ class Findings:
         Texts without a span, null ones included, stay as they are.
         """
         spans = unused_name(docs, "_spans")
-        masked = F.when(F.size(spans) > 0, _mask(whole_text(), F.col(spans))).otherwise(F.col("text"))
-        return self.with_spans(docs, spans).withColumn("text", masked).drop(spans)
+        masked = _mask(whole_text(), F.col(spans))
+        text = F.when(F.size(spans) > 0, masked).otherwise(F.col("text"))
+        return self.with_spans(docs, spans).withColumn("text", text).drop(spans)
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,9 @@ class Bootstrap:
             if known.count == size:
                 break
 
-        named = lookup(mentions, known.rows.select("value", F.col("kind").alias("learned")), "value")
-        kind, base = F.coalesce("kind", "learned").alias("kind"), F.col("order") < len(SEED_PATTERNS)
+        named = lookup(mentions, known.rows.withColumnRenamed("kind", "learned"), "value")
+        kind = F.coalesce("kind", "learned").alias("kind")
+        base = F.col("order") < len(SEED_PATTERNS)
         span = F.struct("start", "order", "end", kind, base.alias("base"))
         spans = named.groupBy("key").agg(F.sort_array(F.collect_list(span)))
         return Findings(spans, known.rows, self._reliable_patterns(edges, known.rows).drop("cue"))
@@ -152,7 +154,9 @@ class Bootstrap:
         patterns = [
             F.when(
                 F.size("context") >= length,
-                F.struct(cue.alias("cue"), F.concat_ws(" ", *earlier[length - 1 :: -1]).alias("pattern")),
+                F.struct(
+                    cue.alias("cue"), F.concat_ws(" ", *earlier[length - 1 :: -1]).alias("pattern")
+                ),
             )
             for length, cue in enumerate(_cues(earlier), 1)
         ]
@@ -182,13 +186,15 @@ class Bootstrap:
         return cues.groupBy("cue").count()
 
     def _reliable_patterns(self, edges: DataFrame, known: DataFrame) -> DataFrame:
-        by_kind = lookup(edges, known, "value", "left").groupBy("cue", "pattern", "ordinary", "kind")
+        labelled = lookup(edges, known, "value", "left")
+        by_kind = labelled.groupBy("cue", "pattern", "ordinary", "kind")
         tallies = by_kind.agg(F.count("*").alias("support"), F.sum("confidence").alias("evidence"))
         weight = F.when(F.col("kind").isNull(), self.unknown_weight).otherwise(1.0)
         identifiers = F.sum(weight * F.col("support")).over(Window.partitionBy("cue"))
         # One imagined counter-example keeps a pattern with little evidence from being certain.
         confidence = F.round(F.col("evidence") / (identifiers + F.col("ordinary") + 1), 9)
-        return tallies.select("cue", "pattern", "kind", confidence.alias("confidence"), "support").where(
+        scored = tallies.select("cue", "pattern", "kind", confidence.alias("confidence"), "support")
+        return scored.where(
             (F.col("support") >= self.min_support) & (F.col("confidence") >= self.min_confidence)
         )
 
@@ -270,7 +276,9 @@ def _mask(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), cut), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
-            tagged = F.concat(between(resume(at), span["start"]), F.format_string("<%S>", span["kind"]))
+            tagged = F.concat(
+                between(resume(at), span["start"]), F.format_string("<%S>", span["kind"])
+            )
             return F.when(span["start"] >= resume(at), tagged)
 
         rest = between(resume(F.size(spans)), F.length(text))

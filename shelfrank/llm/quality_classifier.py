@@ -102,7 +102,8 @@ class QualityClassifier:
             counts = np.zeros(2 * FEATURES)
             for batch in bounded(batches):
                 features, offsets = indicators(Texts.of(batch["text"]), table)
-                np.add.at(counts, batch["label"].to_numpy()[owners_of(offsets)] * FEATURES + features, 1.0)
+                classes = batch["label"].to_numpy()[owners_of(offsets)]
+                np.add.at(counts, classes * FEATURES + features, 1.0)
             return counts
 
         counts = summed(examples, count, 2, FEATURES)

@@ -47,7 +47,9 @@ def language_references(
     """
     kind, count = F.col("kind"), F.col("count")
     longest = max(common_words, _SHARE_STEPS + 1)
-    leading = stage(top_per_group(_tallies(docs), ["lang", "kind"], [count.desc(), "term"], longest))
+    leading = stage(
+        top_per_group(_tallies(docs), ["lang", "kind"], [count.desc(), "term"], longest)
+    )
     sizes = leading.rows.where((kind == "total") & (count >= max(min_words, 1)))
     largest = sizes.orderBy(count.desc(), "lang").limit(max_languages).select("lang", "count")
 
@@ -57,7 +59,7 @@ def language_references(
     bins = words.unionByName(classes, allowMissingColumns=True)
     chosen = bins.join(largest.toDF("large", "total"), F.col("lang").eqNullSafe(F.col("large")))
     found = defaultdict(dict)
-    for row in sorted(chosen.collect(), key=lambda row: (-row.total, row.lang or "", row.rank or 0)):
+    for row in sorted(chosen.collect(), key=lambda r: (-r.total, r.lang or "", r.rank or 0)):
         found[row.lang, row.total][row.kind if row.term is None else bytes(row.term)] = row["count"]
     leading.discard()
 
@@ -86,7 +88,9 @@ def _tallies(docs: DataFrame) -> DataFrame:
             counted["word"] = words.value_counts().flatten()
             counted["total"] = pa.array([""]), [len(words)]
             for kind, (values, counts) in counted.items():
-                keys = {"lang": pa.repeat(language, len(values)), "kind": pa.repeat(kind, len(values))}
+                keys = {
+                    "lang": pa.repeat(language, len(values)), "kind": pa.repeat(kind, len(values))
+                }
                 yield pa.table({**keys, "term": values.cast(pa.large_binary()), "count": counts})
 
     def count(batches):
@@ -137,7 +141,9 @@ class QualityRules:
         nearest = strain.argmin(axis=0), np.arange(texts.size)
         return verdict | {
             "kept": ~failed & (strain[nearest] <= 1),
-            "nearest_language": pa.array(names).take(pa.array(nearest[0], mask=~use_class & ~use_word)),
+            "nearest_language": pa.array(names).take(
+                pa.array(nearest[0], mask=~use_class & ~use_word)
+            ),
             "class_distance": pa.array(by_class[nearest], mask=~use_class),
             "word_distance": pa.array(by_word[nearest], mask=~use_word),
         }
@@ -170,4 +176,6 @@ def with_verdict(
     def kernel(batch):
         return rules.judge(Texts.of(batch["text"]), batch["lang"].to_pylist(), references, table)
 
-    return annotate(docs, kernel, _VERDICT, whole_text(), F.col("lang").cast("string").alias("lang"))
+    return annotate(
+        docs, kernel, _VERDICT, whole_text(), F.col("lang").cast("string").alias("lang")
+    )

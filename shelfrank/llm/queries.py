@@ -62,7 +62,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda span: span["base"])
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        entries = F.transform(
+            spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])
+        )
         return F.array_join(entries, ",")
 
     def number_of(kind: str) -> Column:

@@ -99,7 +99,8 @@ class RepeatRemover:
             columns = {"doc_id": shared["doc_id"], "value": shared["number"]}
             yield fragments.records(fragments.FINDING, len(shared), **columns).tobytes()
 
-        listed = _exchange(texts, send, compare, tasks).select("doc_id", F.col("values").alias("numbers"))
+        found = _exchange(texts, send, compare, tasks)
+        listed = found.select("doc_id", F.col("values").alias("numbers"))
         return stage(listed, fragments=F.sum(F.size("numbers")))
 
     def _repeated_spans(self, texts: DataFrame, candidates: Staged) -> DataFrame:

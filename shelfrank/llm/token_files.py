@@ -72,9 +72,9 @@ class TokenFiles:
     def token_range(self, start: int, end: int) -> DataFrame:
         """The tokens at the positions from `start` up to `end`, as one row per document that
         they lie in: ``doc_id``, the ``start`` of that part, and its ``token_ids``."""
-        shards = self._shards().where(F.col("shard_start") + F.col("shard_tokens") > start)
-        bounds = F.struct("shard", "shard_start")
-        first, last = shards.where(F.col("shard_start") < end).agg(F.min(bounds), F.max(bounds)).first()
+        begins, bounds = F.col("shard_start"), F.struct("shard", "shard_start")
+        shards = self._shards().where((begins < end) & (begins + F.col("shard_tokens") > start))
+        first, last = shards.agg(F.min(bounds), F.max(bounds)).first()
         if first is None or start >= end:
             return self.documents().drop("n_tokens").limit(0)
         shard, offset = F.col("shard"), F.col("offset")

@@ -45,8 +45,9 @@ def write_archives(
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    url = F.make_valid_utf8("url").alias("url")
     rows = (
-        pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), payload.alias("text"))
+        pages.select(F.col("page_id").cast("long"), url, payload.alias("text"))
         .withColumn("content", F.sha2("text", 256))
         .withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
     )
@@ -59,7 +60,9 @@ def write_archives(
     rows = lookup(rows, broadcast_if_small(revisits.rows, revisits.count), "capture", "left")
 
     def kernel(batch):
-        return {"line": [transaction(page, date, compression_level)[:-1] for page in batch.to_pylist()]}
+        return {
+            "line": [transaction(page, date, compression_level)[:-1] for page in batch.to_pylist()]
+        }
 
     inputs = map(F.col, ("page_id", "url", "text", "capture", "original"))
     lines = annotate(rows, kernel, "line binary", *inputs).select(F.col("line").cast("string"))
@@ -132,9 +135,13 @@ def assemble_captures(parsed: DataFrame) -> DataFrame:
     content = ["payload_bytes", "payload_digest", "payload"]
     responses = captures.where(kind == "response")
     originals = responses.select(
-        F.col("capture_id").alias("refers_to"), F.col("metadata").alias("original_metadata"), *content
+        F.col("capture_id").alias("refers_to"),
+        F.col("metadata").alias("original_metadata"),
+        *content,
+    )
+    revisits = lookup(
+        captures.where(kind == "revisit").drop(*content), originals, "refers_to", "left"
     )
-    revisits = lookup(captures.where(kind == "revisit").drop(*content), originals, "refers_to", "left")
     return revisits.unionByName(responses, allowMissingColumns=True).select(
         "capture_id",
         "record_type",

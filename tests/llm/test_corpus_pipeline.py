@@ -22,12 +22,15 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     item, letter = prose(25, 500), f"{prose(50, 501)} ann@example.org {prose(50, 502)}"
     cases = {200: clean[7].replace(" ", "  "), 201: f"{prose(50, 503)} {item}", 202: letter}
     labels = [(n, 1) for n in range(40)] + [(n, 0) for n in range(100, 120)]
-    folder = write_sources(spark, tmp_path, [*(clean | junk | cases).items(), *ODD_ROWS], labels, [item])
+    folder = write_sources(
+        spark, tmp_path, [*(clean | junk | cases).items(), *ODD_ROWS], labels, [item]
+    )
 
     codec = PieceCodec(queries.tokenizer_path(queries.PIECE_MODEL_FILE))
     rows = codec.decode(corpus_pipeline.run(spark, folder)).collect()
     masked = letter.replace("ann@example.org", "<EMAIL>")
-    assert {row.doc_id: row.text for row in rows if row.doc_id in range(300)} == clean | {202: masked}
+    texts = {row.doc_id: row.text for row in rows if row.doc_id in range(300)}
+    assert texts == clean | {202: masked}
     assert {row.n_chars for row in rows} == {None, len(masked)} and all(map(keeps_extras, rows))
     ids = [row.doc_id for row in rows]
     assert (ids.count(1005), ids.count(None)) == (2, 1)

@@ -42,7 +42,9 @@ def test_copies_and_answered_paraphrases_are_flagged(spark):
     answer = "quartz falcon"
     items = [prose(30, 100 + n) for n in range(4)] + ["这是一个为测试而编造的很长的问题"]
     benchmark = [(n, item, answer) for n, item in enumerate(items)]
-    benchmark += [benchmark[0], (7, None, None), (8, "", ""), (9, "the of", None), (None, prose(20, 9), None)]
+    benchmark += [
+        benchmark[0], (7, None, None), (8, "", ""), (9, "the of", None), (None, prose(20, 9), None)
+    ]
     inserts = [
         items[0],
         items[1].upper().replace(" ", ", "),
@@ -92,6 +94,8 @@ def test_empty_tables(spark, n_docs, n_items):
 def test_the_query_finds_just_the_items_in_the_sample_corpus(spark):
     docs = sample_rows("documents", "doc_id", "text", size="sf0.01")
     items = sample_rows("benchmark", "item_id", "text", size="sf0.01")
-    expected = {(doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text}
+    expected = {
+        (doc_id, item_id) for doc_id, text in docs for item_id, item in items if item in text
+    }
     flagged = queries.benchmark_leaks(spark, data_folder("sf0.01")).collect()
     assert expected and leaks_of(flagged) == expected and len(flagged) == len(docs)

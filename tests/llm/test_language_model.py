@@ -45,7 +45,9 @@ def test_the_gradient_matches_finite_differences():
         inputs, outputs, bias, mixing = network.parts(at)
         predicted = np.einsum("njd,jde->ne", inputs[rows[:, 1:]], mixing)
         odds = predicted @ outputs.T + bias - np.log(4 * noise)
-        true, false = (np.take_along_axis(odds, ids, 1) for ids in (rows[:, :1], drawn.repeat(3, 0)))
+        true, false = (
+            np.take_along_axis(odds, ids, 1) for ids in (rows[:, :1], drawn.repeat(3, 0))
+        )
         return (np.logaddexp(0, -true).sum() + np.logaddexp(0, false).sum()) / len(rows)
 
     numeric = [(loss(flat + step) - loss(flat)) / 1e-6 for step in 1e-6 * np.eye(network.size)]
@@ -65,15 +67,20 @@ def test_scores_are_exact_and_normalised_however_many_words_are_listed(spark):
     words = pa.array({token for _, text in train for token in tokens(text)}, pa.large_binary())
     units, counts = model.lexicon.look_up(words)
     after_context = np.array([(unit, 3, 2, 1) for unit in range(model.network.units)])
-    shares = np.exp(model.network.log_probabilities(model.parameters, after_context)) / model.unit_mass
+    of_units = np.exp(model.network.log_probabilities(model.parameters, after_context))
+    shares = of_units / model.unit_mass
     assert shares[units] @ (counts + 0.1) + 0.1 * shares[1:5].sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_network_learns_word_order(spark):
     sentence = "one two three four five six seven eight "
-    model = LogBilinear(epochs=2).fit(documents(spark, [(n, sentence * (200 + n)) for n in range(100)]))
+    model = LogBilinear(epochs=2).fit(
+        documents(spark, [(n, sentence * (200 + n)) for n in range(100)])
+    )
     scrambled = " ".join(sorted(sentence.split()))
-    ordered, other = sorted(model.score(documents(spark, [(1, sentence), (2, scrambled)])).collect())
+    ordered, other = sorted(
+        model.score(documents(spark, [(1, sentence), (2, scrambled)])).collect()
+    )
     assert ordered.base_score == pytest.approx(other.base_score)
     assert ordered.score > ordered.base_score + 4 and other.score < other.base_score
 

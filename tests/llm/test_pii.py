@@ -44,7 +44,9 @@ def base_spans(text: str | None) -> list[tuple]:
 
 def test_validated_matches_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(1)
-    parts = ["a@b.cc", "@", ".", ".", " ", "-", "+", "(", "0", "1", "25", "256", "007", "1.2.3", "x"]
+    parts = [
+        "a@b.cc", "@", ".", ".", " ", "-", "+", "(", "0", "1", "25", "256", "007", "1.2.3", "x"
+    ]
     parts += ["4111 1111 1111 1111", "+1 (555) 010-9999", "😀", "_", "\n"]
     rows = [(n, "".join(rng.choices(parts, k=25))) for n in range(300)] + ODD_ROWS
     rows += [(400, "1 " * 20_000), (401, "a@b" + ".c" * 20_000), (402, "é 10.0.0.1, " * 3_000)]
@@ -93,7 +95,9 @@ def test_redaction_merges_overlaps_uses_given_seeds_and_leaves_the_rest(spark):
     }
     rows = [*enumerate(masked), *ODD_ROWS]
     docs = documents(spark, rows)
-    seeds = literal_rows(spark, [(f"EMP-{n}0000", "staff") for n in range(1, 6)], "value string, kind string")
+    seeds = literal_rows(
+        spark, [(f"EMP-{n}0000", "staff") for n in range(1, 6)], "value string, kind string"
+    )
 
     found = Bootstrap().search(docs, seeds).redact(docs)
     assert found.columns == docs.columns

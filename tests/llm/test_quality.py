@@ -22,8 +22,8 @@ LABELS = "doc_id bigint, quality int"
 
 
 def junk(words: int, seed: int) -> str:
-    text = prose(words, seed)
-    return [text.upper().replace(" ", "!! "), text.replace(" ", " | "), text.replace(" ", "### ")][seed % 3]
+    text = prose(words, seed).replace(" ", ["!! ", " | ", "### "][seed % 3])
+    return text if seed % 3 else text.upper()
 
 
 def test_dual_coordinate_descent_reaches_the_minimum():
@@ -37,7 +37,9 @@ def test_dual_coordinate_descent_reaches_the_minimum():
         margins = signs * (points @ weights[:3] + weights[3])
         return weights @ weights / 2 + 0.5 * np.maximum(0, 1 - margins).sum()
 
-    assert all(objective(found) < objective(found + step) + 1e-4 for step in rng.normal(0, 0.01, (300, 4)))
+    assert all(
+        objective(found) < objective(found + step) + 1e-4 for step in rng.normal(0, 0.01, (300, 4))
+    )
 
 
 def test_a_bounded_sample_separates_unseen_texts_however_rows_are_spread(spark, monkeypatch):
@@ -76,14 +78,17 @@ def counts_by_brute_force(text: str | None) -> tuple:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(5)})
+    repeated = len(
+        {n + k for n, window in enumerate(windows) if times[window] > 1 for k in range(5)}
+    )
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def counts_of(row) -> tuple:
-    return row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.base_failed
+    names = "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
+    return tuple(row[name] for name in names)
 
 
 def test_jensen_shannon_distances():
@@ -94,7 +99,9 @@ def test_jensen_shannon_distances():
 def test_rules_count_exactly_and_reject_what_resembles_no_language(spark):
     clean = [prose(12 + 9 * n, n) for n in range(40)] + [prose(30_000, 1)] + [prose(150, 99)] * 20
     wordless = " ".join(word for word in prose(900, 5).split() if len(word) > 4)
-    rejected = [junk(80, 0), junk(80, 1), junk(80, 2), wordless, "a b\n \n \na b\na b\r\n" * 3, "<>"]
+    rejected = [
+        junk(80, 0), junk(80, 1), junk(80, 2), wordless, "a b\n \n \na b\na b\r\n" * 3, "<>"
+    ]
     too_short_to_judge = "A! B! C! D! E! F! G! H! I! J!"
     rows = [*enumerate([*clean, *rejected, too_short_to_judge]), *ODD_ROWS, (900, junk(50, 0))]
     language = F.when(F.col("doc_id") == 900, "rare").when(F.col("doc_id") % 7 > 0, "main")

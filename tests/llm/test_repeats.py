@@ -87,8 +87,9 @@ def test_no_documents(spark):
 
 
 def test_the_query_on_the_sample_corpus(spark):
+    rows = sample_rows("documents", "doc_id", "text")
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in by_brute_force(sample_rows("documents", "doc_id", "text"), 50)
+        for doc_id, size, spans, kept in by_brute_force(rows, 50)
     ]
     assert rows_of(queries.repeated_span_removal(spark, data_folder("sf0.001"))) == sorted(expected)

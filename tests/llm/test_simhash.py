@@ -89,9 +89,20 @@ def test_a_long_shuffled_path_is_one_component(spark):
 
 def test_components_and_their_keepers_among_odd_rows(spark):
     text = prose(1500, 1)
-    rows = [(9, text), (3, text.upper()), (None, text), (4, f"{text} more"), (5, "A b"), (6, "a\nB"), *ODD_ROWS]
+    rows = [
+        (9, text),
+        (3, text.upper()),
+        (None, text),
+        (4, f"{text} more"),
+        (5, "A b"),
+        (6, "a\nB"),
+        *ODD_ROWS,
+    ]
     docs = documents(spark, rows)
-    found = [(doc_id, value % 2**64, first) for doc_id, value, first in SimHash().components(docs).collect()]
+    found = [
+        (doc_id, value % 2**64, first)
+        for doc_id, value, first in SimHash().components(docs).collect()
+    ]
     assert Counter(found) == Counter(by_brute_force(rows))
 
     kept = SimHash().drop_near_duplicates(docs)

@@ -44,7 +44,9 @@ def test_remembering_words_never_changes_the_ids(monkeypatch, name):
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
-def test_files_are_ordered_laid_out_and_read_in_parts(spark, tmp_path, tokenizer_file, encoding, stored_as):
+def test_files_are_ordered_laid_out_and_read_in_parts(
+    spark, tmp_path, tokenizer_file, encoding, stored_as
+):
     rows = [(n, prose(100, n)) for n in range(600)] + [(700, prose(40_000, 1)), *ODD_ROWS]
     layout = Layout(encoding, row_group_bytes=60_000, page_bytes=4_000, page_rows=16)
     files = write_tokens(documents(spark, rows), str(tmp_path), tokenizer_file, 2, layout)
@@ -79,5 +81,7 @@ def test_no_documents(spark, tmp_path, tokenizer_file):
 def test_the_query_on_the_sample_corpus(spark, tokenizer_file):
     doc_ids, texts = zip(*sorted(sample_rows("documents", "doc_id", "text")), strict=True)
     lists = [np.array([*ids, 2], "<u4") for ids in library_ids(tokenizer_file, texts)]
-    expected = zip(doc_ids, accumulate(map(len, lists), initial=0), map(len, lists), map(zlib.crc32, lists))
+    expected = zip(
+        doc_ids, accumulate(map(len, lists), initial=0), map(len, lists), map(zlib.crc32, lists)
+    )
     assert rows_of(queries.token_file_contents(spark, data_folder("sf0.001"))) == list(expected)

@@ -38,13 +38,17 @@ def expected_rows(pages: list[tuple]) -> list[tuple]:
 
 
 def record(kind: str, name: str, *headers: str, block: bytes = b"") -> bytes:
-    lines = [f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *headers, f"Content-Length: {len(block)}"]
+    lines = [
+        f"warc-type: {kind}", f"WARC-Record-ID: <{name}>", *headers, f"Content-Length: {len(block)}"
+    ]
     return "\r\n".join(["WARC/1.0", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
 @pytest.mark.parametrize("pages", [ODD_PAGES, []], ids=["odd", "empty"])
 def test_the_query_on_odd_pages(spark, tmp_path, pages):
-    add_file(tmp_path, "pages", [(*page, "extra") for page in pages * 2], f"{PAGES}, capture string")
+    add_file(
+        tmp_path, "pages", [(*page, "extra") for page in pages * 2], f"{PAGES}, capture string"
+    )
     found = queries.archived_pages(spark, str(tmp_path)).drop("request_line")
     assert rows_of(found) == expected_rows(pages)
 
@@ -81,7 +85,9 @@ def test_each_record_is_a_gzip_member_and_payloads_survive(spark, tmp_path):
 
 def test_links_in_either_direction_across_files_and_damage(spark, tmp_path):
     http = "Content-Type: application/http"
-    answer = record("response", "r1", "WARC-Concurrent-To:\r\n <q1>", http, block=b"HTTP/1.1 200\n\nhi")
+    answer = record(
+        "response", "r1", "WARC-Concurrent-To:\r\n <q1>", http, block=b"HTTP/1.1 200\n\nhi"
+    )
     (tmp_path / "a.warc").write_bytes(
         record("warcinfo", "info") + answer + record("revisit", "r2", "WARC-Refers-To: <lost>")
     )
