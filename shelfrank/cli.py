@@ -46,8 +46,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--sources": {"required": True, "help": "folder of the source tables, as <name>.parquet"},
     "--exports": {"required": True, "help": "folder of the four exports, as <name>.csv"},
     "--params": {"help": "YAML or JSON file with the model type, its settings, the split and k"},
-    "--experiment": {"type": int, "help": "experiment of the runs: by default 0, or all to promote"},
-    "--alias": {"default": PRODUCTION, "help": "registry alias of the model to use; by default production"},
+    "--experiment": {"type": int, "help": "experiment of the runs; default 0, to promote all"},
+    "--alias": {"default": PRODUCTION, "help": "registry alias of the model; default production"},
     "--fallback": {"help": "location of a popularity model for users without a list"},
     "--force": {"action": "store_true", "help": "rebuild the event snapshot even if it is current"},
     "--strict": {"action": "store_true", "help": "fail on any invalid row, and write nothing"},
@@ -136,7 +136,8 @@ def _command(name: str, options: str) -> Callable[[_Command], _Command]:
 def _load(call: _Call) -> DataFrame:
     """Convert the CSV exports to the Parquet sources that all other commands read."""
     named = call.args.single_line
-    exports = CsvShop(call.spark, call.args.exports, () if named is None else named or EXPORT_SCHEMAS)
+    single_line = () if named is None else named or EXPORT_SCHEMAS
+    exports = CsvShop(call.spark, call.args.exports, single_line)
     return exchange.measure_sources(exchange.load_exports(exports, call.args.sources))
 
 

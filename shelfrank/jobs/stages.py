@@ -54,7 +54,8 @@ def reproduce(
         logger.info("Stage %s is %s", stage, "out of date" if due else "up to date")
         return due
 
-    if "preprocess" in stages and is_due("preprocess", workspace.interactions, sources := shop.fingerprints()):
+    sources = shop.fingerprints() if "preprocess" in stages else None
+    if sources and is_due("preprocess", workspace.interactions, sources):
         preprocess(shop, workspace.interactions, workspace.snapshot, sources=sources)
 
     inputs = training_inputs(Store(spark, workspace.interactions), parameters)

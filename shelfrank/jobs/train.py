@@ -63,7 +63,9 @@ def training_inputs(interactions: Store, parameters: Parameters) -> dict[str, An
 def describe_dataset(interactions: Store) -> Dataset:
     """A version that depends on the rows alone, not on their order, files or time of writing."""
     rows = interactions.read("interactions")
-    digests = (F.xxhash64(F.lit(salt), *sorted(rows.columns)).cast("decimal(20)") for salt in (1, 2))
+    digests = (
+        F.xxhash64(F.lit(salt), *sorted(rows.columns)).cast("decimal(20)") for salt in (1, 2)
+    )
     totals = rows.agg(F.count("*"), *map(F.sum, digests)).first()
     version = hashlib.sha256(" ".join(map(str, totals)).encode()).hexdigest()[:32]
     return Dataset(interactions.location, version, row_count=totals[0])

@@ -63,7 +63,9 @@ def fit_preferences(rows: pa.Table, epochs: range, descent: Descent) -> Iterator
     """
     shard = Shard(rows, descent.seed)
     users = shard.embeddings("user", descent.factors, descent.initial_spread, biases=1)
-    items = shard.embeddings("item", descent.factors, descent.initial_spread, biases=1, guests="pool")
+    items = shard.embeddings(
+        "item", descent.factors, descent.initial_spread, biases=1, guests="pool"
+    )
     user, item, spot, pieces = columns(shard.examples, "user_id", "item_id", "spot", "pieces")
     pool_item, pool_spot = columns(sorted_by(shard.addressed("pool"), "spot"), "id", "spot")
     user, item, pool_item = users.rows_of(user), items.rows_of(item), items.rows_of(pool_item)

@@ -67,7 +67,8 @@ def _solve_alike(partners: np.ndarray, extra: np.ndarray, diagonal: np.ndarray)
         matrices = np.diag(diagonal) + partners.mT @ (extra * partners)
         return np.linalg.solve(matrices, partners.mT @ (1 + extra))[:, :, 0]
     scaled = (partners / diagonal).mT
-    return (scaled @ np.linalg.solve(np.eye(count) + extra * (partners @ scaled), 1 + extra))[:, :, 0]
+    matrices = np.eye(count) + extra * (partners @ scaled)
+    return (scaled @ np.linalg.solve(matrices, 1 + extra))[:, :, 0]
 
 
 def solve_side(
@@ -75,7 +76,9 @@ def solve_side(
 ) -> Iterator[pa.Table]:
     """The best vectors for a shard's ids given the `other` side's; without one, random vectors."""
     width, entries = objective.factors, Shard(rows, objective.seed).examples
-    key, partner, score, total, wanted_by = columns(entries, "id", "partner", "score", "rows", "wanted_by")
+    key, partner, score, total, wanted_by = columns(
+        entries, "id", "partner", "score", "rows", "wanted_by"
+    )
     starts = run_starts(key)
     ids, counts, totals = key[starts], np.diff(starts, append=len(key)), total[starts]
     whole, pieces = counts == totals, np.flatnonzero(counts < totals)
@@ -88,11 +91,14 @@ def solve_side(
         spectrum, axes = np.linalg.eigh(_received(rows, ["gram"], width)[1] + hot.T @ hot)
         spectrum = spectrum.clip(min=1e-9)
         known, partners = _received(rows, [other, "hot"], width)
-        partners, at, extra = partners @ axes, np.searchsorted(known, partner), objective.alpha * score
+        partners = partners @ axes
+        at = np.searchsorted(known, partner)
+        extra = objective.alpha * score
 
         vectors, equations = np.zeros((len(ids), width), np.float32), []
         for count in np.unique(counts[whole]):
-            alike, diagonal = np.flatnonzero(whole & (counts == count)), spectrum + objective.regularization * count
+            alike = np.flatnonzero(whole & (counts == count))
+            diagonal = spectrum + objective.regularization * count
             for batch in in_batches(alike, max(1, _CELLS_PER_STEP // (count * width))):
                 own = starts[batch, None] + np.arange(count)
                 vectors[batch] = _solve_alike(partners[at[own]], extra[own], diagonal) @ axes.T
@@ -101,7 +107,8 @@ def solve_side(
             y, weight = partners[at[own]] @ axes.T, extra[own, None]
             # Each piece brings its share of the terms that the id has only once.
             shared = (spectrum / totals[piece] + objective.regularization) * counts[piece]
-            equations.append(np.hstack([axes * shared @ axes.T + y.T @ (weight * y), y.T @ (1 + weight)]))
+            matrix = axes * shared @ axes.T + y.T @ (weight * y)
+            equations.append(np.hstack([matrix, y.T @ (1 + weight)]))
 
     owner = np.repeat(np.arange(len(ids)), counts)
     row, shard = np.divmod(np.unique((owner * shards + wanted_by)[whole[owner]]), shards)
@@ -128,5 +135,7 @@ def add_across_shards(rows: pa.Table, side: str, width: int, shards: int) -> Ite
     ids, systems = totals("equations", width * (width + 1))
     systems = systems.reshape(-1, width, width + 1)
     vectors = np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]
-    yield from (gram, for_all("hot", ids, vectors), _replicas(ids % shards, side, ids, vectors, True))
+    yield gram
+    yield for_all("hot", ids, vectors)
+    yield _replicas(ids % shards, side, ids, vectors, is_first=True)
     yield rows.filter(pc.equal(rows["kind"], side)).select(gram.column_names)

@@ -151,7 +151,9 @@ def train_epoch(rows: pa.Table, epoch: int, network: Network, shards: int) -> It
     items = shard.embeddings("item", width, _EMBEDDING_SPREAD)
     start = network.initial_tower()
     ids = np.arange(len(start))
-    tower = Copies(shard.number, "tower", ids, start if epoch == 1 else shard.received(ids, "tower"))
+    tower = Copies(
+        shard.number, "tower", ids, start if epoch == 1 else shard.received(ids, "tower")
+    )
     layers = network.layers(tower.vectors)
 
     user, item, label, held_out = columns(shard.examples, "user_id", "item_id", "label", "held_out")
@@ -169,9 +171,12 @@ def train_epoch(rows: pa.Table, epoch: int, network: Network, shards: int) -> It
     yield totals.changes()
 
     for_users, for_items = (_Adam(shard, side, network.learning_rate, 1) for side in (users, items))
-    for_tower, gradient = _Adam(shard, tower, network.learning_rate, 2 * _TOWER_ROW), np.zeros_like(start)
+    for_tower = _Adam(shard, tower, network.learning_rate, 2 * _TOWER_ROW)
+    gradient = np.zeros_like(start)
     layer_gradients = network.layers(gradient)
-    batches = in_batches(shard.generator(epoch).permutation(np.flatnonzero(~held_out)), network.batch_size)
+    batches = in_batches(
+        shard.generator(epoch).permutation(np.flatnonzero(~held_out)), network.batch_size
+    )
     for number, batch in enumerate(batches, start=1):
         *values, logits = run(batch)
         chance, step = 0.5 + 0.5 * np.tanh(0.5 * logits[:, 0]), (epoch - 1) * len(batches) + number
@@ -189,7 +194,7 @@ def train_epoch(rows: pa.Table, epoch: int, network: Network, shards: int) -> It
 
 
 def mean_losses(by_shard: Sequence[bytes]) -> tuple[float, float]:
-    """The fit and holdout loss from all shards' ``loss`` vectors. An empty part gets the other's."""
+    """The fit and holdout loss over all ``loss`` vectors. An empty part gets the other's."""
     terms = np.frombuffer(b"".join(sorted(by_shard)), "<f4").reshape(-1, 2, 2)
     means = [loss / count for loss, count in terms.sum(axis=0, dtype=np.float64).tolist() if count]
     return means[0], means[-1]

@@ -88,7 +88,9 @@ def pack_examples(rows: pa.Table, names: list[str]) -> Iterator[pa.Table]:
     yield pa.table({"shard": rows["shard"][:1], "examples": [sink.getvalue().to_pybytes()]})
 
 
-def if_examples(rows: pa.Table, kernel: Callable[[pa.Table], Iterable[pa.Table]]) -> Iterable[pa.Table]:
+def if_examples(
+    rows: pa.Table, kernel: Callable[[pa.Table], Iterable[pa.Table]]
+) -> Iterable[pa.Table]:
     """Run `kernel`, unless replicas were addressed to a shard that no example fell into."""
     return kernel(rows) if rows["examples"].null_count < len(rows) else ()
 

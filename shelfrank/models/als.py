@@ -56,8 +56,14 @@ class _Matrix:
 
         def pack(side: str) -> tuple[str, ShardedExamples]:
             other = self._other[side]
-            columns = f"{side}_shard", f"{side}_id", f"{other}_id", "score", f"{side}_rows", f"{other}_shard"
-            entries = placed.rows.select(*columns).toDF("shard", "id", "partner", "score", "rows", "wanted_by")
+            entries = placed.rows.selectExpr(
+                f"{side}_shard AS shard",
+                f"{side}_id AS id",
+                f"{other}_id AS partner",
+                "score",
+                f"{side}_rows AS rows",
+                f"{other}_shard AS wanted_by",
+            )
             return side, ShardedExamples(entries, self.shards)
 
         self._sides = dict(map_concurrently(spark, pack, SIDES))

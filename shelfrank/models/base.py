@@ -92,7 +92,10 @@ class Recommender(ABC):
         store = Store(train.sparkSession, location).publish(
             {"model_type": self.model_type, "config": asdict(self), "facts": learned.facts},
             users=Replace(users, measures={"longest_history": F.max("history_length")}),
-            **{name: Replace(rows, measures=_divergence(rows)) for name, rows in learned.tables.items()},
+            **{
+                name: Replace(rows, measures=_divergence(rows))
+                for name, rows in learned.tables.items()
+            },
         )
         return Model(self, store)
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -87,10 +86,12 @@ class ItemKnn(Recommender):
 
     def learn(self, train: DataFrame) -> Learned:
         entry = F.struct("rank", "neighbor_id", "similarity")
-        search = most_similar if self.recall >= 1 else partial(nearly_most_similar, recall=self.recall)
+        if self.recall < 1:
+            pairs = nearly_most_similar(bm25(train), self.n_neighbors, self.recall)
+        else:
+            pairs = most_similar(bm25(train), self.n_neighbors)
         neighbors = (
-            search(bm25(train), self.n_neighbors)
-            .groupBy("item_id")
+            pairs.groupBy("item_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("best"))
             .select("item_id", "best.neighbor_id", "best.similarity")
         )

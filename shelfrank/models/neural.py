@@ -125,7 +125,9 @@ class NeuralScorer(Recommender):
 
         def run_epoch(epoch: int, before: Staged | None) -> Staged:
             replicas = before.rows.where("kind != 'loss'") if before else None
-            learner = partial(train_epoch, epoch=epoch, network=self.network, shards=examples.shards)
+            learner = partial(
+                train_epoch, epoch=epoch, network=self.network, shards=examples.shards
+            )
             return stage(examples.step(replicas, learner), totals=totals)
 
         best = current = run_epoch(1, None)
@@ -161,11 +163,15 @@ def rerank(
     if not isinstance(scorer.recommender, NeuralScorer):
         raise ValueError(f"The model at {scorer.store.location} is not a neural scorer")
     offered = F.count("*").over(Window.partitionBy("user_id")).cast("int").alias("candidates")
-    pairs = retriever.recommend(k=candidates).select(*PAIR, F.col("rank").alias("candidate_rank"), offered)
+    pairs = retriever.recommend(k=candidates).select(
+        *PAIR, F.col("rank").alias("candidate_rank"), offered
+    )
     for side in reversed(SIDES):
         vectors = scorer.table(f"{side}_vectors").toDF(f"{side}_id", f"{side}_factors")
         pairs = lookup(pairs, vectors, f"{side}_id")
     logits = partial(row_logits, network=scorer.recommender.network, tower=_tower(scorer))
     schema = "user_id bigint, item_id bigint, candidate_rank int, candidates int, score double"
-    best = top_per_group(pairs.mapInArrow(logits, schema), ["user_id"], [F.desc("score"), "item_id"], k)
+    best = top_per_group(
+        pairs.mapInArrow(logits, schema), ["user_id"], [F.desc("score"), "item_id"], k
+    )
     return best.select("user_id", "rank", "item_id", "score", "candidate_rank", "candidates")

@@ -116,7 +116,8 @@ class BiasedSvd(Recommender):
         if k <= _SHORT_LIST:
             best = first_in_order(by_bias, k)
         else:
-            best = with_row_number(by_bias, ["negated", "item_id"], "rank").where(F.col("rank") <= k)
+            ranked = with_row_number(by_bias, ["negated", "item_id"], "rank")
+            best = ranked.where(F.col("rank") <= k)
         return lists.unionByName(same_list_for_all(strangers, best))
 
 

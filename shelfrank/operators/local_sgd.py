@@ -83,7 +83,9 @@ class ShardedExamples:
             inputs = self._packed.rows
         else:
             inputs = self._packed.rows.unionByName(replicas, allowMissingColumns=True)
-        return map_blocks(inputs, F.col("shard"), self.shards, partial(if_examples, kernel=kernel), schema)
+        return map_blocks(
+            inputs, F.col("shard"), self.shards, partial(if_examples, kernel=kernel), schema
+        )
 
     def step(self, replicas: DataFrame | None, learner: Kernel) -> DataFrame:
         """The replicas after `learner` has run on every shard and the copies are merged."""

@@ -64,4 +64,6 @@ class Inputs:
     def production_and(self, other: Recommender) -> list[Model]:
         """The production model and another one, fitted side by side."""
         train = self.splits.train
-        return concurrently(self.shop.spark, lambda: self.production_model, lambda: other.fit(train))
+        return concurrently(
+            self.shop.spark, lambda: self.production_model, lambda: other.fit(train)
+        )

@@ -141,7 +141,7 @@ def neural_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rerank_neighbor_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten of each user's hundred item-neighbour candidates that the neural scorer likes best."""
+    """The ten of each user's hundred item-neighbour candidates that the neural scorer prefers."""
     inputs = Inputs(spark, sf_dir)
     saved = (model.store.location for model in inputs.production_and(NeuralScorer()))
     return publish_reranked(spark, *saved, inputs.location("lists")).read("ranked")

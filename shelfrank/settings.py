@@ -56,7 +56,7 @@ class Parameters:
 
     @property
     def run_group(self) -> str:
-        """A name shared by the runs with these model settings, such as ``itemknn_n_neighbors50``."""
+        """A name for all runs with these model settings, such as ``itemknn_n_neighbors50``."""
         settings = (f"{name}{value}" for name, value in sorted(self.model_config.items()))
         return "_".join([self.model_type, *settings])
 

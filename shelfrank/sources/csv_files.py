@@ -95,4 +95,6 @@ class CsvShop(Shop):
 
     def table(self, name: str) -> DataFrame:
         """An export, read with its declared schema."""
-        return read_csv(self.spark, self.path(name), EXPORT_SCHEMAS[name], name not in self.single_line)
+        return read_csv(
+            self.spark, self.path(name), EXPORT_SCHEMAS[name], name not in self.single_line
+        )

@@ -7,6 +7,7 @@ pass can measure row counts and other aggregates for free.
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -29,10 +30,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfrank-"))
+        context.setCheckpointDir(configured or _folder_for_this_process())
     return configured or context.getCheckpointDir()
 
 
+def _folder_for_this_process() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="shelfrank-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """An unused folder in this application's part of the shared folder."""
     if scope := _scope.get():

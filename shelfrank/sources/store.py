@@ -221,7 +221,9 @@ class Store:
         if isinstance(change, Append):
             measured = write_parquet(rows, path)
             size = before.base_rows + measured["row_count"]
-            return replace(before, folders=[*before.folders, folder], measured=measured, base_rows=size)
+            return replace(
+                before, folders=[*before.folders, folder], measured=measured, base_rows=size
+            )
 
         before = replace(before, key=list(change.key))
         if len(before.upserts) >= _UPSERTS_PER_REWRITE:
@@ -233,4 +235,6 @@ class Store:
             before = replace(before, upserts=[], upserted_rows=0)
         measured = write_parquet(rows, path)
         size = before.upserted_rows + measured["row_count"]
-        return replace(before, upserts=[*before.upserts, folder], measured=measured, upserted_rows=size)
+        return replace(
+            before, upserts=[*before.upserts, folder], measured=measured, upserted_rows=size
+        )

@@ -70,7 +70,8 @@ class Registry:
         same `promotion_id`, as after a stop, returns that call's result instead, however much
         was promoted in between.
         """
-        key, applied = json.dumps([promotion_id, model_type, experiment_id]), self.store.notes.get("applied", {})
+        key = json.dumps([promotion_id, model_type, experiment_id])
+        applied = self.store.notes.get("applied", {})
         if key not in applied:
             matching = within_experiment(runs, experiment_id).where(
                 (F.col("tags.source") == PRODUCTION_SOURCE)
@@ -81,14 +82,16 @@ class Registry:
             skipped = experiments_missing_from(within_experiment(known, experiment_id), matching)
             applied = applied | {key: self.store.next_version}
             self._promote(STAGING, versions, skipped, {"applied": applied})
-        return Store(self.store.spark, self.store.location, applied[key]).read(f"promoted_to_{STAGING}")
+        as_promoted = Store(self.store.spark, self.store.location, applied[key])
+        return as_promoted.read(f"promoted_to_{STAGING}")
 
     def promote_to_production(self, experiment_id: int | None = None) -> DataFrame:
         """Point production at the staging version, in one experiment or by default in each.
 
         Returns all aliases with their ``outcome``.
         """
-        target, staging = F.struct("model_version", "run_id"), within_experiment(self.alias(STAGING), experiment_id)
+        target = F.struct("model_version", "run_id")
+        staging = within_experiment(self.alias(STAGING), experiment_id)
         production = self.alias(PRODUCTION).select("experiment_id", target.alias("before"))
         outcome = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("outcome")
         changed = (
@@ -96,7 +99,9 @@ class Registry:
             .where(~target.eqNullSafe(F.col("before")))
             .select(*_TARGET, F.lit(PRODUCTION).alias("alias_name"), outcome)
         )
-        skipped = experiments_missing_from(within_experiment(self._aliases(), experiment_id), staging)
+        skipped = experiments_missing_from(
+            within_experiment(self._aliases(), experiment_id), staging
+        )
         self._promote(PRODUCTION, changed, skipped, {})
 
         outcomes = self.store.read(f"promoted_to_{PRODUCTION}").select(*_ALIAS, "outcome")

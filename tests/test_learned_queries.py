@@ -93,7 +93,8 @@ def test_grids_fit_better_than_the_mean_and_score_all_eligible_users(results):
     with connect(data_folder("sf0.001")) as connection:
         small = dict(list(connection.execute(preparation_sql.KCORE_SPLITS).df().groupby("split")))
     train, relevant = small["train"], small["val"].query("score >= 3")
-    assert (results[experiments.svd_grid_search].train_rmse < np.log1p(train.score).std(ddof=0)).all()
+    error_of_mean = np.log1p(train.score).std(ddof=0)
+    assert (results[experiments.svd_grid_search].train_rmse < error_of_mean).all()
     assert results[experiments.als_grid_search].users.eq(relevant.user_id.nunique()).all()
 
 

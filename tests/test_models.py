@@ -191,7 +191,10 @@ def hit_rate(model) -> float:
 def test_small_pools_reach_every_item_in_every_shard(models, train, monkeypatch):
     monkeypatch.setattr(bpr, "POOL_ITEMS", 15)
     catalog = stage(train.select("item_id").distinct())
-    pools = [set(rows_of(bpr.deal_pools(None, step, catalog, 2, 1).select("shard", "id"))) for step in range(16)]
+    pools = [
+        set(rows_of(bpr.deal_pools(None, step, catalog, 2, 1).select("shard", "id")))
+        for step in range(16)
+    ]
     assert {len(pool) for pool in pools} == {61} and len(set.union(*pools)) == 2 * 61
     assert hit_rate(models["bpr"].recommender.fit(train)) >= 0.95 * hit_rate(models["bpr"])
 

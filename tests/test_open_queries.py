@@ -93,7 +93,8 @@ def test_tune_from_parameter_file(rows):
         assert list(grid[grid.chosen].ndcg) == pytest.approx([grid.ndcg.max()], abs=1e-9)
     neighbors, rated = (rows[rows.model == model] for model in ("itemknn", "svd"))
     exact = sql(experiments_sql.METRICS_BY_NEIGHBOR_COUNT).sort_values("n_neighbors")
-    assert np.allclose(neighbors[SCORES], exact[SCORES]) and list(neighbors.chosen) == list(exact.chosen)
+    assert np.allclose(neighbors[SCORES], exact[SCORES])
+    assert list(neighbors.chosen) == list(exact.chosen)
     assert neighbors.train_rmse.isna().all()
     assert (rated.train_rmse < np.log1p(split("train").score).std(ddof=0)).all()
 
@@ -112,21 +113,30 @@ def test_neural_experiment(rows):
     assert rows.phase.value_counts().to_dict() == {"dev": 4, "tuning": 1, "final": 3}
     assert rows.chosen.sum() == 3 and rows[rows.chosen].config.nunique() == 1
     assert (rows.epochs_trained.between(1, 50) == (rows.model == "mlp")).all()
-    assert np.allclose(rows.query("config == '50'").ndcg, sql(evaluation_sql.PRODUCTION_METRICS).ndcg)
+    assert np.allclose(
+        rows.query("config == '50'").ndcg, sql(evaluation_sql.PRODUCTION_METRICS).ndcg
+    )
 
 
 def test_retrain_and_compare_runs(rows):
     rows = rows.set_index("run_no").sort_index()
     assert list(rows.run_group) == ["itemknn_n_neighbors20"] + ["itemknn_n_neighbors50"] * 3
-    assert list(rows.k) == [10, 5, 10, 10] and list(rows.data_version.factorize()[0]) == [0, 0, 0, 1]
-    before, after = map(sql, (preparation_sql.WEIGHTED_INTERACTIONS, preparation_sql.MERGED_INTERACTIONS))
+    assert list(rows.k) == [10, 5, 10, 10]
+    assert list(rows.data_version.factorize()[0]) == [0, 0, 0, 1]
+    before, after = map(
+        sql, (preparation_sql.WEIGHTED_INTERACTIONS, preparation_sql.MERGED_INTERACTIONS)
+    )
     assert list(rows.row_count) == [len(before)] * 3 + [len(after)]
     assert np.allclose(rows.loc[[3], SCORES], sql(evaluation_sql.PRODUCTION_METRICS))
 
     comparison = rows[["previous_run", "same_data", "ndcg_delta"]]
     assert comparison.loc[[1, 2]].isna().all(axis=None)
-    assert list(comparison.loc[3]) == pytest.approx([1, True, rows.ndcg[3] - rows.ndcg[1]], abs=1e-9)
-    assert list(comparison.loc[4]) == pytest.approx([3, False, rows.ndcg[4] - rows.ndcg[3]], abs=1e-9)
+    assert list(comparison.loc[3]) == pytest.approx(
+        [1, True, rows.ndcg[3] - rows.ndcg[1]], abs=1e-9
+    )
+    assert list(comparison.loc[4]) == pytest.approx(
+        [3, False, rows.ndcg[4] - rows.ndcg[3]], abs=1e-9
+    )
 
 
 def test_train_als_model(rows):
@@ -139,7 +149,8 @@ def test_approx_als_recommendations(rows, results):
     user, item = scores.index.get_indexer(rows.user_id), scores.columns.get_indexer(rows.item_id)
     unseen = np.where(seen, -np.inf, scores)
     assert list(rows.columns) == ["user_id", "rank", "item_id", "score"]
-    assert len(rows) == len(rows.drop_duplicates(PAIR)) == 10 * len(scores) and rows["rank"].max() == 10
+    assert len(rows) == len(rows.drop_duplicates(PAIR)) == 10 * len(scores)
+    assert rows["rank"].max() == 10
     assert np.allclose(rows.score, unseen[user, item])
     assert np.mean(rows.score >= np.sort(unseen, axis=1)[user, -10] - 1e-9) >= 0.9
 
@@ -156,8 +167,12 @@ def test_train_neural_model(rows):
 
 
 def test_rerank_neighbor_candidates(rows):
-    offered = sql(f"WITH RECURSIVE {inputs_sql.PRODUCTION_LISTS} FROM neighbor_lists WHERE rank <= 100", "sf0.01")
-    counts, listed = offered.groupby("user_id").size(), rows.merge(offered, on=PAIR, suffixes=("", "_offered"))
+    offered = sql(
+        f"WITH RECURSIVE {inputs_sql.PRODUCTION_LISTS} FROM neighbor_lists WHERE rank <= 100",
+        "sf0.01",
+    )
+    counts = offered.groupby("user_id").size()
+    listed = rows.merge(offered, on=PAIR, suffixes=("", "_offered"))
     assert len(listed) == len(rows) and (listed.candidate_rank == listed.rank_offered).all()
     assert (rows.candidates == rows.user_id.map(counts)).all()
     assert rows.groupby("user_id").item_id.nunique().to_dict() == counts.clip(upper=10).to_dict()
@@ -197,24 +212,31 @@ def test_approx_item_neighbors(rows):
 
 
 def test_approx_split_cutoffs(rows):
-    times, shares = sql(preparation_sql.WEIGHTED_INTERACTIONS).timestamp, {"train_end": 0.6, "val_end": 0.8}
+    times = sql(preparation_sql.WEIGHTED_INTERACTIONS).timestamp
+    shares = {"train_end": 0.6, "val_end": 0.8}
     assert sorted(rows.boundary) == list(shares)
     for row in rows.itertuples():
         error = 0.001 + 1 / len(times)
-        assert (times < row.cutoff).mean() - error <= shares[row.boundary] <= (times <= row.cutoff).mean() + error
+        assert (times < row.cutoff).mean() <= shares[row.boundary] + error
+        assert (times <= row.cutoff).mean() >= shares[row.boundary] - error
         assert (row.rows_through, row.total_rows) == ((times <= row.cutoff).sum(), len(times))
 
 
 def test_labelled_training_pairs(rows):
     train, (negatives, positives) = split("train"), (part for _, part in rows.groupby("label"))
-    assert len(rows) == len(rows.drop_duplicates(["user_id", "positive_item_id", "draw"])) == 5 * len(train)
-    assert len(positives.merge(train, on=PAIR)) == len(positives) == len(train) and not positives.draw.any()
+    assert len(rows) == 5 * len(train)
+    assert not rows.duplicated(["user_id", "positive_item_id", "draw"]).any()
+    assert len(positives.merge(train, on=PAIR)) == len(positives) == len(train)
+    assert not positives.draw.any()
     seen = pd.crosstab(train.user_id, train.item_id)
     lengths, items = seen.sum(axis=1), seen.shape[1]
     stuck = (lengths / items) ** 11
     assert is_within_chance(len(negatives.merge(train, on=PAIR)), (4 * lengths * stuck).sum())
-    expected = 4 * stuck @ seen + (4 * lengths * (1 - stuck) / (items - lengths)).fillna(0) @ (1 - seen)
-    assert is_within_chance(negatives.item_id.value_counts().reindex(seen.columns, fill_value=0), expected)
+    per_unseen_item = (lengths * (1 - stuck) / (items - lengths)).fillna(0)
+    expected = 4 * (stuck @ seen + per_unseen_item @ (1 - seen))
+    assert is_within_chance(
+        negatives.item_id.value_counts().reindex(seen.columns, fill_value=0), expected
+    )
 
 
 def test_loss_holdout_split(rows):
@@ -227,5 +249,7 @@ def test_loss_holdout_split(rows):
 
 
 def test_price_text_sample(rows):
-    population = sql(f"WITH {inputs_sql.PRICE_ROWS} SELECT DISTINCT itemid, timestamp, value FROM price_rows")
+    population = sql(
+        f"WITH {inputs_sql.PRICE_ROWS} SELECT DISTINCT itemid, timestamp, value FROM price_rows"
+    )
     assert sorted(rows.merge(population).sample_no) == list(range(1, 21))

@@ -56,7 +56,9 @@ def check_approximate_lists(spark, users, items, seen, k=5) -> float:
     user, rank, item, score = map(np.array, zip(*rows_of(search.lists), strict=True))
 
     exact = lists_by_brute_force(scores, seen, k)
-    assert list(zip(user, rank, strict=True)) == [(u, n + 1) for u in exact for n in range(len(exact[u]))]
+    assert list(zip(user, rank, strict=True)) == [
+        (u, n + 1) for u in exact for n in range(len(exact[u]))
+    ]
     assert len({*zip(user, item, strict=True)}) == len(user) and not seen[user, item].any()
     assert score == pytest.approx(scores[user, item])
     assert np.mean(score >= scores[user, [exact[u][-1] for u in user]] - 1e-9) >= 0.9

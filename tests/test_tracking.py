@@ -104,9 +104,10 @@ def test_a_promotion_that_is_resumed_or_repeated_takes_effect_once(spark, tmp_pa
 
 
 def test_promotions_keep_to_their_experiment_and_are_never_replayed(spark, tmp_path):
+    tags = {kind: (kind, "final", PRODUCTION_SOURCE) for kind in ("itemknn", "als")}
     rows = [
-        (f"{kind}{number}", number, None, None, "FINISHED", day(0), (kind, "final", PRODUCTION_SOURCE), [])
-        for kind in ("itemknn", "als")
+        (f"{kind}{number}", number, None, None, "FINISHED", day(0), tags[kind], [])
+        for kind in tags
         for number in (1, 2)
     ]
     runs, registry = literal_rows(spark, rows, RUNS_SCHEMA), Registry(spark, tmp_path)
