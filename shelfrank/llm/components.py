@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges fit neither the driver nor one task."""
+"""Connected components of a graph whose edges fit on no single machine."""
 
 from __future__ import annotations
 

@@ -103,7 +103,7 @@ def annotate(
 def summed(rows: DataFrame, kernel: Callable[[Batches], np.ndarray], *shape: int) -> np.ndarray:
     """The sum of the arrays of a fixed `shape` that `kernel` makes, one per task.
 
-    The arrays are cut into segments and added in two levels, so the driver receives one array
+    The arrays are cut into segments and added in two levels, so only one array is collected
     however many tasks there are.
     """
 

@@ -19,6 +19,7 @@ from shelfrank.llm.kernels.suffixes import suffix_array
 from shelfrank.llm.kernels.text import (
     Texts,
     binary_array,
+    hashed,
     list_array,
     mixed,
     numbered,
@@ -28,7 +29,9 @@ from shelfrank.llm.kernels.text import (
     run_starts,
 )
 
-ANCHOR = np.dtype([("anchor", "u8"), ("doc_id", "i8"), ("number", "u4"), ("shared", "?")])
+ANCHOR = np.dtype(
+    [("anchor", "u8"), ("doc_id", "i8"), ("number", "u4"), ("shared", "?"), ("uses", "f4")]
+)
 FINDING = np.dtype([("doc_id", "i8"), ("digest", "i4"), ("value", "i8")])
 _PLACE = [("doc_id", "i8"), ("digest", "i4"), ("start", "u4"), ("windows", "u2")]
 _STORED = np.dtype([*_PLACE, ("at", "i8")])
@@ -57,7 +60,7 @@ def _most_windows(length: int) -> int:
 def fragment_type(length: int) -> np.dtype:
     """A shuffled fragment. A ``settled`` one is known to be a copy and has no ``content``."""
     content = ("content", "u1", (length + _most_windows(length) - 1,))
-    return np.dtype([*_PLACE, ("settled", "?"), ("shard", "u4"), content])
+    return np.dtype([*_PLACE, ("settled", "?"), ("hot", "?"), ("shard", "u4"), content])
 
 
 def _anchors(data: bytes, length: int) -> np.ndarray:
@@ -167,19 +170,24 @@ def _earliest(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return earliest[groups]
 
 
-def mark_shared(anchors: np.ndarray) -> np.ndarray:
-    """Flag the anchors that occur in two documents. Returns a mark on the first use of each."""
+def mark_shared(anchors: np.ndarray) -> None:
+    """Flag the anchors that occur in two documents, and total their ``uses`` on the first."""
     group = numbered(pa.array(anchors["anchor"].copy()))[0]
     shared = np.zeros(len(group), bool)
     is_later = _earliest(group, anchors["doc_id"]) < anchors["doc_id"]
     shared[group[anchors["shared"] | is_later]] = True
     anchors["shared"] = shared[group]
-    return run_starts(np.maximum.accumulate(group))
+    is_first = run_starts(np.maximum.accumulate(group))
+    anchors["uses"] = is_first * np.bincount(group, anchors["uses"])[group]
+
+
+def _as_strings(rows: np.ndarray) -> pa.Array:
+    return binary_array(rows.tobytes(), np.arange(len(rows) + 1) * rows.shape[1])
 
 
 def _content_numbers(fragments: np.ndarray) -> np.ndarray:
     whole = np.hstack([fragments["content"], fragments["windows"].copy()[:, None].view(np.uint8)])
-    return numbered(binary_array(whole.tobytes(), np.arange(len(whole) + 1) * whole.shape[1]))[0]
+    return numbered(_as_strings(whole))[0]
 
 
 def settle_copies(fragments: np.ndarray) -> None:
@@ -189,6 +197,25 @@ def settle_copies(fragments: np.ndarray) -> None:
     fragments["content"][fragments["settled"]] = 0
 
 
+def spread_hot(fragments: np.ndarray, length: int, shards: int) -> Iterator[np.ndarray]:
+    """The fragments, with those of a ``hot`` anchor cut into windows, sharded one by one.
+
+    A phrase that is everywhere, each time among other words, would otherwise fill one shard.
+    """
+    is_hot = fragments["hot"] & ~fragments["settled"]
+    yield fragments.compress(~is_hot)
+    hot = fragments.compress(is_hot)
+    for block in blocks(len(hot), 1 + _CHUNK_BYTES // hot.itemsize // _most_windows(length)):
+        counts = hot["windows"][block].astype(np.int64)
+        singles, shift = np.repeat(hot[block], counts), ranges(np.zeros_like(counts), counts)
+        rows = sliding_window_view(singles["content"], length, axis=1)[np.arange(len(shift)), shift]
+        singles["content"] = np.pad(rows, [(0, 0), (0, _most_windows(length) - 1)])
+        singles["start"], singles["windows"] = singles["start"] + shift, 1
+        singles["shard"] = task_of(hashed(_as_strings(rows)), shards)
+        settle_copies(singles)
+        yield singles
+
+
 def _spans(places: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> bytes:
     """Findings from each place's `first` to its `last` window, as start · 2³² + end."""
     start = places["start"].astype(np.int64)

@@ -10,7 +10,8 @@ sorted on its own; see `kernels.fragments` and `kernels.suffixes`.
 3. Gather each document's spans and cut them out.
 
 Before both shuffles a task settles what its own rows prove, and spreads those rows by document.
-A passage that a third of the corpus shares thus reaches its shard once per chunk, not per copy.
+A passage that a third of the corpus shares thus reaches its shard once per chunk, not per copy,
+and the windows around an anchor that step 1 counts as hot are spread over all shards.
 Hashes only route fragments; matches are made on the bytes.
 """
 
@@ -20,6 +21,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ from shelfrank.llm.kernels.text import Texts, bounded, list_parts, owners_of
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import Staged, releasing_shuffles, stage
 
+# Tasks are told the hottest anchors. Any other has less than a millionth of all fragments.
+_MAX_HOT_ANCHORS = 1 << 20
+
 _RESULT = """n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>,
     kept_bytes binary"""
 
@@ -40,14 +45,15 @@ class RepeatRemover:
     """Removes each byte within `min_bytes` bytes that a document with a smaller id also has.
 
     The other settings size the tasks and never change the result: the bytes of text whose anchors
-    one task compares, the fragments per shard, and the bytes beyond which each array or queue of
-    a shard's sort moves to disk.
+    one task compares, the fragments per shard, the bytes beyond which each array or queue of a
+    shard's sort moves to disk, and the number of uses from which an anchor is hot.
     """
 
     min_bytes: int = 50
     text_per_task: int = 12 << 20
     fragments_per_shard: int = 100_000
     memory_budget: int = 32 << 20
+    hot_uses: int = 10_000
 
     def __post_init__(self) -> None:
         if not 8 <= self.min_bytes <= MAX_DEPTH:
@@ -76,19 +82,23 @@ class RepeatRemover:
         return cleaned.drop(digest, found)
 
     def _shared_fragments(self, texts: DataFrame) -> Staged:
-        """Per ``doc_id``, the ``numbers`` of its fragments whose anchor another document has."""
+        """Per ``doc_id``, the ``numbers`` of its fragments whose anchor another document has.
+
+        Rows marked ``is_hot`` instead have a hot anchor as their id, and its uses as their number.
+        """
         length, volume = self.min_bytes, texts.agg(F.sum(F.octet_length("text"))).first()[0]
-        tasks = _tasks_for(texts, volume, self.text_per_task)
+        tasks, hot_uses = _tasks_for(texts, volume, self.text_per_task), self.hot_uses
 
         def anchors_of(batch):
             cuts = fragments.cut(Texts.of(batch["text"]), length)
             doc_ids = batch["doc_id"].to_numpy()[cuts.owner]
             columns = {"anchor": cuts.anchor, "doc_id": doc_ids, "number": cuts.number}
-            return fragments.records(fragments.ANCHOR, len(doc_ids), **columns).tobytes()
+            return fragments.records(fragments.ANCHOR, len(doc_ids), **columns, uses=1).tobytes()
 
         def send(batches):
             for chunk in fragments.in_chunks(map(anchors_of, bounded(batches)), fragments.ANCHOR):
-                informs = fragments.mark_shared(chunk) | ~chunk["shared"]
+                fragments.mark_shared(chunk)
+                informs = (chunk["uses"] > 0) | ~chunk["shared"]
                 route = np.where(informs, chunk["anchor"], chunk["doc_id"].view(np.uint64))
                 yield fragments.parcels(chunk, task_of(route, tasks))
 
@@ -98,9 +108,12 @@ class RepeatRemover:
             shared = anchors.compress(anchors["shared"])
             columns = {"doc_id": shared["doc_id"], "value": shared["number"]}
             yield fragments.records(fragments.FINDING, len(shared), **columns).tobytes()
+            hot = shared.compress(shared["uses"] >= hot_uses)
+            columns = {"doc_id": hot["anchor"].view(np.int64), "value": hot["uses"]}
+            yield fragments.records(fragments.FINDING, len(hot), **columns, digest=1).tobytes()
 
         found = _exchange(texts, send, compare, tasks)
-        listed = found.select("doc_id", F.col("values").alias("numbers"))
+        listed = found.selectExpr("doc_id", "values AS numbers", "digest = 1 AS is_hot")
         return stage(listed, fragments=F.sum(F.size("numbers")))
 
     def _repeated_spans(self, texts: DataFrame, candidates: Staged) -> DataFrame:
@@ -108,6 +121,8 @@ class RepeatRemover:
         length, budget = self.min_bytes, self.memory_budget
         shards = _tasks_for(texts, candidates.measured["fragments"], self.fragments_per_shard)
         record = fragments.fragment_type(length)
+        hottest = candidates.rows.where("is_hot").orderBy(F.desc("numbers")).limit(_MAX_HOT_ANCHORS)
+        hot = pd.Index(hottest.select("doc_id").toArrow()["doc_id"].to_numpy().view(np.uint64))
 
         def fragments_of(batch):
             texts, (numbers, offsets) = Texts.of(batch["text"]), list_parts(batch["numbers"])
@@ -121,6 +136,7 @@ class RepeatRemover:
                 digest=batch["digest"].to_numpy()[cuts.owner],
                 start=cuts.position - texts.offsets[cuts.owner],
                 windows=cuts.windows,
+                hot=hot.get_indexer(cuts.anchor) >= 0,
                 shard=task_of(cuts.anchor, shards),
                 content=fragments.contents(texts, cuts, length),
             ).tobytes()
@@ -128,15 +144,16 @@ class RepeatRemover:
         def send(batches):
             for chunk in fragments.in_chunks(map(fragments_of, bounded(batches)), record):
                 fragments.settle_copies(chunk)
-                route = np.where(chunk["settled"], task_of(chunk["doc_id"], shards), chunk["shard"])
-                yield fragments.parcels(chunk, route)
+                for part in fragments.spread_hot(chunk, length, shards):
+                    home = task_of(part["doc_id"], shards)
+                    yield fragments.parcels(part, np.where(part["settled"], home, part["shard"]))
 
         def sort_shard(batches):
             chunks = fragments.in_chunks(fragments.opened(batches), record)
             return fragments.repeated_spans(chunks, length, budget)
 
-        suspects = lookup(texts, candidates.rows, "doc_id").withColumn("digest", F.hash("text"))
-        return _exchange(suspects, send, sort_shard, shards)
+        suspects = lookup(texts, candidates.rows.where("NOT is_hot"), "doc_id")
+        return _exchange(suspects.withColumn("digest", F.hash("text")), send, sort_shard, shards)
 
 
 def _exchange(rows: DataFrame, send: Callable, receive: Callable, tasks: int) -> DataFrame:

@@ -9,13 +9,15 @@ from collections import Counter
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfrank.llm import queries
-from shelfrank.llm.kernels import spill
+from shelfrank.llm.kernels import fragments, spill
 from shelfrank.llm.kernels.suffixes import suffix_array
+from shelfrank.llm.kernels.text import Texts
 from shelfrank.llm.repeats import RepeatRemover
 from tests.llm.corpora import ODD_ROWS, documents, keeps_extras, prose, sample_rows
 from tests.support import data_folder, rows_of
@@ -66,7 +68,10 @@ def by_brute_force(rows: list[tuple], length: int) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "remover",
-    [RepeatRemover(), RepeatRemover(11, 20_000, fragments_per_shard=9_000, memory_budget=1 << 15)],
+    [
+        RepeatRemover(hot_uses=3),
+        RepeatRemover(11, 20_000, fragments_per_shard=9_000, memory_budget=1 << 15),
+    ],
 )
 def test_exactly_the_repeats_of_earlier_documents_go(spark, remover):
     rng, source = random.Random(3), prose(400, 2).replace("ba", "bä")
@@ -82,6 +87,20 @@ def test_exactly_the_repeats_of_earlier_documents_go(spark, remover):
     assert all(keeps_extras(r) and r.n_removed == r.n_bytes - len(r.kept_bytes) for r in found)
 
 
+def test_a_phrase_in_every_document_is_spread_over_the_shards():
+    phrase = "all rights are reserved by the owner"
+    texts = Texts.of(pa.array([f"{prose(9, n)} {phrase} {prose(9, -n)}" for n in range(2000)]))
+    cuts = fragments.cut(texts, 50)
+    [(anchor, uses)] = Counter(cuts.anchor.tolist()).most_common(1)
+    cuts = fragments.Cuts(*(column[cuts.anchor == anchor] for column in cuts))
+    columns = {"hot": True, "windows": cuts.windows, "content": fragments.contents(texts, cuts, 50)}
+    hot = fragments.records(fragments.fragment_type(50), uses, **columns)
+
+    spread = np.concatenate(list(fragments.spread_hot(hot, 50, shards=100)))
+    loads = np.bincount(spread["shard"][~spread["settled"]])
+    assert uses > 1000 and loads.max() < uses / 4
+
+
 def test_no_documents(spark):
     assert RepeatRemover().remove(documents(spark, [])).collect() == []
 
