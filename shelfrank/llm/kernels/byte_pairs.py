@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from shelfrank.llm.kernels.text import (
     offsets_of,
 )
 
-_SPACES = byte_flags(WHITESPACE)
+_SPACES, _MARKS, _LETTERS = map(byte_flags, (WHITESPACE, b".,:;!?#$%&*", ascii_letters.encode()))
 _REMEMBERED_WORDS = 1 << 19
 _WORDS_PER_CALL = 128
 
@@ -39,21 +40,22 @@ def _splits_at_spaces(definition: str) -> bool:
         and not (splitter["add_prefix_space"] or parts["normalizer"] or any(map(model.get, extras)))
         and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
         and all(
-            not (token["lstrip"] or token["rstrip"])
-            and token["content"].split() == [token["content"]]
+            not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            and not any(_SPACES[byte] or _MARKS[byte] for byte in token["content"].encode())
             for token in parts["added_tokens"]
         )
     )
 
 
 def _word_boundaries(texts: Texts) -> np.ndarray:
-    """The ends of texts, and places where ASCII white space surely follows something else."""
+    """The ends of texts, the starts of white space, and where punctuation follows a letter."""
     data = texts.bytes
     cut = np.append(texts.flags(_SPACES), True)
     cut[1:] &= data > 0x20
     # The UTF-8 form of all other white space begins with 0xC2, or with 0xE1 to 0xE3.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    cut[1:-1] |= texts.flags(_LETTERS)[:-1] & texts.flags(_MARKS)[1:]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 

@@ -34,7 +34,7 @@ def library_ids(file: str, texts: list[str | None]) -> list[list[int]]:
 def test_remembering_words_never_changes_the_ids(monkeypatch, name):
     monkeypatch.setattr(byte_pairs, "_REMEMBERED_WORDS", 300)
     file, rng = queries.tokenizer_path(name), random.Random(1)
-    parts = [*"   \n\tab1.'é中😀\0\x1c\x85\xa0 　", "'s", "ll", "<|endoftext|>"]
+    parts = [*"   \n\tab1.,!#'é中😀\0\x1c\x85\xa0 　", "'s", "ll", "<|endoftext|>"]
     encoder = byte_pairs.Encoder(Path(file).read_text())
     for size in (1500, 1, 1500):
         texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(size)]
