@@ -10,7 +10,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.llm.kernels.text import Texts, binary_array, mixed, numbered, ranges, run_starts
+from shelfrank.llm.kernels.text import (
+    Texts,
+    binary_array,
+    blocks,
+    mixed,
+    numbered,
+    ranges,
+    row_strings,
+    run_starts,
+)
 
 # The unit that stands before the first token of a text.
 START = 0
@@ -101,16 +110,17 @@ class Network:
     def log_probabilities(self, flat: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The natural log-probability of each window's unit, normalised over all units."""
         inputs, outputs, bias, mixing = self.parts(flat)
-        tables, result = inputs @ mixing, np.empty(len(rows))
-        step = max(1, _SCORED_CELLS // self.units)
-        for start in range(0, len(rows), step):
-            part = rows[start : start + step]
-            scores = outputs @ _predict(tables, part).T
-            scores += bias[:, None]
-            scores -= scores.max(axis=0)
-            own = scores[part[:, 0], np.arange(len(part))]
-            result[start : start + step] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
-        return result
+        tables, odds, scores = inputs @ mixing, np.exp(bias), bias[rows[:, 0]].astype(np.float64)
+        for block in blocks(len(rows), _STEP_TOKENS):
+            targets = outputs.take(rows[block, 0], axis=0)
+            scores[block] += np.einsum("ij,ij->i", _predict(tables, rows[block]), targets)
+        context = numbered(row_strings(rows[:, 1:]))[0]
+        distinct = rows.compress(run_starts(np.maximum.accumulate(context)), axis=0)
+        totals = [
+            _log_total(outputs, odds, _predict(tables, distinct[block]))
+            for block in blocks(len(distinct), 1 + _SCORED_CELLS // self.units)
+        ]
+        return scores - np.concatenate(totals)[context]
 
     def gradient(self, flat, rows: np.ndarray, drawn: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the mean loss in telling each window's unit from noise (Mnih and Teh, 2012).
@@ -169,5 +179,16 @@ def _predict(tables: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sum(table.take(units, axis=0) for table, units in zip(tables, rows.T[1:], strict=True))
 
 
+def _log_total(outputs: np.ndarray, odds: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """ln Σ odds · exp(outputs · predicted). Contrastive training keeps the sum near 1, so the
+    slow, safe way of adding is needed only if it leaves the range of a float all the same."""
+    scores = outputs @ predicted.T
+    with np.errstate(over="ignore", divide="ignore"):
+        totals = np.log(odds @ np.exp(scores, out=scores))
+    if np.isfinite(totals).all():
+        return totals
+    return np.logaddexp.reduce(predicted @ outputs.T + np.log(odds), axis=1)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2

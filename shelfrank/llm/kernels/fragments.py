@@ -14,11 +14,12 @@ import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfrank.llm.kernels.spill import SpillingQueue, blocks, zeros
+from shelfrank.llm.kernels.spill import SpillingQueue, zeros
 from shelfrank.llm.kernels.suffixes import suffix_array
 from shelfrank.llm.kernels.text import (
     Texts,
     binary_array,
+    blocks,
     hashed,
     list_array,
     mixed,
@@ -26,6 +27,7 @@ from shelfrank.llm.kernels.text import (
     offsets_of,
     owners_of,
     ranges,
+    row_strings,
     run_starts,
 )
 
@@ -181,13 +183,9 @@ def mark_shared(anchors: np.ndarray) -> None:
     anchors["uses"] = is_first * np.bincount(group, anchors["uses"])[group]
 
 
-def _as_strings(rows: np.ndarray) -> pa.Array:
-    return binary_array(rows.tobytes(), np.arange(len(rows) + 1) * rows.shape[1])
-
-
 def _content_numbers(fragments: np.ndarray) -> np.ndarray:
     whole = np.hstack([fragments["content"], fragments["windows"].copy()[:, None].view(np.uint8)])
-    return numbered(_as_strings(whole))[0]
+    return numbered(row_strings(whole))[0]
 
 
 def settle_copies(fragments: np.ndarray) -> None:
@@ -211,7 +209,7 @@ def spread_hot(fragments: np.ndarray, length: int, shards: int) -> Iterator[np.n
         rows = sliding_window_view(singles["content"], length, axis=1)[np.arange(len(shift)), shift]
         singles["content"] = np.pad(rows, [(0, 0), (0, _most_windows(length) - 1)])
         singles["start"], singles["windows"] = singles["start"] + shift, 1
-        singles["shard"] = task_of(hashed(_as_strings(rows)), shards)
+        singles["shard"] = task_of(hashed(row_strings(rows)), shards)
         settle_copies(singles)
         yield singles
 

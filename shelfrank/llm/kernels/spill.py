@@ -28,11 +28,6 @@ def zeros(size: int, dtype: type, budget: int) -> np.ndarray:
         return np.asarray(np.memmap(file, dtype, "w+", shape=(size,)))
 
 
-def blocks(size: int, step: int) -> list[slice]:
-    """Consecutive slices that cover an array."""
-    return [slice(start, min(start + step, size)) for start in range(0, size, step)]
-
-
 class SpillingQueue:
     """A priority queue of blocks of records, first in, first out within a priority.
 

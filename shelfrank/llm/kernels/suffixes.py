@@ -16,8 +16,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from shelfrank.llm.kernels.spill import SpillingQueue, blocks, zeros
-from shelfrank.llm.kernels.text import run_starts
+from shelfrank.llm.kernels.spill import SpillingQueue, zeros
+from shelfrank.llm.kernels.text import blocks, run_starts
 
 _COMMON_BITS = 16
 _UNKNOWN = (1 << _COMMON_BITS) - 1

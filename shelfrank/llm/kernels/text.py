@@ -46,6 +46,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def blocks(size: int, step: int) -> list[slice]:
+    """Consecutive slices that cover an array."""
+    return [slice(start, min(start + step, size)) for start in range(0, size, step)]
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Marks the first value and each one that differs from the one before it."""
     marks = np.ones(len(values), bool)
@@ -74,6 +79,11 @@ def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def row_strings(rows: np.ndarray) -> pa.Array:
+    """The bytes of each row of a matrix."""
+    return binary_array(rows.tobytes(), np.arange(len(rows) + 1) * rows.shape[1] * rows.itemsize)
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The lists of values between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
@@ -86,7 +96,7 @@ def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def numbered(strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """A number for each string, and the distinct strings that the numbers point to."""
+    """A number for each string, in the order of first use, and the distinct strings."""
     encoded = strings.dictionary_encode()
     return encoded.indices.to_numpy(), encoded.dictionary
 

@@ -54,6 +54,15 @@ def test_the_gradient_matches_finite_differences():
     assert network.gradient(flat, rows, drawn, noise) == pytest.approx(numeric, abs=1e-4)
 
 
+@pytest.mark.parametrize("spread", [0.5, 8])
+def test_probabilities_add_up_to_one_even_with_huge_scores(spread):
+    network = Network(units=5, context=2, dimensions=3)
+    flat = np.random.default_rng(2).normal(0, spread, network.size).astype(np.float32)
+    every_window = np.array(list(np.ndindex(5, 5, 5)))
+    chances = np.exp(network.log_probabilities(flat, every_window)).reshape(5, 25)
+    assert chances.sum(axis=0) == pytest.approx(1, abs=1e-3)
+
+
 def test_scores_are_exact_and_normalised_however_many_words_are_listed(spark):
     train = [(n, prose(80, n)) for n in range(40)] + ODD_ROWS
     rows = [*train, (50, "Never SEEN the"), (51, prose(30_000, 51))]
