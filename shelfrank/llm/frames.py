@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfrank.llm.kernels.text import BATCH_BYTES, bounded
+from shelfrank.llm.kernels.text import BATCH_BYTES, binary_array, bounded
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -23,7 +23,7 @@ Columns = Mapping[str, Any]
 BROADCAST_ROWS = 1_000_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SEGMENT = 1 << 15
+_SEGMENTS = 128
 _FAN_IN = 256
 
 
@@ -108,11 +108,13 @@ def summed(rows: DataFrame, kernel: Callable[[Batches], np.ndarray], *shape: int
     """
 
     def segments(batches: Batches) -> Iterator[Columns]:
-        values = kernel(batches).ravel()
-        team = TaskContext.get().partitionId() // _FAN_IN
-        for start in range(0, len(values), _SEGMENT):
-            segment = values[start : start + _SEGMENT].astype(np.float64)
-            yield {"start": [start], "team": [team], "values": [segment.tobytes()]}
+        values = kernel(batches).astype(np.float64).ravel()
+        starts = np.arange(0, len(values), -(-len(values) // _SEGMENTS))
+        yield {
+            "start": starts,
+            "team": np.full(len(starts), TaskContext.get().partitionId() // _FAN_IN),
+            "values": binary_array(values, values.itemsize * np.append(starts, len(values))),
+        }
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
@@ -124,7 +126,7 @@ def summed(rows: DataFrame, kernel: Callable[[Batches], np.ndarray], *shape: int
     by_team = map_batches(rows, segments, schema).groupBy("start", "team").applyInArrow(add, schema)
     result = np.zeros(shape)
     for start, _, values in by_team.groupBy("start").applyInArrow(add, schema).collect():
-        result.reshape(-1)[start : start + _SEGMENT] = np.frombuffer(values)
+        result.reshape(-1)[start : start + len(values) // result.itemsize] = np.frombuffer(values)
     return result
 
 
