@@ -61,7 +61,7 @@ def preprocess(
     made or reused there. Without one they come straight from the sources: the rows are the same,
     and no table with a row per event is written.
     """
-    sources = sources or shop.fingerprints()
+    sources = shop.fingerprints() if sources is None else sources
     if snapshot_location:
         snapshot = snapshot_events(shop, snapshot_location, force, strict, sources)
         interactions = build_interactions(snapshot.read("events"))

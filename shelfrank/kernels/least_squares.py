@@ -56,6 +56,17 @@ def _received(rows: pa.Table, kinds: list[str], width: int) -> tuple[np.ndarray,
     return found["id"].to_numpy(), vectors
 
 
+def _totals(rows: pa.Table, kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+    ids, terms = _received(rows, [kind], width)
+    starts = run_starts(ids)
+    return ids[starts], np.add.reduceat(terms, starts, dtype=np.float64)
+
+
+def _for_all(shards: int, kind: str, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+    row, shard = np.divmod(np.arange(len(ids) * shards), shards)
+    return _replicas(shard, kind, ids[row], vectors[row])
+
+
 def _solve_alike(partners: np.ndarray, extra: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
     """For ids with equally many rows, solve (diagonal + Yᵀ·extra·Y)·x = Yᵀ·(1 + extra).
 
@@ -72,9 +83,12 @@ def _solve_alike(partners: np.ndarray, extra: np.ndarray, diagonal: np.ndarray)
 
 
 def solve_side(
-    rows: pa.Table, side: str, other: str | None, objective: Objective, shards: int
+    rows: pa.Table, side: str, other: str | None, objective: Objective, shards: int, direct: bool
 ) -> Iterator[pa.Table]:
-    """The best vectors for a shard's ids given the `other` side's; without one, random vectors."""
+    """The best vectors for a shard's ids given the `other` side's; without one, random vectors.
+
+    With `direct`, every shard gets this one's ``gram`` rows, and no `add_across_shards` follows.
+    """
     width, entries = objective.factors, Shard(rows, objective.seed).examples
     key, partner, score, total, wanted_by = columns(
         entries, "id", "partner", "score", "rows", "wanted_by"
@@ -88,7 +102,7 @@ def solve_side(
         equations = [np.column_stack([np.eye(width), vectors[piece]]) for piece in pieces]
     else:
         hot = _received(rows, ["hot"], width)[1].astype(np.float64)
-        spectrum, axes = np.linalg.eigh(_received(rows, ["gram"], width)[1] + hot.T @ hot)
+        spectrum, axes = np.linalg.eigh(_totals(rows, "gram", width)[1] + hot.T @ hot)
         spectrum = spectrum.clip(min=1e-9)
         known, partners = _received(rows, [other, "hot"], width)
         partners = partners @ axes
@@ -114,28 +128,21 @@ def solve_side(
     row, shard = np.divmod(np.unique((owner * shards + wanted_by)[whole[owner]]), shards)
     yield _replicas(shard, side, ids[row], vectors[row], np.diff(row, prepend=-1) > 0)
     solved, lines = vectors[whole].astype(np.float64), np.arange(width)
-    yield _replicas(lines % shards, "gram", lines, solved.T @ solved)
+    if direct:
+        yield _for_all(shards, "gram", lines, solved.T @ solved)
+    else:
+        yield _replicas(lines % shards, "gram", lines, solved.T @ solved)
     terms = np.reshape(equations, (len(pieces), width * (width + 1)))
     yield _replicas(ids[pieces] % shards, "equations", ids[pieces], terms)
 
 
 def add_across_shards(rows: pa.Table, side: str, width: int, shards: int) -> Iterator[pa.Table]:
     """Total the ``gram`` rows and solve the ``equations`` for all shards; pass the vectors on."""
-
-    def totals(kind: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-        ids, terms = _received(rows, [kind], size)
-        starts = run_starts(ids)
-        return ids[starts], np.add.reduceat(terms, starts, dtype=np.float64)
-
-    def for_all(kind: str, ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
-        row, shard = np.divmod(np.arange(len(ids) * shards), shards)
-        return _replicas(shard, kind, ids[row], vectors[row])
-
-    gram = for_all("gram", *totals("gram", width))
-    ids, systems = totals("equations", width * (width + 1))
+    gram = _for_all(shards, "gram", *_totals(rows, "gram", width))
+    ids, systems = _totals(rows, "equations", width * (width + 1))
     systems = systems.reshape(-1, width, width + 1)
     vectors = np.linalg.solve(systems[:, :, :-1], systems[:, :, -1:])[:, :, 0]
     yield gram
-    yield for_all("hot", ids, vectors)
+    yield _for_all(shards, "hot", ids, vectors)
     yield _replicas(ids % shards, side, ids, vectors, is_first=True)
     yield rows.filter(pc.equal(rows["kind"], side)).select(gram.column_names)

@@ -35,6 +35,8 @@ from shelfrank.sources.scratch import restage, stage
 BLOCK_ROWS = 500_000
 # Fewer rows than this aren't worth a task of their own.
 _MIN_SHARD_ROWS = 25_000
+# So few shards can each add up all shards' sums, which saves a shuffle if no id is hot.
+_DIRECT_SHARDS = 32
 _ITERATIONS_PER_CHECKPOINT = 3
 
 
@@ -52,7 +54,8 @@ class _Matrix:
             piece = block_of(f"{other}_id", F.ceil(F.col(f"{side}_rows") / BLOCK_ROWS))
             shard = (block_of(f"{side}_id", self.shards) + piece) % self.shards
             ratings = lookup(ratings, counts, f"{side}_id").withColumn(f"{side}_shard", shard)
-        placed = stage(ratings)
+        placed = stage(ratings, hot=F.bool_or(F.greatest("user_rows", "item_rows") > BLOCK_ROWS))
+        self._direct = self.shards <= _DIRECT_SHARDS and not placed.measured["hot"]
 
         def pack(side: str) -> tuple[str, ShardedExamples]:
             other = self._other[side]
@@ -73,8 +76,11 @@ class _Matrix:
         """One side's replicas, given the other side's. Without those, its random start."""
         other = None if partners is None else self._other[side]
         solve = partial(solve_side, side=side, other=other, objective=objective, shards=self.shards)
-        add = partial(add_across_shards, side=side, width=objective.factors, shards=self.shards)
+        solve = partial(solve, direct=self._direct)
         solved = self._sides[side].visit(partners, solve, REPLICA_SCHEMA)
+        if self._direct:
+            return solved
+        add = partial(add_across_shards, side=side, width=objective.factors, shards=self.shards)
         return map_blocks(solved, F.col("shard"), self.shards, add, REPLICA_SCHEMA)
 
 

@@ -32,8 +32,8 @@ class Inputs:
 
     @cached_property
     def interactions_store(self) -> Store:
-        """The output of the preprocess stage."""
-        return preprocess(self.shop, self.workspace.interactions)
+        """The output of the preprocess stage. No later run reuses it, so it notes no sources."""
+        return preprocess(self.shop, self.workspace.interactions, sources={})
 
     @cached_property
     def interactions(self) -> DataFrame:
