@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.frames import map_batches, row_key, summed, unused_name, whole_text
+from shelfrank.llm.frames import ROW_KEY, map_batches, row_key, summed, unused_name, whole_text
 from shelfrank.llm.kernels.characters import folding_table
 from shelfrank.llm.kernels.passages import (
     BUCKETS,
@@ -36,8 +36,7 @@ from shelfrank.operators.frames import literal_rows, union_all
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import stage
 
-_LEAKS = """key struct<unnumbered: boolean, id: long, digest: long>, item_id long,
-    subsequence_share double, answer_found boolean"""
+_LEAKS = f"key {ROW_KEY}, item_id long, subsequence_share double, answer_found boolean"
 _OVERSAMPLING = 16
 
 

@@ -22,6 +22,9 @@ Columns = Mapping[str, Any]
 # Rows of a few fixed-width columns that may be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
 
+# A key has this type whether it is computed or read back, so joining the two needs no new shuffle.
+ROW_KEY = "struct<unnumbered: boolean, id: long, digest: long>"
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SEGMENTS = 128
 _FAN_IN = 256
@@ -38,7 +41,7 @@ def row_key() -> Column:
         F.col("doc_id").isNull().alias("unnumbered"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         F.xxhash64(whole_text()).alias("digest"),
-    )
+    ).cast(ROW_KEY)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -17,7 +18,7 @@ from shelfrank.llm.simhash import SimHash
 from shelfrank.operators.frames import literal_rows
 from shelfrank.sources.scratch import stage
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_rows, words_of
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, final_plan, rows_of, session_settings
 
 
 def fingerprint(text: str | None) -> int:
@@ -106,6 +107,9 @@ def test_components_and_their_keepers_among_odd_rows(spark):
     assert Counter(found) == Counter(by_brute_force(rows))
 
     kept = SimHash().drop_near_duplicates(docs)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = re.findall(r"Exchange hashpartitioning\(\S*_key", final_plan(kept))
+    assert len(shuffles) == 2, "the documents and the keepers are shuffled once each"
     assert kept.columns == docs.columns
     assert [row[0] for row in rows_of(kept)] == [-5, 3, 5, 1003, 1004, 1005, 1005, 2**62, None]
 
