@@ -16,6 +16,7 @@ from pathlib import Path
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,10 +114,10 @@ def write_tokens(
     it. A null or empty text is just the end id. Every row is written: null ids come last, and
     rows with the same id are ordered by a hash of their text.
     """
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def encode_shard(batches):
-        written = 0
+        encoder, written = Encoder(definition), 0
         for batch in bounded(batches):
             ids, offsets = list_parts(encoder.encode(batch["text"]))
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -128,6 +129,7 @@ def write_tokens(
                 "token_ids": list_array(ids, offsets),
             }
             written += len(ids)
+        pa.default_memory_pool().release_unused()
 
     order = [F.col("doc_id").asc_nulls_last(), F.col("digest")]
     shards = (
