@@ -183,6 +183,14 @@ def test_a_hot_id_gets_the_least_squares_vector_for_all_its_rows(models, train,
     assert np.array(items) == pytest.approx(np.array([*unsplit.values()]), abs=1e-3)
 
 
+def test_least_squares_on_a_few_shards_equal_those_on_one(train, monkeypatch):
+    settings = create("als", {"factors": 4, "iterations": 2})
+    on_one = [*vectors(settings.fit(train), "user").values()]
+    monkeypatch.setattr(als, "_MIN_SHARD_ROWS", 100)
+    on_several = [*vectors(settings.fit(train), "user").values()]
+    assert np.array(on_several) == pytest.approx(np.array(on_one), abs=1e-4)
+
+
 def hit_rate(model) -> float:
     lists = lists_of(model.recommend(k=5))
     return np.mean([item in lists[user] for user, item in HELD_OUT.items()])
