@@ -15,17 +15,39 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfrank.kernels.arrays import columns, from_bytes, sorted_by, to_bytes, to_vectors
+from shelfrank.kernels.arrays import (
+    columns,
+    from_bytes,
+    run_starts,
+    sorted_by,
+    to_bytes,
+    to_vectors,
+)
 
 EXAMPLES_SCHEMA = "shard int, examples binary"
 REPLICA_SCHEMA = "shard int, kind string, id bigint, is_first boolean, vector binary"
 CHANGE_SCHEMA = "shard int, kind string, id bigint, effort double, vector binary, change binary"
+SUBTOTAL_SCHEMA = f"{CHANGE_SCHEMA}, progress double, senders array<int>"
+SHARED_REPLICA_SCHEMA = f"{REPLICA_SCHEMA}, senders array<int>"
 
 
-class _Combined:
-    """Changes that were made side by side, grouped by the vector that they belong to."""
+def _progress(effort: np.ndarray) -> np.ndarray:
+    return -np.expm1(-effort)
+
 
-    def __init__(self, keys: np.ndarray, changes: np.ndarray, effort: np.ndarray) -> None:
+class _Combined:
+    """Changes that were made side by side, grouped by the vector that they belong to.
+
+    A change that is itself a sum of several comes with the sum of their `progress`.
+    """
+
+    def __init__(
+        self,
+        keys: np.ndarray,
+        changes: np.ndarray,
+        effort: np.ndarray,
+        progress: np.ndarray | None = None,
+    ) -> None:
         self.keys, self.first, self.owner = np.unique(keys, return_index=True, return_inverse=True)
         self.is_first = self.first[self.owner] == np.arange(len(keys))
         self.effort = np.bincount(self.owner, effort)
@@ -34,7 +56,8 @@ class _Combined:
         width, later = changes.shape[1], ~self.is_first
         cells = self.owner[later, None] * width + np.arange(width)
         np.add.at(self.change.reshape(-1), cells.ravel(), changes[later].ravel())
-        separately, together = np.bincount(self.owner, -np.expm1(-effort)), -np.expm1(-self.effort)
+        separately = np.bincount(self.owner, _progress(effort) if progress is None else progress)
+        together = _progress(self.effort)
         damped = np.flatnonzero(together < separately)
         self.change[damped] *= np.float32(together[damped] / separately[damped])[:, None]
 
@@ -135,16 +158,47 @@ class Shard:
         return Copies(self.number, kind, ids, start)
 
 
+def _by_kind(changes: pa.Table) -> Iterator[pa.Table]:
+    for kind in pc.unique(changes["kind"]):
+        yield sorted_by(changes.filter(pc.equal(changes["kind"], kind)), "id", "shard")
+
+
+def _merged(copies: pa.Table, progress: np.ndarray | None = None) -> pa.Table:
+    ids, effort = columns(copies, "id", "effort")
+    combined = _Combined(ids, from_bytes(copies["change"]), effort, progress)
+    merged = from_bytes(copies["vector"])[combined.first] + combined.change
+    addresses = {name: copies[name] for name in ("shard", "kind", "id")}
+    vectors = to_bytes(merged[combined.owner])
+    return pa.table({**addresses, "is_first": combined.is_first, "vector": vectors})
+
+
 def merge_changes(changes: pa.Table) -> Iterator[pa.Table]:
     """Combine the copies of each vector and address the result to every shard that sent one."""
-    for kind in pc.unique(changes["kind"]):
-        copies = sorted_by(changes.filter(pc.equal(changes["kind"], kind)), "id", "shard")
-        ids, effort = columns(copies, "id", "effort")
-        combined = _Combined(ids, from_bytes(copies["change"]), effort)
-        merged = from_bytes(copies["vector"])[combined.first] + combined.change
-        addresses = {name: copies[name] for name in ("shard", "kind", "id")}
-        vectors = to_bytes(merged[combined.owner])
-        yield pa.table({**addresses, "is_first": combined.is_first, "vector": vectors})
+    return map(_merged, _by_kind(changes))
+
+
+def subtotal_changes(changes: pa.Table) -> Iterator[pa.Table]:
+    """Add up some of the copies of each vector, undamped, and list their shards as ``senders``."""
+    for copies in _by_kind(changes):
+        ids, shards, effort = columns(copies, "id", "shard", "effort")
+        starts = run_starts(ids)
+        yield pa.table(
+            {
+                **{name: copies[name].take(starts) for name in ("shard", "kind", "id")},
+                "effort": np.add.reduceat(effort, starts),
+                "vector": copies["vector"].take(starts),
+                "change": to_bytes(np.add.reduceat(from_bytes(copies["change"]), starts)),
+                "progress": np.add.reduceat(_progress(effort), starts),
+                "senders": pa.ListArray.from_arrays(np.append(starts, len(ids)), shards),
+            }
+        )
+
+
+def merge_subtotals(subtotals: pa.Table) -> Iterator[pa.Table]:
+    """`merge_changes` for subtotals. Each gets the merged vector once, for all its ``senders``."""
+    for parts in _by_kind(subtotals):
+        merged = _merged(parts, parts["progress"].to_numpy())
+        yield merged.append_column("senders", parts["senders"])
 
 
 def unpack_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,9 +23,13 @@ from shelfrank.kernels.replicas import (
     CHANGE_SCHEMA,
     EXAMPLES_SCHEMA,
     REPLICA_SCHEMA,
+    SHARED_REPLICA_SCHEMA,
+    SUBTOTAL_SCHEMA,
     if_examples,
     merge_changes,
+    merge_subtotals,
     pack_examples,
+    subtotal_changes,
     unpack_vectors,
 )
 from shelfrank.operators.blocks import Kernel, block_of, map_blocks
@@ -37,6 +41,8 @@ SHARD_EXAMPLES = 250_000
 _SMALL_INPUT_SHARDS = 8
 _MIN_SHARD_EXAMPLES = 2_500
 _STEPS_PER_CHECKPOINT = 5
+# The copies of a vector from up to this many shards are added in one task.
+FAN_IN = 256
 
 
 def count_shards(examples: int) -> int:
@@ -68,6 +74,23 @@ def model_vectors(replicas: DataFrame, kind: str) -> DataFrame:
     return firsts.mapInArrow(unpack_vectors, "id bigint, vector array<float>")
 
 
+def merge_copies(changes: DataFrame, shards: int, fan_in: int = FAN_IN) -> DataFrame:
+    """The replicas that result from all shards' `changes`.
+
+    Beyond `fan_in` shards, teams of that many first add their own copies. A vector that every shard
+    holds then reaches its task once per team, and comes out the same up to rounding.
+    """
+    by_id = block_of("id", shards)
+    if shards <= fan_in:
+        return map_blocks(changes, by_id, shards, merge_changes, REPLICA_SCHEMA)
+    by_team = (by_id + F.floor(F.col("shard") / fan_in)) % shards
+    subtotals = map_blocks(changes, by_team, shards, subtotal_changes, SUBTOTAL_SCHEMA)
+    merged = map_blocks(subtotals, by_id, shards, merge_subtotals, SHARED_REPLICA_SCHEMA)
+    return merged.select("*", F.posexplode("senders")).selectExpr(
+        "col AS shard", "kind", "id", "is_first AND pos = 0 AS is_first", "vector"
+    )
+
+
 class ShardedExamples:
     """Training examples, stored as one row per shard."""
 
@@ -89,9 +112,7 @@ class ShardedExamples:
 
     def step(self, replicas: DataFrame | None, learner: Kernel) -> DataFrame:
         """The replicas after `learner` has run on every shard and the copies are merged."""
-        changes = self.visit(replicas, learner, CHANGE_SCHEMA)
-        by_id = block_of("id", self.shards)
-        return map_blocks(changes, by_id, self.shards, merge_changes, REPLICA_SCHEMA)
+        return merge_copies(self.visit(replicas, learner, CHANGE_SCHEMA), self.shards)
 
     def train(
         self,

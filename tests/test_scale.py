@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from shelfrank.kernels.replicas import CHANGE_SCHEMA
 from shelfrank.models import BiasedSvd
 from shelfrank.operators import local_sgd
 from shelfrank.operators.blocks import map_blocks
@@ -98,3 +100,25 @@ def test_training_gives_the_same_model_if_every_task_dies_once(spark, monkeypatc
 
     monkeypatch.setattr(local_sgd, "map_blocks", map_blocks_unreliably)
     assert rows_of(settings.fit(train).table("item_vectors")) == expected
+
+
+def test_copies_merged_in_two_levels_equal_those_merged_at_once(spark):
+    rng, shards = np.random.default_rng(4), 9
+    held = [
+        (shard, kind, key)
+        for shard in range(shards)
+        for kind in ("item", "tower")
+        for key in range(20)
+        if key == 0 or rng.random() < 0.3
+    ]
+
+    def copy(shard: int, kind: str, key: int) -> tuple:
+        start, change = np.float32([np.full(len(kind), key), rng.normal(size=len(kind))])
+        return shard, kind, key, key % 3 * rng.random(), start.tobytes(), change.tobytes()
+
+    changes = spark.createDataFrame([copy(*address) for address in held], CHANGE_SCHEMA)
+    at_once, in_teams = (rows_of(local_sgd.merge_copies(changes, shards, n)) for n in (shards, 2))
+    assert [row[:3] for row in in_teams] == held
+    for ours, theirs in zip(in_teams, at_once, strict=True):
+        assert ours[:4] == theirs[:4]
+        assert np.allclose(*(np.frombuffer(row[4], "<f4") for row in (ours, theirs)), atol=1e-5)
