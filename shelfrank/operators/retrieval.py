@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import millionths
-from shelfrank.kernels.scoring import Ranking, tile_top_items
+from shelfrank.kernels.scoring import Ranking, dot_product, tile_top_items
 from shelfrank.operators.blocks import block_of, every_block, map_blocks
+from shelfrank.operators.joins import lookup
+from shelfrank.operators.ordering import with_row_number
 from shelfrank.operators.ranking import top_per_group
+from shelfrank.sources.scratch import stage
 
 BLOCK_VECTORS = 100_000
 LIST_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
@@ -34,8 +39,15 @@ def top_unseen(users: Vectors, items: Vectors, seen: DataFrame, ranking: Ranking
     Users and items are hashed into blocks, and one task scores one block against another with
     dense matrix products. No row is ever made for a pair that isn't among a user's best in its
     tile. A seen pair goes only to the tile where it could come up, so long histories and hot
-    items are spread like everything else.
+    items are spread like everything else. For dot products over more than two blocks of items, a
+    user isn't even sent to the blocks that can't hold one of their best.
     """
+    if ranking.scorer is dot_product and items.count > 2 * BLOCK_VECTORS:
+        return _longest_blocks_first(users, items, seen, ranking)
+    return _every_tile(users, items, seen, ranking)
+
+
+def _every_tile(users: Vectors, items: Vectors, seen: DataFrame, ranking: Ranking) -> DataFrame:
     cores = seen.sparkSession.sparkContext.defaultParallelism
     useful_tasks = min(cores, users.count * items.count // _MIN_TILE_PAIRS)
     item_blocks = max(1, math.ceil(items.count / BLOCK_VECTORS))
@@ -51,8 +63,64 @@ def top_unseen(users: Vectors, items: Vectors, seen: DataFrame, ranking: Ranking
         tasks=user_blocks * item_blocks,
         ranking=ranking,
     )
-    if item_blocks == 1:
-        return lists
+    return lists if item_blocks == 1 else _best(lists, ranking)
+
+
+def _longest_blocks_first(
+    users: Vectors, items: Vectors, seen: DataFrame, ranking: Ranking
+) -> DataFrame:
+    """The block of the longest items gives each user a floor under their k-th best score. A later
+    block matters to them only if its longest item's length times their own reaches that floor."""
+    block, by_length = F.col("item_block"), [F.desc("length"), "item_id"]
+    ordered = with_row_number(items.rows.withColumn("length", _length()), by_length, "place")
+    placed = ordered.withColumn("item_block", ((F.col("place") - 1) / BLOCK_VECTORS).cast("int"))
+    seen = lookup(seen.select("user_id", "item_id"), placed.select("item_id", block), "item_id")
+    head = Vectors(placed.where(block == 0).select("item_id", "vector"), BLOCK_VECTORS)
+    found = stage(_every_tile(users, head, seen.where(block == 0), ranking)).rows
+
+    # Only one length and one count per block of items are collected.
+    longest = [length for _, length in sorted(placed.groupBy(block).max("length").collect())]
+    floor = (F.col("score") - (2e-6 if ranking.rounded else 0)).alias("floor")
+    floors = found.where(F.col("rank") == ranking.k).select("user_id", floor)
+    too_short = F.filter(_constants(longest), lambda item: item * F.col("length") < F.col("floor"))
+    bounded = users.rows.withColumn("length", _length()).join(floors, "user_id", "left")
+    last = (len(longest) - 1 - F.size(too_short)).alias("last_block")
+    unfinished = stage(bounded.select("user_id", "vector", last).where("last_block > 0")).rows
+    stops = dict(unfinished.groupBy("last_block").count().collect())
+    if not stops:
+        return found
+
+    # Each block has as many tiles as the users who still need it fill.
+    crowds = np.cumsum([stops.get(number, 0) for number in range(max(stops), 0, -1)])[::-1]
+    counts = -(-crowds // BLOCK_VECTORS)
+    pieces = F.element_at(_constants(counts.tolist()), block).cast("int")
+    first_tile = F.element_at(_constants(counts.cumsum().tolist()), block).cast("long") - pieces
+    own_piece, is_needed = block_of("user_id", pieces), block.between(1, max(stops))
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")
+    visits = unfinished.withColumn("item_block", F.explode(F.sequence(F.lit(1), "last_block")))
+    further = score_tiles(
+        visits.drop("last_block").withColumn("piece", own_piece),
+        placed.where(is_needed).select("item_id", "vector", block, every_piece),
+        seen.where(is_needed).withColumn("piece", own_piece),
+        tile=first_tile + F.col("piece"),
+        tasks=int(counts.sum()),
+        ranking=ranking,
+    )
+    return _best(found.unionByName(further), ranking)
+
+
+def _length() -> Column:
+    """A little more than the length of ``vector``, so that rounding can't break a bound."""
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, entry: total + F.pow(entry, 2))
+    return F.sqrt(squares) * (1 + 1e-9)
+
+
+def _constants(numbers: list[float]) -> Column:
+    """An array that is one node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
+
+
+def _best(lists: DataFrame, ranking: Ranking) -> DataFrame:
     score = millionths(F.col("score")) if ranking.rounded else F.col("score")
     return top_per_group(lists, ["user_id"], [score.desc(), F.asc("item_id")], ranking.k)
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from shelfrank.kernels.scoring import Ranking
+from shelfrank.operators import retrieval
 from shelfrank.operators.cell_index import CellIndex
 from shelfrank.operators.frames import literal_rows
 from shelfrank.operators.retrieval import Vectors, top_unseen
@@ -49,6 +52,30 @@ def test_skipping_short_items_changes_no_list(spark, monkeypatch):
     assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, 5)
 
 
+@pytest.mark.parametrize("rounded", [False, True])
+def test_users_are_sent_only_to_the_blocks_that_can_matter(spark, monkeypatch, rounded):
+    monkeypatch.setattr(retrieval, "BLOCK_VECTORS", 200)
+    monkeypatch.setattr(retrieval, "score_tiles", Mock(wraps=retrieval.score_tiles))
+    rng = np.random.default_rng(10)
+    users = rng.integers(-3, 4, (500, 4))
+    items = rng.integers(-3, 4, (2000, 4)) * rng.zipf(1.8, (2000, 1)).clip(max=1000)
+    seen, lengths = rng.random((len(users), len(items))) < 0.01, np.linalg.norm(items, axis=1)
+    users[0], seen[1:4] = 0, lengths > np.median(lengths)
+
+    found = top_unseen(*as_frames(spark, users, items, seen), Ranking(50, rounded=rounded))
+    assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, 50)
+    first, later = (call.args[0].count() for call in retrieval.score_tiles.call_args_list)
+    assert first == len(users) and 200 < later < 2 * len(users)
+
+
+def test_no_further_block_is_scored_if_the_first_settles_all_lists(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "BLOCK_VECTORS", 5)
+    monkeypatch.setattr(retrieval, "score_tiles", Mock(wraps=retrieval.score_tiles))
+    frames = as_frames(spark, np.ones((2, 1)), np.arange(20)[:, None], np.zeros((2, 20), bool))
+    assert lists_of(top_unseen(*frames, Ranking(2))) == {0: [19, 18], 1: [19, 18]}
+    assert retrieval.score_tiles.call_count == 1
+
+
 def check_approximate_lists(spark, users, items, seen, k=5) -> float:
     """The lists are full, nearly exact and truly scored. Returns the share of pairs scored."""
     user_rows, item_rows, pairs = as_frames(spark, users, items, seen)
