@@ -116,8 +116,8 @@ def trace_passes(
         weak = nodes.rows.where(is_weak)
         if nodes.measured["weak"] <= min(broadcast_ids, nodes.count / 2):
             # Removed nodes stay listed, with no rows, until the pairs are next rewritten.
-            left = _without(pairs, F.broadcast(weak))
-            ends = _both_ends(left).unionByName(weak.withColumn("rows", F.lit(0)))
+            losses = _both_ends(_newly_lost(pairs, weak)).withColumn("rows", -rows)
+            ends = nodes.rows.unionByName(losses)
         else:
             rewritten = restage(rewritten, _without(pairs, weak))
             pairs, ends = rewritten.rows, _both_ends(rewritten.rows)
@@ -130,6 +130,14 @@ def _both_ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)", "1 AS rows")
 
 
+def _newly_lost(pairs: DataFrame, few_weak: DataFrame) -> DataFrame:
+    """The pairs with a weak end, except those that an earlier pass took with an end of no rows."""
+    for side, is_side in {"user": "is_user", "item": "NOT is_user"}.items():
+        ends = few_weak.where(is_side).selectExpr(f"id AS {side}_id", f"rows AS {side}_rows")
+        pairs = pairs.join(F.broadcast(ends), f"{side}_id", "left")
+    return pairs.where(F.least("user_rows", "item_rows") > 0)
+
+
 def _without(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     users = nodes.where("is_user").selectExpr("id AS user_id")
     items = nodes.where("NOT is_user").selectExpr("id AS item_id")
