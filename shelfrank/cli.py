@@ -67,6 +67,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         f"--{name}": {"help": f"location of the {name}; by default within the workspace"}
         for name in ("snapshot", "interactions", "model", "metrics", "ledger", "registry", "output")
     },
+    "location": {"help": "the output of a job, such as a model or a stream's table"},
     "kind": {"choices": ("baselines", "neural", "grid", "scaling")},
     "table": {"choices": ("interactions", "prices", "days", "weeks", "answers")},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
@@ -321,6 +322,14 @@ def _stream(call: _Call) -> Store:
     return Store(call.spark, output)
 
 
+@_command("expired", f"location --registry {_LEDGER}")
+def _expired(call: _Call) -> None:
+    """List the old version folders of an output that a retention policy may remove."""
+    store = Store(call.spark, call.args.location).require("output")
+    for folder in release.expired_folders(store, call.registry(), call.ledger()):
+        print(folder)
+
+
 @_command("query", "name --sources --output")
 def _query(call: _Call) -> Store:
     """Run a named query from the raw sources and store its result."""

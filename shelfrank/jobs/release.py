@@ -16,7 +16,7 @@ from shelfrank.preparation.interactions import PAIR
 from shelfrank.preparation.splits import Splits
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import stage
-from shelfrank.sources.store import MissingOutputError
+from shelfrank.sources.store import MissingOutputError, Store
 from shelfrank.tracking.history import best_baselines
 from shelfrank.tracking.ledger import Ledger
 from shelfrank.tracking.registry import PRODUCTION, STAGING, Registry
@@ -37,6 +37,20 @@ def aliased_model(registry: Registry, ledger: Ledger, alias: str = PRODUCTION) -
     return release[1]
 
 
+def expired_folders(store: Store, registry: Registry, ledger: Ledger) -> list[str]:
+    """The old versions of an output that nothing reads any more.
+
+    A model that an alias has ever pointed at is never among them, so a release can be rolled back.
+    Paths can be spelled in many ways, so such a version's name is spared at every model location.
+    """
+    if "model_type" not in store.notes:
+        # A registry answers a repeated promotion from the version that applied it.
+        return store.expired_folders(store.notes.get("applied", {}).values())
+    released = ledger.saved_models().join(registry.store.read("moves"), "run_id", "left_semi")
+    versions = released.select("version").distinct().collect()
+    return store.expired_folders(row.version for row in versions)
+
+
 def logged_winner(ledger: Ledger) -> Recommender:
     """The settings of the experiment's best final run other than popularity, ready to refit."""
     winner = best_baselines(ledger.own_runs(), ledger.metrics()).first()

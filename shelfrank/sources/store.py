@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -90,9 +90,9 @@ class Store:
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _TableEntry] = {}
         self._draft: str | None = None
+        self._drafted: dict[str, _TableEntry] = {}
 
-        matches = map(_VERSION_FOLDER.fullmatch, files.list_names(spark, self.location))
-        numbers = {match[0]: int(match[1]) for match in matches if match}
+        numbers = self._version_numbers()
         self._last_number = max(numbers.values(), default=0)
         for name in [version] if version else sorted(numbers, key=numbers.get, reverse=True):
             path = f"{self.location}/{name}/{_MANIFEST}"
@@ -100,6 +100,10 @@ class Store:
                 self._adopt(name, json.loads(files.read_text(spark, path)))
                 break
 
+    def _version_numbers(self) -> dict[str, int]:
+        matches = map(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.location))
+        return {match[0]: int(match[1]) for match in matches if match}
+
     def _adopt(self, version: str, manifest: Mapping[str, Any]) -> None:
         self.version, self.commit_id, self.notes = version, manifest["commit_id"], manifest["notes"]
         self._tables = {name: _TableEntry(**entry) for name, entry in manifest["tables"].items()}
@@ -143,6 +147,21 @@ class Store:
         """Where to write a file or folder that the next commit shall publish as `name`."""
         return f"{self.location}/{self.next_version}/{name}"
 
+    def draft(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table of the next commit now, so that its other tables can be made from it."""
+        self._drafted[table] = self._write(table, Replace(rows))
+        return self._current(self._drafted[table])
+
+    def expired_folders(self, pinned: Iterable[str] = ()) -> list[str]:
+        """The earlier version folders that neither this version nor a `pinned` one reads."""
+        needed = set()
+        for store in [self, *(Store(self.spark, self.location, version) for version in pinned)]:
+            parts = (part for e in store._tables.values() for part in e.folders + e.upserts)
+            needed |= {store.version, *(part.split("/")[0] for part in parts)}
+        numbers = self._version_numbers()
+        earlier = {name for name in numbers if numbers[name] < numbers.get(self.version, 0)}
+        return [f"{self.location}/{name}" for name in sorted(earlier - needed, key=numbers.get)]
+
     def measured(self, table: str) -> dict[str, Any]:
         """``row_count`` and the other measures of the table's most recent write."""
         return self._entry(table).measured
@@ -186,7 +205,7 @@ class Store:
         try:
             manifest_path = self.draft_path(_MANIFEST)
             written = map_concurrently(self.spark, lambda pair: self._write(*pair), changes.items())
-            tables = {**kept, **dict(zip(changes, written, strict=True))}
+            tables = {**kept, **self._drafted, **dict(zip(changes, written, strict=True))}
             manifest = {
                 "commit_id": uuid.uuid4().hex,
                 "notes": notes,
@@ -196,7 +215,7 @@ class Store:
             files.create_text(self.spark, manifest_path, text)
             self._adopt(self._draft, json.loads(text))
         finally:
-            self._draft = None
+            self._draft, self._drafted = None, {}
         return self
 
     def _entry(self, table: str) -> _TableEntry:
@@ -205,7 +224,7 @@ class Store:
         return self._tables[table]
 
     def _write(self, table: str, change: Change) -> _TableEntry:
-        folder, path = f"{self._draft}/{table}", self.draft_path(table)
+        folder, path = f"{self.next_version}/{table}", self.draft_path(table)
         if isinstance(change, Replace):
             measured = write_parquet(change.rows, path, change.partition_by, **change.measures)
             schema = change.rows.schema.jsonValue()

@@ -107,3 +107,28 @@ def test_a_cluster_refuses_a_workspace_on_one_machine(spark, monkeypatch):
     require_shared(spark, "file:/mounted/everywhere")
     with pytest.raises(ValueError, match="on this machine only"):
         require_shared(spark, "workspace")
+
+
+def test_a_drafted_table_is_written_once_and_appears_with_its_commit(spark, table, tmp_path):
+    store = Store(spark, tmp_path)
+    drafted = store.draft("a", table(("x", 1), ("y", 2)))
+    assert not Store(spark, tmp_path).is_complete
+
+    store.publish(b=Replace(drafted.where("id = 2")))
+    newest = Store(spark, tmp_path)
+    assert set(newest.read("a").inputFiles()) == set(drafted.inputFiles())
+    assert rows_of(newest.read("b")) == [("y", 2)]
+    assert store.publish(c=Replace(table())).table_names == ["c"]
+
+
+def test_only_versions_that_nothing_reads_have_expired(spark, table, tmp_path):
+    store = Store(spark, tmp_path)
+    assert store.expired_folders() == []
+    store.publish(a=Replace(table(("x", 1))))
+    pinned = store.commit(a=Append(table(("y", 2)))).version
+    store.publish(a=Replace(table(("z", 3))))
+    store.commit(a=Upsert(table(("new", 3)), ["id"]))
+    store.commit({"note": 1}).commit({"note": 2}).draft("unfinished", table())
+
+    assert store.expired_folders() == [f"{tmp_path}/v00000{number}" for number in (1, 2, 5)]
+    assert store.expired_folders([pinned]) == [f"{tmp_path}/v000005"]
