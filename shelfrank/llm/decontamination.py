@@ -9,8 +9,9 @@ against the item itself, so a false candidate costs time but flags nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -81,8 +82,9 @@ class Decontaminator:
     A passage is a candidate if its cosine is `cosine_share` of what a literal copy would reach.
     The space of `rank` dimensions is fitted on the benchmark's passages and on a hash sample of
     about `fit_passages` of the corpus, which together weigh `corpus_weight` times as much. The
-    benchmark is taken in blocks of about `block_bytes`, each with its own space and its own pass
-    over the corpus; that bounds what tasks are sent, and keeps recall as it is for any size.
+    benchmark is taken in blocks of about `block_bytes`, each with its own space, which keeps recall
+    as it is for any size. One pass over the corpus serves `blocks_per_pass` of them; that bounds
+    what tasks are sent, and never changes the result.
     Items of fewer than `min_item_words` words turn up by chance, and are ignored.
     """
 
@@ -93,10 +95,15 @@ class Decontaminator:
     corpus_weight: float = 0.25
     cosine_share: float = 0.35
     block_bytes: int = 128 << 10
+    blocks_per_pass: int = 8
     min_item_words: int = 6
     evidence: Evidence = Evidence()
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.block_bytes < 1 or self.blocks_per_pass < 1:
+            raise ValueError("block_bytes and blocks_per_pass must be positive")
+
     def flag(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Add ``contaminated``, the sorted ``item_ids``, and the highest ``subsequence_share``.
 
@@ -132,12 +139,21 @@ class Decontaminator:
         cutter = _Cutter(folding_table(), self.passage_words)
         corpus = _corpus_statistics(texts, cutter)
 
-        found = [literal_rows(docs.sparkSession, [], _LEAKS)]
-        for number in range(blocks):
-            block = items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-            if listed := self._items(block.toArrow().sort_by("text"), cutter, corpus.idf):
-                space = self._fit(listed, block, texts, cutter, corpus)
-                found.append(stage(self._search(texts, listed, space, cutter, corpus)).rows)
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 11) / 2.0**53
+        sample = stage(texts.where(draw * corpus.passages < self.fit_passages).select("text"))
+        block_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+
+        def indexes() -> Iterator[_Index]:
+            for number in range(blocks):
+                block = items.rows.where(block_number == number)
+                if listed := self._items(block.toArrow().sort_by("text"), cutter, corpus.idf):
+                    space = self._fit(listed, block, sample.rows, cutter, corpus)
+                    yield self._index(listed, space, cutter, corpus)
+
+        found, waiting = [literal_rows(docs.sparkSession, [], _LEAKS)], indexes()
+        while together := list(islice(waiting, self.blocks_per_pass)):
+            found.append(stage(_search(texts, together, cutter, self.evidence)).rows)
+        sample.discard()
         items.discard()
         return union_all(found)
 
@@ -164,21 +180,18 @@ class Decontaminator:
         self,
         items: list[Item],
         block: DataFrame,
-        texts: DataFrame,
+        sample: DataFrame,
         cutter: _Cutter,
         corpus: _Corpus,
     ) -> Space:
         """The leading right singular vectors of the passage matrix, in the columns of the items."""
         terms = pd.Index(sorted({term for item in items for term in item.terms}), np.int64)
-        own, in_corpus = len(cutter.of_items(items).first), max(corpus.passages, 1)
-        rate = min(1.0, self.fit_passages / in_corpus)
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 11) / 2.0**53
-        sample = texts.where(draw < rate)
-        weight = float(self.corpus_weight * own / max(rate * in_corpus, own))
+        own, sampled = len(cutter.of_items(items).first), min(self.fit_passages, corpus.passages)
+        weight = float(self.corpus_weight * own / max(sampled, own))
         weighted = [
             block.withColumn("weight", F.lit(1.0)), sample.withColumn("weight", F.lit(weight))
         ]
-        tasks = texts.sparkSession.sparkContext.defaultParallelism
+        tasks = sample.sparkSession.sparkContext.defaultParallelism
         rows = union_all(part.select("text", "weight") for part in weighted)
         matrix = stage(rows.repartition(tasks))
 
@@ -205,36 +218,62 @@ class Decontaminator:
         rotation = np.linalg.eigh(basis.T @ product)[1]
         return Space(terms, corpus.idf, (basis @ rotation[:, -self.rank :]).astype(np.float32))
 
-    def _search(
-        self, texts: DataFrame, items: list[Item], space: Space, cutter: _Cutter, corpus: _Corpus
-    ) -> DataFrame:
-        wanted, evidence = cutter.of_items(items), self.evidence
+    def _index(self, items: list[Item], space: Space, cutter: _Cutter, corpus: _Corpus) -> _Index:
+        wanted = cutter.of_items(items)
         queries = space.project(wanted.rows())
         retained = np.maximum(np.linalg.norm(queries, axis=1), 1e-6)
         # A copy of a short or plain passage is diluted by the words around it.
         undiluted = np.minimum(1, vector_lengths(wanted.rows(), space.idf) / corpus.usual_length)
-        queries, floors = queries / retained[:, None], self.cosine_share * retained * undiluted
-
-        def search(batches):
-            for batch in bounded(batches):
-                terms, offsets = cutter.terms(batch["text"])
-                passages, best = Passages.of(terms, offsets, cutter.size), {}
-                for passage, query in space.search(passages, queries, floors):
-                    row, number = int(passages.owner[passage]), int(wanted.owner[query])
-                    item, start = items[number], passages.start[passage] - wanted.start[query]
-                    slack = cutter.size + len(item.terms) // 2
-                    words = terms[offsets[row] : offsets[row + 1]]
-                    region = words[max(0, start - slack) : max(0, start + len(item.terms) + slack)]
-                    if result := evidence.check(item, region.tolist()):
-                        best[row, number] = max(result, best.get((row, number), result))
+        floors = self.cosine_share * retained * undiluted
+        return _Index(items, wanted, space, queries / retained[:, None], floors)
+
+
+class _Index(NamedTuple):
+    """A block of the benchmark: its passages, their directions in its space, and the cosine from
+    which each has a candidate."""
+
+    items: list[Item]
+    wanted: Passages
+    space: Space
+    queries: np.ndarray
+    floors: np.ndarray
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """The numbers of a text and of an item, and the term at which that item would begin."""
+        for passage, query in self.space.search(passages, self.queries, self.floors):
+            start = passages.start[passage] - self.wanted.start[query]
+            yield int(passages.owner[passage]), int(self.wanted.owner[query]), int(start)
+
+
+def _search(
+    texts: DataFrame, indexes: list[_Index], cutter: _Cutter, evidence: Evidence
+) -> DataFrame:
+    """The leaks of all these blocks, from one pass that reads and cuts each text once."""
+
+    def confirmed(index, passages, terms, offsets):
+        best = {}
+        for row, number, start in index.candidates(passages):
+            item, words = index.items[number], terms[offsets[row] : offsets[row + 1]]
+            slack = cutter.size + len(item.terms) // 2
+            region = words[max(0, start - slack) : max(0, start + len(item.terms) + slack)]
+            if result := evidence.check(item, region.tolist()):
+                best[row, number] = max(result, best.get((row, number), result))
+        return best
+
+    def search(batches):
+        for batch in bounded(batches):
+            terms, offsets = cutter.terms(batch["text"])
+            passages = Passages.of(terms, offsets, cutter.size)
+            for index in indexes:
+                best = confirmed(index, passages, terms, offsets)
                 yield {
                     "key": batch["key"].take(pa.array([row for row, _ in best], pa.int64())),
-                    "item_id": [items[number].item_id for _, number in best],
+                    "item_id": [index.items[number].item_id for _, number in best],
                     "subsequence_share": [share for share, _ in best.values()],
                     "answer_found": [answered for _, answered in best.values()],
                 }
 
-        return map_batches(texts, search, _LEAKS)
+    return map_batches(texts, search, _LEAKS)
 
 
 class _Cutter(NamedTuple):

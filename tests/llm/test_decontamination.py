@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfrank.llm import queries
+from shelfrank.llm import decontamination, queries
 from shelfrank.llm.decontamination import Decontaminator
 from shelfrank.llm.kernels.passages import common_subsequence
 from shelfrank.operators.frames import literal_rows
@@ -66,6 +67,18 @@ def test_copies_and_answered_paraphrases_are_flagged(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(clean, key=repr)
 
 
+def test_several_blocks_share_a_pass_over_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_search", Mock(wraps=decontamination._search))
+    items = [prose(25, 700 + n) for n in range(15)]
+    docs = documents(spark, [(n, f"{prose(40, n)} {item}") for n, item in enumerate(items)])
+    benchmark = literal_rows(spark, enumerate(items), "item_id bigint, text string")
+    a_third = len("".join(items)) // 3 + 1
+
+    flagged = Decontaminator(block_bytes=a_third, blocks_per_pass=2).flag(docs, benchmark)
+    assert leaks_of(flagged.collect()) == {(n, n) for n in range(15)}
+    assert [len(call.args[1]) for call in decontamination._search.call_args_list] == [2, 1]
+
+
 def test_recall_in_a_space_with_far_fewer_dimensions_than_passages(spark):
     rng = random.Random(2)
     items = [prose(rng.randint(15, 60), 5000 + n) for n in range(500)]
