@@ -61,8 +61,10 @@ def test_production_keeps_answering_while_a_newer_model_is_staged(spark, run, sh
     assert run(f"retrain --params {tmp_path}/shorter.yaml").count("|NULL ") == 2 * 3
     assert run("deltas").count("model.ndcg_at_k") == 2
 
+    # Training commits a model and then a note. Models 1 and 3 were released, and 7 is the newest.
     run(f"train {newer}")
-    assert run(f"expired {tmp_path}/model").split() == [f"{tmp_path}/model/v000003"]
+    expired = run(f"expired {tmp_path}/model").split()
+    assert expired == [f"{tmp_path}/model/v00000{number}" for number in (2, 4, 5, 6)]
 
 
 def test_the_data_commands_find_each_others_outputs(spark, run, shop, tmp_path):
