@@ -5,6 +5,9 @@ the effort sums each step's size times the curvature of its loss. When several c
 side by side, their changes are summed and scaled so that they go as far as one run with the total
 effort would. For a rarely seen item that is the plain sum, so it learns as fast as on a single
 machine. For a hot item it is the mean, which can't overshoot.
+
+All copies of a vector begin a step alike, so only the one marked ``is_first`` sends that start
+along with its change. A vector with a single copy sends no start, and its change from zero.
 """
 
 from __future__ import annotations
@@ -78,6 +81,7 @@ class Copies:
         self.shard, self.kind, self.ids, self.start = shard, kind, ids, start
         self.vectors = start.copy()
         self.effort = np.zeros(len(ids))
+        self.is_first, self.is_only = np.ones(len(ids), bool), np.zeros(len(ids), bool)
 
     def rows_of(self, ids: np.ndarray) -> np.ndarray:
         """Where the vectors of these ids are."""
@@ -91,14 +95,17 @@ class Copies:
 
     def changes(self) -> pa.Table:
         """What this shard sends to `merge_changes`."""
+        change = self.vectors - self.start
+        change[self.is_only] += self.start[self.is_only]
+        sent = pa.array(np.arange(len(self.ids)), mask=self.is_only | ~self.is_first)
         return pa.table(
             {
                 "shard": np.full(len(self.ids), self.shard, dtype=np.int32),
                 "kind": pa.repeat(self.kind, len(self.ids)),
                 "id": self.ids,
                 "effort": self.effort,
-                "vector": to_bytes(self.start),
-                "change": to_bytes(self.vectors - self.start),
+                "vector": to_bytes(self.start).take(sent),
+                "change": to_bytes(change),
             }
         )
 
@@ -148,14 +155,24 @@ class Shard:
 
         Bias columns come last and start at zero.
         """
-        ids = np.sort(pc.unique(self.examples[f"{kind}_id"]).to_numpy())
+        ids = own = np.sort(pc.unique(self.examples[f"{kind}_id"]).to_numpy())
         if guests:
             ids = np.union1d(ids, self.addressed(guests)["id"].to_numpy())
         start = self.received(ids, kind, guests or kind)
         if start is None:
+            firsts = own
             noise = initial_vectors(ids, width, spread, 2 * self._seed + (kind == "item"))
             start = np.pad(noise, ((0, 0), (0, biases)))
-        return Copies(self.number, kind, ids, start)
+        else:
+            is_first = pc.and_(pc.equal(self._rows["kind"], kind), self._rows["is_first"])
+            firsts = self._rows["id"].filter(is_first).to_numpy()
+        copies = Copies(self.number, kind, ids, start)
+        # A guest is never first, because the shard may not hold it in the next step.
+        copies.is_first = np.isin(ids, firsts)
+        if kind == "user":
+            user, pieces = columns(self.examples, "user_id", "pieces")
+            copies.is_only[copies.rows_of(user[pieces == 1])] = True
+        return copies
 
 
 def _by_kind(changes: pa.Table) -> Iterator[pa.Table]:
@@ -163,13 +180,22 @@ def _by_kind(changes: pa.Table) -> Iterator[pa.Table]:
         yield sorted_by(changes.filter(pc.equal(changes["kind"], kind)), "id", "shard")
 
 
+def _first_copies(copies: pa.Table) -> np.ndarray:
+    """For each of the sorted ids, its first row with a start vector, or else its first row."""
+    ids = copies["id"].to_numpy()
+    return np.lexsort((pc.is_null(copies["vector"]).to_numpy(), ids))[run_starts(ids)]
+
+
 def _merged(copies: pa.Table, progress: np.ndarray | None = None) -> pa.Table:
     ids, effort = columns(copies, "id", "effort")
     combined = _Combined(ids, from_bytes(copies["change"]), effort, progress)
-    merged = from_bytes(copies["vector"])[combined.first] + combined.change
+    firsts, merged = _first_copies(copies), combined.change
+    starts = copies["vector"].take(firsts)
+    if starts.null_count < len(starts):
+        merged[pc.is_valid(starts).to_numpy()] += from_bytes(starts.drop_null())
     addresses = {name: copies[name] for name in ("shard", "kind", "id")}
-    vectors = to_bytes(merged[combined.owner])
-    return pa.table({**addresses, "is_first": combined.is_first, "vector": vectors})
+    is_first = firsts[combined.owner] == np.arange(len(ids))
+    return pa.table({**addresses, "is_first": is_first, "vector": to_bytes(merged[combined.owner])})
 
 
 def merge_changes(changes: pa.Table) -> Iterator[pa.Table]:
@@ -186,7 +212,7 @@ def subtotal_changes(changes: pa.Table) -> Iterator[pa.Table]:
             {
                 **{name: copies[name].take(starts) for name in ("shard", "kind", "id")},
                 "effort": np.add.reduceat(effort, starts),
-                "vector": copies["vector"].take(starts),
+                "vector": copies["vector"].take(_first_copies(copies)),
                 "change": to_bytes(np.add.reduceat(from_bytes(copies["change"]), starts)),
                 "progress": np.add.reduceat(_progress(effort), starts),
                 "senders": pa.ListArray.from_arrays(np.append(starts, len(ids)), shards),

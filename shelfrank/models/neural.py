@@ -110,10 +110,9 @@ class NeuralScorer(Recommender):
         placed = assign_shards(roles, pair_count, shards).withColumn(
             "held_out", F.col("role") == "holdout"
         )
-        examples = labelled_pairs(
-            placed, self.negative_samples, self.random_state, carry=["shard", "held_out"]
-        )
-        return ShardedExamples(examples.select("shard", *PAIR, "label", "held_out"), shards)
+        carry = ["shard", "held_out", "pieces"]
+        examples = labelled_pairs(placed, self.negative_samples, self.random_state, carry)
+        return ShardedExamples(examples.select(*PAIR, "label", *carry), shards)
 
     def _train(self, examples: ShardedExamples, stopping: EarlyStopping) -> DataFrame:
         """The replicas of the best epoch.

@@ -82,7 +82,7 @@ class BiasedSvd(Recommender):
         row_count, mean, deviation = moments.first()
         shards = count_shards(row_count)
         residuals = assign_shards(ratings, row_count, shards).select(
-            "shard", *PAIR, (F.col("score") - F.lit(mean)).alias("residual")
+            "shard", *PAIR, (F.col("score") - F.lit(mean)).alias("residual"), "pieces"
         )
         examples = ShardedExamples(residuals, shards)
         descents = {variant: variant._descent(deviation or 0) for variant in variants}

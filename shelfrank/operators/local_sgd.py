@@ -40,6 +40,9 @@ SHARD_EXAMPLES = 250_000
 # A small input is still divided into this many shards, as long as each gets some thousand examples.
 _SMALL_INPUT_SHARDS = 8
 _MIN_SHARD_EXAMPLES = 2_500
+# A step's shuffles stay on disk until its result is stored. Only examples of up to this many bytes
+# run several steps from one checkpoint to the next.
+SMALL_BYTES = 8 << 20
 _STEPS_PER_CHECKPOINT = 5
 # The copies of a vector from up to this many shards are added in one task.
 FAN_IN = 256
@@ -97,8 +100,9 @@ class ShardedExamples:
     def __init__(self, examples: DataFrame, shards: int) -> None:
         """Store `examples`, whose column ``shard`` runs from 0 to ``shards - 1``."""
         pack = partial(pack_examples, names=examples.drop("shard").columns)
-        self._packed = stage(map_blocks(examples, F.col("shard"), shards, pack, EXAMPLES_SCHEMA))
-        self.shards = shards
+        packed = map_blocks(examples, F.col("shard"), shards, pack, EXAMPLES_SCHEMA)
+        self._packed = stage(packed, size=F.zeroifnull(F.sum(F.length("examples"))))
+        self.shards, self.is_large = shards, self._packed.measured["size"] > SMALL_BYTES
 
     def visit(self, replicas: DataFrame | None, kernel: Kernel, schema: str) -> DataFrame:
         """Run `kernel` on every shard's examples together with the replicas addressed to it."""
@@ -132,7 +136,7 @@ class ShardedExamples:
         checkpoint: Staged | None = None
         for number, (first, end) in enumerate(pairwise(bounds), start=1):
             replicas = self.step(deal(replicas, number), partial(learner, epochs=range(first, end)))
-            if end in stops or number % _STEPS_PER_CHECKPOINT == 0:
+            if end in stops or self.is_large or number % _STEPS_PER_CHECKPOINT == 0:
                 written = stage(replicas)
                 if checkpoint:
                     checkpoint.discard()
