@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -191,6 +192,15 @@ def test_least_squares_on_a_few_shards_equal_those_on_one(train, monkeypatch):
     assert np.array(on_several) == pytest.approx(np.array(on_one), abs=1e-4)
 
 
+def test_large_least_squares_are_stored_after_every_iteration(train, monkeypatch):
+    settings = create("als", {"factors": 4, "iterations": 3})
+    expected = rows_of(settings.learn(train).tables["user_vectors"])
+    monkeypatch.setattr(local_sgd, "SMALL_BYTES", 0)
+    monkeypatch.setattr(als, "restage", Mock(wraps=als.restage))
+    assert rows_of(settings.learn(train).tables["user_vectors"]) == expected
+    assert als.restage.call_count == 3
+
+
 def hit_rate(model) -> float:
     lists = lists_of(model.recommend(k=5))
     return np.mean([item in lists[user] for user, item in HELD_OUT.items()])
