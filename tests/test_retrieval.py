@@ -68,6 +68,21 @@ def test_users_are_sent_only_to_the_blocks_that_can_matter(spark, monkeypatch, r
     assert first == len(users) and 200 < later < 2 * len(users)
 
 
+def test_later_blocks_are_scored_in_waves_and_return_only_contenders(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "BLOCK_VECTORS", 20)
+    monkeypatch.setattr(retrieval, "_WAVE_TILES", 1)
+    for name in ("score_tiles", "_best"):
+        monkeypatch.setattr(retrieval, name, Mock(wraps=getattr(retrieval, name)))
+    rng = np.random.default_rng(11)
+    users, items = rng.integers(-9, 10, (60, 6)), rng.integers(-9, 10, (100, 6))
+    seen = rng.random((len(users), len(items))) < 0.1
+
+    found = top_unseen(*as_frames(spark, users, items, seen), Ranking(5))
+    assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, 5)
+    assert retrieval.score_tiles.call_count == 3
+    assert retrieval._best.call_args.args[0].count() < 0.9 * 5 * 5 * len(users)
+
+
 def test_no_further_block_is_scored_if_the_first_settles_all_lists(spark, monkeypatch):
     monkeypatch.setattr(retrieval, "BLOCK_VECTORS", 5)
     monkeypatch.setattr(retrieval, "score_tiles", Mock(wraps=retrieval.score_tiles))
