@@ -128,3 +128,12 @@ def test_approximate_lists_with_equal_and_zero_vectors(spark, monkeypatch, user_
     shared = np.float32([np.zeros(6), *rng.normal(size=(14, 6))])
     users, items = (shared[rng.integers(15, size=count)] for count in (user_count, item_count))
     check_approximate_lists(spark, users, items, np.zeros((user_count, item_count), bool))
+
+
+def test_a_user_is_sent_once_to_a_block_however_many_cells_they_probe(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "map_blocks", Mock(wraps=retrieval.map_blocks))
+    monkeypatch.setattr("shelfrank.sources.scratch.Staged.discard", Mock())
+    users, items = np.float32(np.random.default_rng(12).normal(size=(2, 200, 8)))
+    check_approximate_lists(spark, users, items, np.eye(200, dtype=bool))
+    for call in retrieval.map_blocks.call_args_list:
+        assert call.args[0].where("item_id IS NULL").count() <= len(users)
