@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
-from shelfrank.models import BiasedSvd
+from shelfrank.models import BiasedSvd, NeuralScorer
 from shelfrank.operators import local_sgd
 from shelfrank.sources.scratch import releasing_shuffles, stage
 from tests.support import interactions_of, rows_of
 
+SMALL_NETWORK = NeuralScorer(embedding_dim=4, hidden_dims=(8,), epochs=1)
+
 
 @pytest.fixture(scope="module")
 def train(spark):
@@ -61,3 +65,17 @@ def test_a_large_fit_stores_every_step_and_sends_each_start_once(train, monkeypa
     assert sum("is_first" in call.args[0].columns for call in stored.call_args_list) == 3
     starts = merged.call_args.args[0].where("vector IS NOT NULL").select("kind", "id")
     assert rows_of(starts) == [("item", item) for item in range(23)]
+
+
+def test_shards_that_take_turns_learn_the_same_network(train, monkeypatch):
+    def learned() -> np.ndarray:
+        tables = replace(SMALL_NETWORK, epochs=2, learning_rate=0.02).learn(train).tables
+        vectors = [row[1] for name in ("user_vectors", "tower") for row in rows_of(tables[name])]
+        return np.concatenate([*vectors, *(row[1:3] for row in rows_of(tables["loss_curve"]))])
+
+    monkeypatch.setattr(local_sgd, "SHARD_EXAMPLES", 150)
+    at_once = learned()
+    monkeypatch.setattr(local_sgd, "TEAM_SHARDS", 3)
+    turns = spy(monkeypatch, local_sgd, "_add_within_teams")
+    assert learned() == pytest.approx(at_once, abs=1e-4)
+    assert [call.args[1] for call in turns.call_args_list] == [6, 1] * 3
