@@ -10,10 +10,11 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from shelfrank.models import BiasedSvd, NeuralScorer
+from shelfrank.kernels.network import forward
+from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, neural
 from shelfrank.operators import local_sgd
 from shelfrank.sources.scratch import releasing_shuffles, stage
-from tests.support import interactions_of, rows_of
+from tests.support import assert_same_rows, interactions_of, lists_of, rows_of
 
 SMALL_NETWORK = NeuralScorer(embedding_dim=4, hidden_dims=(8,), epochs=1)
 
@@ -79,3 +80,20 @@ def test_shards_that_take_turns_learn_the_same_network(train, monkeypatch):
     turns = spy(monkeypatch, local_sgd, "_add_within_teams")
     assert learned() == pytest.approx(at_once, abs=1e-4)
     assert [call.args[1] for call in turns.call_args_list] == [6, 1] * 3
+
+
+def test_candidates_are_ordered_in_waves_without_a_vector_per_pair(train, monkeypatch):
+    retriever, scorer = ItemKnn(10).fit(train), SMALL_NETWORK.fit(train.where("item_id != 3"))
+    users, items = (dict(rows_of(scorer.table(f"{side}_vectors"))) for side in ("user", "item"))
+    layers, expected = SMALL_NETWORK.network.layers(neural._tower(scorer)), []
+    for user, offered in lists_of(retriever.recommend(k=12)).items():
+        known = [item for item in offered if item in items]
+        logits = forward(layers, np.array([users[user] + items[item] for item in known]))[-1][:, 0]
+        for rank, (negated, item) in enumerate(sorted(zip(-logits, known, strict=True))[:3], 1):
+            expected.append((user, rank, item, -negated, offered.index(item) + 1, len(offered)))
+
+    monkeypatch.setattr(neural, "WAVE_PAIRS", 300)
+    monkeypatch.setattr(neural, "BLOCK_VECTORS", 15)
+    tiles = spy(monkeypatch, neural, "map_blocks")
+    assert_same_rows(neural.rerank(retriever, scorer, 12, 3).collect(), expected)
+    assert tiles.call_count == 2
