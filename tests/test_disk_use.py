@@ -97,3 +97,10 @@ def test_candidates_are_ordered_in_waves_without_a_vector_per_pair(train, monkey
     tiles = spy(monkeypatch, neural, "map_blocks")
     assert_same_rows(neural.rerank(retriever, scorer, 12, 3).collect(), expected)
     assert tiles.call_count == 2
+
+
+def test_large_fits_that_fill_the_cluster_run_one_at_a_time(train, monkeypatch):
+    examples = local_sgd.assign_shards(train.select("user_id", "item_id"), 200, 6)
+    assert local_sgd.ShardedExamples(examples, 6).fits_at_once(4) == 4
+    monkeypatch.setattr(local_sgd, "SMALL_BYTES", 0)
+    assert local_sgd.ShardedExamples(examples, 6).fits_at_once(4) == 1
