@@ -10,10 +10,13 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from shelfrank.jobs import experiments
 from shelfrank.kernels.network import forward
-from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, neural
+from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, Popularity, neural
 from shelfrank.operators import local_sgd
+from shelfrank.preparation.splits import Splits
 from shelfrank.sources.scratch import releasing_shuffles, stage
+from shelfrank.tracking.ledger import Ledger
 from tests.support import assert_same_rows, interactions_of, lists_of, rows_of
 
 SMALL_NETWORK = NeuralScorer(embedding_dim=4, hidden_dims=(8,), epochs=1)
@@ -104,3 +107,18 @@ def test_large_fits_that_fill_the_cluster_run_one_at_a_time(train, monkeypatch):
     assert local_sgd.ShardedExamples(examples, 6).fits_at_once(4) == 4
     monkeypatch.setattr(local_sgd, "SMALL_BYTES", 0)
     assert local_sgd.ShardedExamples(examples, 6).fits_at_once(4) == 1
+
+
+@pytest.fixture
+def experiment(spark, train, tmp_path):
+    splits = Splits(train.selectExpr("*", "if(score = 4, 'val', 'train') AS split"), 23)
+    return experiments.Experiment(splits, Ledger(spark, str(tmp_path)))
+
+
+def test_large_models_store_their_lists_in_turn(experiment, train, monkeypatch):
+    models = [Popularity().fit(train), Popularity().fit(train.where("score = 1"))]
+    together = [lists_of(lists) for lists in experiment._lists(models, train)]
+    monkeypatch.setattr(experiments, "USERS_AT_ONCE", 50)
+    turns = spy(monkeypatch, experiments, "map_concurrently")
+    assert [lists_of(lists) for lists in experiment._lists(models, train)] == together
+    assert turns.call_args.args[3] == 1
