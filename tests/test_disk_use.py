@@ -13,6 +13,7 @@ import pytest
 from shelfrank.jobs import experiments
 from shelfrank.kernels.network import forward
 from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, Popularity, neural
+from shelfrank.models.svd import train_rmse
 from shelfrank.operators import local_sgd
 from shelfrank.preparation.splits import Splits
 from shelfrank.sources.scratch import releasing_shuffles, stage
@@ -38,13 +39,17 @@ def shuffle_files(spark) -> set[Path]:
     return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
-def test_a_written_table_leaves_no_shuffle_behind(spark):
+def shuffles_left_by(spark, action) -> set[Path]:
     before = shuffle_files(spark)
-    assert stage(spark.range(1000).repartition(3)).count == 1000
+    action()
     deadline = time.monotonic() + 5
     while shuffle_files(spark) - before and time.monotonic() < deadline:
         time.sleep(0.05)
-    assert not shuffle_files(spark) - before
+    return shuffle_files(spark) - before
+
+
+def test_a_written_table_leaves_no_shuffle_behind(spark):
+    assert not shuffles_left_by(spark, lambda: stage(spark.range(1000).repartition(3)))
 
 
 def test_overlapping_writers_restore_the_session_setting(spark):
@@ -122,3 +127,8 @@ def test_large_models_store_their_lists_in_turn(experiment, train, monkeypatch):
     turns = spy(monkeypatch, experiments, "map_concurrently")
     assert [lists_of(lists) for lists in experiment._lists(models, train)] == together
     assert turns.call_args.args[3] == 1
+
+
+def test_the_training_error_leaves_no_shuffle_behind(spark, train):
+    model = BiasedSvd(n_factors=2, n_epochs=1).fit(train)
+    assert not shuffles_left_by(spark, lambda: train_rmse(model, train))
