@@ -132,3 +132,11 @@ def test_large_models_store_their_lists_in_turn(experiment, train, monkeypatch):
 def test_the_training_error_leaves_no_shuffle_behind(spark, train):
     model = BiasedSvd(n_factors=2, n_epochs=1).fit(train)
     assert not shuffles_left_by(spark, lambda: train_rmse(model, train))
+
+
+def test_kinds_of_model_take_turns_on_many_rows(experiment, monkeypatch):
+    monkeypatch.setattr(experiments, "ROWS_AT_ONCE", 100)
+    turns = spy(monkeypatch, experiments, "map_concurrently")
+    trials = experiment.run_phase("dev", {Popularity(): "a", BiasedSvd(2, n_epochs=1): "b"})
+    assert turns.call_args_list[0].args[3] == 1
+    assert [trial.run.metrics["users"] for trial in trials] == [50, 50]
