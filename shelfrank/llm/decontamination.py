@@ -80,18 +80,17 @@ class Decontaminator:
     """Settings of the search.
 
     A passage is a candidate if its cosine is `cosine_share` of what a literal copy would reach.
-    The space of `rank` dimensions is fitted on the benchmark's passages and on a hash sample of
-    about `fit_passages` of the corpus, which together weigh `corpus_weight` times as much. The
-    benchmark is taken in blocks of about `block_bytes`, each with its own space, which keeps recall
-    as it is for any size. One pass over the corpus serves `blocks_per_pass` of them; that bounds
-    what tasks are sent, and never changes the result.
+    The space of `rank` dimensions is fitted on the benchmark's passages and on all passages of the
+    corpus, which together weigh `corpus_weight` times as much. Each of the `power_iterations` is a
+    pass over the corpus. The benchmark is taken in blocks of about `block_bytes`, each with its own
+    space, which keeps recall as it is for any size. One pass over the corpus serves
+    `blocks_per_pass` of them; that bounds what tasks are sent, and never changes the result.
     Items of fewer than `min_item_words` words turn up by chance, and are ignored.
     """
 
     passage_words: int = 32
     rank: int = 192
     power_iterations: int = 1
-    fit_passages: int = 20_000
     corpus_weight: float = 0.25
     cosine_share: float = 0.35
     block_bytes: int = 128 << 10
@@ -139,21 +138,15 @@ class Decontaminator:
         cutter = _Cutter(folding_table(), self.passage_words)
         corpus = _corpus_statistics(texts, cutter)
 
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "key"), 11) / 2.0**53
-        sample = stage(texts.where(draw * corpus.passages < self.fit_passages).select("text"))
         block_number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+        tables = (items.rows.where(block_number == n).toArrow() for n in range(blocks))
+        listed = (self._items(table.sort_by("text"), cutter, corpus.idf) for table in tables)
 
-        def indexes() -> Iterator[_Index]:
-            for number in range(blocks):
-                block = items.rows.where(block_number == number)
-                if listed := self._items(block.toArrow().sort_by("text"), cutter, corpus.idf):
-                    space = self._fit(listed, block, sample.rows, cutter, corpus)
-                    yield self._index(listed, space, cutter, corpus)
-
-        found, waiting = [literal_rows(docs.sparkSession, [], _LEAKS)], indexes()
+        found, waiting = [literal_rows(docs.sparkSession, [], _LEAKS)], filter(None, listed)
         while together := list(islice(waiting, self.blocks_per_pass)):
-            found.append(stage(_search(texts, together, cutter, self.evidence)).rows)
-        sample.discard()
+            fitted = zip(together, self._fit(together, texts, cutter, corpus), strict=True)
+            indexes = [self._index(block, space, cutter, corpus) for block, space in fitted]
+            found.append(stage(_search(texts, indexes, cutter, self.evidence)).rows)
         items.discard()
         return union_all(found)
 
@@ -177,46 +170,36 @@ class Decontaminator:
         ]
 
     def _fit(
-        self,
-        items: list[Item],
-        block: DataFrame,
-        sample: DataFrame,
-        cutter: _Cutter,
-        corpus: _Corpus,
-    ) -> Space:
-        """The leading right singular vectors of the passage matrix, in the columns of the items."""
+        self, blocks: list[list[Item]], texts: DataFrame, cutter: _Cutter, corpus: _Corpus
+    ) -> list[Space]:
+        """Per block, the passage matrix's leading right singular vectors in the block's columns.
+
+        The iteration starts from the block's own passages, which carry most of the weight.
+        """
+        own = [cutter.of_items(items) for items in blocks]
+        spaces = [self._random_space(items, corpus) for items in blocks]
+        products = [space.gram_product(rows) for space, rows in zip(spaces, own, strict=True)]
+        for iteration in range(1 + max(self.power_iterations, 1)):
+            for n, rows in enumerate(own):
+                spaces[n] = spaces[n]._replace(basis=np.float32(np.linalg.qr(products[n])[0]))
+                products[n] = spaces[n].gram_product(rows)
+            for n, product in enumerate(_gram_products(texts, spaces, cutter) if iteration else []):
+                count = len(own[n].first)
+                products[n] += self.corpus_weight * count / max(corpus.passages, count) * product
+        return list(map(self._leading_axes, spaces, products))
+
+    def _random_space(self, items: list[Item], corpus: _Corpus) -> Space:
         terms = pd.Index(sorted({term for item in items for term in item.terms}), np.int64)
-        own, sampled = len(cutter.of_items(items).first), min(self.fit_passages, corpus.passages)
-        weight = float(self.corpus_weight * own / max(sampled, own))
-        weighted = [
-            block.withColumn("weight", F.lit(1.0)), sample.withColumn("weight", F.lit(weight))
-        ]
-        tasks = sample.sparkSession.sparkContext.defaultParallelism
-        rows = union_all(part.select("text", "weight") for part in weighted)
-        matrix = stage(rows.repartition(tasks))
-
-        def gram_product(basis: np.ndarray) -> np.ndarray:
-            space = Space(terms, corpus.idf, basis.astype(np.float32))
-
-            def multiply(batches):
-                product = np.zeros(space.basis.shape)
-                for batch in bounded(batches):
-                    passages = cutter.passages(batch["text"])
-                    rows, weights = passages.rows(), batch["weight"].to_numpy()[passages.owner]
-                    for value in np.unique(weights):
-                        product += value * space.gram_product(rows[weights == value])
-                return product
-
-            return summed(matrix.rows, multiply, *basis.shape)
-
-        width = min(self.rank + _OVERSAMPLING, len(terms))
-        product = gram_product(np.random.default_rng(self.seed).normal(size=(len(terms), width)))
-        for _ in range(max(self.power_iterations, 1)):
-            basis = np.linalg.qr(product)[0]
-            product = gram_product(basis)
-        matrix.discard()
-        rotation = np.linalg.eigh(basis.T @ product)[1]
-        return Space(terms, corpus.idf, (basis @ rotation[:, -self.rank :]).astype(np.float32))
+        shape = len(terms), min(self.rank + _OVERSAMPLING, len(terms))
+        return Space(terms, corpus.idf, np.random.default_rng(self.seed).normal(size=shape))
+
+    def _leading_axes(self, space: Space, product: np.ndarray) -> Space:
+        """Nyström's method, whose axes span the last `product` and so take no further pass."""
+        values, rotation = np.linalg.eigh(space.basis.T @ product)
+        real = values > 1e-6 * values[-1]
+        factor = product @ (rotation[:, real] / np.sqrt(values[real]))
+        axes = np.linalg.svd(factor, full_matrices=False)[0]
+        return space._replace(basis=axes[:, : self.rank].astype(np.float32, order="C"))
 
     def _index(self, items: list[Item], space: Space, cutter: _Cutter, corpus: _Corpus) -> _Index:
         wanted = cutter.of_items(items)
@@ -228,6 +211,22 @@ class Decontaminator:
         return _Index(items, wanted, space, queries / retained[:, None], floors)
 
 
+def _gram_products(texts: DataFrame, spaces: list[Space], cutter: _Cutter) -> list[np.ndarray]:
+    """Each space's `gram_product` over all passages, from one pass that cuts each text once."""
+    ends = np.cumsum([space.basis.size for space in spaces])
+
+    def multiply(batches):
+        total = np.zeros(ends[-1])
+        for batch in bounded(batches):
+            passages = cutter.passages(batch["text"])
+            for space, product in zip(spaces, np.split(total, ends[:-1]), strict=True):
+                product += space.gram_product(passages).ravel()
+        return total
+
+    totals = np.split(summed(texts.select("text"), multiply, ends[-1]), ends[:-1])
+    return [total.reshape(space.basis.shape) for total, space in zip(totals, spaces, strict=True)]
+
+
 class _Index(NamedTuple):
     """A block of the benchmark: its passages, their directions in its space, and the cosine from
     which each has a candidate."""

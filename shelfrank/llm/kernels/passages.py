@@ -17,6 +17,8 @@ _PLACE_FACTORS = mixed(np.arange(1, 65))
 # Kana and ideographs are written without spaces, so each is a term.
 _UNSPACED = (0x3040, 0x9FFF)
 _ROWS_AT_ONCE = 1 << 9
+# So few halves have few distinct terms between them, which keeps their dense matrix small.
+_DENSE_HALVES = 48
 
 
 def terms_of(texts: Texts, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,18 +109,26 @@ class Space(NamedTuple):
         """A · basis, where A has the passages' TF-IDF vectors of length 1 as rows."""
         return _sum_rows(self.table(), self.slots(rows)) / vector_lengths(rows, self.idf)[:, None]
 
-    def gram_product(self, rows: np.ndarray) -> np.ndarray:
+    def gram_product(self, passages: Passages) -> np.ndarray:
         """Aᵀ · A · basis."""
-        product, table = np.zeros((len(self.terms) + 1, self.basis.shape[1])), self.table()
-        for start in range(0, len(rows), _ROWS_AT_ONCE):
-            part = rows[start : start + _ROWS_AT_ONCE]
-            slots = self.slots(part)
-            images = _sum_rows(table, slots) / vector_lengths(part, self.idf)[:, None] ** 2
-            used, column = np.unique(slots, return_inverse=True)
-            frequencies = np.zeros((len(used), len(part)), np.float32)
-            np.add.at(frequencies, (column, np.arange(len(part))[:, None]), 1)
-            product[used] += frequencies @ images.astype(np.float32)
-        return product[:-1] * self.idf[self.terms.to_numpy() & BUCKETS - 1][:, None]
+        table = self.table()
+        slots, product = self.slots(passages.halves) % len(table), np.zeros_like(table)
+        scale = np.zeros((len(slots), 1), np.float32)
+        scale[passages.first, 0] = vector_lengths(passages.rows(), self.idf) ** -2.0
+        column = np.zeros(len(table), np.int64)
+        for start in range(0, len(slots) - 1, _DENSE_HALVES):
+            part = slots[start : start + _DENSE_HALVES + 1]
+            used = np.sort(part, axis=None)
+            used = used[run_starts(used)]
+            column[used] = np.arange(len(used))
+            # A half lists a term once. Only the row for all other terms, which is zero, can repeat.
+            present = np.zeros((len(part), len(used)), np.float32)
+            present[np.arange(len(part))[:, None], column[part]] = 1
+            counts = present[:-1] + present[1:]
+            images = counts @ table.take(used, axis=0) * scale[start : start + len(counts)]
+            product[used] += counts.T @ images
+        idf = self.idf[self.terms.to_numpy() & BUCKETS - 1]
+        return product[:-1].astype(np.float64) * idf[:, None]
 
     def search(
         self, passages: Passages, queries: np.ndarray, floors: np.ndarray

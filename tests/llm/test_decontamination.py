@@ -6,6 +6,8 @@ import random
 from dataclasses import replace
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -79,6 +81,22 @@ def test_several_blocks_share_a_pass_over_the_corpus(spark, monkeypatch):
     assert [len(call.args[1]) for call in decontamination._search.call_args_list] == [2, 1]
 
 
+def test_the_space_is_that_of_all_passages_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_search", Mock(wraps=decontamination._search))
+    texts, items = [prose(900, n) for n in range(450)], [prose(8, 800 + n) for n in range(2)]
+    benchmark = literal_rows(spark, enumerate(items), "item_id bigint, text string")
+    Decontaminator(rank=4).flag(documents(spark, list(enumerate(texts))), benchmark)
+    _, (index,), cutter, _ = decontamination._search.call_args.args
+
+    plain = index.space._replace(basis=np.eye(len(index.space.terms)))
+    own, corpus = (
+        plain.project(part.rows()) for part in (index.wanted, cutter.passages(pa.array(texts)))
+    )
+    gram = own.T @ own + 0.25 * len(own) / len(corpus) * corpus.T @ corpus
+    axes, found = np.linalg.eigh(gram)[1][:, -4:], index.space.basis
+    assert len(corpus) > 24_000 and found @ found.T == pytest.approx(axes @ axes.T, abs=1e-3)
+
+
 def test_recall_in_a_space_with_far_fewer_dimensions_than_passages(spark):
     rng = random.Random(2)
     items = [prose(rng.randint(15, 60), 5000 + n) for n in range(500)]
