@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,8 +54,9 @@ class QualityClassifier:
     """Training settings.
 
     The log-count ratios are counted over all labelled documents. A feature found in fewer than
-    `min_documents` of them is ignored, since it would only memorise their labels. The SVM is fitted
-    in one task, on a hash sample of at most `max_fit_rows` documents and `max_fit_bytes` of text.
+    `min_documents` of them is ignored, since it would only memorise their labels. The SVM learns
+    from all of them too: they are hashed into shards of at most about `max_fit_rows` documents and
+    `max_fit_bytes` of text, and the shards' solutions are averaged by their numbers of documents.
     """
 
     smoothing: float = 1.0
@@ -91,11 +93,12 @@ class QualityClassifier:
             for batch in bounded(batches):
                 rows += sparse_rows(*indicators(Texts.of(batch["text"]), table), ratios)
                 classes += batch["label"].to_pylist()
-            return dual_coordinate_descent(rows, 2 * np.array(classes) - 1, *settings)
+            weights = dual_coordinate_descent(rows, 2 * np.array(classes) - 1, *settings)
+            return len(rows) * np.append(weights, 1.0)
 
-        weights = summed(self._sample(examples), solve, FEATURES + 1)
+        totals = summed(self._shards(examples), solve, FEATURES + 2)
         known.discard()
-        return QualityModel(ratios, weights.astype(np.float32))
+        return QualityModel(ratios, (totals[:-1] / max(totals[-1], 1)).astype(np.float32))
 
     def _log_count_ratios(self, examples: DataFrame, table: np.ndarray) -> np.ndarray:
         def count(batches):
@@ -114,11 +117,10 @@ class QualityClassifier:
             ratios[used] = np.log(good / good.sum()) - np.log(bad / bad.sum())
         return ratios
 
-    def _sample(self, examples: DataFrame) -> DataFrame:
-        """The examples with the smallest draws that fit both bounds, in one sorted partition."""
-        fitting = examples.where(F.octet_length("text") <= self.max_fit_bytes)
-        sizes = fitting.select("draw", F.octet_length("text").alias("size")).distinct()
-        first = sizes.orderBy("draw").limit(self.max_fit_rows).toArrow()
-        draws = first["draw"].to_numpy()[np.cumsum(first["size"].to_numpy()) <= self.max_fit_bytes]
-        chosen = fitting.where(F.col("draw") <= int(draws[-1])) if len(draws) else fitting.limit(0)
-        return chosen.distinct().repartition(1).sortWithinPartitions("draw")
+    def _shards(self, examples: DataFrame) -> DataFrame:
+        """Every distinct example, in sorted partitions that depend on the data alone."""
+        sizes = examples.select("draw", F.octet_length("text").alias("size")).distinct()
+        rows, size = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+        shards = math.ceil(max(1, rows / self.max_fit_rows, size / self.max_fit_bytes))
+        placed = examples.withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
+        return placed.repartitionById(shards, "shard").distinct().sortWithinPartitions("draw")

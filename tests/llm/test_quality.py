@@ -57,6 +57,14 @@ def test_a_bounded_sample_separates_unseen_texts_however_rows_are_spread(spark,
     assert (classifier.fit(documents(spark, rows, 1), labels).weights == model.weights).all()
 
 
+def test_every_labelled_document_reaches_the_weights(spark):
+    rows = [(n, f"topic{n // 3}") for n in range(120)]
+    labels = literal_rows(spark, [(n, n // 3 % 2) for n in range(120)], LABELS)
+    model = QualityClassifier(max_fit_rows=30).fit(documents(spark, rows), labels)
+    telling = np.flatnonzero(np.abs(model.ratios) > 1)
+    assert len(telling) == 40 and (model.weights[telling] > 0).all()
+
+
 @pytest.mark.parametrize(("labels", "sign"), [([], 0), ([(1, 1)], 1), ([(1, 0)], -1)])
 def test_no_labels_or_only_one_class(spark, labels, sign):
     docs = documents(spark, [(1, "some text"), (2, None)])
