@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -11,9 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import concurrently
 from shelfrank.functions.numbers import millionths
+from shelfrank.kernels.votes import block_best_candidates
 from shelfrank.models.base import Learned, Model, Recommender
+from shelfrank.operators.blocks import block_of, map_blocks
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.retrieval import LIST_SCHEMA
 from shelfrank.operators.similarity import (
     SparseMatrix,
     history_profile,
@@ -28,6 +33,8 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 # The candidates of a history up to this length are summed and ranked in one task.
 SHORT_HISTORY = 2_000
+# The users of a block cast at most about this many votes. A hundredth isn't worth a task.
+BLOCK_VOTES = 10_000_000
 
 
 def bm25(train: DataFrame) -> SparseMatrix:
@@ -119,14 +126,29 @@ class ItemKnn(Recommender):
             long = lookup(short, crawlers.rows, "user_id", "left_semi")
             short = lookup(short, crawlers.rows, "user_id", "left_anti")
 
-        # Shuffling by user while the neighbours are still packed saves both later shuffles. The
-        # candidates of a long history are instead spread over tasks by user and item.
-        lists = _best_candidates(lookup(short, neighbor_lists, "item_id").repartition("user_id"), k)
+        # Short histories are ranked in blocks of users. The candidates of a long history are
+        # instead spread over tasks by user and item.
+        history_rows = model.size("seen")
+        if users is not None and history_rows * self.n_neighbors > BLOCK_VOTES:
+            wanted = stage(short)
+            short, history_rows = wanted.rows, wanted.count
+        lists = _rank_in_blocks(short, neighbor_lists, history_rows * self.n_neighbors, k)
         if long is None:
             return lists
         return lists.unionByName(_best_candidates(lookup(long, neighbor_lists, "item_id"), k))
 
 
+def _rank_in_blocks(history: DataFrame, neighbor_lists: DataFrame, votes: int, k: int) -> DataFrame:
+    """An item's neighbours travel once to each block that needs them, and no vote becomes a row."""
+    cores, filled = history.sparkSession.sparkContext.defaultParallelism, votes / BLOCK_VOTES
+    blocks = math.ceil(max(1, filled, min(cores, 100 * filled)))
+    placed = history.withColumn("block", block_of("user_id", blocks))
+    needed = lookup(placed.select("block", "item_id").distinct(), neighbor_lists, "item_id")
+    rows = placed.unionByName(needed, allowMissingColumns=True)
+    kernel = partial(block_best_candidates, k=k)
+    return map_blocks(rows, F.col("block"), blocks, kernel, LIST_SCHEMA)
+
+
 def _best_candidates(history: DataFrame, k: int) -> DataFrame:
     """Sum the votes of history rows that carry their item's neighbours as two arrays.
 

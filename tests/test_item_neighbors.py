@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -97,3 +99,17 @@ def test_lists_sum_the_votes_of_each_history(spark, monkeypatch, short_history):
 
     lists = ItemKnn(n_neighbors=7).fit(as_train(spark, scores)).recommend(k=5)
     assert_same_rows(lists.select("user_id", "item_id", "score", "rank").collect(), expected)
+
+
+def test_neighbors_travel_once_per_block_of_users(spark, monkeypatch):
+    model = ItemKnn(n_neighbors=7).fit(as_train(spark, shop_scores(90)))
+    users = model.table("users").where("user_id % 3 = 0")
+    monkeypatch.setattr(itemknn, "BLOCK_VOTES", 1000)
+    monkeypatch.setattr(itemknn, "map_blocks", Mock(wraps=itemknn.map_blocks))
+    in_blocks = model.recommend(users, 5).collect()
+    rows, _, blocks, *_ = itemknn.map_blocks.call_args.args
+    sent = rows_of(rows.where("neighbor_id IS NOT NULL").select("block", "item_id"))
+    assert blocks > 3 and len(sent) == len(set(sent))
+
+    monkeypatch.setattr(itemknn, "SHORT_HISTORY", 0)
+    assert_same_rows(in_blocks, model.recommend(users, 5).collect())
