@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
     """Neighbours from each ``side`` of the tile on the opposite one, other than the item itself.
 
     A ``slice`` of a tile holds only some of the users. Its sums are partial, so all of them are
-    returned.
+    returned. An item's neighbours and their sums come as arrays in one row.
     """
     tile = sorted_by(tile, "user_id", "item_id")
     wanted = len(tile) if tile["slice"][0].is_valid else k + 1
@@ -48,7 +49,9 @@ def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
             by_giants = np.einsum("cg,cg->c", items.by_giants[row], offers.by_giants[column])
             item, neighbor = items.ids[row], offers.ids[column]
             keep = _best_per_row(row, millionths(sums + by_giants), wanted) & (item != neighbor)
-            found = [values[keep] for values in (item, neighbor, sums, by_giants)]
+            starts = run_starts(item[keep])
+            packed = partial(pa.ListArray.from_arrays, np.append(starts, np.count_nonzero(keep)))
+            found = [item[keep][starts], *(packed(v[keep]) for v in (neighbor, sums, by_giants))]
             yield pa.table(found, ["item_id", "neighbor_id", "similarity", "by_giants"])
 
 

@@ -14,7 +14,7 @@ from shelfrank import kernels
 cloudpickle.register_pickle_by_value(kernels)
 
 # Beyond this many blocks, a task handles several, one after the other.
-_MAX_TASKS = 100_000
+MAX_TASKS = 100_000
 
 Kernel = Callable[[pa.Table], Iterable[pa.Table]]
 
@@ -48,7 +48,7 @@ def map_blocks(
         for result in kernel(pa.Table.from_batches(batches)):
             yield from result.to_batches()
 
-    tasks = min(tasks, _MAX_TASKS)
+    tasks = min(tasks, MAX_TASKS)
     placed = rows.withColumns({"_block": number, "_task": F.pmod(number, F.lit(tasks)).cast("int")})
     grouped = placed.repartitionById(tasks, "_task").groupBy("_task", "_block", *split_by)
     return grouped.applyInArrow(run, schema)

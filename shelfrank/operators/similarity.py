@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import millionths
 from shelfrank.kernels.similarity import tile_neighbors
-from shelfrank.operators.blocks import block_of, map_blocks
+from shelfrank.operators.blocks import MAX_TASKS, block_of, map_blocks
 from shelfrank.operators.giants import Giants
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
@@ -37,7 +37,10 @@ FIRST_OFFERS = 1_000
 _TILE_PRODUCTS = 1_000_000_000
 _BLOCK_COUNTS = [3 << doublings for doublings in range(1, 13)]
 _ENTRY = ["user_id", "item_id"]
-_TILE_SUMS = "item_id bigint, neighbor_id bigint, similarity double, by_giants double"
+_SUMS = ["neighbor_id", "similarity", "by_giants"]
+_TILE_SUMS = (
+    "item_id bigint, neighbor_id array<bigint>, similarity array<double>, by_giants array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,8 @@ def most_similar(matrix: SparseMatrix, k: int) -> DataFrame:
     weights. It is compared to six decimals, and ties go to the smaller id. An item is a candidate
     for its own list.
     """
-    others = _similarities(_set_giants_apart(matrix), k, F.lit(True), _TILE_PRODUCTS)
-    return _best_neighbors(others.unionByName(_self_similarities(matrix.entries)), k)
+    ordinary, selves = _set_giants_apart(matrix), _self_similarities(matrix.entries)
+    return _best_neighbors(_similarities(ordinary, k, F.lit(True), _TILE_PRODUCTS, selves), k)
 
 
 def nearly_most_similar(matrix: SparseMatrix, k: int, recall: float) -> DataFrame:
@@ -98,8 +101,7 @@ def nearly_most_similar(matrix: SparseMatrix, k: int, recall: float) -> DataFram
         if _proven_recall(best, candidates.where(F.col("rank") == 2 * k), ranked, k) >= recall:
             return best
         offers *= 4
-    others = _similarities(ordinary, k, F.lit(True), _TILE_PRODUCTS)
-    return _best_neighbors(others.unionByName(selves), k)
+    return _best_neighbors(_similarities(ordinary, k, F.lit(True), _TILE_PRODUCTS, selves), k)
 
 
 def _proven_recall(best: DataFrame, last_candidates: DataFrame, long: DataFrame, k: int) -> float:
@@ -161,8 +163,18 @@ def _set_giants_apart(matrix: SparseMatrix) -> SparseMatrix:
     return SparseMatrix(entries, users, profile, matrix.largest_audience, giants)
 
 
-def _similarities(matrix: SparseMatrix, k: int, offered: Column, tile_products: float) -> DataFrame:
-    """Similarities to the `offered` entries of other items: at least each item's `k` best."""
+def _similarities(
+    matrix: SparseMatrix,
+    k: int,
+    offered: Column,
+    tile_products: float,
+    selves: DataFrame | None = None,
+) -> DataFrame:
+    """Similarities to the `offered` entries of other items: at least each item's `k` best.
+
+    They and the `selves` are shuffled by item while still packed, into as many tasks as there are
+    tiles. Adding and ranking them then takes no further shuffle, and no more memory as data grows.
+    """
     blocks, hot_audience = _count_blocks(matrix, tile_products), TILE_ROWS // 4
     has_hot_items = matrix.largest_audience > hot_audience
     block = block_of("item_id", blocks) + (F.col("audience") > hot_audience).cast("int") * blocks
@@ -172,23 +184,35 @@ def _similarities(matrix: SparseMatrix, k: int, offered: Column, tile_products:
     else:
         entries = entries.withColumn("vector", F.array().cast("array<double>"))
 
+    tiles = math.comb(blocks + 1, 2)
     copies = _copy_to_tiles(entries, 2 * blocks if has_hot_items else blocks)
     sums = map_blocks(
         _slice_overfull_tiles(copies) if has_hot_items else copies,
         number=F.col("tile") + F.zeroifnull("slice"),
-        tasks=math.comb(blocks + 1, 2),
+        tasks=tiles,
         kernel=partial(tile_neighbors, k=k),
         schema=_TILE_SUMS,
         split_by=["slice"],
     )
+    if selves is not None:
+        sums = sums.unionByName(_packed_singly(selves))
     if matrix.giants:
-        sums = sums.unionByName(matrix.giants.best_pairs(k).withColumn("similarity", F.lit(0.0)))
-    elif not has_hot_items:
+        sums = sums.unionByName(_packed_singly(matrix.giants.best_pairs(k)))
+    by_item = sums.repartition(min(tiles, MAX_TASKS), "item_id")
+    sums = by_item.select("item_id", F.inline(F.arrays_zip(*_SUMS)))
+    if not matrix.giants and not has_hot_items:
         return sums.drop("by_giants")
     total = F.sum("similarity") + F.max("by_giants")
     return sums.groupBy("item_id", "neighbor_id").agg(total.alias("similarity"))
 
 
+def _packed_singly(pairs: DataFrame) -> DataFrame:
+    """Pairs in the form of a tile's sums, with zero for the sum that they lack."""
+    return pairs.withColumns(
+        {name: F.array(name if name in pairs.columns else F.lit(0.0)) for name in _SUMS}
+    )
+
+
 def _count_blocks(matrix: SparseMatrix, tile_products: float) -> int:
     """The fewest blocks that keep every core busy and an average tile small and quick."""
     cores = matrix.entries.sparkSession.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from shelfrank.models import ItemKnn, itemknn
 from shelfrank.operators.similarity import most_similar
-from tests.support import assert_same_rows, interactions_of, rows_of
+from tests.support import assert_same_rows, final_plan, interactions_of, rows_of
 
 
 def shop_scores(crawled: int) -> np.ndarray:
@@ -113,3 +114,10 @@ def test_neighbors_travel_once_per_block_of_users(spark, monkeypatch):
 
     monkeypatch.setattr(itemknn, "SHORT_HISTORY", 0)
     assert_same_rows(in_blocks, model.recommend(users, 5).collect())
+
+
+def test_the_sums_of_tiles_are_never_shuffled_as_single_pairs(spark, monkeypatch):
+    lower_limits(monkeypatch, GIANTS)
+    plan = final_plan(most_similar(itemknn.bm25(as_train(spark, shop_scores(90))), 5))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*neighbor_id", plan)
+    assert "Exchange" not in plan[: plan.index("Generate inline")]
