@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.events import event_weight
 from shelfrank.functions.time import event_date, event_time, weekday_name
 from shelfrank.operators.asof import asof_join
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup_values
 from shelfrank.preparation.prices import price_observations
 from shelfrank.quality.contracts import RAW_EVENTS
 from shelfrank.quality.profile import count_copies
@@ -28,7 +28,7 @@ def valid_events(raw_events: DataFrame) -> DataFrame:
 
 def consolidate(raw_events: DataFrame, prices: DataFrame) -> DataFrame:
     """Valid events with their item's price as ``value``. Events of unpriced items are dropped."""
-    priced = lookup(valid_events(raw_events), prices, "item_id")
+    priced = lookup_values(valid_events(raw_events), prices, "item_id")
     return priced.select("user_id", "item_id", "event", "value", "timestamp")
 
 
@@ -84,5 +84,5 @@ def score_events(events: DataFrame, item_values: DataFrame) -> DataFrame:
         event_weight(F.col("event")).alias("score"),
         event_time(F.col("timestamp")).alias("timestamp"),
     )
-    valued = lookup(scored, item_values, "item_id")
+    valued = lookup_values(scored, item_values, "item_id")
     return valued.select("user_id", "item_id", "score", "value", "timestamp")
