@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import event_weight
-from shelfrank.operators.joins import lookup
+from shelfrank.operators.joins import lookup, spread
 from shelfrank.preparation.events import valid_events
 from shelfrank.sources.scratch import stage
 
@@ -42,7 +42,7 @@ def compare_strategies(
 
 def _aggregate_pairs(consolidated: DataFrame, strategies: Mapping[str, Strategy]) -> DataFrame:
     weight = event_weight(F.col("event")).cast("long")
-    return consolidated.groupBy(*PAIR).agg(
+    return spread(consolidated, *PAIR).groupBy(*PAIR).agg(
         *(strategy(weight).alias(name) for name, strategy in strategies.items()),
         F.min_by("value", F.when(F.isnotnull("value"), F.col("timestamp"))).alias("value"),
         F.max("timestamp").alias("timestamp"),

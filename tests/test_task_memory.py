@@ -6,6 +6,7 @@ import pytest
 
 from shelfrank.operators import joins
 from shelfrank.preparation.events import consolidate, score_events
+from shelfrank.preparation.interactions import compare_strategies
 from shelfrank.preparation.prices import latest_prices
 from tests.support import final_plan, rows_of, session_settings
 
@@ -27,3 +28,15 @@ def plan_when_large(build, shop, monkeypatch) -> str:
 def test_large_events_are_priced_without_being_sorted(odd_shop, monkeypatch, build):
     plan = plan_when_large(build, odd_shop, monkeypatch)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def aggregates_in_the_join(plan: str) -> bool:
+    above_join = plan[: plan.index("ShuffledHashJoin")]
+    return "Aggregate" in above_join.rpartition("Exchange")[2]
+
+
+def test_pairs_are_not_aggregated_in_the_task_of_their_item(odd_shop, monkeypatch):
+    def build(events, prices):
+        return compare_strategies(consolidate(events, prices))
+
+    assert not aggregates_in_the_join(plan_when_large(build, odd_shop, monkeypatch))
