@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.events import event_weight
-from shelfrank.operators.joins import lookup, spread
+from shelfrank.operators.joins import lookup_values, spread
 from shelfrank.preparation.events import valid_events
 from shelfrank.sources.scratch import stage
 
@@ -78,7 +78,7 @@ def price_pairs(totals: DataFrame, prices: DataFrame) -> DataFrame:
     The rows equal `build_interactions` of the consolidated events, but only pairs go through the
     join, not every event.
     """
-    return lookup(totals, prices, "item_id").select(*INTERACTION_COLUMNS)
+    return lookup_values(totals, prices, "item_id").select(*INTERACTION_COLUMNS)
 
 
 def add_to_stored(stored: DataFrame, additions: DataFrame) -> DataFrame:

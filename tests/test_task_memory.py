@@ -6,7 +6,7 @@ import pytest
 
 from shelfrank.operators import joins
 from shelfrank.preparation.events import consolidate, score_events
-from shelfrank.preparation.interactions import compare_strategies
+from shelfrank.preparation.interactions import compare_strategies, pair_totals, price_pairs
 from shelfrank.preparation.prices import latest_prices
 from tests.support import final_plan, rows_of, session_settings
 
@@ -40,3 +40,10 @@ def test_pairs_are_not_aggregated_in_the_task_of_their_item(odd_shop, monkeypatc
         return compare_strategies(consolidate(events, prices))
 
     assert not aggregates_in_the_join(plan_when_large(build, odd_shop, monkeypatch))
+
+
+def test_large_pair_totals_are_priced_without_being_sorted(odd_shop, monkeypatch):
+    def build(events, prices):
+        return price_pairs(pair_totals(events), prices)
+
+    assert "SortMergeJoin" not in plan_when_large(build, odd_shop, monkeypatch)
