@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.events import EVENT_WEIGHTS
 from shelfrank.functions.time import whole_days
 from shelfrank.operators.frames import literal_rows, stack
+from shelfrank.operators.joins import spread
+from shelfrank.preparation.interactions import PAIR
 from shelfrank.preparation.splits import SPLITS
 
 # A dataset needs more users, and more items, than this to be worth modelling.
@@ -24,7 +26,7 @@ def _score_counts() -> dict[int, Column]:
 def summarize_scored_events(scored: DataFrame) -> DataFrame:
     """Size, period and score distribution of the analysts' dataset, in one row."""
     counts = _score_counts()
-    return scored.agg(
+    return spread(scored, *PAIR).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("user_count"),
         F.count_distinct("item_id").alias("item_count"),

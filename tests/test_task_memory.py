@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shelfrank.exploration import datasets
 from shelfrank.operators import joins
 from shelfrank.preparation.events import consolidate, score_events
 from shelfrank.preparation.interactions import compare_strategies, pair_totals, price_pairs
@@ -47,3 +48,10 @@ def test_large_pair_totals_are_priced_without_being_sorted(odd_shop, monkeypatch
         return price_pairs(pair_totals(events), prices)
 
     assert "SortMergeJoin" not in plan_when_large(build, odd_shop, monkeypatch)
+
+
+def test_the_summary_counts_users_outside_the_task_of_their_item(odd_shop, monkeypatch):
+    def build(events, prices):
+        return datasets.summarize_scored_events(score_events(events, prices))
+
+    assert not aggregates_in_the_join(plan_when_large(build, odd_shop, monkeypatch))
