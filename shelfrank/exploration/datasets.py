@@ -62,7 +62,7 @@ def readiness_checklist(scored: DataFrame) -> DataFrame:
         F.struct(F.lit(name).alias("check_name"), seen.alias("observed"), passed.alias("passed"))
         for name, (seen, passed) in checks.items()
     ]
-    return scored.agg(F.array(*rows).alias("checks")).select(F.inline("checks"))
+    return spread(scored, *PAIR).agg(F.array(*rows).alias("checks")).select(F.inline("checks"))
 
 
 def summarize_splits(stages: Mapping[str, DataFrame]) -> DataFrame:

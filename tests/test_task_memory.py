@@ -55,3 +55,10 @@ def test_the_summary_counts_users_outside_the_task_of_their_item(odd_shop, monke
         return datasets.summarize_scored_events(score_events(events, prices))
 
     assert not aggregates_in_the_join(plan_when_large(build, odd_shop, monkeypatch))
+
+
+def test_the_checklist_counts_users_outside_the_task_of_their_item(odd_shop, monkeypatch):
+    def build(events, prices):
+        return datasets.readiness_checklist(score_events(events, prices))
+
+    assert not aggregates_in_the_join(plan_when_large(build, odd_shop, monkeypatch))
