@@ -141,7 +141,10 @@ class ItemKnn(Recommender):
 def _rank_in_blocks(history: DataFrame, neighbor_lists: DataFrame, votes: int, k: int) -> DataFrame:
     """An item's neighbours travel once to each block that needs them, and no vote becomes a row."""
     cores, filled = history.sparkSession.sparkContext.defaultParallelism, votes / BLOCK_VOTES
-    blocks = math.ceil(max(1, filled, min(cores, 100 * filled)))
+    if 100 * filled < 1:
+        # So few votes are added sooner than a Python worker starts.
+        return _best_candidates(lookup(history, neighbor_lists, "item_id").repartition("user_id"), k)
+    blocks = math.ceil(max(filled, min(cores, 100 * filled)))
     placed = history.withColumn("block", block_of("user_id", blocks))
     needed = lookup(placed.select("block", "item_id").distinct(), neighbor_lists, "item_id")
     rows = placed.unionByName(needed, allowMissingColumns=True)
