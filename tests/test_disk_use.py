@@ -12,7 +12,7 @@ import pytest
 
 from shelfrank.jobs import experiments
 from shelfrank.kernels.network import forward
-from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, Popularity, neural
+from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, Popularity, als, neural
 from shelfrank.models.svd import train_rmse
 from shelfrank.operators import local_sgd
 from shelfrank.preparation.splits import Splits
@@ -140,3 +140,18 @@ def test_kinds_of_model_take_turns_on_many_rows(experiment, monkeypatch):
     trials = experiment.run_phase("dev", {Popularity(): "a", BiasedSvd(2, n_epochs=1): "b"})
     assert turns.call_args_list[0].args[3] == 1
     assert [trial.run.metrics["users"] for trial in trials] == [50, 50]
+
+
+def learned_factors(settings, train) -> np.ndarray:
+    tables = settings.learn(train).tables
+    return np.array([row[-1] for s in ("user", "item") for row in rows_of(tables[f"{s}_vectors"])])
+
+
+def test_large_least_squares_shuffle_one_turn_of_shards_at_a_time(train, monkeypatch):
+    settings = als.ImplicitAls(factors=4, iterations=2)
+    at_once = learned_factors(settings, train)
+    monkeypatch.setattr(als, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(local_sgd, "SMALL_BYTES", 0)
+    shuffles = spy(monkeypatch, local_sgd, "map_blocks")
+    assert learned_factors(settings, train) == pytest.approx(at_once, abs=1e-4)
+    assert [call.args[2] for call in shuffles.call_args_list] == [5, 5] + [3, 2] * 5
