@@ -9,10 +9,20 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.jobs import experiments
 from shelfrank.kernels.network import forward
-from shelfrank.models import BiasedSvd, ItemKnn, NeuralScorer, Popularity, als, neural
+from shelfrank.models import (
+    BiasedSvd,
+    ItemKnn,
+    NeuralScorer,
+    PairwiseRanking,
+    Popularity,
+    als,
+    embeddings,
+    neural,
+)
 from shelfrank.models.svd import train_rmse
 from shelfrank.operators import local_sgd
 from shelfrank.preparation.splits import Splits
@@ -155,3 +165,13 @@ def test_large_least_squares_shuffle_one_turn_of_shards_at_a_time(train, monkeyp
     shuffles = spy(monkeypatch, local_sgd, "map_blocks")
     assert learned_factors(settings, train) == pytest.approx(at_once, abs=1e-4)
     assert [call.args[2] for call in shuffles.call_args_list] == [5, 5] + [3, 2] * 5
+
+
+def test_pairwise_lists_come_from_single_precision_vectors_without_loss(train, monkeypatch):
+    model = PairwiseRanking(factors=4, iterations=2).fit(train)
+    doubles = embeddings.factors_and(1.0), embeddings.factors_and(F.col("bias"))
+    expected = rows_of(embeddings.rank_by_vectors(model, None, 3, *doubles))
+    searches = spy(monkeypatch, embeddings, "top_unseen")
+    assert rows_of(model.recommend(k=3)) == expected
+    for vectors in searches.call_args.args[:2]:
+        assert dict(vectors.rows.dtypes)["vector"] == "array<float>"
