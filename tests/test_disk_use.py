@@ -175,3 +175,14 @@ def test_pairwise_lists_come_from_single_precision_vectors_without_loss(train, m
     assert rows_of(model.recommend(k=3)) == expected
     for vectors in searches.call_args.args[:2]:
         assert dict(vectors.rows.dtypes)["vector"] == "array<float>"
+
+
+@pytest.mark.parametrize("settings", [PairwiseRanking(4, iterations=12), BiasedSvd(4, n_epochs=4)])
+def test_a_large_descent_shuffles_one_turn_of_shards_at_a_time(train, monkeypatch, settings):
+    monkeypatch.setattr(local_sgd, "SHARD_EXAMPLES", 40)
+    at_once = learned_factors(settings, train)
+    monkeypatch.setattr(local_sgd, "SMALL_BYTES", 0)
+    monkeypatch.setattr(local_sgd, "SMALL_TEAM_SHARDS", 3)
+    turns = spy(monkeypatch, local_sgd, "_add_within_teams")
+    assert learned_factors(settings, train) == pytest.approx(at_once, abs=1e-5)
+    assert [call.args[1] for call in turns.call_args_list] == [3, 2] * 2
