@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank.evaluation.diagnostics import correlate_bias_with_popularity
 from shelfrank.jobs import experiments
 from shelfrank.kernels.network import forward
 from shelfrank.models import (
@@ -26,6 +27,7 @@ from shelfrank.models import (
 from shelfrank.models.svd import train_rmse
 from shelfrank.operators import local_sgd
 from shelfrank.preparation.splits import Splits
+from shelfrank.sources import files
 from shelfrank.sources.scratch import releasing_shuffles, stage
 from shelfrank.tracking.ledger import Ledger
 from tests.support import assert_same_rows, interactions_of, lists_of, rows_of
@@ -186,3 +188,15 @@ def test_a_large_descent_shuffles_one_turn_of_shards_at_a_time(train, monkeypatc
     turns = spy(monkeypatch, local_sgd, "_add_within_teams")
     assert learned_factors(settings, train) == pytest.approx(at_once, abs=1e-5)
     assert [call.args[1] for call in turns.call_args_list] == [3, 2] * 2
+
+
+def test_the_bias_diagnosis_keeps_no_vectors(spark, train, monkeypatch):
+    stored = []
+
+    def remember(rows, **aggregates):
+        stored.append(stage(rows, **aggregates))
+        return stored[-1]
+
+    monkeypatch.setattr(local_sgd, "stage", remember)
+    assert correlate_bias_with_popularity(train, (1, 2), BiasedSvd(2)).count() == 2 * 23
+    assert stored and not any(files.exists(spark, table.folder.path) for table in stored)
