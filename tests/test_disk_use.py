@@ -23,6 +23,7 @@ from shelfrank.models import (
     als,
     embeddings,
     neural,
+    svd,
 )
 from shelfrank.models.svd import train_rmse
 from shelfrank.operators import local_sgd
@@ -200,3 +201,12 @@ def test_the_bias_diagnosis_keeps_no_vectors(spark, train, monkeypatch):
     monkeypatch.setattr(local_sgd, "stage", remember)
     assert correlate_bias_with_popularity(train, (1, 2), BiasedSvd(2)).count() == 2 * 23
     assert stored and not any(files.exists(spark, table.folder.path) for table in stored)
+
+
+def test_the_error_of_many_ratings_is_summed_in_turns(train, monkeypatch):
+    model = BiasedSvd(n_factors=2, n_epochs=1).fit(train)
+    at_once = train_rmse(model, train)
+    monkeypatch.setattr(svd, "TURN_RATINGS", 80)
+    turns = spy(monkeypatch, svd, "stage_in_turns")
+    assert train_rmse(model, train) == pytest.approx(at_once, rel=1e-12)
+    assert len(turns.call_args.args[0]) == 3
