@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from shelfrank.models import ItemKnn, itemknn
+from shelfrank.operators.blocks import map_blocks
 from shelfrank.operators.similarity import most_similar
 from tests.support import assert_same_rows, final_plan, interactions_of, rows_of
 
@@ -121,3 +122,13 @@ def test_the_sums_of_tiles_are_never_shuffled_as_single_pairs(spark, monkeypatch
     plan = final_plan(most_similar(itemknn.bm25(as_train(spark, shop_scores(90))), 5))
     assert not re.search(r"Exchange hashpartitioning\([^)]*neighbor_id", plan)
     assert "Exchange" not in plan[: plan.index("Generate inline")]
+
+
+def test_a_long_history_does_not_fill_the_list_of_every_tile(spark, monkeypatch):
+    tiles = Mock(wraps=map_blocks)
+    lower_limits(monkeypatch, {"similarity._BLOCK_COUNTS": [6], "similarity.map_blocks": tiles})
+    scores = np.vstack([np.arange(1, 121) * (np.arange(120) < 100), np.eye(120, dtype=int)])
+    found = most_similar(itemknn.bm25(as_train(spark, scores)), 3)
+    assert_same_rows(found.collect(), neighbors_by_brute_force(scores, 3))
+    sums = map_blocks(*tiles.call_args.args, **tiles.call_args.kwargs).collect()
+    assert sum(len(row.neighbor_id) for row in sums) <= 100 * 4
