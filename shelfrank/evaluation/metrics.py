@@ -20,7 +20,6 @@ from shelfrank.functions.events import EVENT_WEIGHTS, PURCHASE
 from shelfrank.functions.numbers import ratio_or_zero
 from shelfrank.models import Model
 from shelfrank.operators.frames import literal_rows, stack
-from shelfrank.operators.joins import lookup
 from shelfrank.preparation.splits import Splits
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.scratch import stage
@@ -78,13 +77,15 @@ def score_lists(
 
     Precision divides by `k` even where the list is shorter. A user without a list has no row.
     """
-    entries = lookup(
-        lists.where(F.col("rank") <= k).select(*by, "user_id", "rank", "item_id"),
-        truth.users,
-        "user_id",
+    entries = lists.where(F.col("rank") <= k).select(*by, "user_id", "rank", "item_id")
+    relevant = truth.pairs.groupBy("user_id", "item_id").agg(
+        F.collect_list(F.struct("truth", "value")).alias("truths")
     )
-    matched = entries.join(
-        truth.pairs.withColumn("hit", F.lit(True)), ["truth", "user_id", "item_id"], "left"
+    # An entry is repeated for its user's truths only after its last shuffle.
+    per_truth = entries.join(relevant, ["user_id", "item_id"], "left").join(truth.users, "user_id")
+    matches = F.filter("truths", lambda pair: pair["truth"] == F.col("truth"))
+    matched = per_truth.withColumn("match", F.explode_outer(matches)).withColumns(
+        {"hit": F.when(F.isnotnull("match"), True), "value": F.col("match.value")}
     )
     hits, hit_rank = F.count("hit"), F.when(F.col("hit"), F.col("rank"))
     ideal_gains = list(accumulate(1 / math.log2(rank + 1) for rank in range(1, k + 1)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from dataclasses import replace
 from pathlib import Path
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfrank.evaluation.diagnostics import correlate_bias_with_popularity
+from shelfrank.evaluation.metrics import ground_truth, score_lists
 from shelfrank.jobs import experiments
 from shelfrank.kernels.network import forward
 from shelfrank.models import (
@@ -31,7 +33,14 @@ from shelfrank.preparation.splits import Splits
 from shelfrank.sources import files
 from shelfrank.sources.scratch import releasing_shuffles, stage
 from shelfrank.tracking.ledger import Ledger
-from tests.support import assert_same_rows, interactions_of, lists_of, rows_of
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    interactions_of,
+    lists_of,
+    rows_of,
+    session_settings,
+)
 
 SMALL_NETWORK = NeuralScorer(embedding_dim=4, hidden_dims=(8,), epochs=1)
 
@@ -210,3 +219,13 @@ def test_the_error_of_many_ratings_is_summed_in_turns(train, monkeypatch):
     turns = spy(monkeypatch, svd, "stage_in_turns")
     assert train_rmse(model, train) == pytest.approx(at_once, rel=1e-12)
     assert len(turns.call_args.args[0]) == 3
+
+
+def test_lists_are_not_shuffled_once_per_truth(spark, train):
+    truth = ground_truth(train, {"all": F.col("score") > 0, "strong": F.col("score") > 2})
+    lists = train.selectExpr("user_id", "int(score) AS rank", "item_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = score_lists(lists, truth, 3)
+        assert not re.search(r"Exchange hashpartitioning\([^)]*truth", final_plan(scored))
+    found = rows_of(scored.select("truth", "list_length", "hits", "first_hit"))
+    assert found == [("all", 3, 3, 1)] * 50 + [("strong", 3, 1, 3)] * 50
