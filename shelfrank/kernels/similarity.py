@@ -26,13 +26,16 @@ _RIVALS_COMPARED = 4096
 class _Side:
     """The entries of one block of items, sorted by user, with the items numbered by id."""
 
-    def __init__(self, entries: pa.Table) -> None:
-        self.user, item_id, self.weight = columns(entries, "user_id", "item_id", "weight")
-        self.ids, first, self.item = np.unique(item_id, return_index=True, return_inverse=True)
-        self.by_giants = to_matrix(entries["vector"].take(first)).clip(min=0)
-        assured = np.abs(self.weight) * entries["assured"].fill_null(0).to_numpy()
+    def __init__(self, tile: pa.Table, rows: np.ndarray) -> None:
+        """Copy some `rows` of a tile, one column at a time."""
+        self.user, self.weight = (tile[name].to_numpy()[rows] for name in ("user_id", "weight"))
+        self.ids, first, self.item = np.unique(
+            tile["item_id"].to_numpy()[rows], return_index=True, return_inverse=True
+        )
+        self.by_giants = to_matrix(tile["vector"].take(rows[first])).clip(min=0)
+        assured = np.abs(self.weight) * tile["assured"].to_numpy()[rows]
         self.floor = np.zeros(len(self.ids))
-        np.maximum.at(self.floor, self.item, millionths(assured))
+        np.fmax.at(self.floor, self.item, millionths(assured))
 
 
 def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
@@ -42,13 +45,14 @@ def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
     returned. Other tiles drop the sums below an item's weight times a user's ``assured`` one.
     An item's neighbours and their sums come as arrays in one row.
     """
-    tile = sorted_by(tile, "user_id", "item_id")
+    order = np.lexsort(columns(tile, "item_id", "user_id"))
+    sides, is_offered = (column[order] for column in columns(tile, "side", "offered"))
     is_whole = not tile["slice"][0].is_valid
     for side in pc.unique(tile["side"]).to_pylist():
-        offered = tile.filter(pc.and_(pc.equal(tile["side"], -side), tile["offered"]))
+        offered = order[(sides == -side) & is_offered]
         if not len(offered):
             continue
-        items, offers = _Side(tile.filter(pc.equal(tile["side"], side))), _Side(offered)
+        items, offers = _Side(tile, order[sides == side]), _Side(tile, offered)
         for row, column, sums in _multiply(items, offers):
             by_giants = np.einsum("cg,cg->c", items.by_giants[row], offers.by_giants[column])
             if is_whole:

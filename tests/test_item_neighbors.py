@@ -6,8 +6,10 @@ import re
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfrank.kernels.similarity import tile_neighbors
 from shelfrank.models import ItemKnn, itemknn
 from shelfrank.operators.blocks import map_blocks
 from shelfrank.operators.similarity import most_similar
@@ -132,3 +134,15 @@ def test_a_long_history_does_not_fill_the_list_of_every_tile(spark, monkeypatch)
     assert_same_rows(found.collect(), neighbors_by_brute_force(scores, 3))
     sums = map_blocks(*tiles.call_args.args, **tiles.call_args.kwargs).collect()
     assert sum(len(row.neighbor_id) for row in sums) <= 100 * 4
+
+
+def test_a_tile_is_multiplied_without_whole_copies_of_it():
+    row = np.arange(50_000)
+    constants = {"weight": 1.0, "offered": True, "assured": 0.0, "vector": [-1.0] * 8, "side": 0}
+    tile = pa.table(
+        {"user_id": row // 2, "item_id": row % 100, "slice": pa.nulls(len(row), pa.int32())}
+        | {name: pa.repeat(value, len(row)) for name, value in constants.items()}
+    )
+    before, results = pa.total_allocated_bytes(), tile_neighbors(tile, 5)
+    assert next(results)["similarity"].to_pylist() == [[500.0]] * 100
+    assert pa.total_allocated_bytes() - before < tile.nbytes / 4
