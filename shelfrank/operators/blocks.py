@@ -49,6 +49,8 @@ def map_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in kernel(pa.Table.from_batches(batches)):
             yield from result.to_batches()
+        # Workers are reused, and each would otherwise keep the memory of its largest block.
+        pa.default_memory_pool().release_unused()
 
     tasks = min(tasks, MAX_TASKS)
     placed = rows.withColumns({"_block": number, "_task": F.pmod(number, F.lit(tasks)).cast("int")})

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.exploration import datasets
 from shelfrank.operators import joins
+from shelfrank.operators.blocks import map_blocks
 from shelfrank.preparation.events import consolidate, score_events
 from shelfrank.preparation.interactions import compare_strategies, pair_totals, price_pairs
 from shelfrank.preparation.prices import latest_prices
@@ -62,3 +67,12 @@ def test_the_checklist_counts_users_outside_the_task_of_their_item(odd_shop, mon
         return datasets.readiness_checklist(score_events(events, prices))
 
     assert not aggregates_in_the_join(plan_when_large(build, odd_shop, monkeypatch))
+
+
+def test_a_worker_returns_the_memory_of_a_finished_block(spark, monkeypatch):
+    rows, pool, batch = Mock(), Mock(), pa.record_batch({"id": [1]})
+    map_blocks(rows, F.lit(0), 1, lambda block: [block], "id bigint")
+    run, _ = rows.withColumns().repartitionById().groupBy().applyInArrow.call_args.args
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    assert list(run(iter([batch]))) == [batch]
+    pool.release_unused.assert_called_once()
