@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfrank import serving
 from shelfrank.exploration import datasets
+from shelfrank.models import Popularity
 from shelfrank.operators import joins
 from shelfrank.operators.blocks import map_blocks
 from shelfrank.preparation.events import consolidate, score_events
 from shelfrank.preparation.interactions import compare_strategies, pair_totals, price_pairs
 from shelfrank.preparation.prices import latest_prices
-from tests.support import final_plan, rows_of, session_settings
+from tests.support import final_plan, interactions_of, rows_of, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,3 +79,15 @@ def test_a_worker_returns_the_memory_of_a_finished_block(spark, monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
     assert list(run(iter([batch]))) == [batch]
     pool.release_unused.assert_called_once()
+
+
+def test_unwanted_ranks_are_dropped_unsorted_in_tasks_of_bounded_size(spark, monkeypatch):
+    model = Popularity().fit(interactions_of(spark, [(1, item, 9 - item) for item in range(5)]))
+    requests = spark.range(50).selectExpr("id AS user_id", "int(1 + id % 2) AS k")
+    monkeypatch.setattr(serving, "TASK_USERS", 5)
+    with session_settings(spark, NO_BROADCAST):
+        answers = serving.answer_requests(requests, model)
+        assert [row[-1] for row in rows_of(answers)] == [[0], [0, 1]] * 25
+        plan = final_plan(answers)
+    assert re.search(r"ShuffledHashJoin .*<= longest", plan)
+    assert re.search(r"hashpartitioning\(user_id#\d+L, 10\)", plan)
