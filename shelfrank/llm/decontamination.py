@@ -32,13 +32,15 @@ from shelfrank.llm.kernels.passages import (
     vector_lengths,
     weight_share,
 )
-from shelfrank.llm.kernels.text import Texts, bounded
+from shelfrank.llm.kernels.text import Texts, bounded, offsets_of
 from shelfrank.operators.frames import literal_rows, union_all
 from shelfrank.operators.joins import lookup
 from shelfrank.sources.scratch import stage
 
 _LEAKS = f"key {ROW_KEY}, item_id long, subsequence_share double, answer_found boolean"
 _OVERSAMPLING = 16
+# Texts are cut about this many bytes at a time, so that the arrays per letter stay in the cache.
+_CUT_BYTES = 64 << 10
 
 
 class Item(NamedTuple):
@@ -282,7 +284,10 @@ class _Cutter(NamedTuple):
     size: int
 
     def terms(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return terms_of(Texts.of(column), self.folding)
+        parts = [part["text"] for part in bounded([pa.record_batch({"text": column})], _CUT_BYTES)]
+        cut = [terms_of(Texts.of(part), self.folding) for part in parts or [column]]
+        lengths = np.concatenate([np.diff(offsets) for _, offsets in cut])
+        return np.concatenate([terms for terms, _ in cut]), offsets_of(lengths)
 
     def passages(self, column: pa.Array) -> Passages:
         return Passages.of(*self.terms(column), self.size)

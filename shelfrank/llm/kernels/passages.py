@@ -8,7 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from shelfrank.llm.kernels.text import Texts, mixed, offsets_of, owners_of, ranges, run_starts
+from shelfrank.llm.kernels.text import (
+    Texts,
+    blocks,
+    mixed,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+)
 
 # Document frequencies are counted for this many hash buckets of terms.
 BUCKETS = 1 << 20
@@ -17,8 +25,8 @@ _PLACE_FACTORS = mixed(np.arange(1, 65))
 # Kana and ideographs are written without spaces, so each is a term.
 _UNSPACED = (0x3040, 0x9FFF)
 _ROWS_AT_ONCE = 1 << 9
-# So few halves have few distinct terms between them, which keeps their dense matrix small.
-_DENSE_HALVES = 48
+# So many halves share most of their terms, and their latent vectors still stay in the cache.
+_HALVES_AT_ONCE = 1 << 11
 
 
 def terms_of(texts: Texts, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,11 +36,14 @@ def terms_of(texts: Texts, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     joins = (folded > 0) & ((folded < _UNSPACED[0]) | (folded > _UNSPACED[1]))
     continues = np.append(joins & np.roll(joins, 1), False)
     continues[offsets] = False
-    letters = np.flatnonzero(folded)
-    starts = np.flatnonzero(~continues[letters])
-    place = ranges(np.zeros_like(starts), np.diff(starts, append=len(letters)))
-    hashes = mixed(np.add.reduceat(_PLACE_FACTORS[place & 63] * folded[letters], starts))
-    return hashes.view(np.int64) | 1 << 62, np.searchsorted(letters[starts], offsets)
+    starts = np.flatnonzero((folded > 0) & ~continues[:-1])
+    # Places repeat after 64, so bytes can count them. What lies between terms folds to zero.
+    place = np.tile(np.arange(64, dtype=np.uint8), len(folded) // 64 + 1)[: len(folded)]
+    place -= np.append(0, starts).astype(np.uint8).repeat(np.diff(np.r_[0, starts, len(folded)]))
+    products = _PLACE_FACTORS[place & 63]
+    products *= folded
+    hashes = mixed(np.add.reduceat(products, starts))
+    return hashes.view(np.int64) | 1 << 62, np.searchsorted(starts, offsets)
 
 
 class Passages(NamedTuple):
@@ -64,29 +75,36 @@ class Passages(NamedTuple):
 
     def rows(self) -> np.ndarray:
         """The terms of each passage, sorted so that equal ones are neighbours."""
-        return np.sort(np.hstack([self.halves[self.first], self.halves[self.first + 1]]), axis=1)
+        rows = self.halves.take(self.first[:, None] + np.arange(2), axis=0)
+        rows = rows.reshape(len(self.first), 2 * self.halves.shape[1])
+        rows.sort(axis=1)
+        return rows
 
 
-def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct term of each sorted row: the row, the term and its frequency."""
-    new = run_starts(rows.ravel())
-    new[:: rows.shape[1]] = True
-    starts = np.flatnonzero(new)
-    terms, times = rows.ravel()[starts], np.diff(starts, append=rows.size)
-    real = terms != 0
-    return starts[real] // rows.shape[1], terms[real], times[real]
+def _twice(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the term, wherever both halves of a sorted row hold that term."""
+    terms, again = rows.ravel(), ~run_starts(rows.ravel())
+    again[:: rows.shape[1]] = False
+    at = np.flatnonzero(again & (terms != 0))
+    return at // rows.shape[1], terms[at]
 
 
 def passage_frequencies(rows: np.ndarray, counts: np.ndarray) -> None:
     """Count in how many passages each bucket of terms is. The last entry counts the passages."""
-    np.add.at(counts, _distinct(rows)[1] & BUCKETS - 1, 1)
+    for part in blocks(len(rows), _ROWS_AT_ONCE):
+        np.add.at(counts, rows[part][rows[part] != 0] & BUCKETS - 1, 1)
+    np.subtract.at(counts, _twice(rows)[1] & BUCKETS - 1, 1)
     counts[-1] += len(rows)
 
 
 def vector_lengths(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The length of each passage's TF-IDF vector."""
-    row, terms, times = _distinct(rows)
-    return np.sqrt(np.bincount(row, (times * idf[terms & BUCKETS - 1]) ** 2, len(rows)))
+    row, terms = _twice(rows)
+    squares = 2.0 * np.bincount(row, idf.take(terms & BUCKETS - 1) ** 2, len(rows))
+    for part in blocks(len(rows), _ROWS_AT_ONCE):
+        weights = idf.take(rows[part] & BUCKETS - 1) * (rows[part] != 0)
+        squares[part] += np.float64(weights * weights) @ np.ones(rows.shape[1])
+    return np.sqrt(squares)
 
 
 class Space(NamedTuple):
@@ -112,21 +130,20 @@ class Space(NamedTuple):
     def gram_product(self, passages: Passages) -> np.ndarray:
         """Aᵀ · A · basis."""
         table = self.table()
-        slots, product = self.slots(passages.halves) % len(table), np.zeros_like(table)
+        slots, product = self.slots(passages.halves), np.zeros_like(table)
         scale = np.zeros((len(slots), 1), np.float32)
         scale[passages.first, 0] = vector_lengths(passages.rows(), self.idf) ** -2.0
-        column = np.zeros(len(table), np.int64)
-        for start in range(0, len(slots) - 1, _DENSE_HALVES):
-            part = slots[start : start + _DENSE_HALVES + 1]
-            used = np.sort(part, axis=None)
-            used = used[run_starts(used)]
-            column[used] = np.arange(len(used))
-            # A half lists a term once. Only the row for all other terms, which is zero, can repeat.
-            present = np.zeros((len(part), len(used)), np.float32)
-            present[np.arange(len(part))[:, None], column[part]] = 1
-            counts = present[:-1] + present[1:]
-            images = counts @ table.take(used, axis=0) * scale[start : start + len(counts)]
-            product[used] += counts.T @ images
+        for start in range(0, len(slots) - 1, _HALVES_AT_ONCE):
+            part = slots[start : start + _HALVES_AT_ONCE + 1]
+            halves = _sum_rows(table, part)
+            images = halves[:-1] + halves[1:]
+            images *= scale[start : start + len(images)]
+            # On the way back, a half hands the images of both its passages to each of its terms.
+            halves[:-1], halves[-1] = images, 0
+            halves[1:] += images
+            at = np.flatnonzero(part >= 0)
+            uses = np.sort(part.take(at) << 32 | at // part.shape[1])
+            _add_groups(product, halves, uses & 0xFFFFFFFF, np.bincount(uses >> 32))
         idf = self.idf[self.terms.to_numpy() & BUCKETS - 1]
         return product[:-1].astype(np.float64) * idf[:, None]
 
@@ -148,11 +165,20 @@ class Space(NamedTuple):
 
 def _sum_rows(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
     total = np.zeros((len(slots), table.shape[1]), np.float32)
-    for column in slots.T:
-        total += table.take(column, axis=0)
+    _add_groups(total, table, slots[slots >= 0], np.count_nonzero(slots >= 0, axis=1))
     return total
 
 
+def _add_groups(total: np.ndarray, table: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> None:
+    """Add the next ``sizes[i]`` of these `rows` of `table` to ``total[i]``, equal sizes at once."""
+    starts = offsets_of(sizes)
+    for size in np.flatnonzero(np.bincount(sizes)[1:]) + 1:
+        alike = np.flatnonzero(sizes == size)
+        members = rows[starts[alike] + np.arange(size)[:, None]]
+        for part in blocks(len(alike), 1 + _ROWS_AT_ONCE // size):
+            total[alike[part]] += table.take(members[:, part], axis=0).sum(axis=0)
+
+
 def common_subsequence(first: list[int], second: list[int]) -> int:
     """The length of the longest common subsequence, one bit per term of `first` (Hyyrö, 2004)."""
     places: dict[int, int] = {}

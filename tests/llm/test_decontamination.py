@@ -7,6 +7,7 @@ from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from shelfrank.llm import decontamination, queries
 from shelfrank.llm.decontamination import Decontaminator
-from shelfrank.llm.kernels.passages import common_subsequence
+from shelfrank.llm.kernels.passages import BUCKETS, Passages, Space, common_subsequence
 from shelfrank.operators.frames import literal_rows
 from tests.llm.corpora import ODD_ROWS, documents, keeps_extras, prose, sample_rows
 from tests.support import data_folder
@@ -130,3 +131,27 @@ def test_the_query_finds_just_the_items_in_the_sample_corpus(spark):
     }
     flagged = queries.benchmark_leaks(spark, data_folder("sf0.01")).collect()
     assert expected and leaks_of(flagged) == expected and len(flagged) == len(docs)
+
+
+def test_texts_are_cut_a_few_at_a_time_into_the_same_terms(monkeypatch):
+    texts = pa.array([None, "", "Ein Wort, 漢字 " + "x" * 300, " two words "] * 1000)
+    cutter = decontamination._Cutter(decontamination.folding_table(), 32)
+    expected = decontamination.terms_of(decontamination.Texts.of(texts), cutter.folding)
+    cuts = Mock(wraps=decontamination.terms_of)
+    monkeypatch.setattr(decontamination, "terms_of", cuts)
+
+    terms, offsets = cutter.terms(texts)
+    assert np.array_equal(terms, expected[0]) and np.array_equal(offsets, expected[1])
+    assert len(terms) == 7000 and len(set(terms)) == 7
+    assert max(len(call.args[0].data) for call in cuts.call_args_list) < 70_000
+    assert [part.tolist() for part in cutter.terms(texts[:0])] == [[], [0]]
+
+
+def test_the_sparse_product_equals_the_dense_one():
+    rng = np.random.default_rng(3)
+    passages = Passages.of(rng.integers(1, 60, 40_000), np.array([0, 0, 5, 900, 40_000]), 32)
+    idf, basis = np.float32(1 + rng.random(BUCKETS)), rng.random((30, 4))
+    matrix = np.array([np.bincount(row, minlength=60)[1:] for row in passages.rows()]) * idf[1:60]
+    known = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :30]
+    product = Space(pd.Index(range(1, 31)), idf, basis).gram_product(passages)
+    assert product == pytest.approx(known.T @ known @ basis, rel=1e-4)
