@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from shelfrank.operators.sizing import small_tasks
 from shelfrank.preparation.events import consolidate
 from shelfrank.preparation.interactions import build_interactions, pair_totals, price_pairs
 from shelfrank.preparation.prices import latest_prices
@@ -34,11 +35,14 @@ def snapshot_events(
         return store
 
     events = consolidate(raw, latest_prices(shop.properties()))
-    store.publish(
-        {"made_from": sources},
-        events=Replace(CONSOLIDATED_EVENTS.guard(events)),
-        quarantine=Replace(RAW_EVENTS.quarantined(raw)),
-    )
+    # Sorted by item, a price is stored once per run of rows, here and in later shuffles.
+    clustered = CONSOLIDATED_EVENTS.guard(events).sortWithinPartitions("item_id", "user_id")
+    with small_tasks(raw):
+        store.publish(
+            {"made_from": sources},
+            events=Replace(clustered),
+            quarantine=Replace(RAW_EVENTS.quarantined(raw)),
+        )
     logger.info(
         "Consolidated %d events and quarantined %d",
         store.rows_written("events"),
@@ -64,7 +68,8 @@ def preprocess(
     sources = shop.fingerprints() if sources is None else sources
     if snapshot_location:
         snapshot = snapshot_events(shop, snapshot_location, force, strict, sources)
-        interactions = build_interactions(snapshot.read("events"))
+        pairs = build_interactions(snapshot.read("events"))
+        interactions = pairs.sortWithinPartitions("item_id", "user_id")
     else:
         raw = RAW_EVENTS.enforce(shop.events()) if strict else shop.events()
         interactions = price_pairs(pair_totals(raw), latest_prices(shop.properties()))

@@ -15,7 +15,7 @@ from shelfrank.concurrency import concurrently
 from shelfrank.functions.numbers import millionths
 from shelfrank.kernels.votes import block_best_candidates
 from shelfrank.models.base import Learned, Model, Recommender
-from shelfrank.operators.blocks import block_of, map_blocks
+from shelfrank.operators.blocks import MAX_TASKS, block_of, map_blocks
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.operators.retrieval import LIST_SCHEMA
@@ -31,6 +31,8 @@ from shelfrank.sources.scratch import stage
 # The usual BM25 constants: how fast a score saturates, and how much an item's length counts.
 BM25_K1 = 1.2
 BM25_B = 0.75
+# A task weighs and pairs about this many entries.
+TASK_ENTRIES = 500_000
 # The candidates of a history up to this length are summed and ranked in one task.
 SHORT_HISTORY = 2_000
 # The users of a block cast at most about this many votes. A hundredth isn't worth a task.
@@ -48,16 +50,21 @@ def bm25(train: DataFrame) -> SparseMatrix:
     totals = pairs.groupBy("item_id").agg(
         F.sum("x").alias("length"), F.count("*").alias("audience")
     )
+    entry_count = F.zeroifnull(F.sum("history_length"))
     users, items = concurrently(
         train.sparkSession,
-        lambda: stage(lengths, profile=history_profile()),
+        lambda: stage(lengths, profile=history_profile(), entries=entry_count),
         lambda: stage(totals, mean_length=F.avg("length"), largest=F.zeroifnull(F.max("audience"))),
     )
 
     x, relative_length = F.col("x"), F.col("length") / F.lit(items.measured["mean_length"])
     idf = F.log(F.lit(items.count)) - F.log(F.col("history_length") + 1)
     saturated = x * (BM25_K1 + 1) / (BM25_K1 * (1 - BM25_B + BM25_B * relative_length) + x)
-    sized = lookup(lookup(pairs, users.rows, "user_id"), items.rows, "item_id")
+    # Users come last, so that pairing the entries of each history needs no further shuffle.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = min(MAX_TASKS, max(cores, math.ceil(users.measured["entries"] / TASK_ENTRIES)))
+    by_user = lookup(pairs, items.rows, "item_id").repartition(tasks, "user_id")
+    sized = by_user.join(users.rows.repartition(tasks, "user_id").hint("shuffle_hash"), "user_id")
     entries = sized.withColumns({"idf": idf, "weight": idf * saturated}).drop("length")
     return SparseMatrix(entries, users.rows, users.measured["profile"], items.measured["largest"])
 
