@@ -20,6 +20,22 @@ from shelfrank.kernels.scoring import first_per_row
 _VOTES_PER_STEP = 1 << 15
 
 
+class _Elements:
+    """The elements of a column of lists, read where they lie. They are most of a block's bytes."""
+
+    def __init__(self, lists: pa.ChunkedArray) -> None:
+        self._chunks = [chunk.flatten().to_numpy() for chunk in lists.chunks]
+        self._starts = np.cumsum([0, *map(len, self._chunks[:-1])])
+
+    def __getitem__(self, positions: np.ndarray) -> np.ndarray:
+        order = np.argsort(positions, kind="stable")
+        parts = np.split(order, np.searchsorted(positions[order], self._starts[1:]))
+        values = np.empty(len(positions), self._chunks[0].dtype)
+        for chunk, start, part in zip(self._chunks, self._starts, parts, strict=True):
+            values[part] = chunk[positions[part] - start]
+        return values
+
+
 def block_best_candidates(block: pa.Table, k: int) -> Iterator[pa.Table]:
     """Ranked lists from a block's history rows and, once per item, its arrays of neighbours."""
     history = sorted_by(block.select(["user_id", "item_id", "x"]).drop_null(), "user_id", "item_id")
@@ -30,9 +46,7 @@ def block_best_candidates(block: pa.Table, k: int) -> Iterator[pa.Table]:
     user, item, x, at = columns(history, "user_id", "item_id", "x", "at")
     lengths = pc.list_value_length(block["neighbor_id"]).fill_null(0).to_numpy()
     firsts, counts = (lengths.cumsum() - lengths)[at], lengths[at]
-    neighbor, similarity = (
-        pc.list_flatten(block[name]).to_numpy() for name in ("neighbor_id", "similarity")
-    )
+    neighbor, similarity = _Elements(block["neighbor_id"]), _Elements(block["similarity"])
 
     user_starts = run_starts(user)
     cuts = user_starts[run_starts(counts.cumsum()[user_starts] // _VOTES_PER_STEP)[1:]]
