@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from shelfrank.kernels.arrays import (
-    columns,
     concatenated_ranges,
     in_batches,
     millionths,
@@ -24,36 +23,70 @@ _RIVALS_COMPARED = 4096
 
 
 class _Side:
-    """The entries of one block of items, sorted by user, with the items numbered by id."""
+    """One block of items, numbered by id: its entries, sorted by user, and its ends of pairs."""
 
-    def __init__(self, tile: pa.Table, rows: np.ndarray) -> None:
+    def __init__(self, tile: pa.Table, rows: np.ndarray, ends: np.ndarray) -> None:
         """Copy some `rows` of a tile, one column at a time."""
-        self.user, self.weight = (tile[name].to_numpy()[rows] for name in ("user_id", "weight"))
-        self.ids, first, self.item = np.unique(
-            tile["item_id"].to_numpy()[rows], return_index=True, return_inverse=True
+        self.user, item, self.weight = (
+            _values(tile, name)[rows] for name in ("user_id", "item_id", "weight")
         )
-        self.by_giants = to_matrix(tile["vector"].take(rows[first])).clip(min=0)
-        assured = np.abs(self.weight) * tile["assured"].to_numpy()[rows]
+        self.ids = np.union1d(item, ends)
+        self.item, self.end = np.searchsorted(self.ids, item), np.searchsorted(self.ids, ends)
+        self.by_giants = _giants_weights(tile, self.ids)
+        assured = np.abs(self.weight) * _values(tile, "assured")[rows]
         self.floor = np.zeros(len(self.ids))
         np.fmax.at(self.floor, self.item, millionths(assured))
 
 
+def _values(tile: pa.Table, name: str) -> np.ndarray:
+    """A column with zeros for its nulls, which would otherwise turn ids into floats."""
+    return tile[name].fill_null(pa.scalar(0).cast(tile[name].type)).to_numpy()
+
+
+def _giants_weights(tile: pa.Table, ids: np.ndarray) -> np.ndarray:
+    """One row per id: its ``vector`` in the tile, with zero wherever a giant hasn't seen it."""
+    rows = np.flatnonzero(tile["vector"].is_valid().to_numpy())
+    if not len(rows):
+        return np.zeros((len(ids), 0))
+    known, first = np.unique(_values(tile, "item_id")[rows], return_index=True)
+    at = np.searchsorted(known, ids).clip(max=len(known) - 1)
+    vectors = to_matrix(tile["vector"].take(rows[first]))
+    return vectors[at].clip(min=0) * (known[at] == ids)[:, None]
+
+
+def _pairs_from(tile: pa.Table, forward: np.ndarray, backward: np.ndarray) -> list[np.ndarray]:
+    """Item, neighbour and product of the `forward` pairs, then of the `backward` ones reversed."""
+    if not forward.any() and not backward.any():
+        return [np.arange(0), np.arange(0), np.zeros(0)]
+    names = [("item_id", "partner_id"), ("partner_id", "item_id"), ("weight", "weight")]
+    return [np.r_[_values(tile, a)[forward], _values(tile, b)[backward]] for a, b in names]
+
+
 def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
     """Neighbours from each ``side`` of the tile on the opposite one, other than the item itself.
 
+    A row with a ``user_id`` is an entry of that user's history. A row with a ``partner_id`` is a
+    pair from a short history, and its ``weight`` is already a product. Any row may bring its item's
+    ``vector`` of giants' weights.
+
     A ``slice`` of a tile holds only some of the users. Its sums are partial, so all of them are
     returned. Other tiles drop the sums below an item's weight times a user's ``assured`` one.
     An item's neighbours and their sums come as arrays in one row.
     """
-    order = np.lexsort(columns(tile, "item_id", "user_id"))
-    sides, is_offered = (column[order] for column in columns(tile, "side", "offered"))
+    is_entry, has_weight = (tile[name].is_valid().to_numpy() for name in ("user_id", "weight"))
+    entries, is_pair = np.flatnonzero(is_entry), has_weight & ~is_entry
+    entries = entries[np.lexsort([_values(tile, name)[entries] for name in ("item_id", "user_id")])]
+    sides, is_offered = _values(tile, "side"), _values(tile, "offered")
     is_whole = not tile["slice"][0].is_valid
-    for side in pc.unique(tile["side"]).to_pylist():
-        offered = order[(sides == -side) & is_offered]
-        if not len(offered):
+    for side in (-1, 0, 1):
+        here, opposite = sides == side, sides == -side
+        offered = entries[(opposite & is_offered)[entries]]
+        *ends, products = _pairs_from(tile, is_pair & here, is_pair & opposite)
+        if not len(products) and not (len(offered) and here[entries].any()):
             continue
-        items, offers = _Side(tile, order[sides == side]), _Side(tile, offered)
-        for row, column, sums in _multiply(items, offers):
+        offers = _Side(tile, offered, ends.pop())
+        items = _Side(tile, entries[here[entries]], ends.pop())
+        for row, column, sums in _multiply(items, offers, products):
             by_giants = np.einsum("cg,cg->c", items.by_giants[row], offers.by_giants[column])
             if is_whole:
                 keys = millionths(sums + by_giants)
@@ -68,19 +101,28 @@ def tile_neighbors(tile: pa.Table, k: int) -> Iterator[pa.Table]:
             yield pa.table(found, ["item_id", "neighbor_id", "similarity", "by_giants"])
 
 
-def _multiply(items: _Side, offers: _Side) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sum the weight products over shared users, a few rows at a time, sorted by row and column."""
+def _multiply(items: _Side, offers: _Side, ready: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sum the weight products over shared users, a few rows at a time, sorted by row and column.
+
+    The products of the pairs come `ready`, and are added in an order that no shuffle affects.
+    """
     first_offer = np.searchsorted(offers.user, items.user, "left")
     offer_count = np.searchsorted(offers.user, items.user, "right") - first_offer
 
-    by_row = np.argsort(items.item, kind="stable")
-    row_starts = run_starts(items.item[by_row])
-    products_so_far = offer_count[by_row].cumsum()[row_starts]
-    for step in np.split(by_row, row_starts[run_starts(products_so_far // _PRODUCTS_PER_STEP)[1:]]):
+    def before_each_row(rows: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+        return np.r_[0, np.bincount(rows, counts, len(items.ids)).cumsum()]
+
+    entries, pairs = np.argsort(items.item, kind="stable"), np.lexsort((ready, items.end))
+    entry_at, pair_at = before_each_row(items.item), before_each_row(items.end)
+    products_so_far = (before_each_row(items.item, offer_count) + pair_at)[:-1]
+    for low, high in pairwise([*run_starts(products_so_far // _PRODUCTS_PER_STEP), len(items.ids)]):
+        step, paired = entries[entry_at[low] : entry_at[high]], pairs[pair_at[low] : pair_at[high]]
         counts = offer_count[step]
         partner = concatenated_ranges(first_offer[step], counts)
         cell = np.repeat(items.item[step] << 32, counts) | offers.item[partner]
         product = np.repeat(items.weight[step], counts) * offers.weight[partner]
+        cell = np.append(cell, items.end[paired] << 32 | offers.end[paired])
+        product = np.append(product, ready[paired])
         order = np.argsort(cell, kind="stable")
         starts = run_starts(cell[order])
         cell = cell[order[starts]]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from shelfrank.kernels.scoring import Ranking
 from shelfrank.kernels.similarity import giants_similarity, undominated
 from shelfrank.operators.blocks import block_of, map_blocks
-from shelfrank.operators.joins import lookup
 from shelfrank.operators.retrieval import BLOCK_VECTORS, Vectors, top_unseen
 from shelfrank.sources.scratch import stage
 
@@ -34,13 +34,10 @@ class Giants:
         weights = [F.max(F.when(F.col("user_id") == user, F.abs("weight"))) for user in user_ids]
         vector = F.array(*(F.coalesce(weight, F.lit(_NOT_SEEN)) for weight in weights))
         theirs = entries.where(F.col("user_id").isin(*user_ids))
-        self._items = stage(theirs.groupBy("item_id").agg(vector.alias("vector")))
-        self._count = len(user_ids)
-
-    def add_vectors(self, entries: DataFrame) -> DataFrame:
-        """Give every entry the ``vector`` of its item."""
-        vector = F.coalesce("vector", F.array_repeat(F.lit(_NOT_SEEN), self._count))
-        return lookup(entries, self._items.rows, "item_id", "left").withColumn("vector", vector)
+        per_item = theirs.groupBy("item_id", "audience")
+        items = stage(per_item.agg(vector.alias("vector")))
+        self.vectors = items.rows
+        self._items = replace(items, rows=items.rows.drop("audience"))
 
     def best_pairs(self, k: int) -> DataFrame:
         """``(item_id, neighbor_id, by_giants)`` for the `k` other items that they link best."""

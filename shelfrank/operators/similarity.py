@@ -1,10 +1,10 @@
-"""The most similar items of every item, exactly, without listing the pairs in any user's history.
+"""The most similar items of every item, exactly, without listing the pairs in a long history.
 
 Joining a history of n items with itself gives n² rows, and one crawler would then outweigh all
 shoppers. Instead the item-by-item product is cut into tiles. Items are hashed into B blocks, and
-an entry goes to the tiles that pair its block with the block of another entry of the same user,
-so it is copied fewer than n times and at most B times. A task multiplies its tile a few items at
-a time and keeps only each item's best cells.
+an entry of a long history goes to the B tiles of its block. A short history has fewer pairs than
+that, and sends each pair's product to its one tile. A task multiplies its tile a few items at a
+time and keeps only each item's best cells.
 
 A long history is thereby spread evenly over all tasks, and the very longest aren't multiplied out
 at all (see `giants`). Hot items get blocks of their own, whose tiles are cut into slices by user.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import millionths
 from shelfrank.kernels.similarity import tile_neighbors
-from shelfrank.operators.blocks import MAX_TASKS, block_of, map_blocks
+from shelfrank.operators.blocks import MAX_TASKS, block_of, every_block, map_blocks
 from shelfrank.operators.giants import Giants
 from shelfrank.operators.joins import lookup
 from shelfrank.operators.ranking import top_per_group
@@ -60,7 +60,7 @@ class SparseMatrix:
 
 
 def history_profile() -> Column:
-    """An aggregate over users: the number of products, then of copies under each block count."""
+    """An aggregate over users: the number of products, then the most tile rows per block count."""
     length = F.col("history_length").cast("double")
     totals = [F.sum(length * F.least(length - 1, F.lit(b))) for b in (math.inf, *_BLOCK_COUNTS)]
     return F.array(*map(F.zeroifnull, totals))
@@ -145,7 +145,9 @@ def _best_neighbors(similarities: DataFrame, k: int) -> DataFrame:
 
 
 def _self_similarities(entries: DataFrame) -> DataFrame:
-    squares = entries.groupBy("item_id").agg(F.sum(F.pow("weight", 2)).alias("similarity"))
+    # Reading the same columns as the tiles lets Spark reuse the shuffles behind `entries`.
+    per_item = entries.groupBy("item_id", "audience")
+    squares = per_item.agg(F.sum(F.pow("weight", 2)).alias("similarity")).drop("audience")
     return squares.withColumn("neighbor_id", F.col("item_id"))
 
 
@@ -179,14 +181,23 @@ def _similarities(
     has_hot_items = matrix.largest_audience > hot_audience
     block = block_of("item_id", blocks) + (F.col("audience") > hot_audience).cast("int") * blocks
     entries = matrix.entries.withColumns({"block": block, "offered": offered})
-    entries = lookup(entries, _assured_weights(entries, k), "user_id", "left")
+    all_blocks = 2 * blocks if has_hot_items else blocks
+    # All entries of a short history are offered, so its pairs count in both directions.
+    is_short = F.col("history_length") <= min(2 * blocks, FIRST_OFFERS)
+    long = entries.where(~is_short)
+    long = long.join(_assured_weights(long, k), "user_id", "left")
+    shared = long.select(*_ENTRY, "weight", "offered", "assured", "block")
+    shared = shared.withColumn("vector", F.lit(None).cast("array<double>"))
     if matrix.giants:
-        entries = matrix.giants.add_vectors(entries)
-    else:
-        entries = entries.withColumn("vector", F.array().cast("array<double>"))
+        vectors = matrix.giants.vectors.select("item_id", "vector", block.alias("block"))
+        shared = shared.unionByName(vectors, allowMissingColumns=True)
 
     tiles = math.comb(blocks + 1, 2)
-    copies = _copy_to_tiles(entries, 2 * blocks if has_hot_items else blocks)
+    copies = (
+        _pair_products(entries.where(is_short))
+        .unionByName(_copy_to_tiles(shared, all_blocks), allowMissingColumns=True)
+        .withColumn("slice", F.lit(None).cast("int"))
+    )
     sums = map_blocks(
         _slice_overfull_tiles(copies) if has_hot_items else copies,
         number=F.col("tile") + F.zeroifnull("slice"),
@@ -214,9 +225,10 @@ def _assured_weights(entries: DataFrame, k: int) -> DataFrame:
     Without this floor, a long history would fill every tile's list with pairs that can't win.
     """
     long = entries.where(F.col("offered") & (F.col("history_length") > k))
-    weights = long.select("user_id", F.abs("weight").alias("assured"))
-    heaviest = top_per_group(weights, ["user_id"], [F.desc("assured")], k + 1)
-    return stage(heaviest.where(F.col("rank") == k + 1).drop("rank")).rows
+    weights = long.withColumn("assured", F.abs("weight"))
+    # The tie-break keeps the columns that the tiles read, and with them the same shuffles.
+    heaviest = top_per_group(weights, ["user_id"], [F.desc("assured"), "block"], k + 1)
+    return heaviest.where(F.col("rank") == k + 1).select("user_id", "assured")
 
 
 def _packed_singly(pairs: DataFrame) -> DataFrame:
@@ -237,39 +249,42 @@ def _count_blocks(matrix: SparseMatrix, tile_products: float) -> int:
     return _BLOCK_COUNTS[-1]
 
 
-def _copy_to_tiles(entries: DataFrame, blocks: int) -> DataFrame:
-    """Each entry once per ``tile`` in which it can meet another entry of its user.
-
-    A short history looks its blocks up in a window. A long one is in nearly every block anyway,
-    so its entries go to all of them without being gathered in one place.
-    """
-    is_long, block, partner = F.col("history_length") > blocks, F.col("block"), F.col("partner")
-    history = Window.partitionBy("user_id", F.when(is_long, F.col("item_id")))
-    other_blocks = F.array_remove("blocks", block)
-    partners = (
-        F.when(is_long, F.sequence(F.lit(0), F.lit(blocks - 1)))
-        .when(F.size(other_blocks) + 1 == F.size("blocks"), F.array_distinct(other_blocks))
-        .otherwise(F.array_distinct("blocks"))
-    )
-    high = F.greatest(block, partner)
-    return (
-        entries.withColumn("blocks", F.collect_list(block).over(history))
-        .withColumn("partner", F.explode(partners))
-        .select(
-            *_ENTRY,
-            "weight",
-            "offered",
-            "assured",
-            "vector",
-            F.signum(block - partner).cast("byte").alias("side"),
-            (F.shiftright(high * (high + 1), 1) + F.least(block, partner)).alias("tile"),
-            F.lit(None).cast("int").alias("slice"),
-        )
+def _place(block: Column, other: Column) -> list[Column]:
+    """The ``tile`` in which two blocks meet, and the ``side`` that the first has there."""
+    high = F.greatest(block, other)
+    return [
+        F.signum(block - other).cast("byte").alias("side"),
+        (F.shiftright(high * (high + 1), 1) + F.least(block, other)).alias("tile"),
+    ]
+
+
+def _pair_products(short: DataFrame) -> DataFrame:
+    """Every two entries of a short history once, with their product as ``weight``."""
+    entry, other = F.struct("block", "item_id", "weight"), F.col("other")
+    history = Window.partitionBy("user_id").orderBy("block", "item_id")
+    earlier = F.collect_list(entry).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    pairs = short.withColumn("earlier", earlier).withColumn("other", F.explode("earlier"))
+    return pairs.select(
+        "item_id",
+        other["item_id"].alias("partner_id"),
+        (F.col("weight") * other["weight"]).alias("weight"),
+        *_place(F.col("block"), other["block"]),
     )
 
 
+def _copy_to_tiles(rows: DataFrame, blocks: int) -> DataFrame:
+    """Each row once per ``tile`` of its ``block``. No history is gathered in one place for this."""
+    copies = rows.withColumn("other", every_block(blocks))
+    return copies.select("*", *_place(F.col("block"), F.col("other"))).drop("block", "other")
+
+
 def _slice_overfull_tiles(copies: DataFrame) -> DataFrame:
-    copies = stage(copies).rows
+    # A pair has no user. Its place in the stored file spreads even a flood of equal pairs.
+    place = F.xxhash64("item_id", "partner_id", "_metadata.row_index")
+    copies = stage(copies).rows.withColumn("owner", F.coalesce("user_id", place))
     sizes = copies.groupBy("tile").agg(F.ceil(F.count("*") / TILE_ROWS).alias("slices"))
     sized = lookup(copies, stage(sizes.where("slices > 1")).rows, "tile", "left")
-    return sized.withColumn("slice", block_of("user_id", F.col("slices")))
+    # An item's vector is needed in every slice.
+    everywhere = F.when(F.isnotnull("vector"), F.sequence(F.lit(0), F.expr("int(slices) - 1")))
+    slices = everywhere.otherwise(F.array(block_of("owner", F.col("slices"))))
+    return sized.withColumn("slice", F.explode_outer(slices)).drop("owner")
