@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.concurrency import concurrently
@@ -37,6 +37,8 @@ TASK_ENTRIES = 500_000
 SHORT_HISTORY = 2_000
 # The users of a block cast at most about this many votes. A hundredth isn't worth a task.
 BLOCK_VOTES = 10_000_000
+# An item with more users than this has no say in which block they are ranked.
+COMMON_AUDIENCE = 100
 
 
 def bm25(train: DataFrame) -> SparseMatrix:
@@ -152,13 +154,26 @@ def _rank_in_blocks(history: DataFrame, neighbor_lists: DataFrame, votes: int, k
         # So few votes are added sooner than a Python worker starts.
         return _best_candidates(lookup(history, neighbor_lists, "item_id").repartition("user_id"), k)
     blocks = math.ceil(max(filled, min(cores, 100 * filled)))
-    placed = history.withColumn("block", block_of("user_id", blocks))
+    placed = _place_alike_together(history, blocks)
     needed = lookup(placed.select("block", "item_id").distinct(), neighbor_lists, "item_id")
     rows = placed.unionByName(needed, allowMissingColumns=True)
     kernel = partial(block_best_candidates, k=k)
     return map_blocks(rows, F.col("block"), blocks, kernel, LIST_SCHEMA)
 
 
+def _place_alike_together(history: DataFrame, blocks: int) -> DataFrame:
+    """Add each user's ``block``, by the min-hash of their rarer items.
+
+    Users who share an item then tend to share a block, and one copy of that item's neighbours.
+    Common items don't count, so no block gets a crowd; they are needed in most blocks anyway.
+    """
+    common = history.groupBy("item_id").count().where(F.col("count") > COMMON_AUDIENCE)
+    marked = lookup(history, stage(common).rows, "item_id", "left")
+    least = F.min(F.when(F.isnull("count"), F.xxhash64("item_id")))
+    label = F.coalesce(least.over(Window.partitionBy("user_id")), F.col("user_id"))
+    return stage(marked.withColumn("block", block_of(label, blocks)).drop("count")).rows
+
+
 def _best_candidates(history: DataFrame, k: int) -> DataFrame:
     """Sum the votes of history rows that carry their item's neighbours as two arrays.
 
