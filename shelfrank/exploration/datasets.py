@@ -23,10 +23,13 @@ def _score_counts() -> dict[int, Column]:
     return {score: F.count_if(F.col("score") == score) for score in EVENT_WEIGHTS.values()}
 
 
-def summarize_scored_events(scored: DataFrame) -> DataFrame:
-    """Size, period and score distribution of the analysts' dataset, in one row."""
+def summarize_scored_events(scored: DataFrame, is_stored: bool = False) -> DataFrame:
+    """Size, period and score distribution of the analysts' dataset, in one row.
+
+    A dataset that `is_stored` is read in even parts already, and needn't be dealt out first.
+    """
     counts = _score_counts()
-    return spread(scored, *PAIR).agg(
+    return (scored if is_stored else spread(scored, *PAIR)).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("user_count"),
         F.count_distinct("item_id").alias("item_count"),

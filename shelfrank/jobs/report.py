@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.concurrency import concurrently
 from shelfrank.exploration import activity, calendar, catalog, datasets, funnel, prices
 from shelfrank.operators.frames import literal_rows, stack
+from shelfrank.operators.sizing import small_tasks
 from shelfrank.preparation.events import distinct_events, score_events
 from shelfrank.preparation.prices import newest_values
 from shelfrank.quality.profile import count_duplicates, profile_columns
@@ -21,6 +22,9 @@ from shelfrank.tracking.history import best_baselines, experiments_missing_from
 
 logger = logging.getLogger(__name__)
 
+# Smaller tasks would merge fewer rows before a shuffle, and larger ones need more memory.
+TASK_BYTES = 16 << 20
+
 
 def duplicates_per_source(shop: Shop) -> DataFrame:
     """The size and the repeated rows of each source."""
@@ -35,7 +39,8 @@ def profile_per_source(shop: Shop) -> DataFrame:
 
 def publish_exploration(shop: Shop, location: str) -> Store:
     """Publish every table of the data exploration, replacing an earlier report."""
-    with scratch_scope(shop.spark):
+    sized = small_tasks(shop.events(), shop.properties(), task_bytes=TASK_BYTES)
+    with scratch_scope(shop.spark), sized:
         builders = _exploration_tables(shop)
         tables = map(Replace, concurrently(shop.spark, *builders.values()))
         return Store(shop.spark, location).publish(**dict(zip(builders, tables, strict=True)))
@@ -46,7 +51,7 @@ def _exploration_tables(shop: Shop) -> dict[str, Callable[[], DataFrame]]:
     raw, properties = shop.events(), shop.properties()
     events, item_values, trimmed = concurrently(
         shop.spark,
-        lambda: stage(distinct_events(raw)).rows,
+        lambda: stage(distinct_events(raw).sortWithinPartitions("itemid")).rows,
         lambda: stage(newest_values(properties)).rows,
         lambda: prices.trimmed_prices(properties),
     )
@@ -72,7 +77,7 @@ def _exploration_tables(shop: Shop) -> dict[str, Callable[[], DataFrame]]:
         "property_frequency": lambda: catalog.frequent_properties(properties),
         "category_coverage": lambda: catalog.measure_category_coverage(events, properties),
         "top_categories": lambda: catalog.largest_categories(properties),
-        "scored_events_summary": lambda: datasets.summarize_scored_events(scored),
+        "scored_events_summary": lambda: datasets.summarize_scored_events(scored, is_stored=True),
     }
 
 
