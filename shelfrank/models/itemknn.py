@@ -39,6 +39,8 @@ SHORT_HISTORY = 2_000
 BLOCK_VOTES = 10_000_000
 # An item with more users than this has no say in which block they are ranked.
 COMMON_AUDIENCE = 100
+# A task adds about this many of the votes of long histories.
+TASK_VOTES = 500_000
 
 
 def bm25(train: DataFrame) -> SparseMatrix:
@@ -144,7 +146,10 @@ class ItemKnn(Recommender):
         lists = _rank_in_blocks(short, neighbor_lists, history_rows * self.n_neighbors, k)
         if long is None:
             return lists
-        return lists.unionByName(_best_candidates(lookup(long, neighbor_lists, "item_id"), k))
+        crawled = stage(long)
+        tasks = min(MAX_TASKS, 1 + crawled.count * self.n_neighbors // TASK_VOTES)
+        voters = lookup(crawled.rows, neighbor_lists, "item_id")
+        return lists.unionByName(_best_candidates(voters, k, tasks))
 
 
 def _rank_in_blocks(history: DataFrame, neighbor_lists: DataFrame, votes: int, k: int) -> DataFrame:
@@ -174,17 +179,19 @@ def _place_alike_together(history: DataFrame, blocks: int) -> DataFrame:
     return stage(marked.withColumn("block", block_of(label, blocks)).drop("count")).rows
 
 
-def _best_candidates(history: DataFrame, k: int) -> DataFrame:
+def _best_candidates(history: DataFrame, k: int, tasks: int = 1) -> DataFrame:
     """Sum the votes of history rows that carry their item's neighbours as two arrays.
 
     Each row also casts a null vote for its own item. That marks the item as seen, which saves
-    joining the candidates with the history again.
+    joining the candidates with the history again. Votes that fill several `tasks` are dealt out
+    before any are added, because a few history rows turn into a large table of candidates.
     """
     ballots = F.arrays_zip(
         F.array_append("neighbor_id", F.col("item_id")).alias("item_id"), F.col("similarity")
     )
+    votes = history.select("user_id", "x", F.inline(ballots))
     candidates = (
-        history.select("user_id", "x", F.inline(ballots))
+        (votes.repartition(tasks, *PAIR) if tasks > 1 else votes)
         .groupBy(*PAIR)
         .agg(
             F.sum(F.col("x") * F.col("similarity")).alias("score"),

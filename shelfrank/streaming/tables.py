@@ -6,6 +6,8 @@ make it, however the rows were ordered or batched, and each stream resumes where
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from shelfrank.functions.events import FUNNEL_COLUMNS, event_weight, funnel_coun
 from shelfrank.functions.time import week_start
 from shelfrank.models import Model
 from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.sizing import small_tasks
 from shelfrank.preparation.events import EVENT_COLUMNS, valid_events
 from shelfrank.preparation.interactions import PAIR, pair_totals, price_pairs
 from shelfrank.preparation.prices import latest_prices
@@ -122,4 +125,5 @@ def keep_answering(
     def changes(batch: DataFrame, _: Store) -> dict[str, Change]:
         return {"answers": Append(answer_requests(batch, model))}
 
-    return start_committing(requests, location, changes, trigger)
+    sized = partial(small_tasks, *map(model.table, model.store.table_names))
+    return start_committing(requests, location, changes, trigger, within=sized)
