@@ -54,8 +54,15 @@ def test_skipping_short_items_changes_no_list(spark, monkeypatch):
 
 @pytest.mark.parametrize("rounded", [False, True])
 def test_users_are_sent_only_to_the_blocks_that_can_matter(spark, monkeypatch, rounded):
+    score_tiles, sent = retrieval.score_tiles, []
+
+    def counting(visits, *arguments, **options):
+        # The table behind the visits is freed as soon as they are scored.
+        sent.append(visits.count())
+        return score_tiles(visits, *arguments, **options)
+
     monkeypatch.setattr(retrieval, "BLOCK_VECTORS", 200)
-    monkeypatch.setattr(retrieval, "score_tiles", Mock(wraps=retrieval.score_tiles))
+    monkeypatch.setattr(retrieval, "score_tiles", counting)
     rng = np.random.default_rng(10)
     users = rng.integers(-3, 4, (500, 4))
     items = rng.integers(-3, 4, (2000, 4)) * rng.zipf(1.8, (2000, 1)).clip(max=1000)
@@ -64,7 +71,7 @@ def test_users_are_sent_only_to_the_blocks_that_can_matter(spark, monkeypatch, r
 
     found = top_unseen(*as_frames(spark, users, items, seen), Ranking(50, rounded=rounded))
     assert lists_of(found) == lists_by_brute_force(users @ items.T, seen, 50)
-    first, later = (call.args[0].count() for call in retrieval.score_tiles.call_args_list)
+    first, later = sent
     assert first == len(users) and 200 < later < 2 * len(users)
 
 
