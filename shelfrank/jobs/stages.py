reproduce_stages: reuse the saved model of the same split

Symptom: Lowering n_neighbors made the chain weigh, multiply and save the same train rows again, and hash all interactions again for the ledger.
Evidence: At ten times sf0.1 the second training read 8.6M rows and shuffled 142 MB for lists that are the head of the saved ones.
Fix: If the saved model has the same interactions and split, the train stage takes its data version, cuts its exact lists when they are long enough, and keeps its histories. Any other change still fits anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2571 -> 2089 s, shuffle 8.04 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14938 -> 9475 s, shuffle 64.29 -> 50.67 GB, spill 2.76 -> 1.39 GB, read 51.27 -> 39.65 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1179 -> 1179 MB; with hot keys, at 1 GB of input CPU 3271 -> 1772 s, shuffle 7.00 -> 5.45 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 6.12 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -60,7 +60,7 @@ def reproduce(
 
     inputs = training_inputs(Store(spark, workspace.interactions), parameters)
     if "train" in stages and is_due("train", workspace.model, inputs):
-        train(spark, workspace.interactions, workspace.model, ledger, parameters)
+        train(spark, workspace.interactions, workspace.model, ledger, parameters, reuse=True)
 
     inputs = evaluation_inputs(Store(spark, workspace.model), parameters.k)
     if "evaluate" in stages and is_due("evaluate", workspace.metrics, inputs):

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.models import Model, create
+from shelfrank.models import Model, create, load_model
 from shelfrank.preparation.splits import Splits, keep_core, split_by_time
 from shelfrank.settings import Parameters, SplitSettings
 from shelfrank.sources.scratch import scratch_scope
@@ -72,18 +72,37 @@ def describe_dataset(interactions: Store) -> Dataset:
     return Dataset(interactions.location, version, row_count=totals[0])
 
 
+def _model_of_same_split(saved: Store, inputs: dict[str, Any]) -> Model | None:
+    """The `saved` model, if its training finished and had the same train rows as `inputs`."""
+    made_from = saved.notes.get("made_from", {})
+    if any(made_from.get(name) != inputs[name] for name in ("interactions", "split")):
+        return None
+    return load_model(saved.spark, saved.location, saved.version)
+
+
 def train(
     spark: SparkSession,
     interactions_location: str,
     model_location: str,
     ledger: Ledger,
     parameters: Parameters = Parameters(),
+    reuse: bool = False,
 ) -> Model:
-    """Fit the model that `parameters` name on the train split, save it and record the run."""
+    """Fit the model that `parameters` name on the train split, save it and record the run.
+
+    With `reuse`, what a model of the same split at `model_location` holds isn't computed again.
+    """
     started = utc_now()
     recommender = create(parameters.model_type, parameters.model_config)
     interactions = Store(spark, interactions_location)
-    model = recommender.fit(stored_splits(interactions, parameters.split).train, model_location)
+    splits = stored_splits(interactions, parameters.split)
+    made_from = training_inputs(interactions, parameters)
+    earlier = _model_of_same_split(Store(spark, model_location), made_from) if reuse else None
+
+    derived = recommender.derive_from(earlier) if earlier else None
+    model = derived or recommender.fit(splits.train, model_location)
+    noted = earlier.store.notes.get("dataset") if earlier else None
+    dataset = Dataset(interactions.location, **noted) if noted else describe_dataset(interactions)
 
     run = Run(
         model_type=parameters.model_type,
@@ -94,12 +113,12 @@ def train(
         loss_curve=model.loss_curve,
         saved_at=model.store,
         group=parameters.run_group,
-        dataset=describe_dataset(interactions),
+        dataset=dataset,
         start_time=started,
     )
     ledger.record([run])
     # Noted last: a stage that stops before its run is in the ledger doesn't count as finished.
-    made_from = training_inputs(interactions, parameters)
-    model.store.commit({"run_id": run.run_id, "made_from": made_from})
+    described = {"version": dataset.version, "row_count": dataset.row_count}
+    model.store.commit({"run_id": run.run_id, "made_from": made_from, "dataset": described})
     logger.info("Saved run %s of %s at %s", run.run_id, model.params, model_location)
     return model

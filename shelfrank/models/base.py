@@ -70,6 +70,13 @@ class Recommender(ABC):
 
             return map_concurrently(spark, save, range(len(variants)))
 
+    def derive_from(self, model: Model) -> Model | None:
+        """What `fit` would give on the train rows of `model`, or None if that takes a new fit.
+
+        The result is saved as the next version at the location of `model`, which stays usable.
+        """
+        return None
+
     @abstractmethod
     def learn(self, train: DataFrame) -> Learned:
         """Compute the model's tables."""

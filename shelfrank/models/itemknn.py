@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import ClassVar, Self
 
@@ -27,6 +27,7 @@ from shelfrank.operators.similarity import (
 )
 from shelfrank.preparation.interactions import PAIR, log_scaled
 from shelfrank.sources.scratch import stage
+from shelfrank.sources.store import Replace, Store
 
 # The usual BM25 constants: how fast a score saturates, and how much an item's length counts.
 BM25_K1 = 1.2
@@ -129,6 +130,20 @@ class ItemKnn(Recommender):
 
         return [narrowed(variant.n_neighbors) for variant in variants]
 
+    def derive_from(self, model: Model) -> Model | None:
+        """A shorter exact list is the head of a longer one, and the histories are the same."""
+        wider, saved = model.recommender, model.store
+        are_exact = isinstance(wider, ItemKnn) and min(self.recall, wider.recall) >= 1
+        if not are_exact or self.n_neighbors > wider.n_neighbors:
+            return None
+        heads = {name: F.slice(name, 1, self.n_neighbors) for name in ("neighbor_id", "similarity")}
+        store = Store(saved.spark, saved.location, saved.version).publish_keeping(
+            ("users", "seen"),
+            {"model_type": self.model_type, "config": asdict(self), "facts": saved.notes["facts"]},
+            neighbors=Replace(model.table("neighbors").withColumns(heads)),
+        )
+        return Model(self, store)
+
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
         neighbor_lists = model.table("neighbors")
         short, long = model.table("seen", users), None

@@ -202,6 +202,12 @@ class Store:
         """Make these tables and `notes` the whole content of the location."""
         return self._commit(notes or {}, tables, kept={})
 
+    def publish_keeping(
+        self, kept: Iterable[str], notes: Mapping[str, Any], /, **tables: Replace
+    ) -> Store:
+        """Like `publish`, but the `kept` tables stay part of the content, without being copied."""
+        return self._commit(notes, tables, kept={name: self._entry(name) for name in kept})
+
     def commit(self, notes: Mapping[str, Any] | None = None, /, **changes: Change) -> Store:
         """Apply one change per named table and merge in `notes`: all of it, or none."""
         return self._commit({**self.notes, **(notes or {})}, changes, kept=self._tables)
