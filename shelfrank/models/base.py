@@ -92,6 +92,11 @@ class Recommender(ABC):
     def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
         """Make the lists that `Model.recommend` returns."""
 
+    @classmethod
+    def prepare_ranking(cls, models: Sequence[Model], users: DataFrame) -> dict[str, Any]:
+        """Arguments for `rank` that models of the same train rows can share for these `users`."""
+        return {}
+
     def _save(self, train: DataFrame, learned: Learned, location: str) -> Model:
         users = train.groupBy("user_id").agg(
             F.min("timestamp").alias("first_seen"), F.count("*").alias("history_length")
@@ -149,12 +154,16 @@ class Model:
         """The number of rows in one of the model's tables."""
         return self.store.rows_written(table)
 
-    def recommend(self, users: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
+    def recommend(
+        self, users: DataFrame | None = None, k: int = LIST_LENGTH, **prepared: Any
+    ) -> DataFrame:
         """``(user_id, rank, item_id, score)``: up to `k` items for each distinct ``user_id``.
 
-        Without `users`, every user that the model was trained on gets a list.
+        Without `users`, every user that the model was trained on gets a list. `prepared` is what
+        `Recommender.prepare_ranking` returned for the same users.
         """
         if k < 1:
             raise ValueError("The list length k must be at least 1")
         wanted = None if users is None else users.select("user_id").dropna().distinct()
-        return self.recommender.rank(self, wanted, k).select("user_id", "rank", "item_id", "score")
+        lists = self.recommender.rank(self, wanted, k, **prepared)
+        return lists.select("user_id", "rank", "item_id", "score")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from shelfrank.operators.similarity import (
     nearly_most_similar,
 )
 from shelfrank.preparation.interactions import PAIR, log_scaled
-from shelfrank.sources.scratch import stage
+from shelfrank.sources.scratch import Staged, stage
 from shelfrank.sources.store import Replace, Store
 
 # The usual BM25 constants: how fast a score saturates, and how much an item's length counts.
@@ -85,6 +85,15 @@ def neighbor_rows(model: Model) -> DataFrame:
     return numbered.select("item_id", "col.*", (F.col("pos") + 1).alias("rank"))
 
 
+@dataclass(frozen=True)
+class Histories:
+    """Some users' rows of ``seen``: at most `short_rows` of short histories, and the long ones."""
+
+    short: DataFrame
+    short_rows: int
+    long: Staged | None
+
+
 @dataclass(frozen=True)
 class ItemKnn(Recommender):
     """Keep each item's `n_neighbors` most similar items under BM25 weights.
@@ -117,18 +126,13 @@ class ItemKnn(Recommender):
         return Learned({"neighbors": neighbors, "seen": _seen(train)})
 
     @classmethod
-    def learn_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Learned]:
-        """A shorter exact list is the head of the longest, which is computed once."""
+    def fit_each(cls, variants: Sequence[Self], train: DataFrame) -> list[Model]:
+        """Of exact variants only the widest is fitted, and the others are derived from it."""
         if len(variants) == 1 or any(variant.recall < 1 for variant in variants):
-            return super().learn_each(variants, train)
-        widest = max(variants, key=lambda variant: variant.n_neighbors).learn(train).tables
-        neighbors = stage(widest["neighbors"]).rows
-
-        def narrowed(count: int) -> Learned:
-            heads = {name: F.slice(name, 1, count) for name in ("neighbor_id", "similarity")}
-            return Learned({**widest, "neighbors": neighbors.withColumns(heads)})
-
-        return [narrowed(variant.n_neighbors) for variant in variants]
+            return super().fit_each(variants, train)
+        widest = max(variants, key=lambda variant: variant.n_neighbors)
+        (model,) = super().fit_each([widest], train)
+        return [model if variant == widest else variant.derive_from(model) for variant in variants]
 
     def derive_from(self, model: Model) -> Model | None:
         """A shorter exact list is the head of a longer one, and the histories are the same."""
@@ -144,34 +148,56 @@ class ItemKnn(Recommender):
         )
         return Model(self, store)
 
-    def rank(self, model: Model, users: DataFrame | None, k: int) -> DataFrame:
+    @classmethod
+    def prepare_ranking(cls, models: Sequence[Model], users: DataFrame) -> dict[str, Any]:
+        """What the users saw, and which of them are alike, doesn't depend on the neighbours."""
+        if len(models) == 1:
+            return {}
+        widest = max(models, key=lambda model: model.recommender.n_neighbors)
+        histories = widest.recommender._histories(widest, users.select("user_id"))
+        if _are_worth_blocks(histories.short_rows * widest.recommender.n_neighbors):
+            histories = replace(histories, short=stage(_label_alike(histories.short)).rows)
+        return {"histories": histories}
+
+    def rank(
+        self, model: Model, users: DataFrame | None, k: int, histories: Histories | None = None
+    ) -> DataFrame:
         neighbor_lists = model.table("neighbors")
+        histories = histories or self._histories(model, users)
+
+        # Short histories are ranked in blocks of users. The candidates of a long history are
+        # instead spread over tasks by user and item.
+        votes = histories.short_rows * self.n_neighbors
+        lists = _rank_in_blocks(histories.short, neighbor_lists, votes, k)
+        if histories.long is None:
+            return lists
+        tasks = min(MAX_TASKS, 1 + histories.long.count * self.n_neighbors // TASK_VOTES)
+        voters = lookup(histories.long.rows, neighbor_lists, "item_id")
+        return lists.unionByName(_best_candidates(voters, k, tasks))
+
+    def _histories(self, model: Model, users: DataFrame | None) -> Histories:
         short, long = model.table("seen", users), None
         if (model.store.measured("users")["longest_history"] or 0) > SHORT_HISTORY:
             crawlers = stage(model.table("users").where(F.col("history_length") > SHORT_HISTORY))
-            long = lookup(short, crawlers.rows, "user_id", "left_semi")
+            long = stage(lookup(short, crawlers.rows, "user_id", "left_semi"))
             short = lookup(short, crawlers.rows, "user_id", "left_anti")
 
-        # Short histories are ranked in blocks of users. The candidates of a long history are
-        # instead spread over tasks by user and item.
         history_rows = model.size("seen")
         if users is not None and history_rows * self.n_neighbors > BLOCK_VOTES:
             wanted = stage(short)
             short, history_rows = wanted.rows, wanted.count
-        lists = _rank_in_blocks(short, neighbor_lists, history_rows * self.n_neighbors, k)
-        if long is None:
-            return lists
-        crawled = stage(long)
-        tasks = min(MAX_TASKS, 1 + crawled.count * self.n_neighbors // TASK_VOTES)
-        voters = lookup(crawled.rows, neighbor_lists, "item_id")
-        return lists.unionByName(_best_candidates(voters, k, tasks))
+        return Histories(short, history_rows, long)
+
+
+def _are_worth_blocks(votes: int) -> bool:
+    """Very few votes are added sooner than a Python worker starts."""
+    return 100 * votes >= BLOCK_VOTES
 
 
 def _rank_in_blocks(history: DataFrame, neighbor_lists: DataFrame, votes: int, k: int) -> DataFrame:
     """An item's neighbours travel once to each block that needs them, and no vote becomes a row."""
     cores, filled = history.sparkSession.sparkContext.defaultParallelism, votes / BLOCK_VOTES
-    if 100 * filled < 1:
-        # So few votes are added sooner than a Python worker starts.
+    if not _are_worth_blocks(votes):
         return _best_candidates(lookup(history, neighbor_lists, "item_id").repartition("user_id"), k)
     blocks = math.ceil(max(filled, min(cores, 100 * filled)))
     placed = _place_alike_together(history, blocks)
@@ -182,7 +208,15 @@ def _rank_in_blocks(history: DataFrame, neighbor_lists: DataFrame, votes: int, k
 
 
 def _place_alike_together(history: DataFrame, blocks: int) -> DataFrame:
-    """Add each user's ``block``, by the min-hash of their rarer items.
+    """Add each user's ``block``. Rows that were stored with their ``label`` aren't stored again."""
+    is_labelled = "label" in history.columns
+    labelled = history if is_labelled else _label_alike(history)
+    placed = labelled.withColumn("block", block_of("label", blocks)).drop("label")
+    return placed if is_labelled else stage(placed).rows
+
+
+def _label_alike(history: DataFrame) -> DataFrame:
+    """Add each user's ``label``, the min-hash of their rarer items, which decides their block.
 
     Users who share an item then tend to share a block, and one copy of that item's neighbours.
     Common items don't count, so no block gets a crowd; they are needed in most blocks anyway.
@@ -191,7 +225,7 @@ def _place_alike_together(history: DataFrame, blocks: int) -> DataFrame:
     marked = lookup(history, stage(common).rows, "item_id", "left")
     least = F.min(F.when(F.isnull("count"), F.xxhash64("item_id")))
     label = F.coalesce(least.over(Window.partitionBy("user_id")), F.col("user_id"))
-    return stage(marked.withColumn("block", block_of(label, blocks)).drop("count")).rows
+    return marked.withColumn("label", label).drop("count")
 
 
 def _best_candidates(history: DataFrame, k: int, tasks: int = 1) -> DataFrame:
