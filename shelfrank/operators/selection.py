@@ -1,9 +1,10 @@
 """Exact order statistics without sorting or shuffling the rows.
 
 To find the row at a position, count the rows in a few thousand buckets of the sort key, keep the
-bucket that holds the position, and repeat inside it. Each step is one scan with a range filter
-that the file reader can use, and it shuffles only the bucket counts. Spark's own ``percentile``
-would gather every distinct value in a single task.
+bucket that holds the position, and repeat inside it. Each step is one scan for all positions, and
+it shuffles only the bucket counts. Once the kept buckets are a small part of the rows, they are
+copied and the later steps scan the copy. Spark's own ``percentile`` would gather every distinct
+value in a single task.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +21,13 @@ from pyspark.sql import functions as F
 
 from shelfrank.concurrency import map_concurrently
 from shelfrank.functions.time import time_literal, to_micros
+from shelfrank.sources.scratch import scratch_scope, stage
 
 _BUCKET_BITS = 11
-# No step returns more than about this many rows, whether bucket counts or keys.
+# No step returns more than about this many rows per position, whether bucket counts or keys.
 _STEP_ROWS = 1 << _BUCKET_BITS
+# Writing up to this share of the keys costs less than scanning all of them once more.
+_COPIED_SHARE = 0.1
 
 Value = int | float | datetime
 Key = tuple[Value, ...]
@@ -48,34 +54,65 @@ def keys_at(keys: DataFrame, positions: Iterable[int], extents: Sequence[Extent]
     The columns hold finite numbers or times, and no nulls. `extents` is any `histogram` of the
     keys, even one with a single bucket. Positions past the last row are left out.
     """
-    positions, searches, start = set(positions), [], 0
+    positions, start = set(positions), 0
+    # Ranges are searched together. A run of one leading value may need a search of its own.
+    ranges, in_ranges, searches = [], {}, []
     for extent in extents:
-        if inside := [p - start for p in positions if 0 <= p - start < extent.row_count]:
-            searches.append((start, inside, extent))
+        inside = {p: p - start for p in positions if 0 <= p - start < extent.row_count}
+        if inside and _is_tie(keys, extent):
+            searches.append((inside, [extent]))
+        elif inside:
+            in_ranges |= {p: _row_count(ranges) + place for p, place in inside.items()}
+            ranges.append(extent)
         start += extent.row_count
+    if ranges:
+        searches.append((in_ranges, ranges))
 
-    def search(task: tuple[int, list[int], Extent]) -> dict[int, Key]:
-        offset, inside, extent = task
-        return {offset + p: key for p, key in _keys_within(keys, inside, extent).items()}
+    def search(task: tuple[dict[int, int], list[Extent]]) -> dict[int, Key]:
+        places, kept = task
+        within = _keys_within(keys, list(places.values()), kept, _row_count(extents))
+        return {position: within[place] for position, place in places.items()}
 
     found = map_concurrently(keys.sparkSession, search, searches)
     return {position: key for part in found for position, key in part.items()}
 
 
-def _keys_within(keys: DataFrame, positions: list[int], extent: Extent) -> dict[int, Key]:
-    (count, low, high), (leading, *others) = extent, keys.columns
-    if low == high and not others:
-        return dict.fromkeys(positions, (low,))
+def _row_count(extents: Sequence[Extent]) -> int:
+    return sum(extent.row_count for extent in extents)
 
-    inside = keys.where(F.col(leading).between(_literal(low), _literal(high)))
-    if count <= _STEP_ROWS:
+
+def _is_tie(keys: DataFrame, extent: Extent) -> bool:
+    """Whether an extent has one leading value, which is the whole key or too common to collect."""
+    return extent.low == extent.high and (len(keys.columns) == 1 or extent.row_count > _STEP_ROWS)
+
+
+def _keys_within(
+    keys: DataFrame, positions: list[int], extents: Sequence[Extent], key_count: int
+) -> dict[int, Key]:
+    """`keys_at`, counting only the rows in `extents`, which are some ranges or a single tie."""
+    leading, *others = keys.columns
+    is_tie, least = _is_tie(keys, extents[0]), extents[0].low
+    if is_tie and not others:
+        return dict.fromkeys(positions, (least,))
+
+    ranges = [F.col(leading).between(_literal(low), _literal(high)) for _, low, high in extents]
+    inside = keys.where(reduce(or_, ranges))
+    if all(extent.row_count <= _STEP_ROWS for extent in extents):
         in_order = sorted(map(tuple, inside.collect()))
         return {position: in_order[position] for position in positions}
-    if low == high:
-        rest = inside.drop(leading)
-        tie_breaks = keys_at(rest, positions, histogram(rest, F.lit(True)))
-        return {position: (low, *key) for position, key in tie_breaks.items()}
-    return keys_at(keys, positions, histogram(inside, _bucket(F.col(leading), low, high)))
+
+    with scratch_scope(keys.sparkSession):
+        if _row_count(extents) <= _COPIED_SHARE * key_count:
+            inside = stage(inside).rows
+        if is_tie:
+            rest = inside.drop(leading)
+            tie_breaks = keys_at(rest, positions, histogram(rest, F.lit(True)))
+            return {position: (least, *key) for position, key in tie_breaks.items()}
+        buckets = [
+            F.when(is_in, F.struct(F.lit(number), _bucket(F.col(leading), low, high).cast("long")))
+            for number, (is_in, (_, low, high)) in enumerate(zip(ranges, extents, strict=True))
+        ]
+        return keys_at(inside, positions, histogram(inside, F.coalesce(*buckets)))
 
 
 def _literal(value: Value) -> Column:
@@ -84,6 +121,8 @@ def _literal(value: Value) -> Column:
 
 def _bucket(key: Column, low: Value, high: Value) -> Column:
     """A bucket number that never falls as the key rises and that separates `low` from `high`."""
+    if low == high:
+        return F.lit(0)
     if isinstance(low, datetime):
         return _bucket(to_micros(key), 0, (high - low) // datetime.resolution)
     if isinstance(low, int):
